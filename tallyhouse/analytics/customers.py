@@ -61,7 +61,8 @@ def with_segments(habits: DataFrame) -> DataFrame:
         array_to_vector(F.array(*map(F.avg, features))).alias("features"),
         F.count("*").alias("customers"),
     )
-    model = KMeans(k=SEGMENTS, weightCol="customers", tol=0.01, seed=1).fit(cells)
+    # The block solver fails when there are fewer cells than segments.
+    model = KMeans(k=SEGMENTS, weightCol="customers", solver="row", tol=0.01, seed=1).fit(cells)
 
     values = [centre[-1] for centre in model.clusterCenters()]
     by_value = sorted(range(len(values)), key=lambda cluster: -values[cluster])

@@ -27,7 +27,10 @@ def active_orders_trend(spark: SparkSession, source: str) -> DataFrame:
         Star.open(spark, source)["fct_orders"]
         .where("order_date IS NOT NULL")
         .groupBy(order_month())
-        .agg(F.expr("count(*) AS total_orders"), F.expr("count_if(status_code = 'O') AS open_orders"))
+        .agg(
+            F.expr("count(*) AS total_orders"),
+            F.expr("count_if(status_label = 'open') AS open_orders"),
+        )
     )
     # These windows see one row per month.
     by_month = Window.orderBy(F.expr("year(order_month) * 12 + month(order_month)"))

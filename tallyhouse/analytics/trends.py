@@ -109,18 +109,14 @@ def revenue_forecast(
         .groupBy("region", "order_month")
         .agg(F.expr("sum(revenue * copies) AS revenue"))
     )
+    actual = monthly.toDF("actual_region", "actual_month", "revenue")
     return (
         forecast(monthly, first_month, months)
-        .alias("forecast")
-        .join(
-            monthly.alias("actual"),
-            F.expr("forecast.region <=> actual.region AND forecast.order_month = actual.order_month"),
-            "left",
-        )
+        .join(actual, F.expr("region <=> actual_region AND order_month = actual_month"), "left")
         .selectExpr(
-            "forecast.region",
-            "forecast.order_month",
-            f"CAST(coalesce(actual.revenue, 0) AS {GROSS_TOTAL}) AS actual_revenue",
+            "region",
+            "order_month",
+            f"CAST(coalesce(revenue, 0) AS {GROSS_TOTAL}) AS actual_revenue",
             "forecast_revenue",
         )
     )

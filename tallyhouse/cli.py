@@ -1,0 +1,261 @@
+"""The command line: one command for each job that a schedule or an operator starts.
+
+A command exits with 1 when data fails at error level or a request is refused, and otherwise with 0.
+"""
+
+import inspect
+import pkgutil
+import sys
+from argparse import ArgumentParser, Namespace
+from collections.abc import Callable, Sequence
+from dataclasses import replace
+from datetime import date, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tallyhouse.loads.offers import load_offers
+from tallyhouse.loads.order_items import backfill_order_items, load_order_items
+from tallyhouse.loads.snapshot import REJECTS, snapshot_orders
+from tallyhouse.metrics.exports import SAVED_QUERIES, export_saved_query
+from tallyhouse.metrics.query import query_metrics
+from tallyhouse.metrics.slicing import MetricRequestError, one_of, since, until
+from tallyhouse.models.intermediate import LATEST_OFFER_VERSION, OFFER_VERSIONS
+from tallyhouse.models.star import MODELS, TABLES, Star
+from tallyhouse.operators.paging import pages
+from tallyhouse.operators.schemas import SchemaError
+from tallyhouse.plans.build import model_sizes, refresh_warehouse
+from tallyhouse.plans.checked_build import CheckedBuild, as_warnings, has_open_work
+from tallyhouse.quality.checks import Check
+from tallyhouse.quality.failures import DEVELOPMENT_TARGET, record_failures
+from tallyhouse.quality.freshness import freshness_report
+from tallyhouse.quality.gate import GateError, publish_if_passing, staging_gates
+from tallyhouse.quality.report import QualityError, quality_report, raise_on_errors
+from tallyhouse.quality.suites import ALL_CHECKS, SUITES
+from tallyhouse.quality.text_limits import contract_report
+from tallyhouse.session import build_session
+from tallyhouse.sources.reader import MissingSourceError, Sources
+from tallyhouse.storage.scratch import Scratch
+from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.streaming.runner import Pace
+
+_REFUSALS = (GateError, MetricRequestError, MissingSourceError, QualityError, SchemaError)
+
+
+class Commands:
+    """What each command does, given the parsed arguments."""
+
+    def __init__(self, spark: SparkSession, args: Namespace):
+        self.spark = spark
+        self.args = args
+        self.sources = Sources(spark, args.source, args.load)
+        self.warehouse = Warehouse(spark, args.target)
+        self.star = Star(self.sources, args.as_of.date())
+
+    def _built_star(self) -> Star:
+        """Models come from the target where it has them, and from the sources otherwise."""
+        self.star.pin_stored(self.warehouse, TABLES)
+        return self.star
+
+    def _output(self, rows: DataFrame) -> None:
+        if self.args.into:
+            rows = self.warehouse.replace(self.args.into, rows)
+        rows.show(self.args.show, truncate=False)
+
+    def _enforce(self, report: DataFrame) -> None:
+        with Scratch(self.spark) as scratch:
+            report = scratch.save(report)
+            self._output(report)
+            raise_on_errors(report)
+
+    def _configured(self, checks: Sequence[Check]) -> list[Check]:
+        if self.args.store_failures:
+            checks = [replace(check, store_failures=True) for check in checks]
+        return as_warnings(checks, self.args.warn)
+
+    def build(self) -> None:
+        """Build all models from scratch."""
+        as_of = self.args.as_of.date()
+        star = refresh_warehouse(self.sources, self.warehouse, as_of, full_refresh=True)
+        self._output(model_sizes(star))
+
+    def refresh(self) -> None:
+        """Advance the incremental tables and rebuild the other models from them."""
+        as_of, full_refresh = self.args.as_of, self.args.full_refresh
+        run = as_of.isoformat()
+        star = refresh_warehouse(self.sources, self.warehouse, as_of.date(), run, full_refresh)
+        self._output(model_sizes(star))
+
+    def checked_build(self) -> None:
+        """Build with checks in between. Repeat with the same --as-of to retry what is open."""
+        outcomes = CheckedBuild(
+            self.sources,
+            self.warehouse,
+            self.args.as_of,
+            self._configured(ALL_CHECKS),
+            self.args.full_refresh,
+            self.args.target_name,
+        ).attempt()
+        for outcome in outcomes:
+            print(f"{outcome.status:8} {outcome.name} {outcome.detail or outcome.failures or ''}")
+        if has_open_work(outcomes):
+            raise QualityError(f"steps are open; retry with --as-of {self.args.as_of.isoformat()}")
+
+    def load_order_items(self) -> None:
+        """Upsert the priced lines of orders at or after the stored high-water mark."""
+        run = self.args.as_of.isoformat()
+        load_order_items(self.star, self.warehouse, run, self.args.full_refresh)
+
+    def load_offers(self) -> None:
+        """Add the offers that the stored offer table does not have."""
+        name = OFFER_VERSIONS[self.args.version]
+        load_offers(self.warehouse.table(name), self.star[name], None, self.args.full_refresh)
+
+    def backfill(self) -> None:
+        """Repair the stored priced lines of a range of order dates."""
+        backfill_order_items(self.star, self.warehouse, self.args.first, self.args.last)
+
+    def snapshot(self) -> None:
+        """Bring the order history up to the sources, and count the rejected rows by reason."""
+        run_at, close_deleted = self.args.as_of, not self.args.keep_deleted
+        snapshot_orders(self.sources["raw_orders"], self.warehouse, run_at, close_deleted)
+        rejects = self.warehouse.table(REJECTS).read().where(f"run_at = TIMESTAMP_NTZ '{run_at}'")
+        self._output(rejects.groupBy("reason").count())
+
+    def check(self) -> None:
+        """Grade suites of checks, and fail if a check fails at error level."""
+        checks = self._configured([check for name in self.args.suites for check in SUITES[name]])
+        star = self._built_star()
+        if self.args.target:
+            record_failures(star, checks, self.warehouse, self.args.as_of, self.args.target_name)
+        self._enforce(quality_report(star, checks))
+
+    def contracts(self) -> None:
+        """Verify the columns, types and text lengths of the contracted tables."""
+        self._enforce(contract_report(self._built_star()))
+
+    def freshness(self) -> None:
+        """Grade the age of each source, and fail if one is past its error limit."""
+        self._enforce(freshness_report(self.sources, [self.args.as_of]))
+
+    def gate(self) -> None:
+        """Store a staging model if its gate passes."""
+        model, checks = staging_gates(self.args.as_of)[self.args.name]
+        publish_if_passing(self.star, checks, model, self.warehouse)
+
+    def metrics(self) -> None:
+        """Answer a request for metrics."""
+        args = self.args
+        where = [one_of(dimension, *values) for dimension, *values in args.where]
+        where += [since("metric_time__day", args.since)] if args.since else []
+        where += [until("metric_time__day", args.until)] if args.until else []
+        star = self._built_star()
+        self._output(query_metrics(star, args.metrics, args.group_by, args.grain, where))
+
+    def export(self) -> None:
+        """Replace the tables of saved metric requests."""
+        star = self._built_star()
+        for name in self.args.only:
+            export_saved_query(star, self.warehouse, name)
+
+    def page(self) -> None:
+        """Show a stable page of a model."""
+        self._output(pages(self._built_star()[self.args.model], self.args.size, [self.args.offset]))
+
+    def run(self) -> None:
+        """Run any report, audit or stream by its path, as in analytics.trends.revenue_forecast."""
+        args = self.args
+        job = pkgutil.resolve_name(f"tallyhouse.{args.job}")
+        options = {"target": args.target, "pace": Pace(args.every, args.max_files)}
+        accepted = options.keys() & inspect.signature(job).parameters.keys()
+        self._output(job(self.spark, args.source, **{name: options[name] for name in accepted}))
+
+
+def _shared_options() -> dict[str, ArgumentParser]:
+    common, refresh, checks = (ArgumentParser(add_help=False) for _ in range(3))
+    common.add_argument("--source", required=True, help="a folder, or catalog:<schema>")
+    common.add_argument("--load", type=int, default=0, help="apply change loads up to this one")
+    common.add_argument(
+        "--as-of",
+        type=datetime.fromisoformat,
+        default=datetime.now().replace(microsecond=0),
+        help="the time that the run stands for; give a restart the same one (default: now)",
+    )
+    common.add_argument("--into", help="also store the whole result as this table of the target")
+    common.add_argument("--show", type=int, default=100, help="how many rows to print")
+    common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
+    refresh.add_argument("--full-refresh", action="store_true", help="discard incremental state")
+    checks.add_argument("--store-failures", action="store_true", help="for every check")
+    checks.add_argument(
+        "--warn",
+        nargs="+",
+        default=[],
+        choices=[check.name for check in ALL_CHECKS],
+        metavar="CHECK",
+        help="checks to treat as warnings",
+    )
+    checks.add_argument(
+        "--target-name",
+        default=DEVELOPMENT_TARGET,
+        help="under any name but the default, failures are added to the history",
+    )
+    return {"common": common, "refresh": refresh, "checks": checks}
+
+
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="tallyhouse", description=__doc__)
+    commands, shared = parser.add_subparsers(required=True), _shared_options()
+
+    def add(action: Callable, *options: str, stores: bool = True) -> ArgumentParser:
+        parents = [shared[name] for name in ("common", *options)]
+        name, summary = action.__name__.replace("_", "-"), action.__doc__
+        command = commands.add_parser(name, parents=parents, help=summary, description=summary)
+        command.add_argument("--target", required=stores, help="the warehouse folder")
+        command.set_defaults(action=action)
+        return command
+
+    add(Commands.build)
+    add(Commands.refresh, "refresh")
+    add(Commands.checked_build, "refresh", "checks")
+    add(Commands.load_order_items, "refresh")
+    offers = add(Commands.load_offers, "refresh")
+    offers.add_argument("--version", type=int, choices=OFFER_VERSIONS, default=LATEST_OFFER_VERSION)
+    backfill = add(Commands.backfill)
+    backfill.add_argument("first", type=date.fromisoformat)
+    backfill.add_argument("last", type=date.fromisoformat)
+    add(Commands.snapshot).add_argument("--keep-deleted", action="store_true")
+    add(Commands.check, "checks", stores=False).add_argument("suites", nargs="+", choices=SUITES)
+    add(Commands.contracts, stores=False)
+    add(Commands.freshness, stores=False)
+    add(Commands.gate).add_argument("name", choices=staging_gates(datetime.min))
+    metrics = add(Commands.metrics, stores=False)
+    metrics.add_argument("metrics", nargs="+")
+    metrics.add_argument("--group-by", nargs="+", default=[], metavar="DIMENSION")
+    metrics.add_argument("--grain", default="day")
+    metrics.add_argument(
+        "--where", nargs="+", action="append", default=[], metavar=("DIMENSION", "VALUE")
+    )
+    metrics.add_argument("--since", type=date.fromisoformat)
+    metrics.add_argument("--until", type=date.fromisoformat)
+    export = add(Commands.export)
+    export.add_argument("--only", nargs="+", choices=SAVED_QUERIES, default=list(SAVED_QUERIES))
+    page = add(Commands.page, stores=False)
+    page.add_argument("model", choices=MODELS, metavar="model")
+    page.add_argument("--size", type=int, default=10)
+    page.add_argument("--offset", type=int, default=0)
+    run = add(Commands.run, stores=False)
+    run.add_argument("job")
+    run.add_argument("--every", help="keep a stream running, with a batch at this interval")
+    run.add_argument("--max-files", type=int, help="the most files in a batch of a stream")
+    return parser
+
+
+def main(argv: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
+    args = _parser().parse_args(argv)
+    spark = SparkSession.getActiveSession() or build_session(args.master)
+    try:
+        args.action(Commands(spark, args))
+    except _REFUSALS as refusal:
+        print(refusal, file=sys.stderr)
+        return 1
+    return 0

@@ -41,3 +41,8 @@ def run_together(
 ) -> dict[Step, Result]:
     """Call ``action`` for all steps at once."""
     return run_steps(spark, action, dict.fromkeys(steps, ()))
+
+
+def run_all(spark: SparkSession, *actions: Callable[[], object]) -> None:
+    """Call all actions at once."""
+    run_together(spark, lambda action: action(), actions)

@@ -1,5 +1,7 @@
 """Keys computed from the values of a row."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,7 +26,8 @@ def part_supplier_key() -> Column:
     return surrogate_key("part_key", "supplier_key")
 
 
-def row_digest() -> Column:
-    """32 bytes that stand for the whole row, so that long texts need not be kept to spot copies."""
-    exact_times = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
-    return F.unhex(F.sha2(F.to_json(F.struct("*"), exact_times), 256))
+def row_digest(columns: Sequence[str]) -> list[Column]:
+    """Two 64-bit hashes that stand for a row, to spot its copies without keeping long texts."""
+    # The hash skips nulls, so it is told where they are.
+    values = ", ".join(f"{column} IS NULL, {column}" for column in columns)
+    return [F.expr(f"xxhash64({seed}, {values}) AS digest_{seed}") for seed in (1, 2)]

@@ -9,12 +9,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.concurrency import run_together
+from tallyhouse.concurrency import run_all
 from tallyhouse.functions.dates import literal, next_midnight
 from tallyhouse.functions.money import GROSS_TOTAL
-from tallyhouse.operators.history import changed_versions, unusable_rows
+from tallyhouse.operators.history import compare
 from tallyhouse.operators.rolling import totals_in_force
 from tallyhouse.sources.reader import Sources
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.timeline import EXTRACTED_ON, LAST_LOAD, Calendar, load_time
@@ -33,30 +34,26 @@ def snapshot_orders(
     are left out and appended, with the reason, to the table of rejects.
     """
     history, run = warehouse.table(SNAPSHOT), run_at.isoformat()
-    updated_at = F.col("o_orderdate").cast("timestamp_ntz")
-
-    def record_versions() -> None:
-        known = history.read() if history.exists() else None
-        deleted_at = run_at if close_deleted else None
-        changed = changed_versions(known, raw_orders, KEY, updated_at, deleted_at)
-        history.upsert(changed, (KEY, "version_no"), run)
-
-    def record_rejects() -> None:
-        rejects = unusable_rows(raw_orders, KEY, updated_at).withColumn("run_at", literal(run_at))
-        warehouse.table(REJECTS).append(rejects, run)
-
-    run_together(warehouse.spark, lambda record: record(), [record_versions, record_rejects])
+    known = history.read() if history.exists() else None
+    orders = raw_orders.withColumn("updated_at", F.col("o_orderdate").cast("timestamp_ntz"))
+    with Scratch(warehouse.spark) as scratch:
+        changes = compare(known, orders, KEY, scratch, run_at if close_deleted else None)
+        rejects = changes.rejects.withColumn("run_at", literal(run_at))
+        run_all(
+            warehouse.spark,
+            lambda: history.upsert(changes.versions, (KEY, "version_no"), run),
+            lambda: warehouse.table(REJECTS).append(rejects, run),
+        )
     return history
 
 
 def orders_on_the_books(versions: DataFrame, calendar: Calendar) -> DataFrame:
     """The number and value of the orders in force at the start of each calendar day, by status."""
-    periods = versions.withColumns(
-        {
-            "starts_on": next_midnight(F.col("valid_from")),
-            "ends_before": next_midnight(F.col("valid_to")),
-            "amount": F.col("total_price"),
-        }
+    periods = versions.select(
+        next_midnight(F.col("valid_from")).alias("starts_on"),
+        next_midnight(F.col("valid_to")).alias("ends_before"),
+        F.col("o_orderstatus").alias("status_code"),
+        F.col("o_totalprice").alias("amount"),
     )
     return totals_in_force(periods, ["status_code"], calendar).selectExpr(
         "date_day",
@@ -85,7 +82,13 @@ def replay_snapshots(
     )
 
 
-def orders_point_in_time(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Take the weekly snapshots and read the history as of every calendar day."""
-    versions = replay_snapshots(spark, source, target)
-    return orders_on_the_books(versions, Calendar.around(EXTRACTED_ON))
+def orders_point_in_time(spark: SparkSession, source: str, last_load: int = LAST_LOAD) -> DataFrame:
+    """Read the history of the weekly snapshots as of every calendar day.
+
+    The snapshots are replayed on the columns that are read, in a table of their own.
+    """
+    warehouse = Warehouse(spark)
+    for sources in Sources(spark, source).states(last_load):
+        orders = sources["raw_orders"].select(KEY, "o_orderdate", "o_orderstatus", "o_totalprice")
+        snapshot_orders(orders, warehouse, load_time(sources.load_no))
+    return orders_on_the_books(warehouse.table(SNAPSHOT).read(), Calendar.around(EXTRACTED_ON))

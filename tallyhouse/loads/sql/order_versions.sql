@@ -15,7 +15,7 @@ walk(order_key, state, move, open_updated_at, moved_at) AS (
             WHEN updated_at > ifnull(open_updated_at, '-infinity') THEN 'opens'
             WHEN o_orderkey IS NULL AND open_updated_at IS NOT NULL THEN 'closes'
         END AS next_move,
-        CASE next_move WHEN 'opens' THEN updated_at WHEN 'closes' THEN NULL ELSE open_updated_at END,
+        if(next_move IS NULL, open_updated_at, updated_at),
         greatest(
             moved_at,
             CASE next_move

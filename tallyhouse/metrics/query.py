@@ -38,7 +38,8 @@ def query_metrics(
     """
     if grain not in GRAINS:
         raise MetricRequestError(f"unknown grain {grain}")
-    dimensions = dict(group_by) if isinstance(group_by, Mapping) else {d: d for d in group_by}
+    paths = group_by.values() if isinstance(group_by, Mapping) else group_by
+    dimensions = {f"_dimension_{number}": path for number, path in enumerate(paths)}
     inputs = _inputs_of(metrics)
 
     def rows_of(measures: Mapping[str, Measure]) -> DataFrame:
@@ -48,7 +49,7 @@ def query_metrics(
     for metric, name in inputs.items():
         if isinstance(metric, Cumulative):
             parts.append(_cumulative(star, metric, name, dimensions, grain, where))
-    return _lined_up(parts, list(dimensions), metrics, inputs)
+    return _lined_up(parts, list(dimensions), metrics, inputs).toDF(*group_by, *metrics)
 
 
 def query_breakdowns(
@@ -145,11 +146,9 @@ def _cumulative(
     for test in where:
         if is_time(test.dimension):
             daily = daily.where(test.holds(period(test.dimension)))
-    periods = {f"_{column}": period(path) for column, path in times.items()}
-    return first_of_period(daily.withColumns(periods), [*periods, *others], "amount").selectExpr(
-        *(f"_{column} AS {column}" for column in times),
-        *others,
-        f"CAST(amount AS {measure.data_type}) AS {name}",
+    daily = daily.withColumns({column: period(path) for column, path in times.items()})
+    return first_of_period(daily, list(dimensions), "amount").selectExpr(
+        *dimensions, f"CAST(amount AS {measure.data_type}) AS {name}"
     )
 
 

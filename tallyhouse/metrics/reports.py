@@ -12,6 +12,7 @@ from tallyhouse.metrics.query import first_of_period, query_breakdowns, query_me
 from tallyhouse.metrics.slicing import one_of, since
 from tallyhouse.models.star import Star
 from tallyhouse.operators.frames import union_all
+from tallyhouse.storage.scratch import Scratch
 
 # Reports on the current business start here.
 REPORTING_START = date(2024, 1, 1)
@@ -165,6 +166,9 @@ def monthly_customers(spark: SparkSession, source: str) -> DataFrame:
 def cumulative_metrics_by_period(spark: SparkSession, source: str) -> DataFrame:
     """The four cumulative metrics as they stood at the start of each week, month, quarter, year."""
     star = Star.open(spark, source)
+    # All four metrics read the order fact, so its join is done once.
+    orders = star["fct_orders"].select("order_date", "customer_key", "gross_item_sales_amount")
+    star.pin("fct_orders", Scratch(spark).save(orders))
     daily = union_all(
         query_metrics(star, [metric], BY_DAY).selectExpr(
             f"'{metric}' AS metric", "date_day", f"CAST({metric} AS {GROSS_TOTAL}) AS metric_value"

@@ -54,7 +54,7 @@ class Field:
 
 
 def find_field(fact: str, path: str, default_grain: str) -> Field:
-    """What ``[entity__]dimension[__grain]`` means for a fact; the nearest entity if none is named."""
+    """What ``[entity__]dimension[__grain]`` means for a fact. By default, the nearest entity."""
     parts = path.split("__")
     entities = [parts.pop(0)] if len(parts) > 1 and parts[0] in ENTITIES else ENTITIES
     name, grain = parts[0], "__".join(parts[1:]) or None

@@ -10,10 +10,9 @@ from tallyhouse.timeline import Calendar
 
 def _located(parties: DataFrame, nations: DataFrame, regions: DataFrame) -> DataFrame:
     """Customers or suppliers with their nation and region. Those without either are left out."""
-    geography = nations.selectExpr("nation_key", "region_key", "name AS nation").join(
-        regions.selectExpr("region_key", "name AS region"), "region_key"
-    )
-    return parties.join(geography, "nation_key")
+    nation_names = nations.selectExpr("nation_key", "region_key", "name AS nation")
+    region_names = regions.selectExpr("region_key", "name AS region")
+    return parties.join(nation_names, "nation_key").join(region_names, "region_key")
 
 
 def customers(

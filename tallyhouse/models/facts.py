@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import ACCOUNT_FIELDS
 from tallyhouse.models.contracts import CONTRACTS
-from tallyhouse.models.intermediate import priced
+from tallyhouse.models.intermediate import priced, priced_with_orders
 from tallyhouse.operators.joins import count_copies, skew_join
 
 _ORDER_TOTALS = ("return_count", *ACCOUNT_FIELDS)
@@ -13,12 +13,24 @@ _ORDER_TOTALS = ("return_count", *ACCOUNT_FIELDS)
 
 def item_fact(order_items: DataFrame, offers: DataFrame) -> DataFrame:
     """Priced lines with the unit cost and nation of their offer. Lines without one drop out."""
+    return _as_item_fact(_with_offers(order_items, offers))
+
+
+def item_fact_from_lines(orders: DataFrame, line_items: DataFrame, offers: DataFrame) -> DataFrame:
+    """What ``item_fact`` gives, for when the priced lines are not stored.
+
+    Lines are priced after both joins, so both shuffle rows of half the width.
+    """
+    return _as_item_fact(priced_with_orders(orders, _with_offers(line_items, offers)))
+
+
+def _with_offers(lines: DataFrame, offers: DataFrame) -> DataFrame:
     terms = offers.selectExpr("part_key", "supplier_key", "nation_key", "cost AS supplier_cost")
-    return (
-        order_items.join(terms, ["part_key", "supplier_key"])
-        .withColumn("order_item_count", F.lit(1))
-        .selectExpr(*CONTRACTS["fct_order_items"])
-    )
+    return lines.join(terms, ["part_key", "supplier_key"])
+
+
+def _as_item_fact(items: DataFrame) -> DataFrame:
+    return items.withColumn("order_item_count", F.lit(1)).selectExpr(*CONTRACTS["fct_order_items"])
 
 
 def order_fact(orders: DataFrame, order_items: DataFrame) -> DataFrame:

@@ -69,17 +69,25 @@ def priced(line_items: DataFrame) -> DataFrame:
     )
 
 
-def order_items(orders: DataFrame, line_items: DataFrame) -> DataFrame:
-    """Every line that has an order, priced.
+def order_heads(orders: DataFrame) -> DataFrame:
+    """The columns of staged orders that their lines take over."""
+    return orders.selectExpr("order_key", "customer_key", "order_date", "status_code")
+
+
+def priced_with_orders(orders: DataFrame, line_items: DataFrame) -> DataFrame:
+    """The lines that have an order, with all their columns, their order's and their amounts.
 
     The hashed key and the amounts are computed after the join, which keeps them out of its shuffle.
     """
-    heads = orders.selectExpr(
-        "order_key", "customer_key", "order_date", "status_code AS order_status_code"
-    )
+    heads = order_heads(orders).withColumnRenamed("status_code", "order_status_code")
     lines = line_items.withColumnRenamed("status_code", "order_item_status_code")
-    items = priced(lines.join(heads, "order_key"))
-    return items.withColumn("order_item_key", keys.order_item_key()).selectExpr(*ORDER_ITEM_COLUMNS)
+    items = priced(splittable(lines.join(heads, "order_key")))
+    return items.withColumn("order_item_key", keys.order_item_key())
+
+
+def order_items(orders: DataFrame, line_items: DataFrame) -> DataFrame:
+    """Every line that has an order, priced."""
+    return priced_with_orders(orders, line_items).selectExpr(*ORDER_ITEM_COLUMNS)
 
 
 def _lifetime_values(customers: DataFrame, orders: DataFrame) -> DataFrame:

@@ -4,9 +4,11 @@ SELECT
     * EXCLUDE (container),
     (cost * available_quantity)::DECIMAL(38, 2) AS total_inventory_value,
     retail_price - cost AS supply_margin,
-    if(
-        available_quantity = 0,
-        'Out of Stock',
-        if(available_quantity < 100, 'Low Stock', if(available_quantity < 500, 'Normal Stock', 'High Stock'))
-    ) AS stock_status
+    -- The stock classes and the quantities at which they end.
+    CASE
+        WHEN available_quantity = 0 THEN 'Out of Stock'
+        WHEN available_quantity < 100 THEN 'Low Stock'
+        WHEN available_quantity < 500 THEN 'Normal Stock'
+        ELSE 'High Stock'
+    END AS stock_status
 FROM int_part_suppliers_v1

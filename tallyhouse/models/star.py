@@ -65,6 +65,14 @@ TABLES = {
 
 MODELS = VIEWS | TABLES
 
+# Cheaper ways to the same facts, taken when the priced lines are not stored anyway.
+_FROM_LINES = {
+    "fct_order_items": Model(
+        facts.item_fact_from_lines, ("stg_orders", "stg_line_items", "int_part_suppliers_v2")
+    ),
+    "fct_orders": Model(facts.order_fact_from_lines, ("stg_orders", "stg_line_items")),
+}
+
 
 class Star:
     """Sources and models by name: ``star["fct_orders"]``.
@@ -117,7 +125,7 @@ class Star:
             return self.sources[name]
         if name == "time_spine_hourly":
             return dimensions.hours(self.spark, self.calendar)
-        if name == "fct_orders" and "int_order_items" not in self._pinned:
-            return facts.order_fact_from_lines(self["stg_orders"], self["stg_line_items"])
         model = MODELS[name]
+        if "int_order_items" not in self._pinned:
+            model = _FROM_LINES.get(name, model)
         return model.derive(*(self[upstream] for upstream in model.inputs))

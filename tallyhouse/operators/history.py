@@ -1,13 +1,15 @@
 """Type-2 history: the versions of each row, with the times between which they were valid."""
 
 from datetime import datetime
+from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import literal
 from tallyhouse.functions.keys import surrogate_key
-from tallyhouse.operators.joins import count_copies, skew_join
+from tallyhouse.operators.joins import mark_matches, skew_join
+from tallyhouse.storage.scratch import Scratch
 
 _NOT_A_VERSION_YET = (
     "CAST(NULL AS int) AS version_no",
@@ -16,43 +18,52 @@ _NOT_A_VERSION_YET = (
 )
 
 
-def changed_versions(
+class HistoryChanges(NamedTuple):
+    """The opened and closed versions, and the unusable source rows, each with a ``reason``.
+
+    A version has the source's columns, ``version_no``, ``valid_from``, ``valid_to`` and a
+    ``version_id`` that never changes.
+    """
+
+    versions: DataFrame
+    rejects: DataFrame
+
+
+def compare(
     history: DataFrame | None,
     source: DataFrame,
     key: str,
-    updated_at: Column,
+    scratch: Scratch,
     close_deleted_at: datetime | None = None,
-) -> DataFrame:
-    """The versions that a look at ``source`` opens or closes, to be upserted into the history.
+) -> HistoryChanges:
+    """What a look at ``source``, which has a column ``updated_at``, changes in a history.
 
     A key without an open version opens one at its ``updated_at``. One whose ``updated_at`` is later
     than that of its open version closes it and opens the next. One that has left the source is
-    closed at ``close_deleted_at``, if given. No such time may precede the key's last one, so versions
-    never overlap. The keys of ``unusable_rows`` are left as they are.
-
-    A version has the source's columns and ``updated_at``, ``version_no``, ``valid_from``,
-    ``valid_to`` and ``version_id``.
+    closed at ``close_deleted_at``, if given. No such time may precede the key's last one, so
+    versions never overlap. Null, repeated and undated keys are rejected and left as they are.
     """
-    rows = source.withColumn("updated_at", updated_at).selectExpr("*", *_NOT_A_VERSION_YET)
+    rows = source.selectExpr("*", *_NOT_A_VERSION_YET)
     if history is not None:
         rows = rows.unionByName(history.drop("version_id"))
+    # Decided on a few narrow columns and saved, so that whole rows are fetched for these keys only.
+    verdicts = scratch.save(_verdicts(rows, key, close_deleted_at))
 
-    turns = _turning_points(rows, key, close_deleted_at)
-    return (
-        skew_join(rows.where("valid_to IS NULL"), turns, key)
+    versions = (
+        skew_join(rows.where("valid_to IS NULL"), verdicts.where("turns_at IS NOT NULL"), key)
         .selectExpr(
             *source.columns,
-            "updated_at",
             "coalesce(version_no, next_version_no) AS version_no",
             "coalesce(valid_from, turns_at) AS valid_from",
             "if(valid_from IS NULL, NULL, turns_at) AS valid_to",
         )
         .withColumn("version_id", surrogate_key(key, "version_no"))
     )
+    return HistoryChanges(versions, _rejects(source, verdicts.where("is_repeated"), key))
 
 
-def _turning_points(rows: DataFrame, key: str, close_deleted_at: datetime | None) -> DataFrame:
-    """The keys whose history moves on, and when, from source rows and versions taken together."""
+def _verdicts(rows: DataFrame, key: str, close_deleted_at: datetime | None) -> DataFrame:
+    """The keys that are repeated or whose history turns, from source rows and versions together."""
     keys = rows.groupBy(key).agg(
         F.expr("count_if(version_no IS NULL) AS source_rows"),
         F.expr("max(if(version_no IS NULL, updated_at, NULL)) AS source_updated_at"),
@@ -67,22 +78,25 @@ def _turning_points(rows: DataFrame, key: str, close_deleted_at: datetime | None
         due_at = due_at.when(is_gone, literal(close_deleted_at))
     return (
         keys.withColumn("due_at", due_at)
-        .where("due_at IS NOT NULL")
-        .selectExpr(key, "next_version_no", "greatest(due_at, last_turned_at) AS turns_at")
+        .where(f"{key} IS NOT NULL AND (due_at IS NOT NULL OR source_rows > 1)")
+        .selectExpr(
+            key,
+            "source_rows > 1 AS is_repeated",
+            "next_version_no",
+            "if(due_at < last_turned_at, last_turned_at, due_at) AS turns_at",
+        )
     )
 
 
-def unusable_rows(source: DataFrame, key: str, updated_at: Column) -> DataFrame:
-    """The source rows that cannot become versions, each with a ``reason``."""
-    repeated = count_copies(source.select(key)).where("copies > 1")
+def _rejects(source: DataFrame, repeated: DataFrame, key: str) -> DataFrame:
     reason = (
         F.when(F.isnull(key), "null_key")
-        .when(F.isnotnull("copies"), "repeated_key")
-        .when(updated_at.isNull(), "undated")
+        .when(F.col("is_repeated"), "repeated_key")
+        .when(F.isnull("updated_at"), "undated")
     )
     return (
-        skew_join(source, repeated, key, "left")
+        mark_matches(source, repeated, {key: key}, "is_repeated")
         .withColumn("reason", reason)
         .where("reason IS NOT NULL")
-        .drop("copies")
+        .drop("is_repeated")
     )

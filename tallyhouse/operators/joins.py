@@ -41,13 +41,13 @@ def count_copies(rows: DataFrame) -> DataFrame:
     return rows.groupBy(*rows.columns).agg(F.count("*").alias("copies"))
 
 
-def mark_known(rows: DataFrame, parent: DataFrame, on: Mapping[str, str], flag: str) -> DataFrame:
-    """Add a boolean column that tells whether ``parent`` has a row with the same key.
+def mark_matches(rows: DataFrame, other: DataFrame, on: Mapping[str, str], flag: str) -> DataFrame:
+    """Add a boolean column that tells whether ``other`` has a row with the same key.
 
-    ``on`` maps the columns of ``rows`` to those of ``parent``. A null key is never known, and
-    repeated parents multiply nothing.
+    ``on`` maps the columns of ``rows`` to those of ``other``. A null key matches nothing, and
+    repeated matches multiply nothing.
     """
-    keys = parent.selectExpr(*(f"{theirs} AS {ours}" for ours, theirs in on.items())).distinct()
+    keys = other.selectExpr(*(f"{theirs} AS {ours}" for ours, theirs in on.items())).distinct()
     marked = skew_join(rows, keys.withColumn(flag, F.lit(True)), list(on), "left")
     return marked.selectExpr(*rows.columns, f"{flag} IS NOT NULL AS {flag}")
 

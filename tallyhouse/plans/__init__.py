@@ -1 +1 @@
-"""Jobs that produce the whole warehouse: the full build, the scheduled refresh, the checked build."""
+"""Jobs that produce the whole warehouse: full build, scheduled refresh and checked build."""

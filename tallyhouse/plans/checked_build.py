@@ -8,6 +8,7 @@ stop nothing, and neither does a failure on another branch.
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import astuple, dataclass, replace
 from datetime import datetime
+from itertools import chain
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
@@ -71,10 +72,15 @@ _OUTCOME_COLUMNS = {
 }
 
 
-def _stopped(outcomes: Iterable[Outcome]) -> bool:
+def has_open_work(outcomes: Iterable[Outcome]) -> bool:
+    """Whether anything failed at error level or was skipped."""
     return any(outcome.status in (ERROR, SKIPPED) for outcome in outcomes)
 
 
+def _first_line(error: Exception) -> str:
+    return str(error).strip().partition("\n")[0]
+
+
 class CheckedBuild:
     """The run of the checked build that stands for the time ``run_at``.
 
@@ -98,24 +104,33 @@ class CheckedBuild:
         self._full_refresh = full_refresh
         self._target_name = target_name
         self._log = warehouse.table(OUTCOMES_TABLE)
-        self._stored_failures: dict[Check, DataFrame] = {}
         self._latest = self._earlier_outcomes()
-        self._attempt = 1 + max((each[0].attempt for each in self._latest.values()), default=0)
+        self._attempt = max((each[0].attempt for each in self._latest.values()), default=0)
 
     def attempt(self) -> list[Outcome]:
         """Do the open steps, store their outcomes and return them."""
-        done = {step for step, outcomes in self._latest.items() if not _stopped(outcomes)}
+        done = {step for step, outcomes in self._latest.items() if not has_open_work(outcomes)}
         self._star.pin_stored(self._warehouse, done & TABLES.keys())
         open_steps = {step: self._needs(step) for step in LINEAGE if step not in done}
+        run_before = [check.name for check in self._checks_run()]
+        self._attempt += 1
         run_steps(self._star.spark, self._run_step, after=open_steps)
 
+        central = centralize(self._checks_run(), self._warehouse, self._run_at)
+        unrecorded = central.where(~central.test_name.isin(run_before))
+        run = f"{self._run_at.isoformat()}/{self._attempt}"
+        append_history(unrecorded, self._warehouse, run, self._target_name)
+
         outcomes = [outcome for step in open_steps for outcome in self._latest[step]]
-        rows = literal_rows(self._star.spark, list(map(astuple, outcomes)), _OUTCOME_COLUMNS)
-        self._log.append(rows)
-        central = centralize(self._stored_failures, self._warehouse, self._run_at)
-        append_history(central, self._warehouse, self._run_at, self._target_name)
+        self._log.append(literal_rows(self._star.spark, map(astuple, outcomes), _OUTCOME_COLUMNS))
         return outcomes
 
+    def _checks_run(self) -> list[Check]:
+        """The checks that have been counted in this run so far."""
+        outcomes = chain.from_iterable(self._latest.values())
+        counted = {outcome.name for outcome in outcomes if outcome.failures is not None}
+        return [check for check in self._checks if check.name in counted]
+
     def _earlier_outcomes(self) -> dict[str, list[Outcome]]:
         """For each step, its outcomes in the last attempt that included it."""
         latest: dict[str, list[Outcome]] = {}
@@ -148,7 +163,7 @@ class CheckedBuild:
         self._latest[step] += self._check(step)
 
     def _build(self, step: str) -> Outcome:
-        blockers = [upstream for upstream in LINEAGE[step] if _stopped(self._latest[upstream])]
+        blockers = [name for name in LINEAGE[step] if has_open_work(self._latest[name])]
         if blockers:
             return self._outcome(step, None, SKIPPED, detail=f"after {', '.join(blockers)}")
         try:
@@ -159,7 +174,7 @@ class CheckedBuild:
             else:
                 self._star.pin(step, self._star.sources[step])
         except _STEP_FAILURES as error:
-            return self._outcome(step, None, ERROR, detail=str(error).partition("\n")[0])
+            return self._outcome(step, None, ERROR, detail=_first_line(error))
         return self._outcome(step, None, SUCCESS)
 
     def _is_built(self, step: str) -> bool:
@@ -172,18 +187,15 @@ class CheckedBuild:
         try:
             for check, (failures, status) in graded_checks(self._star, runnable).items():
                 outcomes[check] = self._outcome(step, check, status, failures=failures)
-            self._stored_failures |= store_failures(self._star, runnable, self._warehouse)
+            store_failures(self._star, runnable, self._warehouse)
         except _STEP_FAILURES as error:
-            detail = str(error).partition("\n")[0]
-            outcomes |= {check: self._outcome(step, check, ERROR, detail=detail) for check in runnable}
+            for check in runnable:
+                outcomes[check] = self._outcome(step, check, ERROR, detail=_first_line(error))
         return list(outcomes.values())
 
 
 def as_warnings(checks: Sequence[Check], names: Collection[str]) -> list[Check]:
     """The checks, with the named ones lowered to warnings so that their failures stop nothing."""
-    unknown = set(names) - {check.name for check in checks}
-    if unknown:
-        raise ValueError(f"unknown checks: {', '.join(sorted(unknown))}")
     return [replace(check, severity=WARN) if check.name in names else check for check in checks]
 
 
@@ -196,7 +208,7 @@ def rehearse_checked_build(
     the aggregates as warnings. Returns the outcome of every step and check in each attempt.
     """
     sources, warehouse = Sources(spark, source), Warehouse(spark, target)
-    if _stopped(CheckedBuild(sources, warehouse, run_at).attempt()):
+    if has_open_work(CheckedBuild(sources, warehouse, run_at).attempt()):
         tolerated = [check.name for check in ALL_CHECKS if check not in AGGREGATE_CHECKS]
         CheckedBuild(sources, warehouse, run_at, as_warnings(ALL_CHECKS, tolerated)).attempt()
     return warehouse.table(OUTCOMES_TABLE).read()

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.joins import mark_known
-from tallyhouse.quality.checks import Tables
 from tallyhouse.models.star import Star
+from tallyhouse.operators.joins import mark_matches
+from tallyhouse.quality.checks import Tables
 from tallyhouse.storage.warehouse import Warehouse
 
 QUARANTINE_TABLE = "dropped_lines"
@@ -19,11 +19,11 @@ def dropped_lines(tables: Tables) -> DataFrame:
     """
     lines = tables["raw_lineitem"]
     offer = {"l_partkey": "part_key", "l_suppkey": "supplier_key"}
-    rows = mark_known(lines, tables["raw_orders"], {"l_orderkey": "o_orderkey"}, "has_order")
-    rows = mark_known(rows, tables["int_part_suppliers_v2"], offer, "is_offered")
+    rows = mark_matches(lines, tables["raw_orders"], {"l_orderkey": "o_orderkey"}, "has_order")
+    rows = mark_matches(rows, tables["int_part_suppliers_v2"], offer, "is_offered")
     rows = rows.where("NOT (has_order AND is_offered)")
-    rows = mark_known(rows, tables["raw_part"], {"l_partkey": "p_partkey"}, "has_product")
-    rows = mark_known(rows, tables["raw_supplier"], {"l_suppkey": "s_suppkey"}, "has_supplier")
+    rows = mark_matches(rows, tables["raw_part"], {"l_partkey": "p_partkey"}, "has_product")
+    rows = mark_matches(rows, tables["raw_supplier"], {"l_suppkey": "s_suppkey"}, "has_supplier")
     reason = (
         F.when(~F.col("has_order"), "no_order")
         .when(~F.col("has_product"), "no_product")
@@ -34,7 +34,7 @@ def dropped_lines(tables: Tables) -> DataFrame:
 
 
 def audit_dropped_lines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
-    """Replace the quarantine table with the dropped lines, and list their keys, price and reason."""
+    """Replace the quarantine table with the dropped lines, and list their keys and reasons."""
     rows = dropped_lines(Star.open(spark, source))
     return Warehouse(spark, target).replace(QUARANTINE_TABLE, rows).selectExpr(
         "l_orderkey AS order_key",

@@ -1,6 +1,6 @@
 """Keep the rows that failed checks: by check, in one central table, and over time."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
 
@@ -13,6 +13,7 @@ from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.operators.frames import literal_rows, union_all
 from tallyhouse.quality.checks import Check, NonNegative, NotNull, Relationship, Tables, Unique
 from tallyhouse.sources.reader import Sources
+from tallyhouse.storage.table import Table
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.timeline import EXTRACTED_AT, LAST_LOAD, load_time
 
@@ -58,29 +59,32 @@ TRACKED_DEFECTS = (
 )
 
 
-def store_failures(
-    tables: Tables, checks: Sequence[Check], warehouse: Warehouse
-) -> dict[Check, DataFrame]:
-    """Replace ``check_failures.<name>`` with the offenders, even none, of each check that stores."""
+def failure_table(warehouse: Warehouse, check: Check) -> Table:
+    """The table of a check's offenders in the last run that stored them."""
+    return warehouse.table(f"{FAILURE_SCHEMA}.{check.name}")
 
-    def store(check: Check) -> DataFrame:
+
+def store_failures(tables: Tables, checks: Sequence[Check], warehouse: Warehouse) -> None:
+    """Replace the table of each check that stores its offenders, also if it now has none."""
+
+    def store(check: Check) -> None:
         offenders = check.violations(tables).selectExpr(*check.stored_fields)
-        return warehouse.replace(f"{FAILURE_SCHEMA}.{check.name}", offenders)
+        failure_table(warehouse, check).replace(offenders)
 
-    return run_together(warehouse.spark, store, (check for check in checks if check.store_failures))
+    run_together(warehouse.spark, store, (check for check in checks if check.store_failures))
 
 
-def centralize(
-    stored: Mapping[Check, DataFrame], warehouse: Warehouse, run_at: datetime
-) -> DataFrame:
-    """Replace the central table with the offenders that this run stored, one JSON object each.
+def centralize(checks_run: Sequence[Check], warehouse: Warehouse, run_at: datetime) -> DataFrame:
+    """Replace the central table with the stored offenders of a run's checks, as JSON objects.
 
-    Checks that were skipped or store nothing are not in ``stored``, and so are left out.
+    What a skipped check stored in an earlier run is left out, as are checks that store nothing.
     """
-    failures = [
-        offenders.select(F.lit(check.name), F.lit(check.table), _as_json(offenders)).toDF(*_FAILURE)
-        for check, offenders in stored.items()
-    ]
+
+    def labelled(check: Check) -> DataFrame:
+        rows = failure_table(warehouse, check).read()
+        return rows.select(F.lit(check.name), F.lit(check.table), _as_json(rows)).toDF(*_FAILURE)
+
+    failures = [labelled(check) for check in checks_run if check.store_failures]
     central = union_all(failures or [literal_rows(warehouse.spark, [], _FAILURE)])
     stamp = literal(run_at.replace(microsecond=0))
     return warehouse.replace(CENTRAL_TABLE, central.withColumn("_timestamp", stamp))
@@ -95,13 +99,25 @@ def _as_json(rows: DataFrame) -> Column:
     return F.to_json(F.expr(f"struct({fields})"), {"ignoreNullFields": "false"})
 
 
-def append_history(
-    central: DataFrame, warehouse: Warehouse, run_at: datetime, target_name: str
-) -> None:
-    """Add a run's central failures to the history, once, unless it ran in the development target."""
+def append_history(central: DataFrame, warehouse: Warehouse, run: str, target_name: str) -> None:
+    """Add a run's central failures to the history, once, except in the development target."""
     if target_name != DEVELOPMENT_TARGET:
         sk_id = surrogate_key("test_name", "test_failures_json", "_timestamp").alias("sk_id")
-        warehouse.table(HISTORY_TABLE).append(central.select(sk_id, "*"), run=run_at.isoformat())
+        warehouse.table(HISTORY_TABLE).append(central.select(sk_id, "*"), run)
+
+
+def record_failures(
+    tables: Tables,
+    checks: Sequence[Check],
+    warehouse: Warehouse,
+    run_at: datetime,
+    target_name: str = DEVELOPMENT_TARGET,
+) -> DataFrame:
+    """Store the checks' offenders, centralize them, add them to the history and return them."""
+    store_failures(tables, checks, warehouse)
+    central = centralize(checks, warehouse, run_at)
+    append_history(central, warehouse, run_at.isoformat(), target_name)
+    return central
 
 
 def centralize_source_defects(
@@ -109,8 +125,7 @@ def centralize_source_defects(
 ) -> DataFrame:
     """Store the offenders of five source checks and gather them in the central table."""
     warehouse = Warehouse(spark, target)
-    stored = store_failures(Sources(spark, source), SOURCE_DEFECTS, warehouse)
-    return centralize(stored, warehouse, run_at)
+    return record_failures(Sources(spark, source), SOURCE_DEFECTS, warehouse, run_at)
 
 
 def replay_failure_history(
@@ -120,6 +135,5 @@ def replay_failure_history(
     warehouse = Warehouse(spark, target)
     for sources in Sources(spark, source).states(last_load):
         run_at = load_time(sources.load_no)
-        central = centralize(store_failures(sources, TRACKED_DEFECTS, warehouse), warehouse, run_at)
-        append_history(central, warehouse, run_at, PRODUCTION_TARGET)
+        record_failures(sources, TRACKED_DEFECTS, warehouse, run_at, PRODUCTION_TARGET)
     return warehouse.table(HISTORY_TABLE).read()

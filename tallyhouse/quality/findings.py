@@ -18,7 +18,7 @@ from tallyhouse.quality.checks import (
     Relationship,
     Unique,
 )
-from tallyhouse.quality.failures import store_failures
+from tallyhouse.quality.failures import failure_table, store_failures
 from tallyhouse.sources.schemas import CHANGE_LOGS
 from tallyhouse.storage.warehouse import Warehouse
 
@@ -123,7 +123,9 @@ def suppliers_out_of_range(
         store_failures=True,
         stored_fields=("supplier_key", "supplier_name", "nation", "region", column),
     )
-    return store_failures(Star.open(spark, source), [check], Warehouse(spark, target))[check]
+    warehouse = Warehouse(spark, target)
+    store_failures(Star.open(spark, source), [check], warehouse)
+    return failure_table(warehouse, check).read()
 
 
 def unreconciled_orders(spark: SparkSession, source: str) -> DataFrame:

@@ -40,14 +40,11 @@ LIMITS = {
 OUTLOOK = (datetime(2025, 11, 21), datetime(2026, 2, 1), datetime(2026, 9, 1))
 
 
-def source_freshness(
-    spark: SparkSession, source: str, as_of: Sequence[datetime] = OUTLOOK
-) -> DataFrame:
+def freshness_report(sources: Sources, as_of: Sequence[datetime]) -> DataFrame:
     """Grade the age of each source's newest row at each of the ``as_of`` times.
 
     A source that does not record ``loaded_at`` always counts as fresh. An empty one is an error.
     """
-    sources = Sources(spark, source)
     newest = union_all(_newest_load(name, sources[name], limits) for name, limits in LIMITS.items())
     status = (
         F.when(F.expr("age_seconds IS NULL OR age_seconds > error_after"), ERROR)
@@ -73,3 +70,10 @@ def _newest_load(name: str, rows: DataFrame, limits: Limits) -> DataFrame:
         f"{limits.warn_after.total_seconds():.0f} AS warn_after",
         f"{limits.error_after.total_seconds():.0f} AS error_after",
     )
+
+
+def source_freshness(
+    spark: SparkSession, source: str, as_of: Sequence[datetime] = OUTLOOK
+) -> DataFrame:
+    """Show how stale the extracted sources are, and will be if nothing more is loaded."""
+    return freshness_report(Sources(spark, source), as_of)

@@ -9,7 +9,8 @@ WITH heads AS (
 ),
 found(test_name, model_name, fields) AS (
     SELECT
-        'order_key_unique', 'raw_orders', json_object('o_orderkey', o_orderkey, 'n_records', count(*))
+        'order_key_unique', 'raw_orders',
+        json_object('o_orderkey', o_orderkey, 'n_records', count(*))
     FROM raw_orders WHERE o_orderkey IS NOT NULL GROUP BY o_orderkey HAVING count(*) > 1
     UNION ALL
     SELECT 'order_key_not_null', 'raw_orders', fields FROM heads WHERE o_orderkey IS NULL

@@ -5,6 +5,7 @@ from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import lru_cache
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.operators.schemas import ddl, require_schema
@@ -79,7 +80,9 @@ class Sources:
         for entry in (f"{name}.parquet", name):
             modified_at = folder.modified_at(entry)
             if modified_at is not None:
-                _require_readable(name, _stored_schema(self.spark, folder / entry, modified_at))
+                # A folder in which no file has landed yet has no schema, and is an empty table.
+                if stored := _stored_schema(self.spark, folder / entry, modified_at):
+                    _require_readable(name, stored)
                 # A stream takes a single file only when the path is a pattern.
                 return reader.schema(ddl(SCHEMAS[name])).parquet(folder / f"{{{entry}}}")
         raise MissingSourceError(f"source {name} is missing from {self.location}")
@@ -88,7 +91,12 @@ class Sources:
 @lru_cache(maxsize=256)
 def _stored_schema(spark: SparkSession, path: str, modified_at: int) -> dict[str, str]:
     """The schema in a Parquet footer. Reading it takes a job, so it is kept until files change."""
-    return dict(spark.read.parquet(path).dtypes)
+    try:
+        return dict(spark.read.parquet(path).dtypes)
+    except AnalysisException as error:
+        if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
+            raise
+        return {}
 
 
 def _require_readable(name: str, stored: Mapping[str, str]) -> None:

@@ -17,4 +17,6 @@ WITH counts AS (
     SELECT 'raw_lineitem' AS table_name, count(*) AS row_count, count(COLUMNS(*)) FROM raw_lineitem
 )
 SELECT table_name, column_name, row_count, row_count - filled AS null_count
-FROM (UNPIVOT counts ON COLUMNS(* EXCLUDE (table_name, row_count)) INTO NAME column_name VALUE filled)
+FROM (
+    UNPIVOT counts ON COLUMNS(* EXCLUDE (table_name, row_count)) INTO NAME column_name VALUE filled
+)

@@ -47,15 +47,15 @@ class Version:
 class Table:
     """The table at ``location``.
 
-    With ``cluster_by``, rows of the same month of that date column share files, so that filters on
-    it skip the other files. Writes may name their ``run``: an append or upsert whose run has been
+    With ``sort_by``, each file is sorted by that column, so that filters on it skip most pages at
+    no cost in shuffles. Writes may name their ``run``: an append or upsert whose run has been
     applied before does nothing, which makes restarted jobs and replayed stream batches harmless.
     """
 
-    def __init__(self, spark: SparkSession, location: str, cluster_by: str | None = None):
+    def __init__(self, spark: SparkSession, location: str, sort_by: str | None = None):
         self.spark = spark
         self._folder = Folder(spark, location)
-        self._cluster_by = cluster_by
+        self._sort_by = sort_by
         self.name = self._folder.location.rpartition("/")[2]
 
     def version(self) -> Version:
@@ -91,8 +91,11 @@ class Table:
     def append(self, rows: DataFrame, run: str | None = None) -> None:
         """Add rows, creating the table if need be. Their schema must be the table's."""
         version = self.require_fit(rows)
-        if run not in version.runs:
-            self._commit(replace(version, folders=[*version.folders, self._write(rows)]), run)
+        if run in version.runs:
+            return
+        if version.upserts:
+            version = self._rewritten(version)
+        self._commit(replace(version, folders=[*version.folders, self._write(rows)]), run)
 
     def upsert(
         self,
@@ -113,7 +116,7 @@ class Table:
         if run in version.runs:
             return
         if version.upserts and list(version.key) != list(key):
-            raise ValueError(f"{self.name} has upserts by {version.key}; compact it before {key}")
+            version = self._rewritten(version)
 
         changes = [rows.withColumn("_deleted", F.lit(False))]
         if delete is not None:
@@ -176,10 +179,8 @@ class Table:
         return replace(version, upserts=[self._write(self._upserted(version))])
 
     def _write(self, rows: DataFrame) -> str:
-        if self._cluster_by:
-            # Unlike a repartition, a rebalance splits a large month over many tasks.
-            month = F.trunc(self._cluster_by, "month")
-            rows = rows.withColumn("_month", month).hint("rebalance", "_month").drop("_month")
+        if self._sort_by:
+            rows = rows.sortWithinPartitions(self._sort_by)
         folder = f"data/{uuid4().hex}"
         rows.write.parquet(self._folder / folder)
         return folder

@@ -5,12 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
 
-# The large tables that are read by date range, with the date that their files are grouped by.
-CLUSTERED_BY = {
-    "int_order_items": "order_date",
-    "fct_order_items": "order_date",
-    "fct_orders": "order_date",
-}
+# The large tables that consumers read by date range, with the date that their files are sorted by.
+SORTED_BY = {"fct_order_items": "order_date", "fct_orders": "order_date"}
 
 
 class Warehouse:
@@ -23,7 +19,7 @@ class Warehouse:
     def table(self, name: str) -> Table:
         """A table, stored or not yet. ``schema.table`` lies in the schema's subfolder."""
         location = f"{self.location}/{name.replace('.', '/')}"
-        return Table(self.spark, location, CLUSTERED_BY.get(name))
+        return Table(self.spark, location, SORTED_BY.get(name))
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table in full and read it back."""

@@ -38,7 +38,7 @@ def _active_days(orders: DataFrame) -> DataFrame:
 
 
 def _gains(activity: DataFrame, stored: Table) -> DataFrame:
-    """The blocks that gain days: all their ``days`` from now on, and the ``new_days`` among them."""
+    """The blocks that gain days: all their ``days`` now, and the ``new_days`` among them."""
     if not stored.exists():
         return activity.selectExpr("*", "days AS new_days")
     known = stored.read(keys=activity.select(_ACTIVITY_KEY)).withColumnRenamed("days", "known")
@@ -68,7 +68,7 @@ def stream_weekly_customers(
     pace: Pace = CATCH_UP,
     as_of: date = EXTRACTED_ON,
 ) -> DataFrame:
-    """Keep the number of customers who ordered in the last seven days, by calendar day and region."""
+    """Keep the number of customers who ordered in the last seven days, by day and region."""
     sources, warehouse = Sources(spark, source), Warehouse(spark, target)
     activity, counts = warehouse.table(CUSTOMER_ACTIVITY), warehouse.table(WEEKLY_CUSTOMERS)
 
@@ -85,6 +85,6 @@ def stream_weekly_customers(
         .selectExpr("o_custkey AS customer_key", "o_orderdate AS order_date")
         .dropna()
     )
-    run_stream(orders, counts.name, warehouse, pace, write)
+    stored = run_stream(orders, counts.name, warehouse, pace, write)
     calendar, day = Calendar.around(as_of), F.col("date_day")
-    return counts.read().where((day >= calendar.start) & (day < calendar.end))
+    return stored.where((day >= calendar.start) & (day < calendar.end))

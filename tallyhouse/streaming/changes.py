@@ -32,8 +32,7 @@ def stream_orders_upsert(
             table.upsert(rows_put(winners), log.key, run, delete=winners.where(is_delete()))
 
     winners = last_changes(pace.read(sources, log.name), log.key)
-    run_stream(winners, table.name, warehouse, pace, write)
-    return table.read().selectExpr(
+    return run_stream(winners, table.name, warehouse, pace, write).selectExpr(
         "o_orderkey AS order_key",
         "o_custkey AS customer_key",
         "o_orderstatus AS status_code",
@@ -56,8 +55,7 @@ def stream_new_offers(
             table.upsert(_with_terms(unseen, Star(sources)), ["part_key", "supplier_key"], run)
 
     puts = pace.read(sources, log.name).where(~is_delete()).drop("op", "ps_comment", "loaded_at")
-    run_stream(first_changes(puts, log.key), table.name, warehouse, pace, write)
-    return table.read()
+    return run_stream(first_changes(puts, log.key), table.name, warehouse, pace, write)
 
 
 def _with_terms(listings: DataFrame, star: Star) -> DataFrame:

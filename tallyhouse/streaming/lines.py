@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.concurrency import run_together
-from tallyhouse.models import facts, intermediate, staging
+from tallyhouse.concurrency import run_all
+from tallyhouse.models import facts, staging
 from tallyhouse.models.contracts import verified
 from tallyhouse.models.star import Star
-from tallyhouse.operators.joins import mark_known
+from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.joins import having_keys, lacking_keys, mark_matches
 from tallyhouse.quality.checks import ERROR, Relationship, Tables
 from tallyhouse.quality.suites import SOURCE_CHECKS
 from tallyhouse.sources.reader import Sources
-from tallyhouse.streaming.runner import CATCH_UP, Pace, add_to_totals, run_stream, staged
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.streaming.runner import CATCH_UP, Pace, add_to_totals, run_stream
 
 CLEAN_LINES = "clean_lines"
 QUARANTINED_LINES = "quarantined_lines"
@@ -43,15 +45,13 @@ def stream_order_items(
 
     def write(lines: DataFrame, run: str) -> None:
         star = Star(sources)
-        priced = intermediate.order_items(star["stg_orders"], lines)
-        items = facts.item_fact(priced, star["int_part_suppliers_v2"])
+        items = facts.item_fact_from_lines(star["stg_orders"], lines, star["int_part_suppliers_v2"])
         table.append(verified(table.name, items), run)
 
     # A batch is read with all the columns of its stream, so the unused ones go first.
     unused = ("order_item_key", "return_flag", "ship_instructions", "comment")
     stream = staging.line_items(pace.read(sources, "raw_lineitem")).drop(*unused)
-    run_stream(stream, table.name, warehouse, pace, write)
-    return table.read().selectExpr(
+    return run_stream(stream, table.name, warehouse, pace, write).selectExpr(
         "order_item_key",
         "order_key",
         "order_date",
@@ -64,39 +64,54 @@ def stream_order_items(
     )
 
 
-def graded_lines(lines: DataFrame, parents: Tables) -> DataFrame:
+def _unknown_keys(lines: DataFrame, parents: Tables, scratch: Scratch) -> DataFrame:
+    """The foreign keys of the lines that have no parent, by the ``column_name`` that holds them.
+
+    They are found on the keys alone and saved. While they are few, neither the lines nor the parent
+    tables have to be shuffled.
+    """
+    links = [check for check in _LINE_CHECKS.values() if isinstance(check, Relationship)]
+    used = lines.unpivot([], [link.column for link in links], "column_name", "key")
+    used = scratch.save(used.dropna().distinct())
+
+    def unknown(link: Relationship) -> DataFrame:
+        keys = used.where(F.col("column_name") == link.column)
+        parent_keys = parents[link.parent].selectExpr(f"{link.parent_column} AS key")
+        return lacking_keys(keys, having_keys(parent_keys, keys.select("key")).distinct())
+
+    return scratch.save(union_all(map(unknown, links)))
+
+
+def graded_lines(lines: DataFrame, parents: Tables, scratch: Scratch) -> DataFrame:
     """Raw lines with a flag for each declared check that they fail.
 
     ``failed_checks`` lists those of them that are errors rather than warnings.
     """
-    rows, failed = lines, {}
+    rows, unknown = lines, _unknown_keys(lines, parents, scratch)
     for flag, check in _LINE_CHECKS.items():
-        failed[flag] = check.is_suspect()
         if isinstance(check, Relationship):
-            on = {check.column: check.parent_column}
-            rows = mark_known(rows, parents[check.parent], on, f"{check.column}_known")
-            failed[flag] &= ~F.col(f"{check.column}_known")
+            keys = unknown.where(F.col("column_name") == check.column)
+            rows = mark_matches(rows, keys, {check.column: "key"}, flag)
+        else:
+            rows = rows.withColumn(flag, check.is_suspect())
     errors = [
         F.when(F.col(flag), check.name)
         for flag, check in _LINE_CHECKS.items()
         if check.severity == ERROR
     ]
-    return (
-        rows.withColumns(failed)
-        .withColumn("failed_checks", F.array_compact(F.array(*errors)))
-        .selectExpr(*lines.columns, "failed_checks", *failed)
-    )
+    return rows.withColumn("failed_checks", F.array_compact(F.array(*errors)))
 
 
 def stream_line_checks(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Sort arriving lines into a clean and a quarantine table, and count failures by day of load."""
+    """Sort arriving lines into a clean and a quarantine table, and count failures by day."""
     sources, warehouse = Sources(spark, source), Warehouse(spark, target)
     counts = warehouse.table(DAILY_LINE_CHECKS)
 
     def write(batch: DataFrame, run: str) -> None:
-        with staged(graded_lines(batch, sources), spark) as graded:
+        with Scratch(spark) as scratch:
+            graded = scratch.save(graded_lines(batch, sources, scratch))
             is_clean = F.size("failed_checks") == 0
             clean = graded.where(is_clean).selectExpr(*batch.columns)
             quarantined = graded.where(~is_clean).drop(*_LINE_CHECKS)
@@ -105,12 +120,11 @@ def stream_line_checks(
                 *(F.count_if(flag).alias(flag) for flag in _LINE_CHECKS),
                 F.count_if(~is_clean).alias("quarantined"),
             )
-            writes = [
+            run_all(
+                spark,
                 lambda: warehouse.table(CLEAN_LINES).append(clean, run),
                 lambda: warehouse.table(QUARANTINED_LINES).append(quarantined, run),
                 lambda: add_to_totals(counts, daily, ["load_date"], run),
-            ]
-            run_together(spark, lambda write: write(), writes)
+            )
 
-    run_stream(pace.read(sources, "raw_lineitem"), counts.name, warehouse, pace, write)
-    return counts.read()
+    return run_stream(pace.read(sources, "raw_lineitem"), counts.name, warehouse, pace, write)

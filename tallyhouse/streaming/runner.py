@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.frames import literal_rows
 from tallyhouse.sources.reader import Sources
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
@@ -49,11 +50,12 @@ def run_stream(
     warehouse: Warehouse,
     pace: Pace,
     write: Callable[[DataFrame, str], None],
-) -> None:
-    """Call ``write`` with each batch of new or changed rows and a name for that batch.
+) -> DataFrame:
+    """Have ``write`` keep the table ``name`` from a stream, and read that table when it ends.
 
-    Progress is kept in the warehouse under ``name``. After a stop, Spark delivers the unfinished
-    batch again under the same name, by which the tables that already have it pass it over.
+    ``write`` gets each batch of new or changed rows and a name for that run. Progress is kept in
+    the warehouse. After a stop, Spark delivers the unfinished batch again as the same run, which
+    the tables that already have it pass over.
     """
     spark = warehouse.spark
 
@@ -74,6 +76,10 @@ def run_stream(
         query.awaitTermination()
     finally:
         query.stop()
+    table = warehouse.table(name)
+    if not table.exists():
+        write(literal_rows(spark, [], dict(stream.dtypes)), "nothing arrived")
+    return table.read()
 
 
 @contextmanager

@@ -72,5 +72,4 @@ def stream_order_status_history(
             "loaded_at",
         )
     )
-    run_stream(stream, history.name, warehouse, pace, write)
-    return history.read()
+    return run_stream(stream, history.name, warehouse, pace, write)

@@ -47,8 +47,7 @@ def _keep_totals(
         with staged(new_events.groupBy(*key).agg(*totals), warehouse.spark) as additions:
             add_to_totals(table, additions, key, run, greatest)
 
-    run_stream(first_sightings(events), name, warehouse, pace, write)
-    return table.read()
+    return run_stream(first_sightings(events), name, warehouse, pace, write)
 
 
 def stream_hourly_orders(
@@ -57,7 +56,7 @@ def stream_hourly_orders(
     """Keep order counts and booked value by the hour in which orders were placed, however late."""
     orders = pace.read(Sources(spark, source), "raw_orders").where("o_ordertime IS NOT NULL")
     events = orders.select(
-        row_digest().alias("digest"),
+        *row_digest(orders.columns),
         period_start(F.col("o_ordertime"), "hour").alias("order_hour"),
         codes.is_high_priority(F.col("o_orderpriority")).alias("is_high_priority"),
         F.expr(f"loaded_at > o_ordertime + INTERVAL {LATE_AFTER_HOURS} HOURS AS is_late"),
@@ -82,14 +81,15 @@ def stream_order_totals(
     there, for as long as it takes. The result is the rows that have both.
     """
     sources = Sources(spark, source)
-    heads = pace.read(sources, "raw_orders").select(
-        row_digest().alias("digest"),
+    raw_orders, raw_lines = pace.read(sources, "raw_orders"), pace.read(sources, "raw_lineitem")
+    heads = raw_orders.select(
+        *row_digest(raw_orders.columns),
         F.expr("o_orderkey AS order_key"),
         F.expr("o_orderdate AS order_date"),
         F.expr("false AS is_line"),
     )
-    lines = pace.read(sources, "raw_lineitem").select(
-        row_digest().alias("digest"),
+    lines = raw_lines.select(
+        *row_digest(raw_lines.columns),
         F.expr("l_orderkey AS order_key"),
         F.expr("true AS is_line"),
         codes.is_return(F.col("l_returnflag")).alias("is_return"),
