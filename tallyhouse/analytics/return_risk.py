@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from tallyhouse.models.star import Star
 from tallyhouse.operators.frames import literal_rows, union_all
 from tallyhouse.operators.joins import skew_join
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.warehouse import Warehouse
 
 # The table that names the folder of the current model.
@@ -57,13 +58,10 @@ def train(described: DataFrame) -> PipelineModel:
     prior = literal_rows(described.sparkSession, [(0, 0.5), (1, 0.5)], prior_columns)
     stages = [
         FeatureHasher(inputCols=_PREDICTORS, outputCol="features", numFeatures=4096),
-        LogisticRegression(weightCol="weight", regParam=1e-4, tol=1e-5),
+        LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=15),
     ]
-    examples = union_all([examples, prior]).persist()
-    try:
-        return Pipeline(stages=stages).fit(examples)
-    finally:
-        examples.unpersist()
+    with Scratch(described.sparkSession) as scratch:
+        return Pipeline(stages=stages).fit(scratch.save(union_all([examples, prior])))
 
 
 def store_model(model: PipelineModel, warehouse: Warehouse) -> None:

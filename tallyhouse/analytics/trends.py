@@ -18,6 +18,8 @@ from tallyhouse.timeline import EXTRACTED_ON
 
 # The month whose fitted volume is reported as the base.
 BASE_MONTH = date(2020, 1, 1)
+# Growth and season are fitted to this many months, so that a stray old date cannot tilt the fit.
+FITTED_MONTHS = 60
 # A month's weight in a region's share of the revenue halves with every this many months of age.
 SHARE_HALF_LIFE = 24
 
@@ -73,7 +75,7 @@ def _business_forecast(history: DataFrame, months: int) -> DataFrame:
     seasons = (
         history.groupBy("x")
         .agg(F.expr("ln(sum(revenue)) AS y"))
-        .where("y IS NOT NULL")
+        .where(f"y IS NOT NULL AND x >= -{FITTED_MONTHS}")
         .groupBy(F.expr("pmod(x, 12) AS season"))
         .agg(
             F.expr("struct(avg(x) AS x, avg(y) AS y) AS centre"),

@@ -35,7 +35,7 @@ from tallyhouse.quality.text_limits import contract_report
 from tallyhouse.session import build_session
 from tallyhouse.sources.reader import MissingSourceError, Sources
 from tallyhouse.storage.scratch import Scratch
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import Warehouse, publish_view
 from tallyhouse.streaming.runner import Pace
 
 _REFUSALS = (GateError, MetricRequestError, MissingSourceError, QualityError, SchemaError)
@@ -161,6 +161,13 @@ class Commands:
         """Show a stable page of a model."""
         self._output(pages(self._built_star()[self.args.model], self.args.size, [self.args.offset]))
 
+    def sql(self) -> None:
+        """Run a SQL statement in which every model is a view."""
+        star = self._built_star()
+        for name in MODELS:
+            publish_view(name, star[name])
+        self._output(self.spark.sql(self.args.statement))
+
     def run(self) -> None:
         """Run any report, audit or stream by its path, as in analytics.trends.revenue_forecast."""
         args = self.args
@@ -242,6 +249,7 @@ def _parser() -> ArgumentParser:
     page.add_argument("model", choices=MODELS, metavar="model")
     page.add_argument("--size", type=int, default=10)
     page.add_argument("--offset", type=int, default=0)
+    add(Commands.sql, stores=False).add_argument("statement")
     run = add(Commands.run, stores=False)
     run.add_argument("job")
     run.add_argument("--every", help="keep a stream running, with a batch at this interval")

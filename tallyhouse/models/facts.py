@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import ACCOUNT_FIELDS
 from tallyhouse.models.contracts import CONTRACTS
-from tallyhouse.models.intermediate import priced, priced_with_orders
+from tallyhouse.models.intermediate import keyed_and_priced, priced, with_order_heads
 from tallyhouse.operators.joins import count_copies, skew_join
 
 _ORDER_TOTALS = ("return_count", *ACCOUNT_FIELDS)
@@ -21,7 +21,8 @@ def item_fact_from_lines(orders: DataFrame, line_items: DataFrame, offers: DataF
 
     Lines are priced after both joins, so both shuffle rows of half the width.
     """
-    return _as_item_fact(priced_with_orders(orders, _with_offers(line_items, offers)))
+    joined = _with_offers(with_order_heads(line_items, orders), offers)
+    return _as_item_fact(keyed_and_priced(joined))
 
 
 def _with_offers(lines: DataFrame, offers: DataFrame) -> DataFrame:

@@ -74,20 +74,21 @@ def order_heads(orders: DataFrame) -> DataFrame:
     return orders.selectExpr("order_key", "customer_key", "order_date", "status_code")
 
 
-def priced_with_orders(orders: DataFrame, line_items: DataFrame) -> DataFrame:
-    """The lines that have an order, with all their columns, their order's and their amounts.
-
-    The hashed key and the amounts are computed after the join, which keeps them out of its shuffle.
-    """
+def with_order_heads(line_items: DataFrame, orders: DataFrame) -> DataFrame:
+    """The staged lines that have an order, with its customer, date and status."""
     heads = order_heads(orders).withColumnRenamed("status_code", "order_status_code")
     lines = line_items.withColumnRenamed("status_code", "order_item_status_code")
-    items = priced(splittable(lines.join(heads, "order_key")))
-    return items.withColumn("order_item_key", keys.order_item_key())
+    return lines.join(heads, "order_key")
+
+
+def keyed_and_priced(joined_lines: DataFrame) -> DataFrame:
+    """Compute the hashed key and the amounts after the joins, to keep them out of the shuffles."""
+    return priced(splittable(joined_lines)).withColumn("order_item_key", keys.order_item_key())
 
 
 def order_items(orders: DataFrame, line_items: DataFrame) -> DataFrame:
     """Every line that has an order, priced."""
-    return priced_with_orders(orders, line_items).selectExpr(*ORDER_ITEM_COLUMNS)
+    return keyed_and_priced(with_order_heads(line_items, orders)).selectExpr(*ORDER_ITEM_COLUMNS)
 
 
 def _lifetime_values(customers: DataFrame, orders: DataFrame) -> DataFrame:

@@ -27,9 +27,9 @@ def splittable(rows: DataFrame) -> DataFrame:
 def skew_join(
     left: DataFrame, right: DataFrame, on: str | Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An equi-join whose hot keys can be split, whatever comes before or after it."""
+    """An equi-join whose hot keys can be split even if ``right`` or the next step aggregates."""
     keys = [on] if isinstance(on, str) else list(on)
-    return splittable(splittable(left).join(splittable(right), keys, how))
+    return splittable(left.join(splittable(right), keys, how))
 
 
 def count_copies(rows: DataFrame) -> DataFrame:
@@ -55,7 +55,7 @@ def mark_matches(rows: DataFrame, other: DataFrame, on: Mapping[str, str], flag:
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
     same = reduce(and_, (F.expr(f"{name} <=> _wanted_{name}") for name in keys.columns))
-    return splittable(rows.join(wanted, same, how))
+    return rows.join(wanted, same, how)
 
 
 def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:

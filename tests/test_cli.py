@@ -1,3 +1,4 @@
+import shlex
 from datetime import date
 from decimal import Decimal
 
@@ -17,7 +18,7 @@ def run(spark, tmp_path, warehouse):
         lineitem_changes=[change | line(3)],
     )
     places = ["--source", write_sources(tmp_path, **tables), "--target", warehouse.location]
-    return lambda command: main([*command.split(), *places])
+    return lambda command: main([*shlex.split(command), *places])
 
 
 def test_build_refresh_and_query(run, warehouse, capsys):
@@ -31,6 +32,9 @@ def test_build_refresh_and_query(run, warehouse, capsys):
     assert run("export --only monthly_revenue_summary") == 0
     assert warehouse.table("semantic_layer.monthly_revenue_summary").read().count() == 3
 
+    assert run("sql 'SELECT max(order_key) AS n FROM fct_orders' --into n") == 0
+    assert rows_of(warehouse.table("n").read()) == [(3,)]
+
     capsys.readouterr()
     assert run("page fct_orders --size 1 --offset 2") == 0
     assert "2025-03-01" in capsys.readouterr().out
