@@ -1,21 +1,24 @@
 """Cheap estimates from mergeable summaries of bounded size."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import each_period
 from tallyhouse.metrics.definitions import METRICS
 from tallyhouse.models.star import Star
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import count_copies, skew_join
 from tallyhouse.storage.warehouse import Warehouse
 
 DAILY_CUSTOMER_SKETCHES = "daily_customer_sketches"
 
 # 2^13 HyperLogLog registers give a standard error of about 1.2% in 8 KB.
 SKETCH_BITS = 13
-# A quantile's rank is off by at most one part in this many.
+# A distribution is described by this many evenly spaced values, whose ranks are off by at most one
+# part in the accuracy. Together they misplace a quantile by at most 0.15% of the rows.
+PROFILE_POINTS = 500
 QUANTILE_ACCURACY = 2000
+QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
 # With this many counters, a key's count is off by less than 0.1% of all rows. A threshold halfway
 # between 0.5% and 1% therefore reports every key above the one and none below the other.
 TRACKED_KEYS = 3000
@@ -85,19 +88,37 @@ def customers_by_grain(daily_sketches: DataFrame) -> DataFrame:
 
 
 def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
-    """Estimate the median, 90th and 99th percentile of order revenue by year and market segment."""
+    """Estimate the median, 90th and 99th percentile of order revenue by year and market segment.
+
+    An order counts once for each listing of its customer. Sketches take no weights, so orders are
+    profiled by their number of listings, and the quantiles are read from the weighted profiles.
+    """
     star = Star.open(spark, source)
-    orders = star["fct_orders"].where("gross_item_sales_amount IS NOT NULL")
-    quantiles = F.percentile_approx("gross_item_sales_amount", [0.5, 0.9, 0.99], QUANTILE_ACCURACY)
-    return (
-        skew_join(orders, star["dim_customers"], "customer_key", "left")
-        .groupBy(
-            F.expr("year(order_date) AS order_year"),
-            F.expr("market_segment AS customer_market_segment"),
+    orders = star["fct_orders"].selectExpr(
+        "customer_key", "year(order_date) AS order_year", "gross_item_sales_amount AS revenue"
+    )
+    segments = count_copies(
+        star["dim_customers"].selectExpr("customer_key", "market_segment customer_market_segment")
+    )
+    group = ["order_year", "customer_market_segment"]
+    ranks = ", ".join(f"{(point + 0.5) / PROFILE_POINTS}D" for point in range(PROFILE_POINTS))
+    points = (
+        skew_join(orders.where("revenue IS NOT NULL"), segments, "customer_key", "left")
+        .groupBy(*group, "copies")
+        .agg(
+            F.expr("count(*) * coalesce(copies, 1) AS weight"),
+            F.expr(f"percentile_approx(revenue, array({ranks}), {QUANTILE_ACCURACY}) AS profile"),
         )
-        .agg(F.count("*").alias("order_count"), quantiles.alias("q"))
-        .selectExpr("* EXCEPT (q)", "q[0] AS p50", "q[1] AS p90", "q[2] AS p99")
+        .selectExpr(*group, "weight", "explode(profile) AS revenue")
     )
+    whole = Window.partitionBy(group)
+    reached = F.sum("weight").over(whole.orderBy("revenue")) / F.sum("weight").over(whole)
+    quantiles = [
+        F.expr(f"min(revenue) FILTER (WHERE reached >= {share}) AS {name}")
+        for name, share in QUANTILES.items()
+    ]
+    order_count = F.expr(f"sum(weight) DIV {PROFILE_POINTS} AS order_count")
+    return points.withColumn("reached", reached).groupBy(group).agg(order_count, *quantiles)
 
 
 def dominant_keys(keys: DataFrame) -> DataFrame:

@@ -69,17 +69,13 @@ def model_sizes(star: Star) -> DataFrame:
 
     def measured(name: str) -> DataFrame:
         gross = next((column for column in _GROSS_COLUMNS if column in star[name].columns), "NULL")
-        return star[name].selectExpr(f"'{name}' AS model", f"{gross} AS gross")
+        return star[name].selectExpr(
+            f"'{name}' AS model",
+            "count(*) AS row_count",
+            f"CAST(sum({gross}) AS {GROSS_TOTAL}) AS gross_total",
+        )
 
-    models = star.spark.range(1).select(F.explode(F.lit(list(MODELS))).alias("model"))
-    sizes = (
-        union_all(map(measured, MODELS))
-        .groupBy("model")
-        .agg(F.count("*").alias("found"), F.sum("gross").cast(GROSS_TOTAL).alias("gross_total"))
-    )
-    return models.join(sizes, "model", "left").selectExpr(
-        "model", "coalesce(found, 0) AS row_count", "gross_total"
-    )
+    return union_all(map(measured, MODELS))
 
 
 def build_warehouse(

@@ -200,14 +200,15 @@ def as_warnings(checks: Sequence[Check], names: Collection[str]) -> list[Check]:
 
 
 def rehearse_checked_build(
-    spark: SparkSession, source: str, target: str | None = None, run_at: datetime = EXTRACTED_AT
+    spark: SparkSession, source: str, run_at: datetime = EXTRACTED_AT
 ) -> DataFrame:
     """Show what the declared checks block, and what a build that tolerates dirty rows would give.
 
     The first attempt is strict. The second retries only what that left open, with all checks below
-    the aggregates as warnings. Returns the outcome of every step and check in each attempt.
+    the aggregates as warnings. Both write to a new folder, never to a warehouse that is in use.
+    Returns the outcome of every step and check in each attempt.
     """
-    sources, warehouse = Sources(spark, source), Warehouse(spark, target)
+    sources, warehouse = Sources(spark, source), Warehouse(spark)
     if has_open_work(CheckedBuild(sources, warehouse, run_at).attempt()):
         tolerated = [check.name for check in ALL_CHECKS if check not in AGGREGATE_CHECKS]
         CheckedBuild(sources, warehouse, run_at, as_warnings(ALL_CHECKS, tolerated)).attempt()

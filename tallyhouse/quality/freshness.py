@@ -62,7 +62,7 @@ def freshness_report(sources: Sources, as_of: Sequence[datetime]) -> DataFrame:
 def _newest_load(name: str, rows: DataFrame, limits: Limits) -> DataFrame:
     is_tracked = "loaded_at" in rows.columns
     if not is_tracked:
-        rows = rows.limit(0).selectExpr("CAST(NULL AS timestamp_ntz) AS loaded_at")
+        rows = rows.where("false").selectExpr("CAST(NULL AS timestamp_ntz) AS loaded_at")
     return rows.selectExpr(
         f"'{name}' AS table_name",
         f"{is_tracked} AS is_tracked",

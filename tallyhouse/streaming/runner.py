@@ -64,7 +64,7 @@ def run_stream(
         write(batch, f"{query_id}/{batch_id}")
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _defaults(spark, STATE_SETTINGS):
+    with _defaults(spark, STATE_SETTINGS | _local_settings(spark)):
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{warehouse.location}/stream_progress/{name}")
@@ -82,6 +82,14 @@ def run_stream(
     return table.read()
 
 
+def _local_settings(spark: SparkSession) -> dict[str, str]:
+    """Every shuffle partition opens a state store. On one machine, one per core is enough."""
+    context = spark.sparkContext
+    if not context.master.startswith("local"):
+        return {}
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
+
+
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are needed only that long."""

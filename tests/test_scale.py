@@ -1,7 +1,6 @@
 """The properties of the plans that let them run on far more data than the tests have."""
 
 import re
-from datetime import date, timedelta
 
 import pytest
 
@@ -40,11 +39,10 @@ def hot_source(tmp_path_factory) -> str:
 
     numbers, folder = range(2, 12_000), tmp_path_factory.mktemp("hot")
     tables = clean_tables(
-        raw_orders=[
-            order(hot(n, 1), date(2000, 1, 1) + timedelta(n), o_clerk=str(n**9)) for n in numbers
-        ],
+        raw_orders=[order(0, None), *(order(hot(n, 1), None, o_clerk=str(n**9)) for n in numbers)],
         raw_lineitem=[
-            line(hot(n, 0), n, n, l_partkey=hot(n, 0), l_shipmode=str(n**9)) for n in numbers
+            line(-1),
+            *(line(hot(n, 0), n, n, l_partkey=hot(n, 0), l_shipmode=str(n**9)) for n in numbers),
         ],
         raw_part=[{"p_partkey": n} for n in (0, *numbers)],
         raw_partsupp=[offer(n, 1) for n in (0, *numbers)],
