@@ -63,31 +63,34 @@ def delivery_timeliness(spark: SparkSession, source: str) -> DataFrame:
 
 
 def sourcing_groups(offers: DataFrame) -> DataFrame:
-    """Suppliers grouped by chains of shared products, with each group's suppliers and products.
+    """Suppliers grouped by chains of shared products, with each group's suppliers and products."""
+    spark = offers.sparkSession
+    with Scratch(spark) as passes:
+        members = Scratch(spark).save(_group_members(offers, passes))
+    sizes = members.groupBy("group_key").agg(
+        F.count("*").alias("group_suppliers"), F.sum("products").alias("group_products")
+    )
+    return skew_join(members, sizes, "group_key").selectExpr(
+        "supplier_key", "group_key", "group_suppliers", "group_products"
+    )
+
+
+def _group_members(offers: DataFrame, scratch: Scratch) -> DataFrame:
+    """Each supplier with its group, and the number of ``products`` that it is the lead of.
 
-    Linking a product's suppliers to the smallest of them connects the same groups as linking every
-    pair would, with one link per offer.
+    A product's lead is its smallest supplier. Linking the others to the lead connects the same
+    groups as linking every pair would, with one link per offer, and counts each product once.
     """
-    scratch = Scratch(offers.sparkSession)
     pairs = scratch.save(offers.select("part_key", "supplier_key").distinct())
     leads = pairs.groupBy("part_key").agg(F.min("supplier_key").alias("lead"))
-    links = skew_join(pairs, leads, "part_key").select("supplier_key", "lead")
+    links = scratch.save(skew_join(pairs, leads, "part_key").select("supplier_key", "lead"))
     roots = smallest_connected(links, scratch).toDF("supplier_key", "root")
-
-    # Each product is counted with its lead supplier, and so once in its group.
-    members = (
+    return (
         links.groupBy("supplier_key")
         .agg(F.expr("count_if(supplier_key = lead) AS products"))
         .join(roots, "supplier_key", "left")
         .selectExpr("supplier_key", "coalesce(root, supplier_key) AS group_key", "products")
     )
-    members = scratch.save(members)
-    sizes = members.groupBy("group_key").agg(
-        F.count("*").alias("group_suppliers"), F.sum("products").alias("group_products")
-    )
-    return skew_join(members, sizes, "group_key").selectExpr(
-        "supplier_key", "group_key", "group_suppliers", "group_products"
-    )
 
 
 def supplier_sourcing_groups(spark: SparkSession, source: str) -> DataFrame:

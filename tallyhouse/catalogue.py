@@ -1,0 +1,31 @@
+"""Find the jobs that need nothing but a session and the sources."""
+
+import inspect
+import pkgutil
+from collections.abc import Callable
+from importlib import import_module
+
+from pyspark.sql import DataFrame
+
+import tallyhouse
+
+
+def standalone_jobs() -> dict[str, Callable[..., DataFrame]]:
+    """The public functions of ``(spark, source)``, by their path within the package."""
+    jobs = {}
+    for found in pkgutil.walk_packages(tallyhouse.__path__, "tallyhouse."):
+        path = found.name.removeprefix("tallyhouse.")
+        if "." not in path:
+            continue
+        for name, job in inspect.getmembers(import_module(found.name), inspect.isfunction):
+            is_own = job.__module__ == found.name and not name.startswith("_")
+            if is_own and list(inspect.signature(job).parameters)[:2] == ["spark", "source"]:
+                jobs[f"{path}.{name}"] = job
+    return jobs
+
+
+def describe_jobs() -> str:
+    """Each job's path, above the first line of its description."""
+    return "\n".join(
+        f"{path}\n    {job.__doc__.splitlines()[0]}" for path, job in standalone_jobs().items()
+    )

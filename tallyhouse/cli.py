@@ -4,15 +4,15 @@ A command exits with 1 when data fails at error level or a request is refused, a
 """
 
 import inspect
-import pkgutil
 import sys
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.catalogue import describe_jobs, standalone_jobs
 from tallyhouse.loads.offers import load_offers
 from tallyhouse.loads.order_items import backfill_order_items, load_order_items
 from tallyhouse.loads.snapshot import REJECTS, snapshot_orders
@@ -169,9 +169,9 @@ class Commands:
         self._output(self.spark.sql(self.args.statement))
 
     def run(self) -> None:
-        """Run any report, audit or stream by its path, as in analytics.trends.revenue_forecast."""
+        """Run a report, audit, stream or single model. Its --help lists them all."""
         args = self.args
-        job = pkgutil.resolve_name(f"tallyhouse.{args.job}")
+        job = standalone_jobs()[args.job]
         options = {"target": args.target, "pace": Pace(args.every, args.max_files)}
         accepted = options.keys() & inspect.signature(job).parameters.keys()
         self._output(job(self.spark, args.source, **{name: options[name] for name in accepted}))
@@ -251,7 +251,8 @@ def _parser() -> ArgumentParser:
     page.add_argument("--offset", type=int, default=0)
     add(Commands.sql, stores=False).add_argument("statement")
     run = add(Commands.run, stores=False)
-    run.add_argument("job")
+    run.epilog, run.formatter_class = describe_jobs(), RawDescriptionHelpFormatter
+    run.add_argument("job", choices=standalone_jobs(), metavar="job", help="one of those below")
     run.add_argument("--every", help="keep a stream running, with a batch at this interval")
     run.add_argument("--max-files", type=int, help="the most files in a batch of a stream")
     return parser

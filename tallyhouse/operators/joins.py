@@ -11,6 +11,8 @@ from operator import and_
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyhouse.functions.dates import literal
+
 _MORE_THAN_ANY_STAGE_HAS = 10_000_000
 
 
@@ -52,6 +54,16 @@ def mark_matches(rows: DataFrame, other: DataFrame, on: Mapping[str, str], flag:
     return marked.selectExpr(*rows.columns, f"{flag} IS NOT NULL AS {flag}")
 
 
+def in_range_of(keys: DataFrame, column: str) -> Column:
+    """Whether a column is null or within the range of values that ``keys`` has in it.
+
+    Unlike a join, this filter reaches the scan. Where keys grow with time, looking up a batch of
+    recent ones then skips the files of the past.
+    """
+    lowest, highest = map(literal, keys.agg(F.min(column), F.max(column)).first())
+    return F.col(column).between(lowest, highest) | F.isnull(column)
+
+
 def _filter_by_keys(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
     wanted = keys.toDF(*(f"_wanted_{name}" for name in keys.columns))
     same = reduce(and_, (F.expr(f"{name} <=> _wanted_{name}") for name in keys.columns))

@@ -92,11 +92,13 @@ class Sources:
 def _stored_schema(spark: SparkSession, path: str, modified_at: int) -> dict[str, str]:
     """The schema in a Parquet footer. Reading it takes a job, so it is kept until files change."""
     try:
-        return dict(spark.read.parquet(path).dtypes)
+        columns = spark.read.parquet(path).dtypes
     except AnalysisException as error:
         if error.getCondition() != "UNABLE_TO_INFER_SCHEMA":
             raise
         return {}
+    # Times that a writer marked as UTC are read as the same zone-free wall-clock times.
+    return {name: "timestamp_ntz" if kind == "timestamp" else kind for name, kind in columns}
 
 
 def _require_readable(name: str, stored: Mapping[str, str]) -> None:

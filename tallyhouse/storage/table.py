@@ -11,7 +11,7 @@ a time and any number of readers.
 """
 
 import json
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from uuid import uuid4
 
@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import having_keys, lacking_keys
+from tallyhouse.operators.joins import having_keys, in_range_of, lacking_keys
 from tallyhouse.operators.schemas import ddl, require_schema
 from tallyhouse.storage.files import Folder
 
@@ -69,18 +69,24 @@ class Table:
         return self._folder.last_name("versions/*.json") is not None
 
     def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The rows as they are now, whatever is written later; only those of ``keys`` if given."""
+        """The rows as they are now, whatever is written later.
+
+        With ``keys``, only the rows that match one. The range of its first column limits the scan.
+        """
         version = self.version()
         if not version.number:
             raise FileNotFoundError(f"there is no table at {self._folder.location}")
-        return self._rows(version, keys)
+        if keys is None:
+            return self._rows(version)
+        in_range = in_range_of(keys, keys.columns[0])
+        return self._rows(version, lambda rows: having_keys(rows.where(in_range), keys))
 
     def last_upserted(self) -> DataFrame | None:
         """The rows of the newest upsert, all of which are current; None if there is none."""
         version = self.version()
         if not version.upserts:
             return None
-        return _without_deleted(self._upserted(replace(version, upserts=version.upserts[-1:])))
+        return _without_deleted(self._changes(replace(version, upserts=version.upserts[-1:])))
 
     def replace(self, rows: DataFrame, run: str | None = None) -> str:
         """Make ``rows`` the whole table, with whatever schema they have. Returns their folder."""
@@ -146,28 +152,22 @@ class Table:
         require_schema(self.name, version.schema, dict(rows.dtypes))
         return version
 
-    def _scan(
-        self, folders: Sequence[str], schema: dict[str, str], keys: DataFrame | None
-    ) -> DataFrame:
+    def _scan(self, folders: Sequence[str], schema: dict[str, str]) -> DataFrame:
         paths = [self._folder / folder for folder in folders]
-        rows = self.spark.read.schema(ddl(schema)).parquet(*paths)
-        return rows if keys is None else having_keys(rows, keys)
-
-    def _upserted(self, version: Version, keys: DataFrame | None = None) -> DataFrame:
-        """For each upserted key, the rows or the deletion that came last."""
-        changes = self._scan(version.upserts, version.schema | _UPSERT_COLUMNS, keys)
-        if len(version.upserts) == 1:
-            return changes
-        last = changes.groupBy(*version.key).agg(F.max("_version").alias("_version"))
-        return having_keys(changes, last)
-
-    def _rows(self, version: Version, keys: DataFrame | None = None) -> DataFrame:
-        older = self._scan(version.folders, version.schema, keys)
+        return self.spark.read.schema(ddl(schema)).parquet(*paths)
+
+    def _changes(self, version: Version) -> DataFrame:
+        return self._scan(version.upserts, version.schema | _UPSERT_COLUMNS)
+
+    def _rows(
+        self, version: Version, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> DataFrame:
+        older = narrow(self._scan(version.folders, version.schema))
         if not version.upserts:
             return older
-        changed = self._scan(version.upserts, version.schema, keys).select(*version.key).distinct()
-        newer = _without_deleted(self._upserted(version, keys))
-        return lacking_keys(older, changed).unionByName(newer)
+        changes = narrow(self._changes(version))
+        untouched = lacking_keys(older, changes.select(*version.key).distinct())
+        return untouched.unionByName(_without_deleted(_latest(changes, version)))
 
     def _rewritten(self, version: Version) -> Version:
         return replace(version, folders=[self._write(self._rows(version))], upserts=())
@@ -176,7 +176,7 @@ class Table:
         upserted = sum(map(self._folder.size, version.upserts))
         if upserted >= REWRITE_AT_SHARE * sum(map(self._folder.size, version.folders)):
             return self._rewritten(version)
-        return replace(version, upserts=[self._write(self._upserted(version))])
+        return replace(version, upserts=[self._write(_latest(self._changes(version), version))])
 
     def _write(self, rows: DataFrame) -> str:
         if self._sort_by:
@@ -192,5 +192,13 @@ class Table:
         self._folder.create_text(f"versions/{version.number:012d}.json", text)
 
 
+def _latest(changes: DataFrame, version: Version) -> DataFrame:
+    """For each upserted key, the rows or the deletion that came last."""
+    if len(version.upserts) == 1:
+        return changes
+    last = changes.groupBy(*version.key).agg(F.max("_version").alias("_version"))
+    return having_keys(changes, last)
+
+
 def _without_deleted(changes: DataFrame) -> DataFrame:
     return changes.where("NOT _deleted").drop(*_UPSERT_COLUMNS)

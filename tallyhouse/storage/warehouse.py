@@ -5,8 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
 
-# The large tables that consumers read by date range, with the date that their files are sorted by.
-SORTED_BY = {"fct_order_items": "order_date", "fct_orders": "order_date"}
+# The large tables that are read by range, with the column that their files are sorted by.
+SORTED_BY = {
+    "fct_order_items": "order_date",
+    "fct_orders": "order_date",
+    "order_totals": "order_key",
+    "customer_activity": "block_start",
+}
 
 
 class Warehouse:

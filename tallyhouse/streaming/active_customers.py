@@ -23,7 +23,7 @@ WEEKLY_CUSTOMERS = "weekly_customers_by_region"
 
 ACTIVE_DAYS = 7
 _BLOCK_DAYS = 32
-_ACTIVITY_KEY = ["customer_key", "block_start"]
+_ACTIVITY_KEY = ["block_start", "customer_key"]
 
 
 def _active_days(orders: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from tallyhouse.models import facts, staging
 from tallyhouse.models.contracts import verified
 from tallyhouse.models.star import Star
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import having_keys, lacking_keys, mark_matches
+from tallyhouse.operators.joins import having_keys, in_range_of, lacking_keys, mark_matches
 from tallyhouse.quality.checks import ERROR, Relationship, Tables
 from tallyhouse.quality.suites import SOURCE_CHECKS
 from tallyhouse.sources.reader import Sources
@@ -45,7 +45,8 @@ def stream_order_items(
 
     def write(lines: DataFrame, run: str) -> None:
         star = Star(sources)
-        items = facts.item_fact_from_lines(star["stg_orders"], lines, star["int_part_suppliers_v2"])
+        orders = star["stg_orders"].where(in_range_of(lines, "order_key"))
+        items = facts.item_fact_from_lines(orders, lines, star["int_part_suppliers_v2"])
         table.append(verified(table.name, items), run)
 
     # A batch is read with all the columns of its stream, so the unused ones go first.
@@ -77,7 +78,8 @@ def _unknown_keys(lines: DataFrame, parents: Tables, scratch: Scratch) -> DataFr
     def unknown(link: Relationship) -> DataFrame:
         keys = used.where(F.col("column_name") == link.column)
         parent_keys = parents[link.parent].selectExpr(f"{link.parent_column} AS key")
-        return lacking_keys(keys, having_keys(parent_keys, keys.select("key")).distinct())
+        known = having_keys(parent_keys.where(in_range_of(keys, "key")), keys.select("key"))
+        return lacking_keys(keys, known.distinct())
 
     return scratch.save(union_all(map(unknown, links)))
 

@@ -3,6 +3,7 @@
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,7 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_ONE_START_AT_A_TIME = Lock()
 
 
 @dataclass(frozen=True)
@@ -64,7 +66,7 @@ def run_stream(
         write(batch, f"{query_id}/{batch_id}")
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _defaults(spark, STATE_SETTINGS | _local_settings(spark)):
+    with _ONE_START_AT_A_TIME, _defaults(spark, STATE_SETTINGS | _local_settings(spark)):
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{warehouse.location}/stream_progress/{name}")

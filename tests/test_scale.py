@@ -77,6 +77,23 @@ def test_no_model_forces_a_broadcast_or_leaves_the_jvm(spark, hot_source):
             assert not re.search("Broadcast|Cartesian|Python|SinglePartition", plan), name
 
 
+def test_sources_bucketed_by_order_are_joined_without_a_shuffle(spark, hot_source):
+    spark.sql("CREATE SCHEMA bucketed")
+    for table, key in (("raw_orders", "o_orderkey"), ("raw_lineitem", "l_orderkey")):
+        Star.open(spark, hot_source)[table].write.bucketBy(4, key).saveAsTable(f"bucketed.{table}")
+    with settings(spark, AS_IF_HUGE):
+        assert "Exchange" not in final_plan(Star.open(spark, "catalog:bucketed")["int_order_items"])
+
+
+def test_a_lookup_of_keys_pushes_their_range_into_every_scan_of_the_table(spark, warehouse):
+    table = warehouse.table("numbers")
+    for start in (0, 50, 70):
+        table.upsert(spark.range(start, 100).toDF("n_key"), ["n_key"])
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(table.read(keys=spark.range(45, 75).toDF("n_key")))
+    assert all("GreaterThanOrEqual(n_key,45)" in scan for scan in scans(plan, "n"))
+
+
 def test_order_metrics_scan_two_columns_of_the_lines_once(spark, sample_source):
     (scan,) = scans(final_plan(reports.orders_by_time_grain(spark, sample_source)), "l")
     assert "ReadSchema: struct<l_orderkey:bigint,l_extendedprice:decimal(12,2)>" in scan

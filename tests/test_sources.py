@@ -54,6 +54,12 @@ def test_a_missing_source_is_named(offers, stored_as):
         stored_as(offers)["raw_orders"]
 
 
+def test_times_written_in_utc_keep_their_wall_clock(spark, offers, tmp_path):
+    in_utc = F.expr("TIMESTAMP '2025-11-20 12:00:00Z'")
+    offers.withColumn("loaded_at", in_utc).write.parquet(str(tmp_path / "raw_partsupp"))
+    assert rows_of(Sources(spark, str(tmp_path))["raw_partsupp"]) == rows_of(offers)
+
+
 def test_an_empty_folder_is_an_empty_table(spark, tmp_path):
     (tmp_path / "raw_orders").mkdir()
     assert Sources(spark, str(tmp_path))["raw_orders"].count() == 0
