@@ -50,6 +50,7 @@ class Commands:
         self.sources = Sources(spark, args.source, args.load)
         self.warehouse = Warehouse(spark, args.target)
         self.star = Star(self.sources, args.as_of.date())
+        self.run_name = f"{args.as_of.isoformat()}/{self.sources.state_name}"
 
     def _built_star(self) -> Star:
         """Models come from the target where it has them, and from the sources otherwise."""
@@ -80,9 +81,8 @@ class Commands:
 
     def refresh(self) -> None:
         """Advance the incremental tables and rebuild the other models from them."""
-        as_of, full_refresh = self.args.as_of, self.args.full_refresh
-        run = as_of.isoformat()
-        star = refresh_warehouse(self.sources, self.warehouse, as_of.date(), run, full_refresh)
+        as_of, full_refresh = self.args.as_of.date(), self.args.full_refresh
+        star = refresh_warehouse(self.sources, self.warehouse, as_of, self.run_name, full_refresh)
         self._output(model_sizes(star))
 
     def checked_build(self) -> None:
@@ -102,8 +102,7 @@ class Commands:
 
     def load_order_items(self) -> None:
         """Upsert the priced lines of orders at or after the stored high-water mark."""
-        run = self.args.as_of.isoformat()
-        load_order_items(self.star, self.warehouse, run, self.args.full_refresh)
+        load_order_items(self.star, self.warehouse, self.run_name, self.args.full_refresh)
 
     def load_offers(self) -> None:
         """Add the offers that the stored offer table does not have."""

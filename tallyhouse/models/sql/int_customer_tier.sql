@@ -2,6 +2,7 @@
 SELECT
     c_custkey AS customer_key,
     sum(o_totalprice)::DECIMAL(24, 2) AS lifetime_value,
+    -- The tiers and their bounds, from the lowest value to the highest.
     CASE
         WHEN lifetime_value <= 200000 THEN 'tier1'
         WHEN lifetime_value <= 999999 THEN 'tier4'

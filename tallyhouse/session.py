@@ -11,9 +11,11 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Join by hashing instead of sorting when every partition of one side proves this small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
     # A build compiles more stages than the default cache of 100 holds, and repeats many of them.
     "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every expression doubles the time spent building plans.
+    # Recording a Python call site for every expression slows down building plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }

@@ -22,6 +22,10 @@ class Folder:
     def _matches(self, pattern: str):
         return self._files.globStatus(self._path(pattern)) or []
 
+    def absolute(self) -> str:
+        """The location with its file system, so that it means the same from anywhere."""
+        return self._files.makeQualified(self._path_type(self.location)).toString()
+
     def names(self, pattern: str) -> list[str]:
         """The last parts of the paths that match a glob, sorted."""
         return [status.getPath().getName() for status in self._matches(pattern)]

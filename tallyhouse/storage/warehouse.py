@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.storage.files import Folder
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
 
@@ -19,7 +20,7 @@ class Warehouse:
 
     def __init__(self, spark: SparkSession, location: str | None = None):
         self.spark = spark
-        self.location = str(location or Scratch(spark).location).rstrip("/")
+        self.location = Folder(spark, location or Scratch(spark).location).absolute()
 
     def table(self, name: str) -> Table:
         """A table, stored or not yet. ``schema.table`` lies in the schema's subfolder."""

@@ -31,6 +31,8 @@ _COUNTED_AS = {
 _LINE_CHECKS = {
     _COUNTED_AS[check.column]: check for check in SOURCE_CHECKS if check.table == "raw_lineitem"
 }
+# A line that fails one of these is quarantined. Warnings are only counted.
+_ERRORS = {flag: check.name for flag, check in _LINE_CHECKS.items() if check.severity == ERROR}
 
 
 def stream_order_items(
@@ -85,23 +87,15 @@ def _unknown_keys(lines: DataFrame, parents: Tables, scratch: Scratch) -> DataFr
 
 
 def graded_lines(lines: DataFrame, parents: Tables, scratch: Scratch) -> DataFrame:
-    """Raw lines with a flag for each declared check that they fail.
-
-    ``failed_checks`` lists those of them that are errors rather than warnings.
-    """
+    """Raw lines with a flag for each declared check, which is true if they fail it."""
     rows, unknown = lines, _unknown_keys(lines, parents, scratch)
     for flag, check in _LINE_CHECKS.items():
         if isinstance(check, Relationship):
             keys = unknown.where(F.col("column_name") == check.column)
             rows = mark_matches(rows, keys, {check.column: "key"}, flag)
         else:
-            rows = rows.withColumn(flag, check.is_suspect())
-    errors = [
-        F.when(F.col(flag), check.name)
-        for flag, check in _LINE_CHECKS.items()
-        if check.severity == ERROR
-    ]
-    return rows.withColumn("failed_checks", F.array_compact(F.array(*errors)))
+            rows = rows.withColumn(flag, check.is_suspect().eqNullSafe(True))
+    return rows
 
 
 def stream_line_checks(
@@ -110,17 +104,19 @@ def stream_line_checks(
     """Sort arriving lines into a clean and a quarantine table, and count failures by day."""
     sources, warehouse = Sources(spark, source), Warehouse(spark, target)
     counts = warehouse.table(DAILY_LINE_CHECKS)
+    has_error = F.expr(" OR ".join(_ERRORS))
+    failed = F.array(*(F.when(F.col(flag), name) for flag, name in _ERRORS.items()))
+    failed_checks = F.array_compact(failed).alias("failed_checks")
 
     def write(batch: DataFrame, run: str) -> None:
         with Scratch(spark) as scratch:
             graded = scratch.save(graded_lines(batch, sources, scratch))
-            is_clean = F.size("failed_checks") == 0
-            clean = graded.where(is_clean).selectExpr(*batch.columns)
-            quarantined = graded.where(~is_clean).drop(*_LINE_CHECKS)
+            clean = graded.where(~has_error).select(*batch.columns)
+            quarantined = graded.where(has_error).select(*batch.columns, failed_checks)
             daily = graded.groupBy(F.expr("date(loaded_at) AS load_date")).agg(
                 F.count("*").alias("line_count"),
                 *(F.count_if(flag).alias(flag) for flag in _LINE_CHECKS),
-                F.count_if(~is_clean).alias("quarantined"),
+                F.count_if(has_error).alias("quarantined"),
             )
             run_all(
                 spark,

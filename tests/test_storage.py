@@ -1,3 +1,4 @@
+import os
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -8,6 +9,7 @@ from tallyhouse.operators.schemas import SchemaError
 from tallyhouse.storage import table as tables
 from tallyhouse.storage.files import Folder
 from tallyhouse.storage.scratch import Scratch, shared_folder
+from tallyhouse.storage.warehouse import Warehouse
 from tests.support import failing, frame, in_order, rows_of, settings
 
 ROW = "key bigint, value bigint"
@@ -120,6 +122,12 @@ def test_an_export_reaches_the_catalog_only_when_it_succeeds(spark, warehouse):
     assert rows_of(warehouse.export("shop", "things", frame(spark, "n int", (4,)))) == [(4,)]
 
 
+def test_an_export_may_go_to_a_relative_folder_with_an_odd_name(spark, tmp_path):
+    warehouse = Warehouse(spark, os.path.relpath(tmp_path / "it's here"))
+    for row in [(1, 10), (2, 20)]:
+        assert rows_of(warehouse.export("nearby", "things", frame(spark, ROW, row))) == [row]
+
+
 def test_an_export_never_takes_the_place_of_a_managed_table(spark, warehouse):
     frame(spark, ROW, (1, 10)).write.saveAsTable("default.precious")
     with pytest.raises(ValueError, match="default.precious"):
