@@ -22,7 +22,6 @@ def run_steps(
     """
     futures: dict[Step, Future] = {}
 
-    @inheritable_thread_target(spark)
     def run(step: Step) -> Result:
         for earlier in after[step]:
             if earlier in after:
@@ -32,7 +31,8 @@ def run_steps(
     with ThreadPoolExecutor(max_workers=len(after) or 1) as pool:
         for step in TopologicalSorter(after).static_order():
             if step in after:
-                futures[step] = pool.submit(run, step)
+                # Wrapped anew for each step, so that each gets its own copy of the job properties.
+                futures[step] = pool.submit(inheritable_thread_target(spark)(run), step)
     return {step: futures[step].result() for step in after}
 
 

@@ -40,7 +40,8 @@ def stream_order_items(
 ) -> DataFrame:
     """Price arriving lines, join them to their orders and offers, and append them to the item fact.
 
-    The other sources are read as they stand when a batch arrives.
+    The other sources are read as they stand when a batch arrives. The stream starts with the oldest
+    line, so its ``target`` must not be a warehouse whose item fact a build fills.
     """
     sources, warehouse = Sources(spark, source), Warehouse(spark, target)
     table = warehouse.table("fct_order_items")

@@ -36,6 +36,25 @@ def test_tiers_and_flags_keep_their_gaps(spark):
     assert list(zip(tiers, flags, strict=True)) == [edge[1:] for edge in VALUE_EDGES]
 
 
+def test_typical_customers_fall_into_the_four_tiers(spark):
+    # One lifetime value from the middle of each tier, from the first to the fourth.
+    totals = enumerate(map(amount, ("163443", "4134568", "1428872", "418512")))
+    orders = frame(spark, "customer_key bigint, total_price decimal(12,2)", *totals)
+    tiers = rows_of(intermediate.customer_tiers(orders, orders))
+    assert [row[2] for row in tiers] == ["tier1", "tier2", "tier3", "tier4"]
+
+
+def test_sixty_thousand_sample_lines_are_priced_to_known_totals(spark, sample_source):
+    lines = spark.read.parquet(f"{sample_source}/lineitem.parquet").selectExpr(
+        "CAST(l_extendedprice AS decimal(12,2)) AS extended_price",
+        "CAST(l_quantity AS bigint) AS quantity",
+        "CAST(l_discount AS decimal(12,2)) AS discount_percentage",
+        "CAST(l_tax AS decimal(12,2)) AS tax_rate",
+    )
+    totals = intermediate.priced(lines).agg(F.sum("base_price"), F.sum("item_discount_amount"))
+    assert rows_of(totals) == [(amount("285917445.822"), amount("-159247546.531"))]
+
+
 def test_calendar_has_every_hour_of_a_day_with_a_clock_change(spark):
     hours = dimensions.hours(spark, Calendar(date(2024, 3, 10), date(2024, 3, 12)))
     assert rows_of(hours) == [(datetime(2024, 3, d, h),) for d in (10, 11) for h in range(24)]

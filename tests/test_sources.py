@@ -42,6 +42,13 @@ def test_narrower_types_are_widened_and_extra_columns_ignored(offers, stored_as)
     assert rows_of(read) == rows_of(offers)
 
 
+def test_a_source_can_be_streamed_from_either_location(offers, stored_as):
+    stream = stored_as(offers).stream("raw_partsupp", {})
+    writer = stream.writeStream.format("memory").queryName("streamed").trigger(availableNow=True)
+    writer.start().awaitTermination()
+    assert rows_of(offers.sparkSession.table("streamed")) == rows_of(offers)
+
+
 def test_missing_and_incompatible_columns_are_named(offers, stored_as):
     finer = F.col("ps_supplycost").cast("decimal(12,3)")
     sources = stored_as(offers.drop("ps_comment").withColumn("ps_supplycost", finer))

@@ -1,5 +1,7 @@
 """Streams end at their specification whatever the batches, and wherever they are stopped."""
 
+from concurrent.futures import ThreadPoolExecutor, wait
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -41,8 +43,9 @@ class Landing:
 
     def deliver(self, part: int) -> None:
         for table in self.streamed:
-            path = self.folder / f"{table}.parquet" / f"{part}.parquet"
-            write_source_file(path, table, self.tables[table][part::DELIVERIES])
+            draft = self.folder / f"{table}.draft"
+            write_source_file(draft, table, self.tables[table][part::DELIVERIES])
+            draft.rename(self.folder / f"{table}.parquet" / f"{part}.parquet")
 
 
 def stop_after_next_commit(monkeypatch) -> None:
@@ -85,6 +88,30 @@ def test_a_stream_to_which_nothing_has_arrived_has_an_empty_table(spark, tmp_pat
     assert not any(spark.conf.get(name, None) for name in STATE_SETTINGS)
 
 
+def test_a_running_stream_takes_files_as_they_land(spark, tmp_path, warehouse):
+    landing, source = Landing(tmp_path / "landing", ["raw_orders"]), str(tmp_path / "landing")
+    job = partial(totals.stream_hourly_orders, spark, source, warehouse.location)
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job, Pace(every="100 milliseconds"))
+        while not (spark.streams.active or running.done()):
+            wait([running], timeout=0.1)
+        (query,) = spark.streams.active
+        try:
+            for part in range(DELIVERIES):
+                landing.deliver(part)
+                query.processAllAvailable()
+        finally:
+            query.stop()
+    assert_matches_sql(running.result(), source, specification("hourly_orders"))
+
+
+def test_status_versions_do_not_depend_on_the_size_of_the_blocks(spark, tmp_path, warehouse):
+    source = write_sources(tmp_path, **dirty_tables(seed=3))
+    stored = status_history.stream_order_status_history(spark, source, warehouse.location)
+    log = warehouse.table(status_history.STATUS_CHANGES).read().distinct()
+    assert rows_of(status_history.status_versions(log, block_size=40)) == rows_of(stored)
+
+
 def test_the_streamed_fact_has_all_its_columns(spark, tmp_path, warehouse):
     lines.stream_order_items(spark, write_sources(tmp_path, **clean_tables()), warehouse.location)
     assert warehouse.table("fct_order_items").read().columns == list(CONTRACTS["fct_order_items"])
