@@ -13,9 +13,11 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.catalogue import describe_jobs, standalone_jobs
+from tallyhouse.functions.dates import GRAINS
 from tallyhouse.loads.offers import load_offers
 from tallyhouse.loads.order_items import backfill_order_items, load_order_items
 from tallyhouse.loads.snapshot import REJECTS, snapshot_orders
+from tallyhouse.metrics.definitions import ENTITIES, METRICS
 from tallyhouse.metrics.exports import SAVED_QUERIES, export_saved_query
 from tallyhouse.metrics.query import query_metrics
 from tallyhouse.metrics.slicing import MetricRequestError, one_of, since, until
@@ -207,6 +209,20 @@ def _shared_options() -> dict[str, ArgumentParser]:
     return {"common": common, "refresh": refresh, "checks": checks}
 
 
+def _add_request_options(command: ArgumentParser) -> None:
+    dimensions = sorted({name for entity in ENTITIES.values() for name in entity.dimensions})
+    command.add_argument("metrics", nargs="+", help=", ".join(METRICS))
+    command.add_argument(
+        "--group-by", nargs="+", default=[], metavar="DIMENSION", help=", ".join(dimensions)
+    )
+    command.add_argument("--grain", default="day", choices=GRAINS)
+    command.add_argument(
+        "--where", nargs="+", action="append", default=[], metavar=("DIMENSION", "VALUE")
+    )
+    command.add_argument("--since", type=date.fromisoformat, help="the first day to report")
+    command.add_argument("--until", type=date.fromisoformat, help="the last day to report")
+
+
 def _parser() -> ArgumentParser:
     parser = ArgumentParser(prog="tallyhouse", description=__doc__)
     commands, shared = parser.add_subparsers(required=True), _shared_options()
@@ -233,15 +249,7 @@ def _parser() -> ArgumentParser:
     add(Commands.contracts, stores=False)
     add(Commands.freshness, stores=False)
     add(Commands.gate).add_argument("name", choices=staging_gates(datetime.min))
-    metrics = add(Commands.metrics, stores=False)
-    metrics.add_argument("metrics", nargs="+")
-    metrics.add_argument("--group-by", nargs="+", default=[], metavar="DIMENSION")
-    metrics.add_argument("--grain", default="day")
-    metrics.add_argument(
-        "--where", nargs="+", action="append", default=[], metavar=("DIMENSION", "VALUE")
-    )
-    metrics.add_argument("--since", type=date.fromisoformat)
-    metrics.add_argument("--until", type=date.fromisoformat)
+    _add_request_options(add(Commands.metrics, stores=False))
     export = add(Commands.export)
     export.add_argument("--only", nargs="+", choices=SAVED_QUERIES, default=list(SAVED_QUERIES))
     page = add(Commands.page, stores=False)
@@ -259,7 +267,10 @@ def _parser() -> ArgumentParser:
 
 def main(argv: Sequence[str] | None = None) -> int:
     """Run one command and return its exit status."""
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
+    if not args.target and (args.into or getattr(args, "store_failures", False)):
+        parser.error("storing anything needs a --target")
     spark = SparkSession.getActiveSession() or build_session(args.master)
     try:
         args.action(Commands(spark, args))

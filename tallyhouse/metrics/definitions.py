@@ -103,6 +103,10 @@ ENTITIES = {
             "ship_date": Dimension("ship_date", grains=DATE_GRAINS),
             "commit_date": Dimension("commit_date", grains=DATE_GRAINS),
             "receipt_date": Dimension("receipt_date", grains=DATE_GRAINS),
+            "order_item": Dimension("order_item_key"),
+            "customer_order": Dimension("order_key"),
+            "customer": Dimension("customer_key"),
+            "supplier": Dimension("supplier_key"),
         },
     ),
     "customer_order": Entity(
@@ -118,6 +122,8 @@ ENTITIES = {
             "order_priority_label": Dimension("priority_label"),
             "is_high_priority": Dimension("is_high_priority"),
             "clerk_on_order": Dimension("clerk_name"),
+            "customer_order": Dimension("order_key"),
+            "customer": Dimension("customer_key"),
         },
     ),
     "customer": Entity(

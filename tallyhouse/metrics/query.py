@@ -30,8 +30,8 @@ def query_metrics(
     """The named metrics, one row for each combination of the ``group_by`` dimensions that has any.
 
     A dimension is written ``[entity__]dimension[__grain]``, as in ``customer__region`` or
-    ``metric_time__month``; ``grain`` applies to times that name none. A mapping gives the result's
-    columns other names. Null is a group like any other.
+    ``metric_time__month``; ``grain`` applies to times that name none, and an entity's name alone
+    stands for its key. A mapping gives the result's columns other names. Null is a group too.
 
     Filters apply before aggregation, except that for cumulative metrics a filter on ``metric_time``
     chooses the days to report and leaves their windows whole.

@@ -7,18 +7,25 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import DATE_GRAINS, each_period
 from tallyhouse.functions.money import GROSS_TOTAL
-from tallyhouse.metrics.definitions import ENTITIES, METRICS, Cumulative
+from tallyhouse.metrics.definitions import METRICS, Cumulative
 from tallyhouse.metrics.query import first_of_period, query_breakdowns, query_metrics
 from tallyhouse.metrics.slicing import one_of, since
 from tallyhouse.models.star import Star
 from tallyhouse.operators.frames import union_all
-from tallyhouse.storage.scratch import Scratch
 
 # Reports on the current business start here.
 REPORTING_START = date(2024, 1, 1)
 
 ORDER_METRICS = ("total_revenue", "total_customers", "average_revenue_per_customer")
 CUMULATIVE_METRICS = tuple(name for name in METRICS if isinstance(METRICS[name], Cumulative))
+ORDER_ATTRIBUTES = (
+    "order_status_code",
+    "order_status_label",
+    "order_priority_code",
+    "order_priority_label",
+    "is_high_priority",
+    "clerk_on_order",
+)
 BY_DAY = {"date_day": "metric_time__day"}
 
 
@@ -44,8 +51,7 @@ def orders_by_hour(spark: SparkSession, source: str) -> DataFrame:
 
 def orders_by_attribute(spark: SparkSession, source: str) -> DataFrame:
     """The order metrics by status, by priority and by clerk."""
-    dimensions = ENTITIES["customer_order"].dimensions
-    attributes = {name: name for name, dimension in dimensions.items() if not dimension.grains}
+    attributes = {name: name for name in ORDER_ATTRIBUTES}
     report = query_breakdowns(Star.open(spark, source), ORDER_METRICS, attributes)
     return report.toDF("dimension", "dimension_value", *ORDER_METRICS)
 
@@ -166,9 +172,7 @@ def monthly_customers(spark: SparkSession, source: str) -> DataFrame:
 def cumulative_metrics_by_period(spark: SparkSession, source: str) -> DataFrame:
     """The four cumulative metrics as they stood at the start of each week, month, quarter, year."""
     star = Star.open(spark, source)
-    # All four metrics read the order fact, so its join is done once.
-    orders = star["fct_orders"].select("order_date", "customer_key", "gross_item_sales_amount")
-    star.pin("fct_orders", Scratch(spark).save(orders))
+    star.compute_once(fct_orders=("order_date", "customer_key", "gross_item_sales_amount"))
     daily = union_all(
         query_metrics(star, [metric], BY_DAY).selectExpr(
             f"'{metric}' AS metric", "date_day", f"CAST({metric} AS {GROSS_TOTAL}) AS metric_value"

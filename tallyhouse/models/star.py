@@ -1,15 +1,17 @@
 """The lineage of the models, and access to any of them by name."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.concurrency import run_together
 from tallyhouse.models import aggregates, dimensions, facts, intermediate, staging
 from tallyhouse.models.contracts import verified
 from tallyhouse.sources.reader import Sources
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.timeline import EXTRACTED_ON, Calendar
 
@@ -120,6 +122,14 @@ class Star:
             if table.exists():
                 self.pin(name, verified(name, table.read()))
 
+    def compute_once(self, **columns: Sequence[str]) -> None:
+        """Save and pin the given columns of models that a query reads several times."""
+
+        def save(name: str) -> None:
+            self.pin(name, Scratch(self.spark).save(self[name].selectExpr(*columns[name])))
+
+        run_together(self.spark, save, columns)
+
     def _derive(self, name: str) -> DataFrame:
         if name not in MODELS:
             return self.sources[name]

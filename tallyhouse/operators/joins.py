@@ -78,3 +78,14 @@ def having_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
 def lacking_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that ``having_keys`` leaves out."""
     return _filter_by_keys(rows, keys, "left_anti")
+
+
+def not_found_in(batch: DataFrame, all_keys: DataFrame) -> DataFrame:
+    """``lacking_keys`` for a batch that is far smaller than the keys.
+
+    An anti join cannot broadcast its left side. So the keys are first narrowed to the batch's, by a
+    join that can, and only those are shuffled.
+    """
+    wanted = batch.select(*all_keys.columns)
+    found = having_keys(all_keys.where(in_range_of(wanted, wanted.columns[0])), wanted)
+    return lacking_keys(batch, found.distinct())

@@ -10,7 +10,6 @@ from tallyhouse.models.star import Star
 from tallyhouse.operators.frames import literal_rows, union_all
 from tallyhouse.quality import suites
 from tallyhouse.quality.checks import ERROR, PASS, Check, Relationship, Tables, ValueCheck
-from tallyhouse.storage.scratch import Scratch
 
 _DESCRIPTION = {
     "check_no": "int",
@@ -116,13 +115,16 @@ def staging_checks_report(spark: SparkSession, source: str) -> DataFrame:
 
 def core_checks_report(spark: SparkSession, source: str) -> DataFrame:
     """Grade the intermediate tables, dimensions and facts that the sources would give."""
-    return quality_report(Star.open(spark, source), suites.CORE_CHECKS)
+    star, net = Star.open(spark, source), suites.FACTS_AGREE.column
+    star.compute_once(
+        fct_order_items=("order_item_key", "order_key", "nation_key", net),
+        fct_orders=("order_key", "customer_key", net),
+    )
+    return quality_report(star, suites.CORE_CHECKS)
 
 
 def aggregate_checks_report(spark: SparkSession, source: str) -> DataFrame:
     """Grade the aggregates that the sources would give, including both business alarms."""
     star = Star.open(spark, source)
-    # All four aggregates read the item fact, so its joins are done once.
-    items = star["fct_order_items"].selectExpr(*ITEM_COLUMNS)
-    star.pin("fct_order_items", Scratch(spark).save(items))
+    star.compute_once(fct_order_items=ITEM_COLUMNS)
     return quality_report(star, suites.AGGREGATE_CHECKS)

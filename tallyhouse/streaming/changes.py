@@ -7,7 +7,7 @@ late, or twice, is compared with the winner and cannot undo it.
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.models.star import Star
-from tallyhouse.operators.joins import lacking_keys
+from tallyhouse.operators.joins import not_found_in
 from tallyhouse.sources.changes import first_changes, is_delete, last_changes, rows_put
 from tallyhouse.sources.reader import Sources
 from tallyhouse.sources.schemas import CHANGE_LOGS
@@ -51,7 +51,7 @@ def stream_new_offers(
 
     def write(batch: DataFrame, run: str) -> None:
         with staged(batch, spark) as listings:
-            unseen = lacking_keys(listings, sources["raw_partsupp"].select(*log.key).distinct())
+            unseen = not_found_in(listings, sources["raw_partsupp"].select(*log.key))
             table.upsert(_with_terms(unseen, Star(sources)), ["part_key", "supplier_key"], run)
 
     puts = pace.read(sources, log.name).where(~is_delete()).drop("op", "ps_comment", "loaded_at")

@@ -8,7 +8,7 @@ from tallyhouse.models import facts, staging
 from tallyhouse.models.contracts import verified
 from tallyhouse.models.star import Star
 from tallyhouse.operators.frames import union_all
-from tallyhouse.operators.joins import having_keys, in_range_of, lacking_keys, mark_matches
+from tallyhouse.operators.joins import in_range_of, mark_matches, not_found_in
 from tallyhouse.quality.checks import ERROR, Relationship, Tables
 from tallyhouse.quality.suites import SOURCE_CHECKS
 from tallyhouse.sources.reader import Sources
@@ -79,10 +79,8 @@ def _unknown_keys(lines: DataFrame, parents: Tables, scratch: Scratch) -> DataFr
     used = scratch.save(used.dropna().distinct())
 
     def unknown(link: Relationship) -> DataFrame:
-        keys = used.where(F.col("column_name") == link.column)
         parent_keys = parents[link.parent].selectExpr(f"{link.parent_column} AS key")
-        known = having_keys(parent_keys.where(in_range_of(keys, "key")), keys.select("key"))
-        return lacking_keys(keys, known.distinct())
+        return not_found_in(used.where(F.col("column_name") == link.column), parent_keys)
 
     return scratch.save(union_all(map(unknown, links)))
 

@@ -60,6 +60,10 @@ def test_facts_line_up_on_null_groups_and_profit_needs_both(star):
     ]
 
 
+def test_an_entity_alone_groups_by_its_key(star):
+    assert rows_of(query_metrics(star, ["total_profit"], ["customer"])) == [(1, 117), (9, 45)]
+
+
 def test_a_filter_can_ask_for_rows_without_a_customer(star):
     unknown = Filter("customer__nation", lambda nation: nation.isNull())
     assert rows_of(query_metrics(star, ["total_revenue"], where=[unknown])) == [(50,)]
