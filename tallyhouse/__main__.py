@@ -2,6 +2,6 @@
 
 import sys
 
-from tallyhouse.cli import main
+from tallyhouse.cli.main import main
 
 sys.exit(main())

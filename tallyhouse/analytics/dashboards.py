@@ -21,10 +21,10 @@ _BROWSED_COLUMNS = (
 )
 
 
-def active_orders_trend(spark: SparkSession, source: str) -> DataFrame:
+def active_orders_trend(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """Open orders by order month, their running total, and their growth on the month and year."""
     months = (
-        Star.open(spark, source)["fct_orders"]
+        Star.open(spark, source, built)["fct_orders"]
         .where("order_date IS NOT NULL")
         .groupBy(order_month())
         .agg(
@@ -48,9 +48,9 @@ def active_orders_trend(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def business_pulse(spark: SparkSession, source: str) -> DataFrame:
+def business_pulse(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """Monthly orders, revenue, active and new customers, by region and in total."""
-    star = Star.open(spark, source)
+    star = Star.open(spark, source, built)
     # With a row per customer and month, even the largest customer is a small group from here on.
     customer_months = (
         star["fct_orders"]
@@ -86,10 +86,11 @@ def business_pulse(spark: SparkSession, source: str) -> DataFrame:
 def browse_pages(
     spark: SparkSession,
     source: str,
+    built: str | None = None,
     model: str = "fct_order_items",
     columns: Sequence[str] = _BROWSED_COLUMNS,
     size: int = 10,
     offsets: Sequence[int] = (0, 10, 1000),
 ) -> DataFrame:
     """Stable pages of some columns of a model, ordered by the first of them."""
-    return pages(Star.open(spark, source)[model].selectExpr(*columns), size, offsets)
+    return pages(Star.open(spark, source, built)[model].selectExpr(*columns), size, offsets)

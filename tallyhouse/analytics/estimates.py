@@ -43,9 +43,11 @@ def _distinct_in(sketches: Column) -> Column:
     return F.hll_sketch_estimate(F.hll_union_agg(sketches, allowDifferentLgConfigK=True))
 
 
-def approx_active_customers(spark: SparkSession, source: str) -> DataFrame:
+def approx_active_customers(
+    spark: SparkSession, source: str, built: str | None = None
+) -> DataFrame:
     """Estimate each calendar day's weekly and monthly active customers from one sketch per day."""
-    star = Star.open(spark, source)
+    star = Star.open(spark, source, built)
     ordered, day = F.col("order_date"), F.col("date_day")
     week, month = METRICS["weekly_customers"].window, METRICS["monthly_customers"].window
     in_week = F.when(day < week.expiry(ordered), F.col("customers"))
@@ -65,10 +67,10 @@ def approx_active_customers(spark: SparkSession, source: str) -> DataFrame:
 
 
 def approx_customers_by_grain(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, built: str | None = None
 ) -> DataFrame:
     """Store a sketch of each day's customers by region, and estimate longer periods from those."""
-    star = Star.open(spark, source)
+    star = Star.open(spark, source, built)
     regions = star["dim_customers"].select("customer_key", "region").distinct()
     daily = (
         skew_join(star["fct_orders"].where("order_date IS NOT NULL"), regions, "customer_key")
@@ -87,13 +89,15 @@ def customers_by_grain(daily_sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_order_value_quantiles(spark: SparkSession, source: str) -> DataFrame:
+def approx_order_value_quantiles(
+    spark: SparkSession, source: str, built: str | None = None
+) -> DataFrame:
     """Estimate the median, 90th and 99th percentile of order revenue by year and market segment.
 
     An order counts once for each listing of its customer. Sketches take no weights, so orders are
     profiled by their number of listings, and the quantiles are read from the weighted profiles.
     """
-    star = Star.open(spark, source)
+    star = Star.open(spark, source, built)
     orders = star["fct_orders"].selectExpr(
         "customer_key", "year(order_date) AS order_year", "gross_item_sales_amount AS revenue"
     )

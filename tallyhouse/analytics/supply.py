@@ -10,10 +10,10 @@ from tallyhouse.operators.joins import skew_join
 from tallyhouse.storage.scratch import Scratch
 
 
-def inventory_position(spark: SparkSession, source: str) -> DataFrame:
+def inventory_position(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """Each offered product's suppliers, stock, inventory value and cheapest supplier with stock."""
     by_supplier = (
-        Star.open(spark, source)["int_part_suppliers_v2"]
+        Star.open(spark, source, built)["int_part_suppliers_v2"]
         .groupBy("part_key", "supplier_key")
         .agg(
             F.expr("any(available_quantity > 0) AS is_stocked"),
@@ -33,7 +33,7 @@ def inventory_position(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def delivery_timeliness(spark: SparkSession, source: str) -> DataFrame:
+def delivery_timeliness(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """Late arrivals and transit times of delivered items, by supplier and ship mode.
 
     The exact 90th percentile is read from a count of items per number of days in transit, so the
@@ -41,7 +41,7 @@ def delivery_timeliness(spark: SparkSession, source: str) -> DataFrame:
     """
     route = ["supplier_key", "ship_mode"]
     histogram = (
-        Star.open(spark, source)["fct_order_items"]
+        Star.open(spark, source, built)["fct_order_items"]
         .where("receipt_date >= ship_date AND commit_date IS NOT NULL")
         .groupBy(*route, F.expr("datediff(receipt_date, ship_date) AS transit"))
         .agg(F.expr("count(*) AS items"), F.expr("count_if(receipt_date > commit_date) AS late"))
@@ -93,6 +93,8 @@ def _group_members(offers: DataFrame, scratch: Scratch) -> DataFrame:
     )
 
 
-def supplier_sourcing_groups(spark: SparkSession, source: str) -> DataFrame:
+def supplier_sourcing_groups(
+    spark: SparkSession, source: str, built: str | None = None
+) -> DataFrame:
     """The separate supply markets. A supplier alone in its group has no substitute."""
-    return sourcing_groups(Star.open(spark, source)["int_part_suppliers_v2"])
+    return sourcing_groups(Star.open(spark, source, built)["int_part_suppliers_v2"])

@@ -24,9 +24,11 @@ FITTED_MONTHS = 60
 SHARE_HALF_LIFE = 24
 
 
-def order_growth_fit(spark: SparkSession, source: str, as_of: date = EXTRACTED_ON) -> DataFrame:
+def order_growth_fit(
+    spark: SparkSession, source: str, built: str | None = None, as_of: date = EXTRACTED_ON
+) -> DataFrame:
     """Fit an exponential to each region's distinct orders per complete month, by least squares."""
-    star = Star.open(spark, source)
+    star = Star.open(spark, source, built)
     orders = star["fct_orders"].where(F.col("order_date") < as_of.replace(day=1))
     regions = star["dim_customers"].select("customer_key", "region").distinct()
     return (
@@ -96,10 +98,14 @@ def _business_forecast(history: DataFrame, months: int) -> DataFrame:
 
 
 def revenue_forecast(
-    spark: SparkSession, source: str, first_month: date = date(2025, 5, 1), months: int = 6
+    spark: SparkSession,
+    source: str,
+    built: str | None = None,
+    first_month: date = date(2025, 5, 1),
+    months: int = 6,
 ) -> DataFrame:
     """Forecast each region's monthly revenue from earlier orders only, beside what happened."""
-    star = Star.open(spark, source)
+    star = Star.open(spark, source, built)
     by_customer = (
         star["fct_orders"]
         .groupBy("customer_key", order_month())

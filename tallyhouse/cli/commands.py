@@ -1,50 +1,39 @@
-"""The command line: one command for each job that a schedule or an operator starts.
-
-A command exits with 1 when data fails at error level or a request is refused, and otherwise with 0.
-"""
+"""What each command does."""
 
 import inspect
-import sys
-from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
-from collections.abc import Callable, Sequence
+from argparse import Namespace
+from collections.abc import Sequence
 from dataclasses import replace
-from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.catalogue import describe_jobs, standalone_jobs
-from tallyhouse.functions.dates import GRAINS
+from tallyhouse.cli.catalogue import standalone_jobs
 from tallyhouse.loads.offers import load_offers
 from tallyhouse.loads.order_items import backfill_order_items, load_order_items
 from tallyhouse.loads.snapshot import REJECTS, snapshot_orders
-from tallyhouse.metrics.definitions import ENTITIES, METRICS
-from tallyhouse.metrics.exports import SAVED_QUERIES, export_saved_query
+from tallyhouse.metrics.exports import export_saved_query
 from tallyhouse.metrics.query import query_metrics
-from tallyhouse.metrics.slicing import MetricRequestError, one_of, since, until
-from tallyhouse.models.intermediate import LATEST_OFFER_VERSION, OFFER_VERSIONS
+from tallyhouse.metrics.slicing import one_of, since, until
+from tallyhouse.models.intermediate import OFFER_VERSIONS
 from tallyhouse.models.star import MODELS, TABLES, Star
 from tallyhouse.operators.paging import pages
-from tallyhouse.operators.schemas import SchemaError
 from tallyhouse.plans.build import model_sizes, refresh_warehouse
 from tallyhouse.plans.checked_build import CheckedBuild, as_warnings, has_open_work
 from tallyhouse.quality.checks import Check
-from tallyhouse.quality.failures import DEVELOPMENT_TARGET, record_failures
+from tallyhouse.quality.failures import record_failures
 from tallyhouse.quality.freshness import freshness_report
-from tallyhouse.quality.gate import GateError, publish_if_passing, staging_gates
+from tallyhouse.quality.gate import publish_if_passing, staging_gates
 from tallyhouse.quality.report import QualityError, quality_report, raise_on_errors
 from tallyhouse.quality.suites import ALL_CHECKS, SUITES
 from tallyhouse.quality.text_limits import contract_report
-from tallyhouse.session import build_session
-from tallyhouse.sources.reader import MissingSourceError, Sources
+from tallyhouse.sources.reader import Sources
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.warehouse import Warehouse, publish_view
 from tallyhouse.streaming.runner import Pace
 
-_REFUSALS = (GateError, MetricRequestError, MissingSourceError, QualityError, SchemaError)
-
 
 class Commands:
-    """What each command does, given the parsed arguments."""
+    """One public method for each command. Its docstring is the command's help."""
 
     def __init__(self, spark: SparkSession, args: Namespace):
         self.spark = spark
@@ -173,108 +162,7 @@ class Commands:
         """Run a report, audit, stream or single model. Its --help lists them all."""
         args = self.args
         job = standalone_jobs()[args.job]
-        options = {"target": args.target, "pace": Pace(args.every, args.max_files)}
-        accepted = options.keys() & inspect.signature(job).parameters.keys()
-        self._output(job(self.spark, args.source, **{name: options[name] for name in accepted}))
-
-
-def _shared_options() -> dict[str, ArgumentParser]:
-    common, refresh, checks = (ArgumentParser(add_help=False) for _ in range(3))
-    common.add_argument("--source", required=True, help="a folder, or catalog:<schema>")
-    common.add_argument("--load", type=int, default=0, help="apply change loads up to this one")
-    common.add_argument(
-        "--as-of",
-        type=datetime.fromisoformat,
-        default=datetime.now().replace(microsecond=0),
-        help="the time that the run stands for; give a restart the same one (default: now)",
-    )
-    common.add_argument("--into", help="also store the whole result as this table of the target")
-    common.add_argument("--show", type=int, default=100, help="how many rows to print")
-    common.add_argument("--master", help="the Spark master, unless spark-submit sets it")
-    refresh.add_argument("--full-refresh", action="store_true", help="discard incremental state")
-    checks.add_argument("--store-failures", action="store_true", help="for every check")
-    checks.add_argument(
-        "--warn",
-        nargs="+",
-        default=[],
-        choices=[check.name for check in ALL_CHECKS],
-        metavar="CHECK",
-        help="checks to treat as warnings",
-    )
-    checks.add_argument(
-        "--target-name",
-        default=DEVELOPMENT_TARGET,
-        help="under any name but the default, failures are added to the history",
-    )
-    return {"common": common, "refresh": refresh, "checks": checks}
-
-
-def _add_request_options(command: ArgumentParser) -> None:
-    dimensions = sorted({name for entity in ENTITIES.values() for name in entity.dimensions})
-    command.add_argument("metrics", nargs="+", help=", ".join(METRICS))
-    command.add_argument(
-        "--group-by", nargs="+", default=[], metavar="DIMENSION", help=", ".join(dimensions)
-    )
-    command.add_argument("--grain", default="day", choices=GRAINS)
-    command.add_argument(
-        "--where", nargs="+", action="append", default=[], metavar=("DIMENSION", "VALUE")
-    )
-    command.add_argument("--since", type=date.fromisoformat, help="the first day to report")
-    command.add_argument("--until", type=date.fromisoformat, help="the last day to report")
-
-
-def _parser() -> ArgumentParser:
-    parser = ArgumentParser(prog="tallyhouse", description=__doc__)
-    commands, shared = parser.add_subparsers(required=True), _shared_options()
-
-    def add(action: Callable, *options: str, stores: bool = True) -> ArgumentParser:
-        parents = [shared[name] for name in ("common", *options)]
-        name, summary = action.__name__.replace("_", "-"), action.__doc__
-        command = commands.add_parser(name, parents=parents, help=summary, description=summary)
-        command.add_argument("--target", required=stores, help="the warehouse folder")
-        command.set_defaults(action=action)
-        return command
-
-    add(Commands.build)
-    add(Commands.refresh, "refresh")
-    add(Commands.checked_build, "refresh", "checks")
-    add(Commands.load_order_items, "refresh")
-    offers = add(Commands.load_offers, "refresh")
-    offers.add_argument("--version", type=int, choices=OFFER_VERSIONS, default=LATEST_OFFER_VERSION)
-    backfill = add(Commands.backfill)
-    backfill.add_argument("first", type=date.fromisoformat)
-    backfill.add_argument("last", type=date.fromisoformat)
-    add(Commands.snapshot).add_argument("--keep-deleted", action="store_true")
-    add(Commands.check, "checks", stores=False).add_argument("suites", nargs="+", choices=SUITES)
-    add(Commands.contracts, stores=False)
-    add(Commands.freshness, stores=False)
-    add(Commands.gate).add_argument("name", choices=staging_gates(datetime.min))
-    _add_request_options(add(Commands.metrics, stores=False))
-    export = add(Commands.export)
-    export.add_argument("--only", nargs="+", choices=SAVED_QUERIES, default=list(SAVED_QUERIES))
-    page = add(Commands.page, stores=False)
-    page.add_argument("model", choices=MODELS, metavar="model")
-    page.add_argument("--size", type=int, default=10)
-    page.add_argument("--offset", type=int, default=0)
-    add(Commands.sql, stores=False).add_argument("statement")
-    run = add(Commands.run, stores=False)
-    run.epilog, run.formatter_class = describe_jobs(), RawDescriptionHelpFormatter
-    run.add_argument("job", choices=standalone_jobs(), metavar="job", help="one of those below")
-    run.add_argument("--every", help="keep a stream running, with a batch at this interval")
-    run.add_argument("--max-files", type=int, help="the most files in a batch of a stream")
-    return parser
-
-
-def main(argv: Sequence[str] | None = None) -> int:
-    """Run one command and return its exit status."""
-    parser = _parser()
-    args = parser.parse_args(argv)
-    if not args.target and (args.into or getattr(args, "store_failures", False)):
-        parser.error("storing anything needs a --target")
-    spark = SparkSession.getActiveSession() or build_session(args.master)
-    try:
-        args.action(Commands(spark, args))
-    except _REFUSALS as refusal:
-        print(refusal, file=sys.stderr)
-        return 1
-    return 0
+        pace, accepted = Pace(args.every, args.max_files), inspect.signature(job).parameters
+        given = {"target": args.target, "built": args.built, "as_of": args.day, "pace": pace}
+        options = {name: value for name, value in given.items() if value and name in accepted}
+        self._output(job(self.spark, args.source, **options))

@@ -4,7 +4,7 @@ An order's time of change is its order date, so a new status alone makes no new
 ``tallyhouse.streaming.status_history`` follows the status.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -82,13 +82,16 @@ def replay_snapshots(
     )
 
 
-def orders_point_in_time(spark: SparkSession, source: str, last_load: int = LAST_LOAD) -> DataFrame:
-    """Read the history of the weekly snapshots as of every calendar day.
+def orders_point_in_time(
+    spark: SparkSession, source: str, built: str | None = None, as_of: date = EXTRACTED_ON
+) -> DataFrame:
+    """Read the order history as of every calendar day.
 
-    The snapshots are replayed on the columns that are read, in a table of their own.
+    Without a warehouse ``built`` that has one, the weekly snapshots are replayed on four columns.
     """
-    warehouse = Warehouse(spark)
-    for sources in Sources(spark, source).states(last_load):
-        orders = sources["raw_orders"].select(KEY, "o_orderdate", "o_orderstatus", "o_totalprice")
-        snapshot_orders(orders, warehouse, load_time(sources.load_no))
-    return orders_on_the_books(warehouse.table(SNAPSHOT).read(), Calendar.around(EXTRACTED_ON))
+    warehouse, columns = Warehouse(spark, built), ["o_orderdate", "o_orderstatus", "o_totalprice"]
+    if not built:
+        for sources in Sources(spark, source).states(LAST_LOAD):
+            orders = sources["raw_orders"].select(KEY, *columns)
+            snapshot_orders(orders, warehouse, load_time(sources.load_no))
+    return orders_on_the_books(warehouse.table(SNAPSHOT).read(), Calendar.around(as_of))

@@ -1,4 +1,4 @@
-"""Standing metric reports, computed straight from the sources."""
+"""Standing metric reports, from the tables of the warehouse ``built`` or else from the sources."""
 
 from datetime import date
 
@@ -29,34 +29,36 @@ ORDER_ATTRIBUTES = (
 BY_DAY = {"date_day": "metric_time__day"}
 
 
-def business_totals(spark: SparkSession, source: str) -> DataFrame:
+def business_totals(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """All metrics that are not cumulative, in one row for the whole business."""
     metrics = [name for name in METRICS if name not in CUMULATIVE_METRICS]
-    return query_metrics(Star.open(spark, source), metrics)
+    return query_metrics(Star.open(spark, source, built), metrics)
 
 
-def orders_by_time_grain(spark: SparkSession, source: str) -> DataFrame:
+def orders_by_time_grain(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """Revenue, customers and revenue per customer by day, week, month, quarter and year."""
     grains = {grain: f"metric_time__{grain}" for grain in DATE_GRAINS}
-    report = query_breakdowns(Star.open(spark, source), ORDER_METRICS, grains)
+    report = query_breakdowns(Star.open(spark, source, built), ORDER_METRICS, grains)
     return report.toDF("grain", "period_start", *ORDER_METRICS)
 
 
-def orders_by_hour(spark: SparkSession, source: str) -> DataFrame:
+def orders_by_hour(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """The order metrics by the hour in which the orders were placed."""
     return query_metrics(
-        Star.open(spark, source), ORDER_METRICS, {"order_hour": "order_time"}, grain="hour"
+        Star.open(spark, source, built), ORDER_METRICS, {"order_hour": "order_time"}, grain="hour"
     )
 
 
-def orders_by_attribute(spark: SparkSession, source: str) -> DataFrame:
+def orders_by_attribute(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """The order metrics by status, by priority and by clerk."""
     attributes = {name: name for name in ORDER_ATTRIBUTES}
-    report = query_breakdowns(Star.open(spark, source), ORDER_METRICS, attributes)
+    report = query_breakdowns(Star.open(spark, source, built), ORDER_METRICS, attributes)
     return report.toDF("dimension", "dimension_value", *ORDER_METRICS)
 
 
-def items_by_fulfilment_month(spark: SparkSession, source: str) -> DataFrame:
+def items_by_fulfilment_month(
+    spark: SparkSession, source: str, built: str | None = None
+) -> DataFrame:
     """Units and sales by month of shipping, of promised arrival and of receipt."""
     metrics = [
         "total_items_sold",
@@ -65,14 +67,16 @@ def items_by_fulfilment_month(spark: SparkSession, source: str) -> DataFrame:
         "average_items_per_sale",
     ]
     roles = {role: f"{role}__month" for role in ("ship_date", "commit_date", "receipt_date")}
-    report = query_breakdowns(Star.open(spark, source), metrics, roles)
+    report = query_breakdowns(Star.open(spark, source, built), metrics, roles)
     return report.toDF("date_role", "month_start", *metrics)
 
 
-def sales_by_supplier_geography(spark: SparkSession, source: str) -> DataFrame:
+def sales_by_supplier_geography(
+    spark: SparkSession, source: str, built: str | None = None
+) -> DataFrame:
     """Quarterly revenue, expense and units by the supplier's region and nation."""
     return query_metrics(
-        Star.open(spark, source),
+        Star.open(spark, source, built),
         [
             "total_supplier_gross_revenue",
             "total_supplier_revenue",
@@ -87,10 +91,10 @@ def sales_by_supplier_geography(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def trade_between_regions(spark: SparkSession, source: str) -> DataFrame:
+def trade_between_regions(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """Units and sales from each supplier region to each customer region, by order status."""
     return query_metrics(
-        Star.open(spark, source),
+        Star.open(spark, source, built),
         ["total_items_sold", "total_gross_sales", "average_gross_sales"],
         {
             "order_status_label": "customer_order__order_status_label",
@@ -100,10 +104,12 @@ def trade_between_regions(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def profit_by_market_segment(spark: SparkSession, source: str) -> DataFrame:
+def profit_by_market_segment(
+    spark: SparkSession, source: str, built: str | None = None
+) -> DataFrame:
     """Order and item metrics side by side by month and market segment, and the profit from both."""
     return query_metrics(
-        Star.open(spark, source),
+        Star.open(spark, source, built),
         ["total_revenue", "total_customers", "total_items_sold", "total_expense", "total_profit"],
         {
             "order_month": "metric_time__month",
@@ -115,12 +121,13 @@ def profit_by_market_segment(spark: SparkSession, source: str) -> DataFrame:
 def urgent_orders_by_week(
     spark: SparkSession,
     source: str,
+    built: str | None = None,
     regions: tuple[str, ...] = ("EUROPE", "ASIA"),
     first_week: date = REPORTING_START,
 ) -> DataFrame:
     """The weekly metrics of high-priority orders from customers in some regions."""
     return query_metrics(
-        Star.open(spark, source),
+        Star.open(spark, source, built),
         ORDER_METRICS,
         {"order_week": "metric_time__week"},
         where=[
@@ -133,45 +140,49 @@ def urgent_orders_by_week(
     )
 
 
-def sales_by_balance_segment(spark: SparkSession, source: str) -> DataFrame:
+def sales_by_balance_segment(
+    spark: SparkSession, source: str, built: str | None = None
+) -> DataFrame:
     """Sales, expense and units by the account-balance segments of customer and supplier."""
     return query_metrics(
-        Star.open(spark, source),
+        Star.open(spark, source, built),
         ["total_gross_sales", "total_expense", "total_items_sold"],
         ["customer_balance_segment", "supplier_account_balance"],
     )
 
 
-def all_time_revenue(spark: SparkSession, source: str) -> DataFrame:
+def all_time_revenue(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """For every calendar day, the revenue of all orders up to and including it."""
-    return query_metrics(Star.open(spark, source), ["cumulative_revenue_total"], BY_DAY)
+    return query_metrics(Star.open(spark, source, built), ["cumulative_revenue_total"], BY_DAY)
 
 
 def trailing_revenue_by_nation(
-    spark: SparkSession, source: str, first_day: date = REPORTING_START
+    spark: SparkSession, source: str, built: str | None = None, first_day: date = REPORTING_START
 ) -> DataFrame:
     """Each nation's revenue of the trailing twelve months, for the days from ``first_day`` on."""
     return query_metrics(
-        Star.open(spark, source),
+        Star.open(spark, source, built),
         ["cumulative_revenue_ttm"],
         BY_DAY | {"nation": "customer__nation"},
         where=[since("metric_time", first_day)],
     )
 
 
-def weekly_customers(spark: SparkSession, source: str) -> DataFrame:
+def weekly_customers(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """For every calendar day, the exact number of customers who ordered in the last seven days."""
-    return query_metrics(Star.open(spark, source), ["weekly_customers"], BY_DAY)
+    return query_metrics(Star.open(spark, source, built), ["weekly_customers"], BY_DAY)
 
 
-def monthly_customers(spark: SparkSession, source: str) -> DataFrame:
+def monthly_customers(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """For every calendar day, the exact number of customers who ordered in the last month."""
-    return query_metrics(Star.open(spark, source), ["monthly_customers"], BY_DAY)
+    return query_metrics(Star.open(spark, source, built), ["monthly_customers"], BY_DAY)
 
 
-def cumulative_metrics_by_period(spark: SparkSession, source: str) -> DataFrame:
+def cumulative_metrics_by_period(
+    spark: SparkSession, source: str, built: str | None = None
+) -> DataFrame:
     """The four cumulative metrics as they stood at the start of each week, month, quarter, year."""
-    star = Star.open(spark, source)
+    star = Star.open(spark, source, built)
     star.compute_once(fct_orders=("order_date", "customer_key", "gross_item_sales_amount"))
     daily = union_all(
         query_metrics(star, [metric], BY_DAY).selectExpr(

@@ -92,16 +92,20 @@ class Star:
 
     @classmethod
     def open(
-        cls,
-        spark: SparkSession,
-        source: str,
-        built: str | None = None,
-        as_of: date = EXTRACTED_ON,
+        cls, spark: SparkSession, source: str, built: str | None = None, as_of: date | None = None
     ) -> "Star":
-        """The star over ``source``. Tables stored in the warehouse ``built`` are read from it."""
-        star = cls(Sources(spark, source), as_of)
+        """The star over ``source``. Tables stored in the warehouse ``built`` are read from it.
+
+        The calendar is that of ``as_of``, or else the stored one, or else that of the extract.
+        """
+        star = cls(Sources(spark, source), as_of or EXTRACTED_ON)
         if built:
             star.pin_stored(Warehouse(spark, built), TABLES)
+            if not star._pinned:
+                raise FileNotFoundError(f"no model has been built in {built}")
+        if not as_of and "time_spine_daily" in star._pinned:
+            bounds = star["time_spine_daily"].selectExpr("min(date_day)", "max(date_day) + 1")
+            star.calendar = Calendar(*bounds.first())
         return star
 
     def __getitem__(self, name: str) -> DataFrame:

@@ -52,7 +52,7 @@ def audit_quiet_hours(spark: SparkSession, source: str, as_of: date = EXTRACTED_
 
     Reports have no row for a time without orders, so an outage of the feed shows only here.
     """
-    star = Star.open(spark, source)
+    star = Star.open(spark, source, as_of=as_of)
     hour = period_start(F.col("order_time"), "hour").alias("date_hour")
     by_hour = star["stg_orders"].groupBy(hour).agg(F.count("*").alias("orders"))
     return (

@@ -1,5 +1,6 @@
 """Keep the rows that failed checks: by check, in one central table, and over time."""
 
+import zlib
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -116,7 +117,9 @@ def record_failures(
     """Store the checks' offenders, centralize them, add them to the history and return them."""
     store_failures(tables, checks, warehouse)
     central = centralize(checks, warehouse, run_at)
-    append_history(central, warehouse, run_at.isoformat(), target_name)
+    # Other checks recorded for the same time are another run, and not a restart of this one.
+    which = zlib.crc32(" ".join(check.name for check in checks if check.store_failures).encode())
+    append_history(central, warehouse, f"{run_at.isoformat()}/{which:08x}", target_name)
     return central
 
 

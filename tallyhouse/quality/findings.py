@@ -53,9 +53,9 @@ def repeated_source_keys(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def missing_values(spark: SparkSession, source: str) -> DataFrame:
+def missing_values(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """Staged orders that have no key, and sold items whose supplier has no nation."""
-    star = Star.open(spark, source)
+    star = Star.open(spark, source, built)
     details = {
         NotNull("stg_orders", "order_key"): ("NULL AS supplier_key", "total_price AS amount"),
         NotNull("fct_order_items", "nation_key"): (
@@ -70,18 +70,18 @@ def missing_values(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def unlisted_codes(spark: SparkSession, source: str) -> DataFrame:
+def unlisted_codes(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """Every value outside a declared list of accepted ones, with its number of rows."""
-    star = Star.open(spark, source)
+    star = Star.open(spark, source, built)
     return union_all(
         _labelled(check, check.violations(star).toDF("found_value", "n_records"), "table_name", "*")
         for check in _declared(AcceptedValues)
     )
 
 
-def orphaned_keys(spark: SparkSession, source: str) -> DataFrame:
+def orphaned_keys(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """Every foreign key of a declared relationship that has no parent, with its number of rows."""
-    star = Star.open(spark, source)
+    star = Star.open(spark, source, built)
     return union_all(
         _labelled(
             check, check.missing_keys(star).toDF("missing_key", "n_records"), "table_name", "*"
@@ -110,6 +110,7 @@ def suppliers_out_of_range(
     spark: SparkSession,
     source: str,
     target: str | None = None,
+    built: str | None = None,
     column: str = "total_orders",
     min_value: float | None = 0,
     max_value: float | None = suites.MAX_ORDERS_PER_SUPPLIER,
@@ -124,13 +125,13 @@ def suppliers_out_of_range(
         stored_fields=("supplier_key", "supplier_name", "nation", "region", column),
     )
     warehouse = Warehouse(spark, target)
-    store_failures(Star.open(spark, source), [check], warehouse)
+    store_failures(Star.open(spark, source, built), [check], warehouse)
     return failure_table(warehouse, check).read()
 
 
-def unreconciled_orders(spark: SparkSession, source: str) -> DataFrame:
+def unreconciled_orders(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """The orders whose net sales are not the same in the item fact and in the order fact."""
-    return suites.FACTS_AGREE.violations(Star.open(spark, source)).selectExpr(
+    return suites.FACTS_AGREE.violations(Star.open(spark, source, built)).selectExpr(
         "order_key",
         f"CAST(total AS {NET_TOTAL}) AS items_net",
         f"CAST(other_total AS {NET_TOTAL}) AS orders_net",
@@ -138,6 +139,6 @@ def unreconciled_orders(spark: SparkSession, source: str) -> DataFrame:
     )
 
 
-def return_rate_alarm(spark: SparkSession, source: str) -> DataFrame:
+def return_rate_alarm(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """The newest month if more than half of its lines are returns, and otherwise no row."""
-    return suites.RETURN_RATE_ALARM.violations(Star.open(spark, source))
+    return suites.RETURN_RATE_ALARM.violations(Star.open(spark, source, built))

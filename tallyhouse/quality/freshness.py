@@ -73,7 +73,7 @@ def _newest_load(name: str, rows: DataFrame, limits: Limits) -> DataFrame:
 
 
 def source_freshness(
-    spark: SparkSession, source: str, as_of: Sequence[datetime] = OUTLOOK
+    spark: SparkSession, source: str, times: Sequence[datetime] = OUTLOOK
 ) -> DataFrame:
     """Show how stale the extracted sources are, and will be if nothing more is loaded."""
-    return freshness_report(Sources(spark, source), as_of)
+    return freshness_report(Sources(spark, source), times)

@@ -113,9 +113,9 @@ def staging_checks_report(spark: SparkSession, source: str) -> DataFrame:
     return quality_report(Star.open(spark, source), suites.STAGING_CHECKS)
 
 
-def core_checks_report(spark: SparkSession, source: str) -> DataFrame:
+def core_checks_report(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """Grade the intermediate tables, dimensions and facts that the sources would give."""
-    star, net = Star.open(spark, source), suites.FACTS_AGREE.column
+    star, net = Star.open(spark, source, built), suites.FACTS_AGREE.column
     star.compute_once(
         fct_order_items=("order_item_key", "order_key", "nation_key", net),
         fct_orders=("order_key", "customer_key", net),
@@ -123,8 +123,10 @@ def core_checks_report(spark: SparkSession, source: str) -> DataFrame:
     return quality_report(star, suites.CORE_CHECKS)
 
 
-def aggregate_checks_report(spark: SparkSession, source: str) -> DataFrame:
+def aggregate_checks_report(
+    spark: SparkSession, source: str, built: str | None = None
+) -> DataFrame:
     """Grade the aggregates that the sources would give, including both business alarms."""
-    star = Star.open(spark, source)
+    star = Star.open(spark, source, built)
     star.compute_once(fct_order_items=ITEM_COLUMNS)
     return quality_report(star, suites.AGGREGATE_CHECKS)

@@ -27,6 +27,6 @@ def _too_long(model: str, rows: DataFrame) -> DataFrame:
     )
 
 
-def check_contracts(spark: SparkSession, source: str) -> DataFrame:
+def check_contracts(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """Verify the six contracted tables that the sources would give."""
-    return contract_report(Star.open(spark, source))
+    return contract_report(Star.open(spark, source, built))

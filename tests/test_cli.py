@@ -4,7 +4,7 @@ from decimal import Decimal
 
 import pytest
 
-from tallyhouse.cli import main
+from tallyhouse.cli.main import main
 from tests.made_up import clean_tables, line, order
 from tests.support import rows_of, write_sources
 
@@ -42,6 +42,10 @@ def test_build_refresh_and_query(run, warehouse, capsys):
 
 def test_single_loads(run, warehouse):
     assert run("load-order-items") == 0
+    audit = f"run loads.order_items.audit_incremental_drift --built {warehouse.location}"
+    assert run(f"{audit} --into drift") == 0
+    assert rows_of(warehouse.table("drift").read().select("order_key", "drift")) == [(3, "missing")]
+
     assert run("backfill 2025-03-01 2025-03-31 --load 1") == 0
     assert run("load-offers --version 1") == 0
     assert run("snapshot --load 1") == 0
@@ -61,6 +65,7 @@ def test_single_loads(run, warehouse):
         ("freshness --as-of 2026-02-01", "raw_orders"),
         ("gate orders --as-of 2025-12-01", None),
         ("gate orders --as-of 2025-01-15", "check 1"),
+        ("metrics total_revenue --where is_high_priority true --where customer 1", None),
         ("metrics happiness", "unknown metric happiness"),
     ],
 )

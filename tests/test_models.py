@@ -97,6 +97,14 @@ def test_rebuilding_replaces_the_stored_table(spark, sample_source, tmp_path, wa
     assert rows_of(stored.select("part_key")) == [(1,), (2,)]
 
 
+def test_a_built_warehouse_brings_its_own_calendar(spark, sample_source, warehouse):
+    with pytest.raises(FileNotFoundError, match="no model has been built"):
+        Star.open(spark, sample_source, built=warehouse.location)
+    later = Star.open(spark, sample_source, as_of=date(2030, 1, 1))
+    warehouse.replace("time_spine_daily", later["time_spine_daily"])
+    assert Star.open(spark, sample_source, built=warehouse.location).calendar == later.calendar
+
+
 def test_returns_are_listed_newest_month_first(spark, sample_source):
     report = jobs.fct_agg_returned_orders_by_month(spark, sample_source).collect()
     months = [row.order_month or date.min for row in report]

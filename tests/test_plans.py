@@ -4,6 +4,8 @@ from decimal import Decimal
 
 import pytest
 
+from tallyhouse.analytics.dashboards import business_pulse
+from tallyhouse.metrics.reports import trade_between_regions, weekly_customers
 from tallyhouse.models.star import MODELS, TABLES
 from tallyhouse.operators.schemas import SchemaError
 from tallyhouse.plans.build import refresh_warehouse
@@ -15,6 +17,7 @@ from tallyhouse.plans.checked_build import (
 )
 from tallyhouse.quality.checks import WARN, NonNegative, NotNull
 from tallyhouse.quality.failures import CENTRAL_TABLE, HISTORY_TABLE
+from tallyhouse.quality.report import core_checks_report
 from tallyhouse.quality.suites import ALL_CHECKS
 from tallyhouse.sources.reader import Sources
 from tallyhouse.specifications import specification
@@ -35,12 +38,17 @@ def break_model(monkeypatch, name, damage) -> None:
     monkeypatch.setitem(MODELS, name, damaged)
 
 
-def test_built_tables_hold_the_rows_of_their_specifications(spark, tmp_path, warehouse):
+def test_built_tables_and_reports_from_them_match_their_specifications(spark, tmp_path, warehouse):
     source = write_sources(tmp_path, **dirty_tables(seed=2))
     refresh_warehouse(Sources(spark, source), warehouse, EXTRACTED_ON, full_refresh=True)
     for name in TABLES.keys() - {"time_spine_hourly", "time_spine_daily"}:
         assert_matches_sql(warehouse.table(name).read(), source, specification(name))
 
+    no_sources = str(tmp_path / "nowhere")
+    for report in (trade_between_regions, weekly_customers, business_pulse, core_checks_report):
+        result = report(spark, no_sources, built=warehouse.location)
+        assert_matches_sql(result, source, specification(report.__name__))
+
 
 def test_a_refresh_stopped_between_models_restarts_to_the_same_result(
     spark, tmp_path, warehouse, monkeypatch

@@ -122,6 +122,13 @@ def test_history_takes_each_run_once_and_none_from_development(tables, warehouse
     assert rows_of(history.read().groupBy("_timestamp").count()) == [(MONDAY, 2), (TUESDAY, 2)]
 
 
+def test_history_takes_different_checks_of_the_same_time(tables, warehouse):
+    for kind in (NotNull, NonNegative):
+        checks = [kind("child", "n", store_failures=True)]
+        failures.record_failures(tables, checks, warehouse, MONDAY, "production")
+    assert warehouse.table(failures.HISTORY_TABLE).read().count() == 4
+
+
 def test_a_source_goes_stale_one_second_after_its_limit(spark, tmp_path):
     ages = [timedelta(days, seconds) for days in (60, 180, 360) for seconds in (0, 1)]
     source = write_sources(tmp_path, **clean_tables(raw_region=[]))
