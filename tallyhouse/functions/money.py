@@ -18,7 +18,7 @@ ACCOUNT_FIELDS = (
 
 
 def money(amount: Column) -> Column:
-    """The amount at three decimals, halves away from zero. Overflow fails under ANSI mode."""
+    """Rounded to three decimals, halves away from zero. Overflow fails under ANSI mode."""
     return amount.cast(MONEY)
 
 

@@ -44,7 +44,7 @@ LATEST_OFFER_VERSION = 2
 def priced(line_items: DataFrame) -> DataFrame:
     """Staged lines with their unit price, discount, tax and net amount.
 
-    Each amount is cut to three decimals before a later one uses it, so gross plus discount can
+    Each amount is rounded to three decimals before a later one uses it, so gross plus discount can
     differ from the discounted amount by 0.001. Discounts are negative.
     """
     gross, rate = F.col("extended_price"), F.col("discount_percentage")

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.concurrency import run_together
 from tallyhouse.models import aggregates, dimensions, facts, intermediate, staging
 from tallyhouse.models.contracts import verified
+from tallyhouse.operators.joins import having_keys
 from tallyhouse.sources.reader import Sources
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.warehouse import Warehouse
@@ -126,6 +127,13 @@ class Star:
             if table.exists():
                 self.pin(name, verified(name, table.read()))
 
+    def narrow(self, name: str, batch: DataFrame, *key: str) -> None:
+        """Keep only the rows of a model that a batch refers to.
+
+        While the batch is small, the model is scanned against it and never shuffled whole.
+        """
+        self.pin(name, having_keys(self[name], batch.select(*key).distinct()))
+
     def compute_once(self, **columns: Sequence[str]) -> None:
         """Save and pin the given columns of models that a query reads several times."""
 

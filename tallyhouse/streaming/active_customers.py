@@ -74,8 +74,10 @@ def stream_weekly_customers(
 
     def write(orders: DataFrame, run: str) -> None:
         with Scratch(spark) as scratch:
-            gains = _gains(scratch.save(_active_days(orders)), activity)
-            additions = _newly_active(gains, Star(sources)["dim_customers"])
+            active, star = scratch.save(_active_days(orders)), Star(sources)
+            star.narrow("stg_customers", active, "customer_key")
+            gains = _gains(active, activity)
+            additions = _newly_active(gains, star["dim_customers"])
             # The counts go first: once the bits are stored, a replayed batch finds nothing new.
             add_to_totals(counts, additions, ["date_day", "region"], run)
             activity.upsert(gains.drop("new_days"), _ACTIVITY_KEY, run)

@@ -35,6 +35,21 @@ _LINE_CHECKS = {
 _ERRORS = {flag: check.name for flag, check in _LINE_CHECKS.items() if check.severity == ERROR}
 
 
+def _items_of(lines: DataFrame, star: Star, scratch: Scratch) -> DataFrame:
+    """The item fact of a batch of staged lines, from just the orders and offers that it can use."""
+    sold = scratch.save(
+        lines.groupBy("part_key", "supplier_key").agg(
+            F.expr("array(min(order_key), max(order_key)) AS order_range")
+        )
+    )
+    star.narrow("stg_part_suppliers", sold, "part_key", "supplier_key")
+    star.narrow("stg_parts", sold, "part_key")
+    star.narrow("stg_suppliers", sold, "supplier_key")
+    bounds = sold.selectExpr("explode(order_range) AS order_key")
+    orders = star["stg_orders"].where(in_range_of(bounds, "order_key"))
+    return facts.item_fact_from_lines(orders, lines, star["int_part_suppliers_v2"])
+
+
 def stream_order_items(
     spark: SparkSession, source: str, target: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
@@ -47,10 +62,8 @@ def stream_order_items(
     table = warehouse.table("fct_order_items")
 
     def write(lines: DataFrame, run: str) -> None:
-        star = Star(sources)
-        orders = star["stg_orders"].where(in_range_of(lines, "order_key"))
-        items = facts.item_fact_from_lines(orders, lines, star["int_part_suppliers_v2"])
-        table.append(verified(table.name, items), run)
+        with Scratch(spark) as scratch:
+            table.append(verified(table.name, _items_of(lines, Star(sources), scratch)), run)
 
     # A batch is read with all the columns of its stream, so the unused ones go first.
     unused = ("order_item_key", "return_flag", "ship_instructions", "comment")

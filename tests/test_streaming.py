@@ -64,6 +64,7 @@ def stop_after_next_commit(monkeypatch) -> None:
 def test_a_stopped_stream_resumes_without_loss_or_repeats(
     spark, tmp_path, warehouse, monkeypatch, name
 ):
+    monkeypatch.setattr("tallyhouse.storage.table.MAX_UPSERT_FOLDERS", 2)
     job, streamed = STREAMS[name]
     landing, source = Landing(tmp_path / "landing", streamed), str(tmp_path / "landing")
 
