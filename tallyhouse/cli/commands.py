@@ -111,6 +111,12 @@ class Commands:
         rejects = self.warehouse.table(REJECTS).read().where(f"run_at = TIMESTAMP_NTZ '{run_at}'")
         self._output(rejects.groupBy("reason").count())
 
+    def compact(self) -> None:
+        """Rewrite a table as one folder, and list the folders that it no longer uses."""
+        table = self.warehouse.table(self.args.table)
+        table.compact()
+        print(*table.unused_folders(), sep="\n")
+
     def check(self) -> None:
         """Grade suites of checks, and fail if a check fails at error level."""
         checks = self._configured([check for name in self.args.suites for check in SUITES[name]])

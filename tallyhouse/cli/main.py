@@ -119,6 +119,7 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("last", type=date.fromisoformat)
     snapshot = add(Commands.snapshot, _state_options)
     snapshot.add_argument("--keep-deleted", action="store_true", help="leave their versions open")
+    add(Commands.compact, _state_options).add_argument("table")
 
     check = add(Commands.check, _state_options, _check_options, stores=False)
     check.add_argument("suites", nargs="+", choices=SUITES)

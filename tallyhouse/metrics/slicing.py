@@ -26,14 +26,17 @@ class Filter:
 
 
 def one_of(dimension: str, *values: object) -> Filter:
+    """Keep the listed values."""
     return Filter(dimension, lambda found: found.isin(*values))
 
 
 def since(dimension: str, first: date) -> Filter:
+    """Keep the periods that start at or after ``first``."""
     return Filter(dimension, lambda found: found >= literal(first))
 
 
 def until(dimension: str, last: date) -> Filter:
+    """Keep the periods that start at or before ``last``."""
     return Filter(dimension, lambda found: found <= literal(last))
 
 

@@ -32,10 +32,12 @@ _SALES_TOTALS = (
 
 
 def order_month() -> Column:
+    """The first day of the month of ``order_date``."""
     return F.trunc("order_date", "month").alias("order_month")
 
 
 def gross_revenue() -> Column:
+    """The exact sum of the gross amounts."""
     return F.sum("gross_item_sales_amount").cast(GROSS_TOTAL).alias("gross_revenue")
 
 

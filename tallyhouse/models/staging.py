@@ -17,12 +17,14 @@ def _stage(source: DataFrame, columns: Mapping[str, str | Column]) -> DataFrame:
 
 
 def regions(raw_region: DataFrame) -> DataFrame:
+    """The sales regions."""
     return _stage(
         raw_region, {"region_key": "r_regionkey", "name": "r_name", "comment": "r_comment"}
     )
 
 
 def nations(raw_nation: DataFrame) -> DataFrame:
+    """The countries, each with the key of its region."""
     return _stage(
         raw_nation,
         {
@@ -35,6 +37,7 @@ def nations(raw_nation: DataFrame) -> DataFrame:
 
 
 def customers(raw_customer: DataFrame) -> DataFrame:
+    """The firms that buy."""
     return _stage(
         raw_customer,
         {
@@ -51,6 +54,7 @@ def customers(raw_customer: DataFrame) -> DataFrame:
 
 
 def suppliers(raw_supplier: DataFrame) -> DataFrame:
+    """The firms that sell."""
     return _stage(
         raw_supplier,
         {
@@ -66,6 +70,7 @@ def suppliers(raw_supplier: DataFrame) -> DataFrame:
 
 
 def parts(raw_part: DataFrame) -> DataFrame:
+    """The products, each with its list price per unit."""
     return _stage(
         raw_part,
         {
@@ -83,6 +88,7 @@ def parts(raw_part: DataFrame) -> DataFrame:
 
 
 def part_suppliers(raw_partsupp: DataFrame) -> DataFrame:
+    """The offers: one supplier's stock and unit cost of one product."""
     return _stage(
         raw_partsupp,
         {
@@ -97,6 +103,7 @@ def part_suppliers(raw_partsupp: DataFrame) -> DataFrame:
 
 
 def orders(raw_orders: DataFrame) -> DataFrame:
+    """The order heads. ``total_price`` is the stated total, after discount and tax."""
     priority = F.col("o_orderpriority")
     return _stage(
         raw_orders,
@@ -119,6 +126,7 @@ def orders(raw_orders: DataFrame) -> DataFrame:
 
 
 def line_items(raw_lineitem: DataFrame) -> DataFrame:
+    """The order lines. ``extended_price`` is for all units; discount and tax are fractions."""
     flag = F.col("l_returnflag")
     return _stage(
         raw_lineitem,

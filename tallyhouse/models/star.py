@@ -127,12 +127,12 @@ class Star:
             if table.exists():
                 self.pin(name, verified(name, table.read()))
 
-    def narrow(self, name: str, batch: DataFrame, *key: str) -> None:
-        """Keep only the rows of a model that a batch refers to.
+    def narrow(self, name: str, wanted: DataFrame, *key: str) -> None:
+        """Keep only the rows of a model whose ``key`` occurs in other rows, such as a batch.
 
-        While the batch is small, the model is scanned against it and never shuffled whole.
+        While those are few, the model is scanned against them and never shuffled whole.
         """
-        self.pin(name, having_keys(self[name], batch.select(*key).distinct()))
+        self.pin(name, having_keys(self[name], wanted.select(*key).distinct()))
 
     def compute_once(self, **columns: Sequence[str]) -> None:
         """Save and pin the given columns of models that a query reads several times."""

@@ -56,6 +56,10 @@ def repeated_source_keys(spark: SparkSession, source: str) -> DataFrame:
 def missing_values(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """Staged orders that have no key, and sold items whose supplier has no nation."""
     star = Star.open(spark, source, built)
+    if not built:
+        # No other lines can offend, so no others need to be joined to their orders.
+        without_nation = star["stg_suppliers"].where("nation_key IS NULL")
+        star.narrow("stg_line_items", without_nation, "supplier_key")
     details = {
         NotNull("stg_orders", "order_key"): ("NULL AS supplier_key", "total_price AS amount"),
         NotNull("fct_order_items", "nation_key"): (

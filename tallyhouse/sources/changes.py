@@ -16,6 +16,7 @@ CHANGE_ORDER = ("load_no", "change_id")
 
 
 def is_delete() -> Column:
+    """Only an upper-case ``D`` deletes."""
     return F.col("op") == "D"
 
 

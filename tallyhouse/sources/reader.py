@@ -6,13 +6,16 @@ from dataclasses import dataclass, replace
 from functools import lru_cache
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from tallyhouse.operators.schemas import ddl, require_schema
 from tallyhouse.sources.changes import apply_changes
 from tallyhouse.sources.schemas import CHANGE_LOGS, SCHEMAS
 from tallyhouse.storage.files import Folder
 
+Reader = DataFrameReader | DataStreamReader
+
 CATALOG_PREFIX = "catalog:"
 
 _INTEGERS = ("tinyint", "smallint", "int", "bigint")
@@ -60,14 +63,14 @@ class Sources:
         """The sources as extracted, and then after each change load in turn."""
         return map(self.after_load, range(last_load + 1))
 
-    def _open(self, reader, name: str) -> DataFrame:
+    def _open(self, reader: Reader, name: str) -> DataFrame:
         if name not in SCHEMAS:
             raise MissingSourceError(f"{name} is not a declared source")
         if str(self.location).startswith(CATALOG_PREFIX):
             return self._open_table(reader, name)
         return self._open_files(reader, name)
 
-    def _open_table(self, reader, name: str) -> DataFrame:
+    def _open_table(self, reader: Reader, name: str) -> DataFrame:
         table = f"{self.location.removeprefix(CATALOG_PREFIX)}.{name}"
         if not self.spark.catalog.tableExists(table):
             raise MissingSourceError(f"source {name} is missing: there is no table {table}")
@@ -75,16 +78,19 @@ class Sources:
         casts = (f"CAST({column} AS {kind}) AS {column}" for column, kind in SCHEMAS[name].items())
         return reader.table(table).selectExpr(*casts)
 
-    def _open_files(self, reader, name: str) -> DataFrame:
+    def _open_files(self, reader: Reader, name: str) -> DataFrame:
         folder = Folder(self.spark, self.location)
         for entry in (f"{name}.parquet", name):
             modified_at = folder.modified_at(entry)
-            if modified_at is not None:
-                # A folder in which no file has landed yet has no schema, and is an empty table.
-                if stored := _stored_schema(self.spark, folder / entry, modified_at):
-                    _require_readable(name, stored)
-                # A stream takes a single file only when the path is a pattern.
-                return reader.schema(ddl(SCHEMAS[name])).parquet(folder / f"{{{entry}}}")
+            if modified_at is None:
+                continue
+            if stored := _stored_schema(self.spark, folder / entry, modified_at):
+                _require_readable(name, stored)
+            elif isinstance(reader, DataFrameReader):
+                # A stream may wait for its first file. To a load, none would mean "all deleted".
+                continue
+            # A stream takes a single file only when the path is a pattern.
+            return reader.schema(ddl(SCHEMAS[name])).parquet(folder / f"{{{entry}}}")
         raise MissingSourceError(f"source {name} is missing from {self.location}")
 
 

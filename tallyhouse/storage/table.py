@@ -73,9 +73,7 @@ class Table:
 
         With ``keys``, only the rows that match one. The range of its first column limits the scan.
         """
-        version = self.version()
-        if not version.number:
-            raise FileNotFoundError(f"there is no table at {self._folder.location}")
+        version = self._existing_version()
         if keys is None:
             return self._rows(version)
         in_range = in_range_of(keys, keys.columns[0])
@@ -135,7 +133,7 @@ class Table:
 
     def compact(self) -> None:
         """Rewrite the table as a single folder of plain Parquet with the same rows."""
-        self._commit(self._rewritten(self.version()), None)
+        self._commit(self._rewritten(self._existing_version()), None)
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and stopped writes, for a retention policy to expire."""
@@ -152,6 +150,12 @@ class Table:
         require_schema(self.name, version.schema, dict(rows.dtypes))
         return version
 
+    def _existing_version(self) -> Version:
+        version = self.version()
+        if not version.number:
+            raise FileNotFoundError(f"there is no table at {self._folder.location}")
+        return version
+
     def _scan(self, folders: Sequence[str], schema: dict[str, str]) -> DataFrame:
         paths = [self._folder / folder for folder in folders]
         return self.spark.read.schema(ddl(schema)).parquet(*paths)

@@ -47,6 +47,7 @@ def test_single_loads(run, warehouse):
     assert rows_of(warehouse.table("drift").read().select("order_key", "drift")) == [(3, "missing")]
 
     assert run("backfill 2025-03-01 2025-03-31 --load 1") == 0
+    assert run("compact int_order_items") == 0
     assert run("load-offers --version 1") == 0
     assert run("snapshot --load 1") == 0
     sizes = {"int_order_items": 3, "int_part_suppliers_v1": 1, "orders_snapshot": 3}
@@ -60,6 +61,7 @@ def test_single_loads(run, warehouse):
         ("check staging --load 1", "total_price"),
         ("check staging --load 1 --warn stg_orders_total_price_non_negative", None),
         ("checked-build --load 1 --as-of 2025-11-27", "retry with --as-of 2025-11-27"),
+        ("compact nothing", "there is no table"),
         ("contracts", None),
         ("freshness --as-of 2025-12-01", None),
         ("freshness --as-of 2026-02-01", "raw_orders"),

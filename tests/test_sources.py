@@ -67,9 +67,12 @@ def test_times_written_in_utc_keep_their_wall_clock(spark, offers, tmp_path):
     assert rows_of(Sources(spark, str(tmp_path))["raw_partsupp"]) == rows_of(offers)
 
 
-def test_an_empty_folder_is_an_empty_table(spark, tmp_path):
+def test_only_a_stream_accepts_a_folder_without_files(spark, tmp_path):
     (tmp_path / "raw_orders").mkdir()
-    assert Sources(spark, str(tmp_path))["raw_orders"].count() == 0
+    sources = Sources(spark, str(tmp_path))
+    assert dict(sources.stream("raw_orders", {}).dtypes) == SCHEMAS["raw_orders"]
+    with pytest.raises(MissingSourceError, match="raw_orders"):
+        sources["raw_orders"]
 
 
 def test_the_last_change_by_load_and_then_position_wins(spark, tmp_path):
