@@ -106,25 +106,26 @@ def sliced_rows(
     )
     for name in joined:
         entity = ENTITIES[name]
+        members = count_copies(star[entity.model].select(entity.key, *values[name]))
         if name == joined[-1]:
-            rows = _partly_summed(rows, sums)
-        members = star[entity.model].select(entity.key, *values[name])
-        rows = _join_members(rows, members, entity.key, sums)
+            rows = _partly_summed(rows, sums).join(members, entity.key, "left")
+        else:
+            rows = skew_join(rows, members, entity.key, "left")
+        rows = _weighted_by_copies(rows, sums).drop(entity.key)
     for name, test in filters.items():
         rows = rows.where(test.holds(F.col(name)))
     return rows.selectExpr(*dimensions, *measures)
 
 
 def _partly_summed(rows: DataFrame, sums: Sequence[str]) -> DataFrame:
-    """Once a single key is left to join on, many rows share it, and are summed before the join."""
+    """Once a single key is left to join on, summing the rows first leaves no key hot."""
     if not sums:
         return rows.distinct()
     kept = [column for column in rows.columns if column not in sums]
     return rows.groupBy(*kept).agg(*(F.expr(f"sum({name}) AS {name}") for name in sums))
 
 
-def _join_members(rows: DataFrame, members: DataFrame, key: str, sums: Sequence[str]) -> DataFrame:
-    """Left-join an entity's members. One that is listed twice doubles sums instead of rows."""
-    matched = skew_join(rows, count_copies(members), key, "left")
+def _weighted_by_copies(rows: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """A member that is listed twice doubles the sums, instead of doubling the rows."""
     weighted = {name: F.expr(f"if(copies > 1, {name} * copies, {name})") for name in sums}
-    return (matched.withColumns(weighted) if weighted else matched).drop(key, "copies")
+    return (rows.withColumns(weighted) if weighted else rows).drop("copies")
