@@ -18,7 +18,8 @@ from tallyhouse.models.intermediate import OFFER_VERSIONS
 from tallyhouse.models.star import MODELS, TABLES, Star
 from tallyhouse.operators.paging import pages
 from tallyhouse.plans.build import model_sizes, refresh_warehouse
-from tallyhouse.plans.checked_build import CheckedBuild, as_warnings, has_open_work
+from tallyhouse.plans.checked_build import CheckedBuild, as_warnings
+from tallyhouse.plans.outcomes import has_open_work
 from tallyhouse.quality.checks import Check
 from tallyhouse.quality.failures import record_failures
 from tallyhouse.quality.freshness import freshness_report

@@ -5,8 +5,8 @@ to build, or has a check failing at error level, makes every step downstream of
 stop nothing, and neither does a failure on another branch.
 """
 
-from collections.abc import Collection, Iterable, Sequence
-from dataclasses import astuple, dataclass, replace
+from collections.abc import Collection, Sequence
+from dataclasses import replace
 from datetime import datetime
 from itertools import chain
 
@@ -17,9 +17,9 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.concurrency import run_steps
 from tallyhouse.loads.snapshot import SNAPSHOT, snapshot_orders
 from tallyhouse.models.star import MODELS, TABLES, Star
-from tallyhouse.operators.frames import literal_rows
 from tallyhouse.operators.schemas import SchemaError
 from tallyhouse.plans.build import publish_model
+from tallyhouse.plans.outcomes import SKIPPED, SUCCESS, Outcome, OutcomeLog, has_open_work
 from tallyhouse.quality.checks import ERROR, WARN, Check
 from tallyhouse.quality.failures import (
     DEVELOPMENT_TARGET,
@@ -34,58 +34,24 @@ from tallyhouse.sources.schemas import RAW_SCHEMAS
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.timeline import EXTRACTED_AT
 
-OUTCOMES_TABLE = "build_outcomes"
-SUCCESS, SKIPPED = "success", "skipped"
-
 LINEAGE = {
     **dict.fromkeys(RAW_SCHEMAS, ()),
     **{name: model.inputs for name, model in MODELS.items()},
     SNAPSHOT: ("raw_orders",),
 }
-
-_STEP_FAILURES = (MissingSourceError, SchemaError, PySparkException, Py4JJavaError)
-
-
-@dataclass(frozen=True)
-class Outcome:
-    """What became of a step, or of the check ``name`` on it, in one attempt at a run."""
-
-    run_at: datetime
-    attempt: int
-    step: str
-    kind: str
-    name: str
-    status: str
-    failures: int | None = None
-    detail: str | None = None
-
-
-_OUTCOME_COLUMNS = {
-    "run_at": "timestamp_ntz",
-    "attempt": "int",
-    "step": "string",
-    "kind": "string",
-    "name": "string",
-    "status": "string",
-    "failures": "bigint",
-    "detail": "string",
+_KINDS = {
+    **dict.fromkeys(RAW_SCHEMAS, "source"),
+    **dict.fromkeys(MODELS, "model"),
+    SNAPSHOT: "snapshot",
 }
-
-
-def has_open_work(outcomes: Iterable[Outcome]) -> bool:
-    """Whether anything failed at error level or was skipped."""
-    return any(outcome.status in (ERROR, SKIPPED) for outcome in outcomes)
-
-
-def _first_line(error: Exception) -> str:
-    return str(error).strip().partition("\n")[0]
+_STEP_FAILURES = (MissingSourceError, SchemaError, PySparkException, Py4JJavaError)
 
 
 class CheckedBuild:
     """The run of the checked build that stands for the time ``run_at``.
 
     Outcomes are stored, so another ``attempt`` at the same run, even from a new process, does only
-    the steps that failed or were skipped.
+    the steps that failed, were skipped or were never reached.
     """
 
     def __init__(
@@ -103,69 +69,33 @@ class CheckedBuild:
         self._checks = checks
         self._full_refresh = full_refresh
         self._target_name = target_name
-        self._log = warehouse.table(OUTCOMES_TABLE)
-        self._latest = self._earlier_outcomes()
+        self._log = OutcomeLog(warehouse, run_at)
+        self._latest = self._log.latest()
         self._attempt = max((each[0].attempt for each in self._latest.values()), default=0)
 
     def attempt(self) -> list[Outcome]:
-        """Do the open steps, store their outcomes and return them."""
+        """Do the open steps, gather the run's stored failures, and return the new outcomes."""
+        self._attempt += 1
+        self._star = Star(self._star.sources, self._run_at.date())
         done = {step for step, outcomes in self._latest.items() if not has_open_work(outcomes)}
         self._star.pin_stored(self._warehouse, done & TABLES.keys())
         open_steps = {step: self._needs(step) for step in LINEAGE if step not in done}
-        run_before = [check.name for check in self._checks_run()]
-        self._attempt += 1
         run_steps(self._star.spark, self._run_step, after=open_steps)
 
         central = centralize(self._checks_run(), self._warehouse, self._run_at)
-        unrecorded = central.where(~central.test_name.isin(run_before))
-        run = f"{self._run_at.isoformat()}/{self._attempt}"
-        append_history(unrecorded, self._warehouse, run, self._target_name)
-
-        outcomes = [outcome for step in open_steps for outcome in self._latest[step]]
-        self._log.append(literal_rows(self._star.spark, map(astuple, outcomes), _OUTCOME_COLUMNS))
-        return outcomes
-
-    def _checks_run(self) -> list[Check]:
-        """The checks that have been counted in this run so far."""
-        outcomes = chain.from_iterable(self._latest.values())
-        counted = {outcome.name for outcome in outcomes if outcome.failures is not None}
-        return [check for check in self._checks if check.name in counted]
-
-    def _earlier_outcomes(self) -> dict[str, list[Outcome]]:
-        """For each step, its outcomes in the last attempt that included it."""
-        latest: dict[str, list[Outcome]] = {}
-        if self._log.exists():
-            rows = self._log.read().where(f"run_at = TIMESTAMP_NTZ '{self._run_at}'").collect()
-            for outcome in sorted((Outcome(*row) for row in rows), key=lambda o: -o.attempt):
-                kept = latest.setdefault(outcome.step, [])
-                if not kept or kept[0].attempt == outcome.attempt:
-                    kept.append(outcome)
-        return latest
-
-    def _checks_on(self, step: str) -> list[Check]:
-        return [check for check in self._checks if check.table == step]
-
-    def _needs(self, step: str) -> set[str]:
-        """A step waits for its inputs and for the other tables that its checks read."""
-        compared = {table for check in self._checks_on(step) for table in check.reads}
-        return {*LINEAGE[step], *compared} - {step}
-
-    def _outcome(self, step: str, check: Check | None, status: str, **details) -> Outcome:
-        if check:
-            kind = "check"
-        else:
-            kind = "model" if step in MODELS else "source" if step in RAW_SCHEMAS else "snapshot"
-        name = check.name if check else step
-        return Outcome(self._run_at, self._attempt, step, kind, name, status, **details)
+        append_history(central, self._warehouse, self._run_at, self._target_name)
+        return [outcome for step in open_steps for outcome in self._latest[step]]
 
     def _run_step(self, step: str) -> None:
         self._latest[step] = [self._build(step)]
         self._latest[step] += self._check(step)
+        self._log.add(self._latest[step])
 
     def _build(self, step: str) -> Outcome:
+        outcome = Outcome(self._attempt, step, _KINDS[step], step, SUCCESS)
         blockers = [name for name in LINEAGE[step] if has_open_work(self._latest[name])]
         if blockers:
-            return self._outcome(step, None, SKIPPED, detail=f"after {', '.join(blockers)}")
+            return replace(outcome, status=SKIPPED, detail=f"after {', '.join(blockers)}")
         try:
             if step in MODELS:
                 publish_model(self._star, self._warehouse, step, None, self._full_refresh)
@@ -174,25 +104,44 @@ class CheckedBuild:
             else:
                 self._star.pin(step, self._star.sources[step])
         except _STEP_FAILURES as error:
-            return self._outcome(step, None, ERROR, detail=_first_line(error))
-        return self._outcome(step, None, SUCCESS)
-
-    def _is_built(self, step: str) -> bool:
-        return any(outcome.status == SUCCESS for outcome in self._latest[step])
+            return _failed(outcome, error)
+        return outcome
 
     def _check(self, step: str) -> list[Outcome]:
-        checks = self._checks_on(step)
-        runnable = [check for check in checks if all(map(self._is_built, check.reads))]
-        outcomes = {check: self._outcome(step, check, SKIPPED) for check in checks}
+        outcomes = {
+            check: Outcome(self._attempt, step, "check", check.name, SKIPPED)
+            for check in self._checks_on(step)
+        }
+        runnable = [check for check in outcomes if all(map(self._is_built, check.reads))]
         try:
-            for check, (failures, status) in graded_checks(self._star, runnable).items():
-                outcomes[check] = self._outcome(step, check, status, failures=failures)
             store_failures(self._star, runnable, self._warehouse)
+            for check, (failures, status) in graded_checks(self._star, runnable).items():
+                outcomes[check] = replace(outcomes[check], status=status, failures=failures)
         except _STEP_FAILURES as error:
-            for check in runnable:
-                outcomes[check] = self._outcome(step, check, ERROR, detail=_first_line(error))
+            outcomes |= {check: _failed(outcomes[check], error) for check in runnable}
         return list(outcomes.values())
 
+    def _checks_on(self, step: str) -> list[Check]:
+        return [check for check in self._checks if check.table == step]
+
+    def _needs(self, step: str) -> set[str]:
+        """A step waits for its inputs and for the other tables that its checks read."""
+        compared = {table for check in self._checks_on(step) for table in check.reads}
+        return {*LINEAGE[step], *compared} - {step}
+
+    def _is_built(self, step: str) -> bool:
+        return self._latest[step][0].status == SUCCESS
+
+    def _checks_run(self) -> list[Check]:
+        """The checks that have been counted in this run so far."""
+        outcomes = chain.from_iterable(self._latest.values())
+        counted = {outcome.name for outcome in outcomes if outcome.failures is not None}
+        return [check for check in self._checks if check.name in counted]
+
+
+def _failed(outcome: Outcome, error: Exception) -> Outcome:
+    return replace(outcome, status=ERROR, detail=str(error).strip().partition("\n")[0])
+
 
 def as_warnings(checks: Sequence[Check], names: Collection[str]) -> list[Check]:
     """The checks, with the named ones lowered to warnings so that their failures stop nothing."""
@@ -212,4 +161,4 @@ def rehearse_checked_build(
     if has_open_work(CheckedBuild(sources, warehouse, run_at).attempt()):
         tolerated = [check.name for check in ALL_CHECKS if check not in AGGREGATE_CHECKS]
         CheckedBuild(sources, warehouse, run_at, as_warnings(ALL_CHECKS, tolerated)).attempt()
-    return warehouse.table(OUTCOMES_TABLE).read()
+    return OutcomeLog(warehouse, run_at).read()

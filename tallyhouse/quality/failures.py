@@ -1,6 +1,5 @@
 """Keep the rows that failed checks: by check, in one central table, and over time."""
 
-import zlib
 from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime
@@ -12,6 +11,7 @@ from tallyhouse.concurrency import run_together
 from tallyhouse.functions.dates import literal
 from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.operators.frames import literal_rows, union_all
+from tallyhouse.operators.joins import lacking_keys
 from tallyhouse.quality.checks import Check, NonNegative, NotNull, Relationship, Tables, Unique
 from tallyhouse.sources.reader import Sources
 from tallyhouse.storage.table import Table
@@ -87,8 +87,11 @@ def centralize(checks_run: Sequence[Check], warehouse: Warehouse, run_at: dateti
 
     failures = [labelled(check) for check in checks_run if check.store_failures]
     central = union_all(failures or [literal_rows(warehouse.spark, [], _FAILURE)])
-    stamp = literal(run_at.replace(microsecond=0))
-    return warehouse.replace(CENTRAL_TABLE, central.withColumn("_timestamp", stamp))
+    return warehouse.replace(CENTRAL_TABLE, central.withColumn("_timestamp", _stamp(run_at)))
+
+
+def _stamp(run_at: datetime) -> Column:
+    return literal(run_at.replace(microsecond=0))
 
 
 def _as_json(rows: DataFrame) -> Column:
@@ -100,11 +103,21 @@ def _as_json(rows: DataFrame) -> Column:
     return F.to_json(F.expr(f"struct({fields})"), {"ignoreNullFields": "false"})
 
 
-def append_history(central: DataFrame, warehouse: Warehouse, run: str, target_name: str) -> None:
-    """Add a run's central failures to the history, once, except in the development target."""
-    if target_name != DEVELOPMENT_TARGET:
-        sk_id = surrogate_key("test_name", "test_failures_json", "_timestamp").alias("sk_id")
-        warehouse.table(HISTORY_TABLE).append(central.select(sk_id, "*"), run)
+def append_history(
+    central: DataFrame, warehouse: Warehouse, run_at: datetime, target_name: str
+) -> None:
+    """Add a run's central failures to the history, except in the development target.
+
+    Checks whose failures the history has for that time are left out, so a restart repeats none.
+    """
+    if target_name == DEVELOPMENT_TARGET:
+        return
+    history = warehouse.table(HISTORY_TABLE)
+    if history.exists():
+        recorded = history.read().where(F.col("_timestamp") == _stamp(run_at))
+        central = lacking_keys(central, recorded.select("test_name").distinct())
+    sk_id = surrogate_key("test_name", "test_failures_json", "_timestamp").alias("sk_id")
+    history.append(central.select(sk_id, "*"))
 
 
 def record_failures(
@@ -117,9 +130,7 @@ def record_failures(
     """Store the checks' offenders, centralize them, add them to the history and return them."""
     store_failures(tables, checks, warehouse)
     central = centralize(checks, warehouse, run_at)
-    # Other checks recorded for the same time are another run, and not a restart of this one.
-    which = zlib.crc32(" ".join(check.name for check in checks if check.store_failures).encode())
-    append_history(central, warehouse, f"{run_at.isoformat()}/{which:08x}", target_name)
+    append_history(central, warehouse, run_at, target_name)
     return central
 
 

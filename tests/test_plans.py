@@ -1,3 +1,4 @@
+import sys
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
@@ -9,12 +10,8 @@ from tallyhouse.metrics.reports import trade_between_regions, weekly_customers
 from tallyhouse.models.star import MODELS, TABLES
 from tallyhouse.operators.schemas import SchemaError
 from tallyhouse.plans.build import refresh_warehouse
-from tallyhouse.plans.checked_build import (
-    LINEAGE,
-    CheckedBuild,
-    has_open_work,
-    rehearse_checked_build,
-)
+from tallyhouse.plans.checked_build import LINEAGE, CheckedBuild, rehearse_checked_build
+from tallyhouse.plans.outcomes import has_open_work
 from tallyhouse.quality.checks import WARN, NonNegative, NotNull
 from tallyhouse.quality.failures import CENTRAL_TABLE, HISTORY_TABLE
 from tallyhouse.quality.report import core_checks_report
@@ -99,6 +96,20 @@ def test_an_error_skips_what_is_downstream_and_a_retry_does_only_that(spark, tmp
     assert warehouse.table("dim_suppliers").version().number == 1
 
 
+def test_a_killed_checked_build_resumes_at_the_steps_it_had_not_finished(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    sources = sources_of(spark, tmp_path)
+    with monkeypatch.context() as patch, pytest.raises(SystemExit):
+        break_model(patch, "dim_suppliers", sys.exit)
+        CheckedBuild(sources, warehouse, EXTRACTED_AT, checks=[]).attempt()
+    resumed = CheckedBuild(sources, warehouse, EXTRACTED_AT, checks=[]).attempt()
+    assert [(outcome.step, outcome.status) for outcome in resumed] == [
+        ("dim_suppliers", "success"),
+        ("fct_agg_supplier_orders", "success"),
+    ]
+
+
 def test_a_missing_source_is_an_outcome_and_failures_are_kept_once(spark, tmp_path, warehouse):
     checks = [
         NonNegative("raw_orders", "o_totalprice", store_failures=True),
