@@ -4,7 +4,17 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-SETTINGS = {
+# These can only be set before the session starts.
+STARTUP_SETTINGS = {
+    # A build compiles more stages than the default cache of 100 holds, and repeats many of them.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording a Python call site for every expression slows down building plans.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.ui.enabled": "false",
+}
+
+# These apply unless the cluster or spark-submit has a value of its own.
+DEFAULTS = {
     # Money that overflows its type must fail the job instead of turning into null.
     "spark.sql.ansi.enabled": "true",
     # Join strategies, partition counts and hot-key splits are decided from measured sizes.
@@ -13,11 +23,6 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Join by hashing instead of sorting when every partition of one side proves this small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "128m",
-    # A build compiles more stages than the default cache of 100 holds, and repeats many of them.
-    "spark.sql.codegen.cache.maxEntries": "2000",
-    # Recording a Python call site for every expression slows down building plans.
-    "spark.python.sql.dataFrameDebugging.enabled": "false",
-    "spark.ui.enabled": "false",
 }
 
 
@@ -25,7 +30,17 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Without ``master``, the one given to spark-submit applies."""
-    builder = SparkSession.builder.appName("tallyhouse").config(map=SETTINGS | dict(settings or {}))
+    builder = SparkSession.builder.appName("tallyhouse")
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.config(map=STARTUP_SETTINGS | dict(settings or {})).getOrCreate()
+    apply_defaults(spark, DEFAULTS)
+    return spark
+
+
+def apply_defaults(spark: SparkSession, defaults: Mapping[str, str]) -> list[str]:
+    """Apply the settings for which the session has no value, and return their names."""
+    unset = [name for name in defaults if spark.conf.get(name, None) is None]
+    for name in unset:
+        spark.conf.set(name, defaults[name])
+    return unset

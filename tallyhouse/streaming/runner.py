@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.frames import literal_rows
+from tallyhouse.session import apply_defaults
 from tallyhouse.sources.reader import Sources
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
@@ -95,13 +96,11 @@ def _local_settings(spark: SparkSession) -> dict[str, str]:
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are needed only that long."""
-    unset = [name for name in settings if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, settings[name])
+    applied = apply_defaults(spark, settings)
     try:
         yield
     finally:
-        for name in unset:
+        for name in applied:
             spark.conf.unset(name)
 
 
