@@ -1,4 +1,4 @@
-"""Find the jobs that need nothing but a session and the sources."""
+"""Find the warehouse jobs that need nothing but a session and the sources."""
 
 import inspect
 import pkgutil
@@ -9,18 +9,20 @@ from pyspark.sql import DataFrame
 
 import tallyhouse
 
+PACKAGES = ("analytics", "loads", "metrics", "models", "plans", "quality", "sources", "streaming")
+
 
 def standalone_jobs() -> dict[str, Callable[..., DataFrame]]:
     """The public functions of ``(spark, source)``, by their path within the package."""
     jobs = {}
-    for found in pkgutil.walk_packages(tallyhouse.__path__, "tallyhouse."):
-        path = found.name.removeprefix("tallyhouse.")
-        if "." not in path:
-            continue
-        for name, job in inspect.getmembers(import_module(found.name), inspect.isfunction):
-            is_own = job.__module__ == found.name and not name.startswith("_")
-            if is_own and list(inspect.signature(job).parameters)[:2] == ["spark", "source"]:
-                jobs[f"{path}.{name}"] = job
+    for package in PACKAGES:
+        folders = [f"{folder}/{package}" for folder in tallyhouse.__path__]
+        for found in pkgutil.iter_modules(folders, f"{package}."):
+            module = import_module(f"tallyhouse.{found.name}")
+            for name, job in inspect.getmembers(module, inspect.isfunction):
+                is_own = job.__module__ == module.__name__ and not name.startswith("_")
+                if is_own and list(inspect.signature(job).parameters)[:2] == ["spark", "source"]:
+                    jobs[f"{found.name}.{name}"] = job
     return jobs
 
 
