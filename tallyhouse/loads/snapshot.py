@@ -1,9 +1,10 @@
-"""The type-2 history of the orders.
+"""Type-2 histories of sources, and that of the orders in particular.
 
-An order's time of change is its order date, so a new status alone makes no new version.
-``tallyhouse.streaming.status_history`` follows the status.
+By default an order's time of change is its order date, so a new status alone makes no new version.
+Another ``updated_at``, or ``tallyhouse.streaming.status_history``, follows the status.
 """
 
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,34 +18,70 @@ from tallyhouse.operators.rolling import totals_in_force
 from tallyhouse.sources.reader import Sources
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Table
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import HISTORY_SUFFIX, LATEST_VERSIONS, Warehouse
 from tallyhouse.timeline import EXTRACTED_ON, LAST_LOAD, Calendar, load_time
 
-SNAPSHOT = "orders_snapshot"
-REJECTS = "orders_snapshot_rejects"
-KEY = "o_orderkey"
+
+@dataclass(frozen=True)
+class Snapshot:
+    """The history of the rows with a ``key``, which change at the SQL expression ``updated_at``."""
+
+    subject: str
+    key: tuple[str, ...]
+    updated_at: str
+    close_deleted: bool = True
+
+    @property
+    def table(self) -> str:
+        return self.subject + HISTORY_SUFFIX
+
+    @property
+    def rejects(self) -> str:
+        return f"{self.table}_rejects"
+
+    def take(self, source: DataFrame, warehouse: Warehouse, run_at: datetime) -> Table:
+        """Bring the stored history up to the source as it is at ``run_at``, once for that time.
+
+        Only each key's latest version is read. Rows with a null or repeated key or without a time
+        are left out and appended, with the reason, to the table of rejects.
+        """
+        history, run = warehouse.table(self.table), f"{run_at:%Y%m%dT%H%M%S%f}"
+        rows = source.withColumn("updated_at", F.expr(self.updated_at).cast("timestamp_ntz"))
+        with Scratch(warehouse.spark) as scratch:
+            closed_at = run_at if self.close_deleted else None
+            changes = compare(latest_versions(history), rows, self.key, scratch, closed_at)
+            partition = F.when(F.col("is_superseded"), run).otherwise(LATEST_VERSIONS)
+            versions = changes.versions.withColumn(history.partitioning.column, partition)
+            rejects = changes.rejects.withColumn("run_at", literal(run_at))
+            run_all(
+                warehouse.spark,
+                lambda: history.replace_partitions(versions.drop("is_superseded"), run),
+                lambda: warehouse.table(self.rejects).append(rejects, run),
+            )
+        return history
+
+
+ORDER_HISTORY = Snapshot("orders", ("o_orderkey",), "o_orderdate")
+SNAPSHOT, REJECTS = ORDER_HISTORY.table, ORDER_HISTORY.rejects
+
+
+def latest_versions(history: Table) -> DataFrame | None:
+    """Each key's last version, open or closed. None before the first run."""
+    if not history.exists():
+        return None
+    return history.read(F.col(history.partitioning.column) == LATEST_VERSIONS)
 
 
 def snapshot_orders(
-    raw_orders: DataFrame, warehouse: Warehouse, run_at: datetime, close_deleted: bool = True
+    raw_orders: DataFrame,
+    warehouse: Warehouse,
+    run_at: datetime,
+    close_deleted: bool = True,
+    updated_at: str = ORDER_HISTORY.updated_at,
 ) -> Table:
-    """Bring the stored history up to the orders as they are at ``run_at``.
-
-    Only opened and closed versions are written. Rows with a null or repeated key or without a date
-    are left out and appended, with the reason, to the table of rejects.
-    """
-    history, run = warehouse.table(SNAPSHOT), run_at.isoformat()
-    known = history.read() if history.exists() else None
-    orders = raw_orders.withColumn("updated_at", F.col("o_orderdate").cast("timestamp_ntz"))
-    with Scratch(warehouse.spark) as scratch:
-        changes = compare(known, orders, KEY, scratch, run_at if close_deleted else None)
-        rejects = changes.rejects.withColumn("run_at", literal(run_at))
-        run_all(
-            warehouse.spark,
-            lambda: history.upsert(changes.versions, (KEY, "version_no"), run),
-            lambda: warehouse.table(REJECTS).append(rejects, run),
-        )
-    return history
+    """Bring the stored history up to the orders as they are at ``run_at``."""
+    snapshot = replace(ORDER_HISTORY, updated_at=updated_at, close_deleted=close_deleted)
+    return snapshot.take(raw_orders, warehouse, run_at)
 
 
 def orders_on_the_books(versions: DataFrame, calendar: Calendar) -> DataFrame:
@@ -92,6 +129,6 @@ def orders_point_in_time(
     warehouse, columns = Warehouse(spark, built), ["o_orderdate", "o_orderstatus", "o_totalprice"]
     if not built:
         for sources in Sources(spark, source).states(LAST_LOAD):
-            orders = sources["raw_orders"].select(KEY, *columns)
+            orders = sources["raw_orders"].select(*ORDER_HISTORY.key, *columns)
             snapshot_orders(orders, warehouse, load_time(sources.load_no))
     return orders_on_the_books(warehouse.table(SNAPSHOT).read(), Calendar.around(as_of))

@@ -3,6 +3,8 @@
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -99,7 +101,7 @@ def sliced_rows(
     own, *others = values
     joined = [entity for entity in others if values[entity]]
     sums = [name for name, measure in measures.items() if not measure.distinct]
-    rows = star[fact].select(
+    rows = _in_filtered_months(star, fact, grain, where).select(
         *(ENTITIES[entity].key for entity in joined),
         *values[own],
         *(F.expr(f"{measure.expression} AS {name}") for name, measure in measures.items()),
@@ -117,6 +119,21 @@ def sliced_rows(
     return rows.selectExpr(*dimensions, *measures)
 
 
+def _in_filtered_months(star: Star, fact: str, grain: str, where: Sequence[Filter]) -> DataFrame:
+    """A fact without the stored months in which no day passes the filters on its order date."""
+    month, conditions = F.col("order_month"), []
+    for test in where:
+        field = find_field(fact, test.dimension, grain)
+        entity = ENTITIES[field.entity]
+        if entity.model == fact and entity.dimensions[field.name].column == "order_date":
+            days = F.sequence(month, F.last_day(month))
+            periods = F.transform(days, lambda day: period_start(day, field.grain))
+            conditions.append(F.exists(periods, lambda period: test.holds(period)))
+    if not conditions:
+        return star[fact]
+    return star.in_months(fact, month.isNull() | reduce(and_, conditions))
+
+
 def _partly_summed(rows: DataFrame, sums: Sequence[str]) -> DataFrame:
     """Once a single key is left to join on, summing the rows first leaves no key hot."""
     if not sums:

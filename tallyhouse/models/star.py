@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from tallyhouse.concurrency import run_together
 from tallyhouse.models import aggregates, dimensions, facts, intermediate, staging
@@ -13,7 +13,7 @@ from tallyhouse.models.contracts import verified
 from tallyhouse.operators.joins import having_keys
 from tallyhouse.sources.reader import Sources
 from tallyhouse.storage.scratch import Scratch
-from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.storage.warehouse import BY_ORDER_MONTH, Warehouse
 from tallyhouse.timeline import EXTRACTED_ON, Calendar
 
 
@@ -90,6 +90,7 @@ class Star:
         self.calendar = Calendar.around(as_of)
         self._pinned: dict[str, DataFrame] = {}
         self._derived: dict[str, DataFrame] = {}
+        self._by_month: dict[str, Callable[[Column], DataFrame]] = {}
 
     @classmethod
     def open(
@@ -104,9 +105,8 @@ class Star:
             star.pin_stored(Warehouse(spark, built), TABLES)
             if not star._pinned:
                 raise FileNotFoundError(f"no model has been built in {built}")
-        if not as_of and "time_spine_daily" in star._pinned:
-            bounds = star["time_spine_daily"].selectExpr("min(date_day)", "max(date_day) + 1")
-            star.calendar = Calendar(*bounds.first())
+        if not as_of:
+            star.use_stored_calendar()
         return star
 
     def __getitem__(self, name: str) -> DataFrame:
@@ -119,13 +119,33 @@ class Star:
     def pin(self, name: str, rows: DataFrame) -> None:
         """Use these rows for a model, also as the input of models that are asked for later."""
         self._pinned[name] = rows
+        self._by_month.pop(name, None)
+
+    def is_pinned(self, name: str) -> bool:
+        return name in self._pinned
 
     def pin_stored(self, warehouse: Warehouse, names: Iterable[str]) -> None:
         """Pin those of the named models that the warehouse holds."""
         for name in names:
             table = warehouse.table(name)
             if table.exists():
-                self.pin(name, verified(name, table.read()))
+                read = partial(table.read, state=table.state())
+                self.pin(name, verified(name, read()))
+                if table.partitioning == BY_ORDER_MONTH:
+                    self._by_month[name] = read
+
+    def use_stored_calendar(self) -> None:
+        """Report on the days that the stored calendar has, if one is pinned."""
+        if self.is_pinned("time_spine_daily"):
+            bounds = self["time_spine_daily"].selectExpr("min(date_day)", "max(date_day) + 1")
+            self.calendar = Calendar(*bounds.first())
+
+    def in_months(self, name: str, wanted: Column) -> DataFrame:
+        """A model, without the stored partitions whose ``order_month`` is not ``wanted``.
+
+        A model that is not stored by month comes whole, so the caller still filters the rows.
+        """
+        return self._by_month[name](wanted) if name in self._by_month else self[name]
 
     def narrow(self, name: str, wanted: DataFrame, *key: str) -> None:
         """Keep only the rows of a model whose ``key`` occurs in other rows, such as a batch.

@@ -1,5 +1,6 @@
 """Type-2 history: the versions of each row, with the times between which they were valid."""
 
+from collections.abc import Sequence
 from datetime import datetime
 from typing import NamedTuple
 
@@ -19,10 +20,10 @@ _NOT_A_VERSION_YET = (
 
 
 class HistoryChanges(NamedTuple):
-    """The opened and closed versions, and the unusable source rows, each with a ``reason``.
+    """The given and the opened versions, and the unusable source rows, each with a ``reason``.
 
     A version has the source's columns, ``version_no``, ``valid_from``, ``valid_to`` and a
-    ``version_id`` that never changes.
+    ``version_id`` that never changes. It ``is_superseded`` if its key has just got a later one.
     """
 
     versions: DataFrame
@@ -30,13 +31,13 @@ class HistoryChanges(NamedTuple):
 
 
 def compare(
-    history: DataFrame | None,
+    latest: DataFrame | None,
     source: DataFrame,
-    key: str,
+    key: Sequence[str],
     scratch: Scratch,
     close_deleted_at: datetime | None = None,
 ) -> HistoryChanges:
-    """What a look at ``source``, which has a column ``updated_at``, changes in a history.
+    """What a look at ``source``, which has ``updated_at``, makes of each key's ``latest`` version.
 
     A key without an open version opens one at its ``updated_at``. One whose ``updated_at`` is later
     than that of its open version closes it and opens the next. One that has left the source is
@@ -44,32 +45,34 @@ def compare(
     versions never overlap. Null, repeated and undated keys are rejected and left as they are.
     """
     rows = source.selectExpr("*", *_NOT_A_VERSION_YET)
-    if history is not None:
-        rows = rows.unionByName(history.drop("version_id"))
-    # Decided on a few narrow columns and saved, so that whole rows are fetched for these keys only.
-    verdicts = scratch.save(_verdicts(rows, key, close_deleted_at))
+    if latest is not None:
+        rows = rows.unionByName(latest.drop("version_id"))
+    # Decided on a few narrow columns and saved. While few keys turn, no whole row is shuffled.
+    verdicts = scratch.save(_verdicts(rows.dropna(subset=list(key)), key, close_deleted_at))
 
     versions = (
-        skew_join(rows.where("valid_to IS NULL"), verdicts.where("turns_at IS NOT NULL"), key)
+        skew_join(rows, verdicts.where("turns_at IS NOT NULL"), key, "left")
+        .where("version_no IS NOT NULL OR turns_at IS NOT NULL")
         .selectExpr(
             *source.columns,
             "coalesce(version_no, next_version_no) AS version_no",
             "coalesce(valid_from, turns_at) AS valid_from",
-            "if(valid_from IS NULL, NULL, turns_at) AS valid_to",
+            "if(valid_from IS NULL, NULL, coalesce(valid_to, turns_at)) AS valid_to",
+            "(version_no < next_version_no) <=> true AS is_superseded",
         )
-        .withColumn("version_id", surrogate_key(key, "version_no"))
+        .withColumn("version_id", surrogate_key(*key, "version_no"))
     )
     return HistoryChanges(versions, _rejects(source, verdicts.where("is_repeated"), key))
 
 
-def _verdicts(rows: DataFrame, key: str, close_deleted_at: datetime | None) -> DataFrame:
+def _verdicts(rows: DataFrame, key: Sequence[str], close_deleted_at: datetime | None) -> DataFrame:
     """The keys that are repeated or whose history turns, from source rows and versions together."""
-    keys = rows.groupBy(key).agg(
+    keys = rows.groupBy(*key).agg(
         F.expr("count_if(version_no IS NULL) AS source_rows"),
         F.expr("max(if(version_no IS NULL, updated_at, NULL)) AS source_updated_at"),
         F.expr("max(if(version_no > 0 AND valid_to IS NULL, updated_at, NULL)) AS open_updated_at"),
         F.expr("max(coalesce(valid_to, valid_from)) AS last_turned_at"),
-        F.expr("coalesce(max(version_no), 0) + 1 AS next_version_no"),
+        F.expr("coalesce(max(version_no), 0) AS last_version_no"),
     )
     is_newer = F.expr("open_updated_at IS NULL OR source_updated_at > open_updated_at")
     due_at = F.when(F.expr("source_rows = 1") & is_newer, F.col("source_updated_at"))
@@ -78,24 +81,24 @@ def _verdicts(rows: DataFrame, key: str, close_deleted_at: datetime | None) -> D
         due_at = due_at.when(is_gone, literal(close_deleted_at))
     return (
         keys.withColumn("due_at", due_at)
-        .where(f"{key} IS NOT NULL AND (due_at IS NOT NULL OR source_rows > 1)")
+        .where("due_at IS NOT NULL OR source_rows > 1")
         .selectExpr(
-            key,
+            *key,
             "source_rows > 1 AS is_repeated",
-            "next_version_no",
+            "if(source_rows = 1, last_version_no + 1, NULL) AS next_version_no",
             "if(due_at < last_turned_at, last_turned_at, due_at) AS turns_at",
         )
     )
 
 
-def _rejects(source: DataFrame, repeated: DataFrame, key: str) -> DataFrame:
+def _rejects(source: DataFrame, repeated: DataFrame, key: Sequence[str]) -> DataFrame:
     reason = (
-        F.when(F.isnull(key), "null_key")
+        F.when(F.expr(" OR ".join(f"{column} IS NULL" for column in key)), "null_key")
         .when(F.col("is_repeated"), "repeated_key")
         .when(F.isnull("updated_at"), "undated")
     )
     return (
-        mark_matches(source, repeated, {key: key}, "is_repeated")
+        mark_matches(source, repeated, {column: column for column in key}, "is_repeated")
         .withColumn("reason", reason)
         .where("reason IS NOT NULL")
         .drop("is_repeated")

@@ -12,24 +12,38 @@ from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_steps
 from tallyhouse.functions.money import GROSS_TOTAL
-from tallyhouse.loads.offers import load_offers
+from tallyhouse.loads.offers import OFFERS, load_offers
 from tallyhouse.loads.order_items import ORDER_ITEMS, load_order_items
 from tallyhouse.models.aggregates import gross_revenue, order_month
 from tallyhouse.models.intermediate import OFFER_VERSIONS
 from tallyhouse.models.star import MODELS, VIEWS, Star
 from tallyhouse.operators.frames import union_all
 from tallyhouse.sources.reader import Sources
+from tallyhouse.storage.catalog import register_view
 from tallyhouse.storage.warehouse import Warehouse, publish_view
 from tallyhouse.timeline import EXTRACTED_ON, LAST_LOAD, load_time
 
+DEFAULT_SCHEMA = "default"
+# The catalog name that always serves the latest version of the offers.
+LATEST_OFFERS = "int_part_suppliers"
+
 # The names under which models carry gross sales.
 _GROSS_COLUMNS = ("gross_item_sales_amount", "gross_revenue", "total_gross_sales")
 
 
 def publish_model(
-    star: Star, warehouse: Warehouse, name: str, run: str | None, full_refresh: bool
+    star: Star,
+    warehouse: Warehouse,
+    name: str,
+    run: str | None,
+    full_refresh: bool,
+    schema: str = DEFAULT_SCHEMA,
 ) -> None:
-    """Publish a model as a view, an incremental table or a rebuilt one, and pin it in the star."""
+    """Publish a model as a view, an incremental table or a rebuilt one, and pin it in the star.
+
+    Tables get their name in the catalog's ``schema``. Only the priced lines don't: they are a step
+    on the way to the facts, and their months lie in the folders of many runs.
+    """
     if name in VIEWS:
         star.pin(name, publish_view(name, star[name]))
         return
@@ -40,7 +54,11 @@ def publish_model(
         load_offers(table, star[name], run, full_refresh)
     else:
         table.replace(star[name])
-    star.pin(name, table.read())
+    if name != ORDER_ITEMS:
+        warehouse.register(schema, name)
+    if name == OFFERS:
+        register_view(star.spark, f"{schema}.{LATEST_OFFERS}", f"SELECT * FROM {schema}.{name}")
+    star.pin_stored(warehouse, [name])
 
 
 def refresh_warehouse(
@@ -49,6 +67,7 @@ def refresh_warehouse(
     as_of: date,
     run: str | None = None,
     full_refresh: bool = False,
+    schema: str = DEFAULT_SCHEMA,
 ) -> Star:
     """One scheduled run: advance the incremental tables and rebuild the others from them.
 
@@ -58,7 +77,7 @@ def refresh_warehouse(
     star = Star(sources, as_of)
     run_steps(
         sources.spark,
-        lambda name: publish_model(star, warehouse, name, run, full_refresh),
+        lambda name: publish_model(star, warehouse, name, run, full_refresh, schema),
         after={name: model.inputs for name, model in MODELS.items()},
     )
     return star

@@ -10,8 +10,14 @@ class Folder:
 
     def __init__(self, spark: SparkSession, location: str):
         self.location = str(location).rstrip("/")
-        self._path_type = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._spark, self._jvm = spark, spark._jvm
+        self._path_type = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._files = self._path_type(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
+        if self._files.getUri().getScheme() == "file":
+            # Without the checksum file beside it, a file is renamed in one step.
+            uri, settings = self._files.getUri(), self._files.getConf()
+            self._files = getattr(self._jvm, "org.apache.hadoop.fs.RawLocalFileSystem")()
+            self._files.initialize(uri, settings)
 
     def __truediv__(self, name: str) -> str:
         return f"{self.location}/{name}"
@@ -26,24 +32,18 @@ class Folder:
         """The location with its file system, so that it means the same from anywhere."""
         return self._files.makeQualified(self._path_type(self.location)).toString()
 
+    def exists(self, name: str) -> bool:
+        return self._files.exists(self._path(name))
+
     def names(self, pattern: str) -> list[str]:
         """The last parts of the paths that match a glob, sorted."""
         return [status.getPath().getName() for status in self._matches(pattern)]
 
-    def last_name(self, pattern: str) -> str | None:
-        """The last of ``names``, without fetching the others."""
-        matches = self._matches(pattern)
-        return matches[-1].getPath().getName() if matches else None
-
     def modified_at(self, name: str) -> int | None:
         """When a file or folder last changed, or None when it does not exist."""
         matches = self._matches(name)
         return matches[0].getModificationTime() if matches else None
 
-    def size(self, name: str) -> int:
-        """The bytes in a file or below a folder."""
-        return self._files.getContentSummary(self._path(name)).getLength()
-
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:
@@ -53,14 +53,29 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a new file appear whole or not at all. An existing file is never replaced."""
-        draft, final = self._path(f"{name}.{uuid4().hex}.draft"), self._path(name)
+        draft = self._draft(name, text)
+        if self.exists(name) or not self._files.rename(draft, self._path(name)):
+            raise FileExistsError(f"{self / name} was created by another writer")
+
+    def replace_text(self, name: str, text: str) -> None:
+        """Give a file new content, so that a reader finds either all of the old or all of it."""
+        draft, final = self._draft(name, text), self._path(name)
+        # A local disk renames over an existing file. Other file systems have to be asked to.
+        if not self._files.rename(draft, final):
+            rename = getattr(self._jvm, "org.apache.hadoop.fs.Options$Rename")
+            options = self._spark.sparkContext._gateway.new_array(rename, 1)
+            options[0] = rename.OVERWRITE
+            contexts = getattr(self._jvm, "org.apache.hadoop.fs.FileContext")
+            contexts.getFileContext(self._files.getConf()).rename(draft, final, options)
+
+    def _draft(self, name: str, text: str):
+        draft = self._path(f"{name}.{uuid4().hex}.draft")
         stream = self._files.create(draft, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(final) or not self._files.rename(draft, final):
-            raise FileExistsError(f"{self / name} was created by another writer")
+        return draft
 
 
 class OwnFolder(Folder):

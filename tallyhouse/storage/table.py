@@ -1,208 +1,259 @@
 """A Parquet table that readers never see half-written.
 
-Parquet has no MERGE, and overwriting a folder destroys it before the new rows are safe. So each
-write goes to a folder of its own, and then one small file says which folders make up the table::
+Overwriting a folder destroys it before the new rows are safe. So each write goes to a folder of its
+own, and then one small file is switched to say which folders make up the table::
 
-    data/<random>/             the rows of one write, never changed again
-    versions/<number>.json     the highest number is the table
+    data/_write=<id>/[<partition>=<value>/]    plain Parquet, never changed again
+    current.json
 
-A write that stops before its version file appears has changed nothing. A table takes one writer at
-a time and any number of readers.
+Changes are merged when they are written, so reading is a plain scan. A write that stops before the
+switch has changed nothing. A table takes one writer at a time and any number of readers.
 """
 
 import json
-from collections.abc import Callable, Sequence
+from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import NamedTuple
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import having_keys, in_range_of, lacking_keys
 from tallyhouse.operators.schemas import ddl, require_schema
 from tallyhouse.storage.files import Folder
 
-# Upserts are merged into one folder when there are this many. They are merged into the table's
-# other rows only at this share of their size, which keeps rewriting proportional to the changes.
-MAX_UPSERT_FOLDERS = 16
-REWRITE_AT_SHARE = 0.25
-REMEMBERED_RUNS = 1000
+_POINTER = "current.json"
+# Spark's name for the folder of a null partition value.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-_UPSERT_COLUMNS = {"_version": "bigint", "_deleted": "boolean"}
+
+class Batch(NamedTuple):
+    """A run that is one of a stream's batches. Their numbers only rise."""
+
+    stream: str
+    number: int
+
+
+Run = str | Batch | None
+
+
+@dataclass(frozen=True)
+class Partitioning:
+    """A folder for each value of ``column``, a SQL ``expression`` of the rows that reads leave out.
+
+    With ``sort_by``, a write gathers each partition's rows in as many tasks as its size calls for,
+    and sorts every file. Without it, nothing is shuffled.
+    """
+
+    column: str
+    data_type: str
+    expression: str
+    sort_by: str | None = None
 
 
 @dataclass(frozen=True)
-class Version:
-    """The state of a table: the rows in ``folders``, overridden by ``key`` with ``upserts``."""
+class State:
+    """What the pointer says: the table's folders, and the runs that have been applied to it.
+
+    ``partitions`` maps each value, as text, to its folder. Appends go to consecutively numbered
+    folders, and ``appends`` has only the length of each such series. ``batches`` has each stream's
+    last number. So the pointer does not grow with the number of batches.
+    """
 
-    number: int = 0
     schema: dict[str, str] = field(default_factory=dict)
-    folders: Sequence[str] = ()
-    upserts: Sequence[str] = ()
-    key: Sequence[str] = ()
+    partitions: dict[str, str] = field(default_factory=dict)
+    appends: dict[str, int] = field(default_factory=dict)
     runs: Sequence[str] = ()
+    batches: dict[str, int] = field(default_factory=dict)
+
+    def folders(self) -> list[str]:
+        appended = (f"{name}-{n}" for name, count in self.appends.items() for n in range(count))
+        return [*self.partitions.values(), *appended]
+
+    def has(self, run: Run) -> bool:
+        if isinstance(run, Batch):
+            return run.number <= self.batches.get(run.stream, -1)
+        return run in self.runs
+
+    def after(self, run: Run) -> "State":
+        if run is None or self.has(run):
+            return self
+        if isinstance(run, Batch):
+            return replace(self, batches=self.batches | {run.stream: run.number})
+        return replace(self, runs=[*self.runs, run])
 
 
 class Table:
     """The table at ``location``.
 
-    With ``sort_by``, each file is sorted by that column, so that filters on it skip most pages at
-    no cost in shuffles. Writes may name their ``run``: an append or upsert whose run has been
-    applied before does nothing, which makes restarted jobs and replayed stream batches harmless.
+    A write may name its ``run``. Any but a full replacement does nothing if that run has been
+    applied before, which makes restarted jobs and replayed stream batches harmless.
     """
 
-    def __init__(self, spark: SparkSession, location: str, sort_by: str | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str, partitioning: Partitioning | None = None
+    ):
         self.spark = spark
+        self.partitioning = partitioning
         self._folder = Folder(spark, location)
-        self._sort_by = sort_by
         self.name = self._folder.location.rpartition("/")[2]
 
-    def version(self) -> Version:
-        """The current state. Its number is 0 before the first write."""
-        newest = self._folder.last_name("versions/*.json")
-        if newest is None:
-            return Version()
-        return Version(**json.loads(self._folder.read_text(f"versions/{newest}")))
-
     def exists(self) -> bool:
-        return self._folder.last_name("versions/*.json") is not None
+        return self._folder.exists(_POINTER)
+
+    def state(self) -> State:
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self._folder.location}")
+        return State(**json.loads(self._folder.read_text(_POINTER)))
 
-    def read(self, keys: DataFrame | None = None) -> DataFrame:
-        """The rows as they are now, whatever is written later.
+    def read(self, partitions: Column | None = None, state: State | None = None) -> DataFrame:
+        """The rows as they are now, or in an earlier ``state``, whatever is written later.
 
-        With ``keys``, only the rows that match one. The range of its first column limits the scan.
+        ``partitions`` is a condition on the partition column. Other folders are not read.
         """
-        version = self._existing_version()
-        if keys is None:
-            return self._rows(version)
-        in_range = in_range_of(keys, keys.columns[0])
-        return self._rows(version, lambda rows: having_keys(rows.where(in_range), keys))
-
-    def last_upserted(self) -> DataFrame | None:
-        """The rows of the newest upsert, all of which are current; None if there is none."""
-        version = self.version()
-        if not version.upserts:
-            return None
-        return _without_deleted(self._changes(replace(version, upserts=version.upserts[-1:])))
-
-    def replace(self, rows: DataFrame, run: str | None = None) -> str:
-        """Make ``rows`` the whole table, with whatever schema they have. Returns their folder."""
-        folder = self._write(rows)
-        self._commit(Version(self.version().number, dict(rows.dtypes), [folder]), run)
-        return self._folder / folder
-
-    def append(self, rows: DataFrame, run: str | None = None) -> None:
+        state = state or self.state()
+        rows = self._scan(state, state.folders())
+        return (rows if partitions is None else rows.where(partitions)).drop(*self._hidden())
+
+    def lookup(self, keys: DataFrame) -> DataFrame:
+        """The rows that match one of ``keys``. The range of its first column limits the scan."""
+        state = self.state()
+        return self._matching(state, keys).drop(*self._hidden())
+
+    def replace(self, rows: DataFrame, run: Run = None) -> None:
+        """Make ``rows`` the whole table, with whatever schema they have."""
+        state = self.state() if self.exists() else State()
+        written = self._write_partitions(self._placed(rows))
+        self.point_to(replace(state, schema=dict(rows.dtypes), partitions=written, appends={}), run)
+
+    def append(self, rows: DataFrame, run: Run = None) -> None:
         """Add rows, creating the table if need be. Their schema must be the table's."""
-        version = self.require_fit(rows)
-        if run in version.runs:
+        state = self.require_fit(rows)
+        if state.has(run):
             return
-        if version.upserts:
-            version = self._rewritten(version)
-        self._commit(replace(version, folders=[*version.folders, self._write(rows)]), run)
+        series, count = next(reversed(state.appends.items()), (None, 0))
+        # A stopped append leaves its folder behind, and the series then ends before it.
+        if series is None or self._folder.exists(f"{series}-{count}"):
+            series, count = _new_folder(), 0
+        self._write(self._placed(rows), f"{series}-{count}")
+        self.point_to(replace(state, appends=state.appends | {series: count + 1}), run)
 
     def upsert(
-        self,
-        rows: DataFrame,
-        key: Sequence[str],
-        run: str | None = None,
-        delete: DataFrame | None = None,
+        self, rows: DataFrame, key: Sequence[str], run: Run = None, delete: DataFrame | None = None
     ) -> None:
         """Remove all stored rows of the keys in ``rows`` and ``delete``, then add ``rows``.
 
-        Only the change is written; ``read`` lays it over the older rows. A key may have several
-        rows, and nulls in keys equal each other.
+        Only the partitions that lose or gain a row are rewritten. A key may have several rows, and
+        nulls in keys equal each other. The changes are read several times, so save costly ones.
         """
-        version = self.require_fit(rows)
-        if not version.number:
-            self.append(rows, run)
+        state = self.require_fit(rows)
+        if state.has(run):
             return
-        if run in version.runs:
+        if not state.folders():
+            self.replace(rows, run)
             return
-        if version.upserts and list(version.key) != list(key):
-            version = self._rewritten(version)
-
-        changes = [rows.withColumn("_deleted", F.lit(False))]
-        if delete is not None:
-            changes.append(delete.selectExpr(*key, "true AS _deleted"))
-        folder = self._write(union_all(changes).selectExpr("*", f"{version.number}L AS _version"))
-        version = replace(version, upserts=[*version.upserts, folder], key=key)
-        if len(version.upserts) >= MAX_UPSERT_FOLDERS:
-            version = self._with_fewer_upserts(version)
-        self._commit(version, run)
-
-    def compact(self) -> None:
-        """Rewrite the table as a single folder of plain Parquet with the same rows."""
-        self._commit(self._rewritten(self._existing_version()), None)
+        if state.appends:
+            state = self.compact()
+        keys = rows.select(*key) if delete is None else rows.select(*key).union(delete.select(*key))
+        rows = self._placed(rows)
+        touched = self._touched(state, rows, keys)
+        stored = self._scan(state, [state.partitions[name] for name in touched])
+        self._swap(state, lacking_keys(stored, keys.distinct()).unionByName(rows), touched, run)
+
+    def replace_partitions(self, rows: DataFrame, run: Run = None) -> None:
+        """Replace the partitions that occur in ``rows``, which bring their own partition column."""
+        state = self.require_fit(rows.drop(*self._hidden()))
+        if not state.has(run):
+            self._swap(state, rows, (), run)
+
+    def compact(self) -> State:
+        """Bring the table into the folder of a single write, unless it is in one."""
+        state = self.state()
+        if state.appends or len(set(map(_write_of, state.folders()))) > 1:
+            self.replace(self.read())
+        return self.state()
+
+    def location(self) -> str:
+        """A folder that holds just the current rows, for any tool that reads Parquet."""
+        folders = self.compact().folders()
+        return self._folder / _write_of(folders[0]) if folders else self._empty_folder()
+
+    def point_to(self, state: State, run: Run = None) -> None:
+        """Switch the table to a state, in one step."""
+        self._folder.replace_text(_POINTER, json.dumps(asdict(state.after(run))))
 
     def unused_folders(self) -> list[str]:
-        """Folders of older versions and stopped writes, for a retention policy to expire."""
-        version = self.version()
-        used = {*version.folders, *version.upserts}
-        written = (f"data/{name}" for name in self._folder.names("data/*"))
-        return [self._folder / folder for folder in written if folder not in used]
-
-    def require_fit(self, rows: DataFrame) -> Version:
-        """The current version, or ``SchemaError`` if the rows' columns or types are not its own."""
-        version = self.version()
-        if not version.number:
-            return Version(schema=dict(rows.dtypes))
-        require_schema(self.name, version.schema, dict(rows.dtypes))
-        return version
-
-    def _existing_version(self) -> Version:
-        version = self.version()
-        if not version.number:
-            raise FileNotFoundError(f"there is no table at {self._folder.location}")
-        return version
-
-    def _scan(self, folders: Sequence[str], schema: dict[str, str]) -> DataFrame:
-        paths = [self._folder / folder for folder in folders]
-        return self.spark.read.schema(ddl(schema)).parquet(*paths)
-
-    def _changes(self, version: Version) -> DataFrame:
-        return self._scan(version.upserts, version.schema | _UPSERT_COLUMNS)
-
-    def _rows(
-        self, version: Version, narrow: Callable[[DataFrame], DataFrame] = lambda rows: rows
-    ) -> DataFrame:
-        older = narrow(self._scan(version.folders, version.schema))
-        if not version.upserts:
-            return older
-        changes = narrow(self._changes(version))
-        untouched = lacking_keys(older, changes.select(*version.key).distinct())
-        return untouched.unionByName(_without_deleted(_latest(changes, version)))
-
-    def _rewritten(self, version: Version) -> Version:
-        return replace(version, folders=[self._write(self._rows(version))], upserts=())
-
-    def _with_fewer_upserts(self, version: Version) -> Version:
-        upserted = sum(map(self._folder.size, version.upserts))
-        if upserted >= REWRITE_AT_SHARE * sum(map(self._folder.size, version.folders)):
-            return self._rewritten(version)
-        return replace(version, upserts=[self._write(_latest(self._changes(version), version))])
-
-    def _write(self, rows: DataFrame) -> str:
-        if self._sort_by:
-            rows = rows.sortWithinPartitions(self._sort_by)
-        folder = f"data/{uuid4().hex}"
-        rows.write.parquet(self._folder / folder)
-        return folder
-
-    def _commit(self, version: Version, run: str | None) -> None:
-        runs = [*version.runs, run][-REMEMBERED_RUNS:] if run else version.runs
-        version = replace(version, number=version.number + 1, runs=runs)
-        text = json.dumps(asdict(version))
-        self._folder.create_text(f"versions/{version.number:012d}.json", text)
-
-
-def _latest(changes: DataFrame, version: Version) -> DataFrame:
-    """For each upserted key, the rows or the deletion that came last."""
-    if len(version.upserts) == 1:
-        return changes
-    last = changes.groupBy(*version.key).agg(F.max("_version").alias("_version"))
-    return having_keys(changes, last)
-
-
-def _without_deleted(changes: DataFrame) -> DataFrame:
-    return changes.where("NOT _deleted").drop(*_UPSERT_COLUMNS)
+        """Folders of superseded and stopped writes, for a retention policy to expire."""
+        used = set(self.state().folders())
+        partly_used = set(map(_write_of, used)) - used
+        found = []
+        for write in (f"data/{name}" for name in self._folder.names("data/*")):
+            inside = self._folder.names(f"{write}/*=*") if write in partly_used else []
+            found += [f"{write}/{name}" for name in inside] or [write]
+        return [self._folder / folder for folder in found if folder not in used]
+
+    def require_fit(self, rows: DataFrame) -> State:
+        """The current state, or ``SchemaError`` if the rows' columns or types are not its own."""
+        state = self.state() if self.exists() else State(dict(rows.dtypes))
+        require_schema(self.name, state.schema, dict(rows.dtypes))
+        return state
+
+    def _hidden(self) -> dict[str, str]:
+        return {self.partitioning.column: self.partitioning.data_type} if self.partitioning else {}
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        if not self.partitioning:
+            return rows
+        return rows.withColumn(self.partitioning.column, F.expr(self.partitioning.expression))
+
+    def _scan(self, state: State, folders: Sequence[str]) -> DataFrame:
+        reader = self.spark.read.schema(ddl(state.schema | self._hidden()))
+        if self.partitioning and folders:
+            reader = reader.option("basePath", self._folder / "data")
+        return reader.parquet(*(self._folder / folder for folder in folders)).drop("_write")
+
+    def _matching(self, state: State, keys: DataFrame) -> DataFrame:
+        in_range = self._scan(state, state.folders()).where(in_range_of(keys, keys.columns[0]))
+        return having_keys(in_range, keys)
+
+    def _touched(self, state: State, rows: DataFrame, keys: DataFrame) -> Collection[str]:
+        """The stored partitions that hold one of the keys or get one of the rows."""
+        if not self.partitioning:
+            return state.partitions
+        name = f"coalesce(string({self.partitioning.column}), '{_NULL_PARTITION}')"
+        names = self._matching(state, keys).selectExpr(name).union(rows.selectExpr(name))
+        return state.partitions.keys() & {row[0] for row in names.distinct().collect()}
+
+    def _swap(self, state: State, rows: DataFrame, replaced: Collection[str], run: Run) -> None:
+        kept = {name: folder for name, folder in state.partitions.items() if name not in replaced}
+        self.point_to(replace(state, partitions=kept | self._write_partitions(rows)), run)
+
+    def _write_partitions(self, rows: DataFrame) -> dict[str, str]:
+        folder = _new_folder()
+        self._write(rows, folder)
+        if not self.partitioning:
+            return {"": folder}
+        names = self._folder.names(f"{folder}/*=*")
+        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+
+    def _write(self, rows: DataFrame, folder: str) -> None:
+        if self.partitioning and self.partitioning.sort_by:
+            column, sort_by = self.partitioning.column, self.partitioning.sort_by
+            rows = rows.hint("rebalance", column).sortWithinPartitions(column, sort_by)
+        rows.write.parquet(self._folder / folder, partitionBy=list(self._hidden()))
+
+    def _empty_folder(self) -> str:
+        """Without rows, a partitioned write leaves no file that could tell a reader the schema."""
+        location = self._folder / _new_folder()
+        partition = "".join(f"/{column}={_NULL_PARTITION}" for column in self._hidden())
+        self.read().write.parquet(location + partition)
+        return location
+
+
+def _new_folder() -> str:
+    return f"data/_write=w{uuid4().hex}"
+
+
+def _write_of(folder: str) -> str:
+    return "/".join(folder.split("/")[:2])

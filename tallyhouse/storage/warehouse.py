@@ -1,18 +1,44 @@
-"""The folder that holds a warehouse's tables."""
+"""The folder that holds a warehouse's tables, and how the large ones are partitioned."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tallyhouse.storage.catalog import create_schema, register_table, register_view
 from tallyhouse.storage.files import Folder
 from tallyhouse.storage.scratch import Scratch
-from tallyhouse.storage.table import Table
-
-# The large tables that are read by range, with the column that their files are sorted by.
-SORTED_BY = {
-    "fct_order_items": "order_date",
-    "fct_orders": "order_date",
-    "order_totals": "order_key",
-    "customer_activity": "block_start",
+from tallyhouse.storage.table import Partitioning, Table
+
+BY_ORDER_MONTH = Partitioning("order_month", "date", "trunc(order_date, 'month')", "order_date")
+
+# A history keeps each key's latest version in one partition. The versions that a run supersedes go
+# to a partition of that run, which is never read by a later run and never rewritten.
+LATEST_VERSIONS = "none"
+BY_SUPERSEDING_RUN = Partitioning("superseded_in", "string", f"'{LATEST_VERSIONS}'")
+
+KEYS_PER_RANGE = 1 << 22
+KEY_PARTITIONS = 4096
+
+
+def by_key_range(key: str) -> Partitioning:
+    """Ranges of keys, dealt in turn to a fixed number of partitions.
+
+    Keys grow with time, so a stream's batch of recent ones falls into a few of them.
+    """
+    expression = f"{key} div {KEYS_PER_RANGE} % {KEY_PARTITIONS}"
+    return Partitioning("key_range", "bigint", expression, sort_by=key)
+
+
+PARTITIONINGS = {
+    "int_order_items": BY_ORDER_MONTH,
+    "fct_order_items": BY_ORDER_MONTH,
+    "fct_orders": BY_ORDER_MONTH,
+    "current_orders": by_key_range("o_orderkey"),
+    "order_totals": by_key_range("order_key"),
+    "order_status_changes": by_key_range("order_key"),
+    "order_status_history": by_key_range("order_key"),
+    "new_offers": by_key_range("part_key"),
+    "customer_activity": Partitioning("block", "date", "block_start", "customer_key"),
 }
+HISTORY_SUFFIX = "_snapshot"
 
 
 class Warehouse:
@@ -24,8 +50,9 @@ class Warehouse:
 
     def table(self, name: str) -> Table:
         """A table, stored or not yet. ``schema.table`` lies in the schema's subfolder."""
-        location = f"{self.location}/{name.replace('.', '/')}"
-        return Table(self.spark, location, SORTED_BY.get(name))
+        is_history = name.endswith(HISTORY_SUFFIX)
+        partitioning = BY_SUPERSEDING_RUN if is_history else PARTITIONINGS.get(name)
+        return Table(self.spark, f"{self.location}/{name.replace('.', '/')}", partitioning)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table in full and read it back."""
@@ -33,25 +60,19 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
+    def register(self, schema: str, name: str) -> None:
+        """Point the catalog's table ``schema.name`` at the stored table ``name``."""
+        create_schema(self.spark, schema, f"{self.location}/{schema}")
+        register_table(self.table(name), f"{schema}.{name}")
+
     def export(self, schema: str, name: str, rows: DataFrame) -> DataFrame:
-        """Replace a table, point the catalog's ``schema.name`` at it and read it from there.
-
-        The catalog changes only after the rows are safe, so a failed export leaves the previous
-        table in place for SQL users too.
-        """
-        catalog, qualified = self.spark.catalog, f"{schema}.{name}"
-        known = catalog.tableExists(qualified)
-        if known and catalog.getTable(qualified).tableType != "EXTERNAL":
-            raise ValueError(f"{qualified} exists in the catalog and is not an exported table")
-        folder = self.table(qualified).replace(rows)
-
-        if known and self.spark.table(qualified).dtypes == rows.dtypes:
-            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION {_quoted(folder)}")
-        else:
-            home = _quoted(f"{self.location}/{schema}")
-            self.spark.sql(f"CREATE SCHEMA IF NOT EXISTS {schema} LOCATION {home}")
-            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-            catalog.createTable(qualified, folder, "parquet", rows.schema)
+        """Replace a table, point the catalog's ``schema.name`` at it and read it from there."""
+        qualified = f"{schema}.{name}"
+        table = self.table(qualified)
+        table.replace(rows)
+        create_schema(self.spark, schema, f"{self.location}/{schema}")
+        folder = table.location().replace("`", "``")
+        register_view(self.spark, qualified, f"SELECT * FROM parquet.`{folder}`")
         return self.spark.table(qualified)
 
 
@@ -59,7 +80,3 @@ def publish_view(name: str, rows: DataFrame) -> DataFrame:
     """Give SQL users a name for rows without storing them, and read them through that name."""
     rows.createOrReplaceTempView(name)
     return rows.sparkSession.table(name)
-
-
-def _quoted(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

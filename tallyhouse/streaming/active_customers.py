@@ -13,7 +13,7 @@ from tallyhouse.models.star import Star
 from tallyhouse.operators.joins import skew_join
 from tallyhouse.sources.reader import Sources
 from tallyhouse.storage.scratch import Scratch
-from tallyhouse.storage.table import Table
+from tallyhouse.storage.table import Run, Table
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runner import CATCH_UP, Pace, add_to_totals, run_stream
 from tallyhouse.timeline import EXTRACTED_ON, Calendar
@@ -41,7 +41,7 @@ def _gains(activity: DataFrame, stored: Table) -> DataFrame:
     """The blocks that gain days: all their ``days`` now, and the ``new_days`` among them."""
     if not stored.exists():
         return activity.selectExpr("*", "days AS new_days")
-    known = stored.read(keys=activity.select(_ACTIVITY_KEY)).withColumnRenamed("days", "known")
+    known = stored.lookup(activity.select(_ACTIVITY_KEY)).withColumnRenamed("days", "known")
     return (
         activity.join(known, _ACTIVITY_KEY, "left")
         .fillna(0, "known")
@@ -72,11 +72,11 @@ def stream_weekly_customers(
     sources, warehouse = Sources(spark, source), Warehouse(spark, target)
     activity, counts = warehouse.table(CUSTOMER_ACTIVITY), warehouse.table(WEEKLY_CUSTOMERS)
 
-    def write(orders: DataFrame, run: str) -> None:
+    def write(orders: DataFrame, run: Run) -> None:
         with Scratch(spark) as scratch:
             active, star = scratch.save(_active_days(orders)), Star(sources)
             star.narrow("stg_customers", active, "customer_key")
-            gains = _gains(active, activity)
+            gains = scratch.save(_gains(active, activity))
             additions = _newly_active(gains, star["dim_customers"])
             # The counts go first: once the bits are stored, a replayed batch finds nothing new.
             add_to_totals(counts, additions, ["date_day", "region"], run)

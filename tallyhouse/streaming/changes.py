@@ -11,6 +11,7 @@ from tallyhouse.operators.joins import not_found_in
 from tallyhouse.sources.changes import first_changes, is_delete, last_changes, rows_put
 from tallyhouse.sources.reader import Sources
 from tallyhouse.sources.schemas import CHANGE_LOGS
+from tallyhouse.storage.table import Run
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream, staged
 
@@ -27,7 +28,7 @@ def stream_orders_upsert(
     if not table.exists():
         table.replace(sources["raw_orders"])
 
-    def write(batch: DataFrame, run: str) -> None:
+    def write(batch: DataFrame, run: Run) -> None:
         with staged(batch, spark) as winners:
             table.upsert(rows_put(winners), log.key, run, delete=winners.where(is_delete()))
 
@@ -49,10 +50,11 @@ def stream_new_offers(
     sources, warehouse = Sources(spark, source), Warehouse(spark, target)
     log, table = CHANGE_LOGS["raw_partsupp"], warehouse.table(NEW_OFFERS)
 
-    def write(batch: DataFrame, run: str) -> None:
+    def write(batch: DataFrame, run: Run) -> None:
         with staged(batch, spark) as listings:
             unseen = not_found_in(listings, sources["raw_partsupp"].select(*log.key))
-            table.upsert(_with_terms(unseen, Star(sources)), ["part_key", "supplier_key"], run)
+            with staged(_with_terms(unseen, Star(sources)), spark) as offers:
+                table.upsert(offers, ["part_key", "supplier_key"], run)
 
     puts = pace.read(sources, log.name).where(~is_delete()).drop("op", "ps_comment", "loaded_at")
     return run_stream(first_changes(puts, log.key), table.name, warehouse, pace, write)

@@ -13,6 +13,7 @@ from tallyhouse.quality.checks import ERROR, Relationship, Tables
 from tallyhouse.quality.suites import SOURCE_CHECKS
 from tallyhouse.sources.reader import Sources
 from tallyhouse.storage.scratch import Scratch
+from tallyhouse.storage.table import Run
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runner import CATCH_UP, Pace, add_to_totals, run_stream
 
@@ -61,7 +62,7 @@ def stream_order_items(
     sources, warehouse = Sources(spark, source), Warehouse(spark, target)
     table = warehouse.table("fct_order_items")
 
-    def write(lines: DataFrame, run: str) -> None:
+    def write(lines: DataFrame, run: Run) -> None:
         with Scratch(spark) as scratch:
             table.append(verified(table.name, _items_of(lines, Star(sources), scratch)), run)
 
@@ -120,7 +121,7 @@ def stream_line_checks(
     failed = F.array(*(F.when(F.col(flag), name) for flag, name in _ERRORS.items()))
     failed_checks = F.array_compact(failed).alias("failed_checks")
 
-    def write(batch: DataFrame, run: str) -> None:
+    def write(batch: DataFrame, run: Run) -> None:
         with Scratch(spark) as scratch:
             graded = scratch.save(graded_lines(batch, sources, scratch))
             clean = graded.where(~has_error).select(*batch.columns)

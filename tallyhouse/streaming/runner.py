@@ -12,7 +12,7 @@ from tallyhouse.operators.frames import literal_rows
 from tallyhouse.session import apply_defaults
 from tallyhouse.sources.reader import Sources
 from tallyhouse.storage.scratch import Scratch
-from tallyhouse.storage.table import Table
+from tallyhouse.storage.table import Batch, Run, Table
 from tallyhouse.storage.warehouse import Warehouse
 
 # Without a watermark, state grows with the keys seen, so it is kept on disk and checkpointed by
@@ -52,11 +52,11 @@ def run_stream(
     name: str,
     warehouse: Warehouse,
     pace: Pace,
-    write: Callable[[DataFrame, str], None],
+    write: Callable[[DataFrame, Run], None],
 ) -> DataFrame:
     """Have ``write`` keep the table ``name`` from a stream, and read that table when it ends.
 
-    ``write`` gets each batch of new or changed rows and a name for that run. Progress is kept in
+    ``write`` gets each batch of new or changed rows and the run that it is. Progress is kept in
     the warehouse. After a stop, Spark delivers the unfinished batch again as the same run, which
     the tables that already have it pass over.
     """
@@ -64,10 +64,10 @@ def run_stream(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         query_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        write(batch, f"{query_id}/{batch_id}")
+        write(batch, Batch(query_id, batch_id))
 
     trigger = {"processingTime": pace.every} if pace.every else {"availableNow": True}
-    with _ONE_START_AT_A_TIME, _defaults(spark, STATE_SETTINGS | _local_settings(spark)):
+    with _ONE_START_AT_A_TIME, _defaults(spark, STATE_SETTINGS):
         query = (
             stream.writeStream.outputMode("update")
             .option("checkpointLocation", f"{warehouse.location}/stream_progress/{name}")
@@ -85,14 +85,6 @@ def run_stream(
     return table.read()
 
 
-def _local_settings(spark: SparkSession) -> dict[str, str]:
-    """Every shuffle partition opens a state store. On one machine, one per core is enough."""
-    context = spark.sparkContext
-    if not context.master.startswith("local"):
-        return {}
-    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """A stream copies the session's settings when it starts, so they are needed only that long."""
@@ -131,18 +123,20 @@ def first_sightings(stream: DataFrame) -> DataFrame:
 
 
 def add_to_totals(
-    table: Table, additions: DataFrame, key: Sequence[str], run: str, greatest: Sequence[str] = ()
+    table: Table, additions: DataFrame, key: Sequence[str], run: Run, greatest: Sequence[str] = ()
 ) -> None:
     """Upsert the keys of ``additions`` with their stored values added in.
 
     Columns are summed, except those named in ``greatest``.
     """
-    if table.exists():
-        totals = [
-            (F.max if column in greatest else F.sum)(column).cast(kind).alias(column)
-            for column, kind in additions.dtypes
-            if column not in key
-        ]
-        stored = table.read(keys=additions.select(*key))
-        additions = additions.unionByName(stored).groupBy(*key).agg(*totals)
-    table.upsert(additions, key, run)
+    if not table.exists():
+        table.upsert(additions, key, run)
+        return
+    totals = [
+        (F.max if column in greatest else F.sum)(column).cast(kind).alias(column)
+        for column, kind in additions.dtypes
+        if column not in key
+    ]
+    both = additions.unionByName(table.lookup(additions.select(*key)))
+    with staged(both.groupBy(*key).agg(*totals), table.spark) as updated:
+        table.upsert(updated, key, run)

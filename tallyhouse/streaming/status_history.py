@@ -6,8 +6,10 @@ from pyspark.sql import functions as F
 from tallyhouse.operators.neighbours import with_neighbours
 from tallyhouse.sources.changes import CHANGE_ORDER, is_delete
 from tallyhouse.sources.reader import Sources
+from tallyhouse.storage.scratch import Scratch
+from tallyhouse.storage.table import Run
 from tallyhouse.storage.warehouse import Warehouse
-from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream, staged
+from tallyhouse.streaming.runner import CATCH_UP, Pace, run_stream
 
 STATUS_CHANGES = "order_status_changes"
 STATUS_HISTORY = "order_status_history"
@@ -55,11 +57,14 @@ def stream_order_status_history(
     warehouse = Warehouse(spark, target)
     log, history = warehouse.table(STATUS_CHANGES), warehouse.table(STATUS_HISTORY)
 
-    def write(batch: DataFrame, run: str) -> None:
-        with staged(batch, spark) as changes:
-            log.append(changes, run)
-            of_these_orders = log.read(keys=changes.select("order_key").distinct())
-            history.upsert(status_versions(of_these_orders.distinct()), ["order_key"], run)
+    def write(batch: DataFrame, run: Run) -> None:
+        with Scratch(spark) as scratch:
+            changes = scratch.save(batch.distinct())
+            if log.exists():
+                earlier = log.lookup(changes.select("order_key").distinct())
+                changes = scratch.save(changes.unionByName(earlier).distinct())
+            log.upsert(changes, ["order_key"], run)
+            history.upsert(scratch.save(status_versions(changes)), ["order_key"], run)
 
     stream = (
         pace.read(Sources(spark, source), "orders_changes")

@@ -15,6 +15,7 @@ from tallyhouse.functions.keys import row_digest
 from tallyhouse.functions.money import GROSS_TOTAL
 from tallyhouse.operators.frames import union_all
 from tallyhouse.sources.reader import Sources
+from tallyhouse.storage.table import Run
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.runner import (
     CATCH_UP,
@@ -43,7 +44,7 @@ def _keep_totals(
     """Keep the table ``name`` at the ``totals`` by ``key`` of a stream's distinct rows."""
     table = warehouse.table(name)
 
-    def write(new_events: DataFrame, run: str) -> None:
+    def write(new_events: DataFrame, run: Run) -> None:
         with staged(new_events.groupBy(*key).agg(*totals), warehouse.spark) as additions:
             add_to_totals(table, additions, key, run, greatest)
 

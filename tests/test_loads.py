@@ -1,5 +1,6 @@
 from datetime import date, datetime
 from itertools import count
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -79,17 +80,17 @@ def test_a_stopped_load_keeps_the_table_and_restarts(sales, warehouse):
 
 
 def test_backfill_repairs_its_range_and_nothing_else(sales, warehouse):
-    outside, inside = january(1), january(10)
+    outside, inside, long_ago = january(1), january(10), date(2024, 6, 1)
     before = [(1, outside), (2, inside), (3, outside), (4, inside), (4, None), (5, january(20))]
-    table = load_order_items(sales(1, *before), warehouse)
-    files = set(table.read().inputFiles())
+    table = load_order_items(sales(1, *before, (7, long_ago)), warehouse)
+    (untouched,) = (file for file in table.read().inputFiles() if "2024-06" in file)
 
     later = sales(2, (1, outside), (2, inside), (3, inside), (5, outside), (6, inside))
     expected = [(1, outside, 1), (2, inside, 2), (3, inside, 2), (4, None, 1), (6, inside, 2)]
     for _ in range(2):
         backfill_order_items(later, warehouse, january(10), january(20))
-        assert stored_lines(warehouse) == expected
-    assert files < set(table.read().inputFiles())
+        assert stored_lines(warehouse) == [*expected, (7, long_ago, 1)]
+    assert untouched in table.read().inputFiles()
     assert high_water_mark(table, "order_date") == inside
 
 
@@ -112,10 +113,11 @@ def test_offers_are_added_but_never_changed(state, warehouse):
 def test_drifted_offers_are_refused(state, warehouse, column, value):
     table, offers = warehouse.table(OFFERS), state()[OFFERS]
     load_offers(table, offers)
+    before = table.state()
     drifted = offers.drop(column) if value is None else offers.withColumn(column, F.lit(value))
     with pytest.raises(SchemaError, match=column):
         load_offers(table, drifted)
-    assert (table.version().number, table.unused_folders()) == (1, [])
+    assert (table.state(), table.unused_folders()) == (before, [])
 
 
 @pytest.fixture
@@ -143,6 +145,26 @@ def test_snapshot_follows_dates_and_deletions_but_not_status(take_snapshot):
     assert [take_snapshot(day, *later) for day in (10, 10, 11)] == [expected] * 3
 
 
+def test_the_time_of_loading_as_change_time_records_a_new_status(take_snapshot):
+    for day, status in ((2, "O"), (9, "F")):
+        loaded = order(1, january(1), o_orderstatus=status, loaded_at=midnight(day))
+        versions = take_snapshot(day, loaded, updated_at="loaded_at")
+    assert versions == [(1, 1, midnight(2), midnight(9)), (1, 2, midnight(9), None)]
+
+
+def test_a_run_neither_reads_nor_rewrites_superseded_versions(take_snapshot, state, warehouse):
+    for day in (1, 2):
+        take_snapshot(day, order(1, january(day)))
+    files = warehouse.table("orders_snapshot").read().inputFiles()
+    (superseded,) = (Path(file.removeprefix("file:")) for file in files if "=none" not in file)
+    content = superseded.read_bytes()
+    # Corrupted on purpose, so that a run which opened it would fail.
+    superseded.write_bytes(b"x" * len(content))
+    snapshot_orders(state(raw_orders=[order(1, january(3))])["raw_orders"], warehouse, midnight(3))
+    superseded.write_bytes(content)
+    assert [row[1] for row in take_snapshot(4, order(1, january(3)))] == [1, 2, 3]
+
+
 def test_versions_never_overlap(take_snapshot):
     take_snapshot(2, order(1, january(1)), order(2, january(20)))
     take_snapshot(10)

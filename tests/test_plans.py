@@ -40,6 +40,7 @@ def test_built_tables_and_reports_from_them_match_their_specifications(spark, tm
     refresh_warehouse(Sources(spark, source), warehouse, EXTRACTED_ON, full_refresh=True)
     for name in TABLES.keys() - {"time_spine_hourly", "time_spine_daily"}:
         assert_matches_sql(warehouse.table(name).read(), source, specification(name))
+    assert spark.table("fct_orders").count() == warehouse.table("fct_orders").read().count()
 
     no_sources = str(tmp_path / "nowhere")
     for report in (trade_between_regions, weekly_customers, business_pulse, core_checks_report):
@@ -93,7 +94,7 @@ def test_an_error_skips_what_is_downstream_and_a_retry_does_only_that(spark, tmp
     assert {outcome.step for outcome in second} == left_open
     assert not has_open_work(second)
     assert warehouse.table("fct_orders").read().count() == 2
-    assert warehouse.table("dim_suppliers").version().number == 1
+    assert warehouse.table("dim_suppliers").unused_folders() == []
 
 
 def test_a_killed_checked_build_resumes_at_the_steps_it_had_not_finished(

@@ -1,18 +1,22 @@
 """The properties of the plans that let them run on far more data than the tests have."""
 
 import re
+from datetime import date
 
 import pytest
 
 from tallyhouse.analytics import dashboards, estimates, supply
+from tallyhouse.loads.order_items import load_order_items, stored_between
 from tallyhouse.metrics import reports
+from tallyhouse.metrics.query import query_metrics
+from tallyhouse.metrics.slicing import since, until
 from tallyhouse.models import jobs
 from tallyhouse.models.star import MODELS, Star
 from tallyhouse.quality import findings, report
 from tallyhouse.quality.dropped_lines import dropped_lines
 from tallyhouse.sources.schemas import SCHEMAS
 from tests.made_up import clean_tables, line, offer, order
-from tests.support import final_plan, settings, write_source_file
+from tests.support import final_plan, rows_of, settings, write_source_file, write_sources
 
 # Nothing is small enough to broadcast, and a few kilobytes count as a large partition.
 AS_IF_HUGE = {
@@ -90,10 +94,34 @@ def test_a_lookup_of_keys_pushes_their_range_into_every_scan_of_the_table(spark,
     for start in (0, 50, 70):
         table.upsert(spark.range(start, 100).toDF("n_key"), ["n_key"])
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
-        plan = final_plan(table.read(keys=spark.range(45, 75).toDF("n_key")))
+        plan = final_plan(table.lookup(spark.range(45, 75).toDF("n_key")))
     assert all("GreaterThanOrEqual(n_key,45)" in scan for scan in scans(plan, "n"))
 
 
+def partitions_read(result) -> int:
+    """Run a query of one table, which must have been planned without adaptive execution."""
+    final_plan(result)
+    scan = result._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return scan.metrics().apply("numPartitions").value()
+
+
+def test_a_backfill_and_a_dated_request_read_only_their_months(spark, tmp_path, warehouse):
+    orders = [order(month, date(2025, month, 15)) for month in range(1, 13)]
+    tables = clean_tables(raw_orders=orders, raw_lineitem=list(map(line, range(1, 13))))
+    star = Star.open(spark, write_sources(tmp_path, **tables))
+    lines = load_order_items(star, warehouse)
+    warehouse.replace("fct_orders", star["fct_orders"])
+    star.pin_stored(warehouse, ["fct_orders"])
+
+    first, last = date(2025, 3, 20), date(2025, 4, 30)
+    with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        assert partitions_read(stored_between(lines, first, last)) == 2
+        for grain, months, revenue in (("day", 2, 100), ("quarter", 3, 300)):
+            where = [since("metric_time", first), until("metric_time", last)]
+            request = query_metrics(star, ["total_revenue"], grain=grain, where=where)
+            assert (partitions_read(request), rows_of(request)) == (months, [(revenue,)])
+
+
 def test_order_metrics_scan_two_columns_of_the_lines_once(spark, sample_source):
     (scan,) = scans(final_plan(reports.orders_by_time_grain(spark, sample_source)), "l")
     assert "ReadSchema: struct<l_orderkey:bigint,l_extendedprice:decimal(12,2)>" in scan

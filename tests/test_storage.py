@@ -1,4 +1,5 @@
 import os
+import re
 from pathlib import Path
 from random import Random
 from types import SimpleNamespace
@@ -6,18 +7,20 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhouse.operators.schemas import SchemaError
-from tallyhouse.storage import table as tables
+from tallyhouse.storage.catalog import register_table
 from tallyhouse.storage.files import Folder
 from tallyhouse.storage.scratch import Scratch, shared_folder
+from tallyhouse.storage.table import Batch, Partitioning, State, Table
 from tallyhouse.storage.warehouse import Warehouse
-from tests.support import failing, frame, in_order, rows_of, settings
+from tests.support import failing, final_plan, frame, in_order, rows_of, settings
 
 ROW = "key bigint, value bigint"
+BY_TENS = Partitioning("tens", "bigint", "nullif(value div 10, 0)", "key")
 
 
-@pytest.fixture
-def table(spark, warehouse):
-    table = warehouse.table("things")
+@pytest.fixture(params=[None, BY_TENS], ids=["whole", "partitioned"])
+def table(spark, tmp_path, request):
+    table = Table(spark, str(tmp_path / "things"), request.param)
     table.replace(frame(spark, ROW, (1, 10), (1, 11), (2, 20), (None, 0)))
     return table
 
@@ -26,32 +29,38 @@ def test_upsert_replaces_all_rows_of_a_key_and_deletes(spark, table):
     table.upsert(frame(spark, ROW, (1, 12), (None, 1), (3, 30), (3, 31)), ["key"])
     table.upsert(frame(spark, ROW, (3, 32)), ["key"], delete=frame(spark, "key bigint", (2,), (3,)))
     assert rows_of(table.read()) == [(1, 12), (3, 32), (None, 1)]
-    assert rows_of(table.read(keys=frame(spark, "key bigint", (2,), (None,)))) == [(None, 1)]
-    assert rows_of(table.last_upserted()) == [(3, 32)]
+    assert rows_of(table.lookup(frame(spark, "key bigint", (2,), (None,)))) == [(None, 1)]
+    assert not re.search("Join|Exchange|Union", final_plan(table.read()))
 
 
-def test_upsert_leaves_the_stored_files_alone(spark, table):
-    before = table.read().inputFiles()
-    table.upsert(frame(spark, ROW, (1, 12)), ["key"])
-    assert set(before) < set(table.read().inputFiles())
+@pytest.mark.parametrize("table", [BY_TENS], indirect=True)
+def test_upsert_rewrites_only_the_partitions_that_a_key_leaves_or_enters(spark, table):
+    before = set(table.read().inputFiles())
+    table.upsert(frame(spark, ROW, (1, 35)), ["key"])
+    after = set(table.read().inputFiles())
+    assert {Path(file).parent.name for file in before ^ after} == {"tens=1", "tens=3"}
+    assert [Path(folder).name for folder in table.unused_folders()] == ["tens=1"]
 
 
-@pytest.mark.parametrize("rewrite_at_share", [0, 1000], ids=["rewriting", "merging_upserts"])
-def test_many_upserts_behave_like_a_dictionary(spark, table, monkeypatch, rewrite_at_share):
-    monkeypatch.setattr(tables, "MAX_UPSERT_FOLDERS", 3)
-    monkeypatch.setattr(tables, "REWRITE_AT_SHARE", rewrite_at_share)
+def test_many_upserts_behave_like_a_dictionary(spark, table):
     random, keys, expected = Random(1), [None, 1, 2, 3, 4, 5, 6], rows_of(table.read())
-    for value in range(7):
-        put, deleted = [(key, value) for key in random.choices(keys, k=2)], random.choice(keys)
+    for _ in range(7):
+        put = [(key, random.randrange(40)) for key in random.choices(keys, k=2)]
+        deleted = random.choice(keys)
         table.upsert(frame(spark, ROW, *put), ["key"], delete=frame(spark, ROW, (deleted, None)))
         replaced = {deleted, *(key for key, _ in put)}
         expected = [row for row in expected if row[0] not in replaced] + put
         assert rows_of(table.read()) == in_order(expected)
-        assert len(table.version().upserts) < 3
+
+
+def test_a_table_that_loses_all_its_rows_keeps_its_columns(spark, table):
+    table.upsert(frame(spark, ROW), ["key"], delete=table.read())
+    assert (table.read().columns, table.read().count()) == (["key", "value"], 0)
+    assert spark.read.parquet(table.location()).columns[:2] == ["key", "value"]
 
 
 def test_compaction_keeps_rows_and_runs_and_frees_folders(spark, table):
-    table.upsert(frame(spark, ROW, (1, 12)), ["key"], run="first")
+    table.append(frame(spark, ROW, (1, 12)), run="first")
     before = rows_of(table.read())
     table.compact()
     table.upsert(frame(spark, ROW, (1, 13)), ["key"], run="first")
@@ -60,15 +69,33 @@ def test_compaction_keeps_rows_and_runs_and_frees_folders(spark, table):
 
 
 def test_a_run_is_appended_once(spark, table):
-    for run in ("monday", "tuesday", "monday"):
+    for run in ("monday", "tuesday", "monday", Batch("a", 4), Batch("a", 3), Batch("b", 0)):
         table.append(frame(spark, ROW, (9, 90)), run)
-    assert table.read().where("key = 9").count() == 2
+    assert table.read().where("key = 9").count() == 4
+
+
+def test_no_named_run_is_ever_forgotten():
+    state = State()
+    for number in range(2000):
+        state = state.after(f"run-{number}")
+    assert state.has("run-0") and not state.has("run-2000")
+
+
+def test_the_pointer_does_not_grow_with_a_streams_batches(spark, table, tmp_path):
+    sizes = set()
+    for number in range(4):
+        table.append(frame(spark, ROW, (9, 90)), Batch("stream", number))
+        sizes.add((tmp_path / "things" / "current.json").stat().st_size)
+    assert len(sizes) == 1
+    assert {path.name for path in (tmp_path / "things").iterdir()} == {"current.json", "data"}
 
 
-def test_appended_rows_are_not_hidden_by_an_earlier_upsert(spark, table):
+def test_appends_and_upserts_may_alternate(spark, table):
     table.upsert(frame(spark, ROW, (1, 12)), ["key"])
-    table.append(frame(spark, ROW, (1, 13)))
+    table.append(frame(spark, ROW, (1, 13), (4, 40)))
     assert rows_of(table.read().where("key = 1")) == [(1, 12), (1, 13)]
+    table.upsert(frame(spark, ROW, (1, 14)), ["key"])
+    assert rows_of(table.read()) == [(1, 14), (2, 20), (4, 40), (None, 0)]
 
 
 def test_upserts_may_change_their_key(spark, table):
@@ -105,7 +132,28 @@ def test_reading_a_missing_table_names_it(warehouse):
         warehouse.table("nothing").read()
 
 
-def test_a_second_writer_cannot_replace_a_version(spark, tmp_path):
+def test_a_table_works_on_a_file_system_that_does_not_rename_over_a_file(spark, tmp_path):
+    mount = "fs.viewfs.mounttable.tables.link./mounted"
+    spark.sparkContext._jsc.hadoopConfiguration().set(mount, tmp_path.as_uri())
+    table = Table(spark, "viewfs://tables/mounted/things", BY_TENS)
+    for value in (10, 20):
+        table.upsert(frame(spark, ROW, (1, value)), ["key"])
+    assert rows_of(table.read()) == [(1, 20)]
+
+
+def test_a_catalog_name_moves_to_new_rows_but_refuses_other_columns(spark, table, tmp_path):
+    name = f"default.{tmp_path.name}"
+    for rows in ([(1, 10)], [], [(2, 20), (3, 0)]):
+        table.replace(frame(spark, ROW, *rows))
+        register_table(table, name)
+        assert rows_of(spark.sql(f"SELECT key, value FROM {name}")) == rows
+    table.replace(frame(spark, "key string, value bigint", ("x", 1)))
+    with pytest.raises(SchemaError, match="key is string"):
+        register_table(table, name)
+    assert spark.table(name).count() == 2
+
+
+def test_a_second_writer_cannot_replace_a_new_file(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("1.json", "first")
     with pytest.raises(FileExistsError):
@@ -122,6 +170,14 @@ def test_an_export_reaches_the_catalog_only_when_it_succeeds(spark, warehouse):
     assert rows_of(warehouse.export("shop", "things", frame(spark, "n int", (4,)))) == [(4,)]
 
 
+def test_an_export_with_other_columns_switches_in_one_statement(spark, warehouse, monkeypatch):
+    warehouse.export("shop", "changing", frame(spark, ROW, (1, 10)))
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run(text))
+    warehouse.export("shop", "changing", frame(spark, "n int", (4,)))
+    assert [text.split()[:2] for text in statements] == [["ALTER", "VIEW"]]
+
+
 def test_an_export_may_go_to_a_relative_folder_with_an_odd_name(spark, tmp_path):
     warehouse = Warehouse(spark, os.path.relpath(tmp_path / "it's here"))
     for row in [(1, 10), (2, 20)]:

@@ -50,21 +50,20 @@ class Landing:
 
 def stop_after_next_commit(monkeypatch) -> None:
     """The worst moment: one table has the batch, but the others and Spark's progress do not."""
-    commit, allowed = Table._commit, iter([True])
+    commit, allowed = Table.point_to, iter([True])
 
     def commit_and_stop(*arguments):
         if next(allowed, False):
             commit(*arguments)
         raise RuntimeError("stopped")
 
-    monkeypatch.setattr(Table, "_commit", commit_and_stop)
+    monkeypatch.setattr(Table, "point_to", commit_and_stop)
 
 
 @pytest.mark.parametrize("name", STREAMS)
 def test_a_stopped_stream_resumes_without_loss_or_repeats(
     spark, tmp_path, warehouse, monkeypatch, name
 ):
-    monkeypatch.setattr("tallyhouse.storage.table.MAX_UPSERT_FOLDERS", 2)
     job, streamed = STREAMS[name]
     landing, source = Landing(tmp_path / "landing", streamed), str(tmp_path / "landing")
 
