@@ -1 +1,4 @@
 """Dashboards, estimates and learned models on top of the sales star."""
+
+# As many iterations as Spark ML allows, so that only its tolerance ends a fit.
+UNTIL_CONVERGED = 2**31 - 1

@@ -7,14 +7,13 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import UNTIL_CONVERGED
 from tallyhouse.models.star import Star
 from tallyhouse.sources.reader import Sources
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.timeline import EXTRACTED_ON, LAST_LOAD
 
 SEGMENTS = 5
-# Customers are clustered in cells of this many standard deviations along each feature.
-CELL_WIDTH = 0.1
 
 _FEATURES = (
     "ln(1 + recency_days)",
@@ -49,26 +48,21 @@ def order_habits(orders: DataFrame, as_of: date) -> DataFrame:
 
 
 def with_segments(habits: DataFrame) -> DataFrame:
-    """Add the k-means ``segment`` of each customer. Segment 1 has the highest value.
-
-    The centres are fitted to the occupied cells of a fine grid, weighted by their customers. There
-    are only so many cells, so an iteration costs the same for a billion customers as for a million.
-    """
-    features = _standardized(habits)
-    if not features:
-        return habits.withColumn("segment", F.lit(1))
-    cells = habits.groupBy(*(F.floor(feature / CELL_WIDTH) for feature in features)).agg(
-        array_to_vector(F.array(*map(F.avg, features))).alias("features"),
-        F.count("*").alias("customers"),
-    )
-    # The block solver fails when there are fewer cells than segments.
-    model = KMeans(k=SEGMENTS, weightCol="customers", solver="row", tol=0.01, seed=1).fit(cells)
+    """Add the k-means ``segment`` of each customer. Segment 1 has the highest value."""
+    with Scratch(habits.sparkSession) as scratch:
+        saved = scratch.save(habits)
+        features = _standardized(saved)
+        if not features:
+            return habits.withColumn("segment", F.lit(1))
+        point = array_to_vector(F.array(*features))
+        # The block solver fails when there are fewer distinct customers than segments.
+        k_means = KMeans(k=SEGMENTS, solver="row", maxIter=UNTIL_CONVERGED, seed=1)
+        model = k_means.fit(saved.select(point.alias("features")))
 
     values = [centre[-1] for centre in model.clusterCenters()]
     by_value = sorted(range(len(values)), key=lambda cluster: -values[cluster])
     segment = F.array_position(F.lit(by_value), F.col("prediction")).cast("int").alias("segment")
-    located = habits.withColumn("features", array_to_vector(F.array(*features)))
-    return model.transform(located).select(*habits.columns, segment)
+    return model.transform(habits.withColumn("features", point)).select(*habits.columns, segment)
 
 
 def _standardized(habits: DataFrame) -> list[Column]:
@@ -83,5 +77,4 @@ def _standardized(habits: DataFrame) -> list[Column]:
 
 def customer_segments(spark: SparkSession, source: str, as_of: date = EXTRACTED_ON) -> DataFrame:
     """Learn five customer segments from recency, frequency and value."""
-    habits = order_habits(Star.open(spark, source)["stg_orders"], as_of)
-    return with_segments(Scratch(spark).save(habits))
+    return with_segments(order_habits(Star.open(spark, source)["stg_orders"], as_of))

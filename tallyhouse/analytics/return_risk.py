@@ -10,6 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.analytics import UNTIL_CONVERGED
 from tallyhouse.models.star import Star
 from tallyhouse.operators.frames import literal_rows, union_all
 from tallyhouse.operators.joins import skew_join
@@ -58,7 +59,7 @@ def train(described: DataFrame) -> PipelineModel:
     prior = literal_rows(described.sparkSession, [(0, 0.5), (1, 0.5)], prior_columns)
     stages = [
         FeatureHasher(inputCols=_PREDICTORS, outputCol="features", numFeatures=4096),
-        LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=15),
+        LogisticRegression(weightCol="weight", regParam=1e-4, maxIter=UNTIL_CONVERGED),
     ]
     with Scratch(described.sparkSession) as scratch:
         return Pipeline(stages=stages).fit(scratch.save(union_all([examples, prior])))

@@ -18,8 +18,6 @@ from tallyhouse.timeline import EXTRACTED_ON
 
 # The month whose fitted volume is reported as the base.
 BASE_MONTH = date(2020, 1, 1)
-# Growth and season are fitted to this many months, so that a stray old date cannot tilt the fit.
-FITTED_MONTHS = 60
 # A month's weight in a region's share of the revenue halves with every this many months of age.
 SHARE_HALF_LIFE = 24
 
@@ -49,12 +47,13 @@ def forecast(monthly: DataFrame, first_month: date, months: int) -> DataFrame:
     """Forecast each ``region``'s ``revenue`` from its values by ``order_month`` before the first.
 
     One region's months are noisy, so growth and season are learned from the whole business and
-    divided by the regions' recent shares.
+    divided by the regions' recent shares. ``monthly`` also counts each month's ``orders``.
     """
     history = monthly.where(F.col("order_month") < first_month).select(
         "region",
         months_since(F.col("order_month"), F.lit(first_month)).alias("x"),
         F.expr("greatest(double(revenue), 0) AS revenue"),
+        "orders",
     )
     shares = (
         history.groupBy("region")
@@ -72,17 +71,18 @@ def forecast(monthly: DataFrame, first_month: date, months: int) -> DataFrame:
 def _business_forecast(history: DataFrame, months: int) -> DataFrame:
     """Fit the logarithm of total revenue with one slope and a level for each month of the year.
 
-    A month of the year that has not been seen gets the mean level.
+    Every month counts, weighted by its orders, so that a stray old date cannot tilt the fit. A
+    month of the year that has not been seen gets the mean level.
     """
     seasons = (
         history.groupBy("x")
-        .agg(F.expr("ln(sum(revenue)) AS y"))
-        .where(f"y IS NOT NULL AND x >= -{FITTED_MONTHS}")
+        .agg(F.expr("ln(sum(revenue)) AS y"), F.expr("double(sum(orders)) AS w"))
+        .where("y IS NOT NULL")
         .groupBy(F.expr("pmod(x, 12) AS season"))
         .agg(
-            F.expr("struct(avg(x) AS x, avg(y) AS y) AS centre"),
-            F.expr("regr_sxy(y, x) AS sxy"),
-            F.expr("regr_sxx(y, x) AS sxx"),
+            F.expr("struct(sum(w * x) / sum(w) AS x, sum(w * y) / sum(w) AS y) AS centre"),
+            F.expr("sum(w * x * y) - sum(w * x) / sum(w) * sum(w * y) AS sxy"),
+            F.expr("sum(w * x * x) - sum(w * x) / sum(w) * sum(w * x) AS sxx"),
         )
     )
     fit = seasons.selectExpr(
@@ -109,13 +109,13 @@ def revenue_forecast(
     by_customer = (
         star["fct_orders"]
         .groupBy("customer_key", order_month())
-        .agg(F.sum("gross_item_sales_amount").alias("revenue"))
+        .agg(F.sum("gross_item_sales_amount").alias("revenue"), F.count("*").alias("orders"))
     )
     regions = count_copies(star["dim_customers"].select("customer_key", "region"))
     monthly = Scratch(spark).save(
         by_customer.join(regions, "customer_key")
         .groupBy("region", "order_month")
-        .agg(F.expr("sum(revenue * copies) AS revenue"))
+        .agg(F.expr("sum(revenue * copies) AS revenue"), F.expr("sum(orders * copies) AS orders"))
     )
     actual = monthly.toDF("actual_region", "actual_month", "revenue")
     return (

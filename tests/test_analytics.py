@@ -139,7 +139,7 @@ def test_forecast_beats_the_mean_and_last_year(spark, supplied):
     assert errors[0] < min(errors[1:])
 
 
-MONTHLY = "region string, order_month date, revenue double"
+MONTHLY = "region string, order_month date, revenue double, orders bigint"
 
 
 def test_forecast_continues_growth_and_season_and_cannot_see_ahead(spark):
@@ -147,8 +147,8 @@ def test_forecast_continues_growth_and_season_and_cannot_see_ahead(spark):
         return (3 if region else 1) * 2.0 ** (month.year + month.month / 12 - 2020) * month.month
 
     months = [date(year, month, 1) for year in (2021, 2022) for month in range(1, 13)]
-    history = [(region, month, true(region, month)) for region in ("A", None) for month in months]
-    future = [("A", date(2023, 1, 1), 1e9), ("B", date(2023, 2, 1), 1e9), ("A", None, 1e9)]
+    history = [(own, month, true(own, month), 7) for own in ("A", None) for month in months]
+    future = [("A", date(2023, 1, 1), 1e9, 1), ("B", date(2023, 2, 1), 1e9, 1), ("A", None, 1e9, 1)]
     found = rows_of(trends.forecast(frame(spark, MONTHLY, *history, *future), date(2023, 1, 1), 3))
     assert len(found) == 6
     assert [row[2] for row in found] == pytest.approx([true(*row[:2]) for row in found])
@@ -156,10 +156,21 @@ def test_forecast_continues_growth_and_season_and_cannot_see_ahead(spark):
 
 @pytest.mark.parametrize(("revenue", "expected"), [(8.0, 8), (-8.0, 0), (None, 0)])
 def test_forecast_from_a_single_month(spark, revenue, expected):
-    history, ahead = frame(spark, MONTHLY, ("A", date(2022, 5, 1), revenue)), date(2023, 1, 1)
+    history, ahead = frame(spark, MONTHLY, ("A", date(2022, 5, 1), revenue, 3)), date(2023, 1, 1)
     assert rows_of(trends.forecast(history, ahead, 1)) == [("A", ahead, pytest.approx(expected))]
 
 
+def test_a_month_older_than_five_years_moves_the_forecast_by_its_orders(spark):
+    steady = [("A", date(year, 1, 1), 100.0, 100_000) for year in (2021, 2022)]
+
+    def with_old_month(orders: int) -> float:
+        history = frame(spark, MONTHLY, ("A", date(2012, 1, 1), 10.0, orders), *steady)
+        return rows_of(trends.forecast(history, date(2023, 1, 1), 1))[0][2]
+
+    assert 100 < with_old_month(orders=1) < 100.1
+    assert with_old_month(orders=10_000) > 120
+
+
 def test_return_risk_ranks_and_is_calibrated_on_held_out_lines(spark, supplied):
     scores = return_risk.return_risk_model(spark, supplied).toPandas()
     recent = exact(supplied, "SELECT l_orderkey FROM raw_lineitem WHERE year(l_shipdate) > 2024")
