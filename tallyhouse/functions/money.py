@@ -18,8 +18,9 @@ ACCOUNT_FIELDS = (
 
 
 def money(amount: Column) -> Column:
-    """Rounded to three decimals, halves away from zero. Overflow fails under ANSI mode."""
-    return amount.cast(MONEY)
+    """Rounded to three decimals, halves away from zero. Overflow fails, in any ANSI mode."""
+    overflow = F.when(amount.isNotNull(), F.raise_error(f"an amount overflows {MONEY}"))
+    return F.coalesce(amount.cast(MONEY), overflow)
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -12,7 +12,7 @@ from tallyhouse.functions import bands, codes, dates
 from tallyhouse.functions.keys import row_digest, surrogate_key
 from tallyhouse.models.intermediate import priced
 from tallyhouse.timeline import Calendar
-from tests.support import amount, frame, rows_of
+from tests.support import amount, frame, rows_of, settings
 
 LINE = (
     "extended_price decimal(12,2), quantity bigint, "
@@ -97,6 +97,13 @@ def test_an_amount_that_overflows_fails_the_job(spark):
         priced(lines).collect()
 
 
+def test_an_overflow_also_fails_without_ansi_mode(spark):
+    lines = frame(spark, LINE, (Decimal(10**9), 1, Decimal(10**6), Decimal(0)))
+    with settings(spark, {"spark.sql.ansi.enabled": "false"}):
+        with pytest.raises(Exception, match="an amount overflows"):
+            priced(lines).collect()
+
+
 def test_hours_ignore_daylight_saving(spark):
     expected = {datetime(2024, 3, 10, 2, 30): datetime(2024, 3, 10, 2), None: None}
     hours = applied(spark, lambda time: dates.period_start(time, "hour"), "timestamp_ntz", expected)
