@@ -11,7 +11,7 @@ from tallyhouse.metrics.definitions import METRICS, Cumulative
 from tallyhouse.metrics.query import first_of_period, query_breakdowns, query_metrics
 from tallyhouse.metrics.slicing import one_of, since
 from tallyhouse.models.star import Star
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import computed_now, union_all
 
 # Reports on the current business start here.
 REPORTING_START = date(2024, 1, 1)
@@ -183,12 +183,13 @@ def cumulative_metrics_by_period(
 ) -> DataFrame:
     """The four cumulative metrics as they stood at the start of each week, month, quarter, year."""
     star = Star.open(spark, source, built)
-    star.compute_once(fct_orders=("order_date", "customer_key", "gross_item_sales_amount"))
-    daily = union_all(
-        query_metrics(star, [metric], BY_DAY).selectExpr(
+
+    def daily(metric: str) -> DataFrame:
+        return query_metrics(star, [metric], BY_DAY).selectExpr(
             f"'{metric}' AS metric", "date_day", f"CAST({metric} AS {GROSS_TOTAL}) AS metric_value"
         )
-        for metric in CUMULATIVE_METRICS
-    )
-    in_periods = daily.select("*", each_period(F.col("date_day")))
+
+    with star.computed_once(fct_orders=("order_date", "customer_key", "gross_item_sales_amount")):
+        days = computed_now(union_all(map(daily, CUMULATIVE_METRICS)))
+    in_periods = days.select("*", each_period(F.col("date_day")))
     return first_of_period(in_periods, ["metric", "grain", "period_start"], "metric_value")

@@ -8,17 +8,14 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import GROSS_TOTAL, NET_TOTAL
 from tallyhouse.operators.joins import count_copies, skew_join
 
-# The columns of the item fact that the summaries read.
-ITEM_COLUMNS = (
+# The columns of the item fact behind the summaries' groups, counts and gross sales.
+COUNTED_ITEM_COLUMNS = (
     "order_key",
     "order_date",
     "customer_key",
     "supplier_key",
     "is_return",
-    "quantity",
-    "supplier_cost",
     "gross_item_sales_amount",
-    "net_item_sales_amount",
 )
 
 _CUSTOMER = ("customer_key", "customer_name", "nation", "region", "market_segment")

@@ -7,7 +7,7 @@ To produce all models with each input computed once, use ``tallyhouse.plans.buil
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.models.star import Star
+from tallyhouse.models.star import Star, warn_if_deprecated
 from tallyhouse.operators.frames import union_all
 from tallyhouse.storage.warehouse import Warehouse, publish_view
 
@@ -86,7 +86,8 @@ def int_customer_tier(spark: SparkSession, source: str) -> DataFrame:
 
 
 def int_part_suppliers_v1(spark: SparkSession, source: str) -> DataFrame:
-    """The older offer table, which has the product's container."""
+    """The older offer table, which has the product's container. It is deprecated."""
+    warn_if_deprecated("int_part_suppliers_v1")
     return Star.open(spark, source)["int_part_suppliers_v1"]
 
 

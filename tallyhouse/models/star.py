@@ -1,11 +1,14 @@
 """The lineage of the models, and access to any of them by name."""
 
-from collections.abc import Callable, Iterable, Sequence
+import warnings
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 from datetime import date
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.concurrency import run_together
 from tallyhouse.models import aggregates, dimensions, facts, intermediate, staging
@@ -68,6 +71,9 @@ TABLES = {
 
 MODELS = VIEWS | TABLES
 
+# Models whose readers should move to a later version, with the day from which they may go.
+DEPRECATED_ON = {"int_part_suppliers_v1": date(2026, 9, 30)}
+
 # Cheaper ways to the same facts, taken when the priced lines are not stored anyway.
 _FROM_LINES = {
     "fct_order_items": Model(
@@ -77,6 +83,13 @@ _FROM_LINES = {
 }
 
 
+def warn_if_deprecated(model: str) -> None:
+    """Tell whoever has chosen a model by name if it is going away."""
+    if model in DEPRECATED_ON:
+        message = f"{model} is deprecated as of {DEPRECATED_ON[model]}; use its latest version"
+        warnings.warn(message, FutureWarning, stacklevel=3)
+
+
 class Star:
     """Sources and models by name: ``star["fct_orders"]``.
 
@@ -121,6 +134,11 @@ class Star:
         self._pinned[name] = rows
         self._by_month.pop(name, None)
 
+    def unpin(self, name: str) -> None:
+        """Derive a model from its inputs again."""
+        self._pinned.pop(name, None)
+        self._by_month.pop(name, None)
+
     def is_pinned(self, name: str) -> bool:
         return name in self._pinned
 
@@ -154,13 +172,28 @@ class Star:
         """
         self.pin(name, having_keys(self[name], wanted.select(*key).distinct()))
 
-    def compute_once(self, **columns: Sequence[str]) -> None:
-        """Save and pin the given columns of models that a query reads several times."""
+    @contextmanager
+    def computed_once(self, **columns: Sequence[str]) -> Iterator[None]:
+        """For a block, save and pin the given columns of models that it reads several times.
 
-        def save(name: str) -> None:
-            self.pin(name, Scratch(self.spark).save(self[name].selectExpr(*columns[name])))
+        Stored models are left as they are. A query that uses another column of a saved model fails.
+        """
 
-        run_together(self.spark, save, columns)
+        def save(name: str) -> None:
+            unsaved = {
+                column: F.raise_error(f"{name}.{column} was not saved").cast(kind)
+                for column, kind in self[name].dtypes
+                if column not in columns[name]
+            }
+            self.pin(name, scratch.save(self[name].select(*columns[name])).withColumns(unsaved))
+
+        derived = [name for name in columns if not self.is_pinned(name)]
+        with Scratch(self.spark) as scratch:
+            run_together(self.spark, save, derived)
+            yield
+        self._derived.clear()
+        for name in derived:
+            self.unpin(name)
 
     def _derive(self, name: str) -> DataFrame:
         if name not in MODELS:

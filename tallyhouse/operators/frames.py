@@ -27,3 +27,8 @@ def literal_rows(
     text = F.lit(json.dumps(records, default=datetime.isoformat))
     parsed = F.from_json(text, f"array<struct<{ddl(columns)}>>", {"mode": "FAILFAST"})
     return spark.range(1, numPartitions=1).select(F.inline(parsed))
+
+
+def computed_now(few_rows: DataFrame) -> DataFrame:
+    """A result whose size the request fixes, such as a row per check, cut loose from its inputs."""
+    return few_rows.sparkSession.createDataFrame(few_rows.toArrow(), few_rows.schema)

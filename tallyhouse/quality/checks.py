@@ -10,6 +10,7 @@ from typing import ClassVar, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType
 
 from tallyhouse.functions.dates import literal
 from tallyhouse.operators.frames import union_all
@@ -37,6 +38,7 @@ class Check(ABC):
     stored_fields: tuple[str, ...] = ("*",)
 
     kind: ClassVar[str]
+    failures_per_row: ClassVar[str] = "1L"
 
     @property
     def name(self) -> str:
@@ -49,7 +51,11 @@ class Check(ABC):
 
     @abstractmethod
     def violations(self, tables: Tables) -> DataFrame:
-        """One row for each failure."""
+        """The offending rows."""
+
+    def failures(self, tables: Tables) -> int:
+        """Run the check on its own and count its failures."""
+        return self.violations(tables).selectExpr(f"sum({self.failures_per_row})").first()[0] or 0
 
 
 @dataclass(frozen=True)
@@ -71,6 +77,10 @@ class ValueCheck(Check):
         """What has to be told apart among the suspects."""
         return F.col(self.column)
 
+    def value_type(self, tables: Tables) -> DataType:
+        """The type in which the telling values are compared."""
+        return tables[self.table].schema[self.column].dataType
+
     def suspect_values(self, tables: Tables) -> DataFrame:
         """The values of the suspects, each with its number of rows as ``n_records``."""
         suspects = tables[self.table].where(self.is_suspect())
@@ -118,6 +128,10 @@ class Relationship(ValueCheck):
     def reads(self) -> tuple[str, ...]:
         return (self.table, self.parent)
 
+    def value_type(self, tables: Tables) -> DataType:
+        own = tables[self.table].select(self.column)
+        return own.union(tables[self.parent].select(self.parent_column)).schema[0].dataType
+
     def violations(self, tables: Tables) -> DataFrame:
         children = tables[self.table].where(self.is_suspect())
         orphans = skew_join(children, self._parent_keys(tables), self.column, "left_anti")
@@ -140,6 +154,9 @@ class RowCheck(ValueCheck):
     def telling_value(self) -> Column:
         return F.lit(0)
 
+    def value_type(self, tables: Tables) -> DataType:
+        return IntegerType()
+
     def violations(self, tables: Tables) -> DataFrame:
         return tables[self.table].where(self.is_suspect())
 
@@ -184,13 +201,18 @@ class Between(RowCheck):
 
 @dataclass(frozen=True)
 class AggregatesEqual(Check):
-    """Each group's sum of the column must be the same in another table.
+    """Each group's ``aggregate`` must equal the ``other_aggregate`` of another table.
 
-    Two null sums are equal. A group that only one table has is a failure too.
+    Both are SQL. The first defaults to the sum of the column, and the second to the first. If the
+    other table lacks the ``group_by`` columns, ``other_group_by`` computes them. Two nulls are
+    equal. A group that only one table has is a failure too.
     """
 
     other: str
-    group_by: tuple[str, ...]
+    group_by: tuple[str, ...] = ()
+    aggregate: str | None = None
+    other_aggregate: str | None = None
+    other_group_by: tuple[str, ...] | None = None
 
     kind = "aggregates_equal"
 
@@ -198,23 +220,33 @@ class AggregatesEqual(Check):
     def reads(self) -> tuple[str, ...]:
         return (self.table, self.other)
 
-    def violations(self, tables: Tables) -> DataFrame:
-        """The failing groups with their ``total``, ``other_total`` and ``problem``."""
-        sides = [
-            tables[self.table].selectExpr(*self.group_by, f"{self.column} AS total", "1 AS side"),
-            tables[self.other].selectExpr(*self.group_by, f"{self.column} AS other", "2 AS side"),
-        ]
+    def compared(self, tables: Tables) -> DataFrame:
+        """Each group's ``total``, ``other_total`` and ``status``: equal, different or one_sided."""
+
+        def side(table: str, groups: tuple[str, ...], aggregate: str, name: str) -> DataFrame:
+            keys = map(Column.alias, map(F.expr, groups), self.group_by)
+            return tables[table].groupBy(*keys).agg(F.expr(aggregate).alias(name))
+
+        aggregate = self.aggregate or f"sum({self.column})"
+        other = self.other_group_by or self.group_by, self.other_aggregate or aggregate
+        own_side = side(self.table, self.group_by, aggregate, "total")
+        status = "if(sides < 2, 'one_sided', if(total <=> other_total, 'equal', 'different'))"
         return (
-            union_all(sides)
+            union_all([own_side, side(self.other, *other, "other_total")])
             .groupBy(*self.group_by)
             .agg(
-                F.expr("sum(total) AS total"),
-                F.expr("sum(other) AS other_total"),
-                F.expr("if(min(side) = max(side), 'one_sided', 'different') AS problem"),
+                F.max("total").alias("total"),
+                F.max("other_total").alias("other_total"),
+                F.count("*").alias("sides"),
             )
-            .where("problem = 'one_sided' OR total IS DISTINCT FROM other_total")
+            .selectExpr("* EXCEPT (sides)", f"{status} AS status")
         )
 
+    def violations(self, tables: Tables) -> DataFrame:
+        """The groups that are not equal, with their status as ``problem``."""
+        unequal = self.compared(tables).where("status != 'equal'")
+        return unequal.withColumnRenamed("status", "problem")
+
 
 @dataclass(frozen=True)
 class LatestPeriod(Check):
@@ -226,8 +258,6 @@ class LatestPeriod(Check):
     kind = "latest_period"
 
     def violations(self, tables: Tables) -> DataFrame:
-        dated = tables[self.table].where(f"{self.period} IS NOT NULL")
-        # Each task passes on only the rows of its own newest period to be ranked.
-        ranked = dated.selectExpr("*", f"rank() OVER (ORDER BY {self.period} DESC) AS _age")
-        newest = ranked.where("_age = 1").drop("_age")
-        return newest.where(F.col(self.column) > self.max_value)
+        rows = tables[self.table]
+        newest = rows.agg(F.max(self.period)).scalar()
+        return rows.where((F.col(self.period) == newest) & (F.col(self.column) > self.max_value))

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.functions.money import NET_TOTAL
 from tallyhouse.models.star import Star
-from tallyhouse.operators.frames import union_all
+from tallyhouse.operators.frames import computed_now, union_all
 from tallyhouse.operators.joins import count_copies
 from tallyhouse.quality import suites
 from tallyhouse.quality.checks import (
@@ -145,4 +145,6 @@ def unreconciled_orders(spark: SparkSession, source: str, built: str | None = No
 
 def return_rate_alarm(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """The newest month if more than half of its lines are returns, and otherwise no row."""
-    return suites.RETURN_RATE_ALARM.violations(Star.open(spark, source, built))
+    alarm, star = suites.RETURN_RATE_ALARM, Star.open(spark, source, built)
+    # The check reads its table twice, and this one has a row per month.
+    return alarm.violations({alarm.table: computed_now(star[alarm.table])})

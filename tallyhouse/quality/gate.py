@@ -41,7 +41,7 @@ class GateError(RuntimeError):
 def require_passing(tables: Tables, checks: Sequence[Check]) -> None:
     """Run checks in order and raise ``GateError`` at the first that fails. The rest are not run."""
     for position, check in enumerate(checks, start=1):
-        failures = check.violations(tables).count()
+        failures = check.failures(tables)
         if failures:
             raise GateError(position, check, failures)
 

@@ -4,10 +4,11 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType
 
-from tallyhouse.models.aggregates import ITEM_COLUMNS
+from tallyhouse.models.aggregates import COUNTED_ITEM_COLUMNS
 from tallyhouse.models.star import Star
-from tallyhouse.operators.frames import literal_rows, union_all
+from tallyhouse.operators.frames import computed_now, literal_rows, union_all
 from tallyhouse.quality import suites
 from tallyhouse.quality.checks import ERROR, PASS, Check, Relationship, Tables, ValueCheck
 
@@ -29,7 +30,9 @@ def count_failures(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     numbered = dict(enumerate(checks))
     by_value = {no: check for no, check in numbered.items() if isinstance(check, ValueCheck)}
     counts = [
-        check.violations(tables).selectExpr(f"{no} AS check_no", "1L AS failures")
+        check.violations(tables).selectExpr(
+            f"{no} AS check_no", f"{check.failures_per_row} AS failures"
+        )
         for no, check in numbered.items()
         if no not in by_value
     ]
@@ -46,26 +49,34 @@ def _failures_by_value(tables: Tables, checks: Mapping[int, ValueCheck]) -> Data
     """
     sightings: dict[str, list[Column]] = {}
     for no, check in checks.items():
-        value = F.when(check.is_suspect(), check.telling_value().cast("string"))
-        sightings.setdefault(check.table, []).extend([F.lit(no), value, F.lit(False)])
+        value, kind = F.when(check.is_suspect(), check.telling_value()), check.value_type(tables)
+        sightings.setdefault(check.table, []).extend(_sighting(no, value, kind, in_parent=False))
         if isinstance(check, Relationship):
-            key = F.col(check.parent_column).cast("string")
-            sightings.setdefault(check.parent, []).extend([F.lit(no), key, F.lit(True)])
+            key = F.col(check.parent_column)
+            sightings.setdefault(check.parent, []).extend(_sighting(no, key, kind, in_parent=True))
 
-    fields = ("check_no", "value", "in_parent")
+    fields = ("check_no", "number", "text", "in_parent")
     values = union_all(
         tables[table].select(F.stack(F.lit(len(cells) // len(fields)), *cells).alias(*fields))
         for table, cells in sightings.items()
     )
     formulas = (f"WHEN {no} THEN {check.failures_per_value}" for no, check in checks.items())
     return (
-        values.where("value IS NOT NULL")
-        .groupBy("check_no", "value")
+        values.where("number IS NOT NULL OR text IS NOT NULL")
+        .groupBy("check_no", "number", "text")
         .agg(F.expr("count_if(NOT in_parent) AS suspects"), F.expr("any(in_parent) AS known"))
         .selectExpr("check_no", f"bigint(CASE check_no {' '.join(formulas)} END) AS failures")
     )
 
 
+def _sighting(check_no: int, value: Column, kind: DataType, in_parent: bool) -> list[Column]:
+    """A value in the type that it is compared in. Integers stay numbers, and others become text."""
+    value, nothing = value.cast(kind), F.lit(None)
+    if isinstance(kind, IntegralType):
+        return [F.lit(check_no), value.cast("bigint"), nothing.cast("string"), F.lit(in_parent)]
+    return [F.lit(check_no), nothing.cast("bigint"), value.cast("string"), F.lit(in_parent)]
+
+
 def quality_report(tables: Tables, checks: Sequence[Check]) -> DataFrame:
     """One row for each check, with its number of ``failures`` and its ``status``.
 
@@ -116,11 +127,11 @@ def staging_checks_report(spark: SparkSession, source: str) -> DataFrame:
 def core_checks_report(spark: SparkSession, source: str, built: str | None = None) -> DataFrame:
     """Grade the intermediate tables, dimensions and facts that the sources would give."""
     star, net = Star.open(spark, source, built), suites.FACTS_AGREE.column
-    star.compute_once(
+    with star.computed_once(
         fct_order_items=("order_item_key", "order_key", "nation_key", net),
         fct_orders=("order_key", "customer_key", net),
-    )
-    return quality_report(star, suites.CORE_CHECKS)
+    ):
+        return computed_now(quality_report(star, suites.CORE_CHECKS))
 
 
 def aggregate_checks_report(
@@ -128,5 +139,5 @@ def aggregate_checks_report(
 ) -> DataFrame:
     """Grade the aggregates that the sources would give, including both business alarms."""
     star = Star.open(spark, source, built)
-    star.compute_once(fct_order_items=ITEM_COLUMNS)
-    return quality_report(star, suites.AGGREGATE_CHECKS)
+    with star.computed_once(fct_order_items=COUNTED_ITEM_COLUMNS):
+        return computed_now(quality_report(star, suites.AGGREGATE_CHECKS))

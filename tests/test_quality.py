@@ -1,4 +1,5 @@
 import json
+from dataclasses import replace
 from datetime import datetime, timedelta
 from decimal import Decimal
 
@@ -16,6 +17,7 @@ from tallyhouse.quality.checks import (
     Relationship,
     Unique,
 )
+from tallyhouse.quality.custom import Condition, CountQuery, OffenderQuery
 from tallyhouse.quality.dropped_lines import QUARANTINE_TABLE, audit_dropped_lines
 from tallyhouse.quality.freshness import source_freshness
 from tallyhouse.quality.gate import GateError, publish_if_passing
@@ -46,6 +48,20 @@ EXPECTED_FAILURES = {
     Relationship("child", "n", "parent", "n"): 2,
     AggregatesEqual("child", "n", "child", ("id",)): 0,
     AggregatesEqual("child", "n", "parent", ("id",)): 4,
+    AggregatesEqual("child", "n", "parent", (), "max(n)"): 0,
+    AggregatesEqual("child", "n", "parent", (), "count(n)", "count(*)"): 0,
+    AggregatesEqual("child", "n", "parent", (), "count(n)", "count(n)"): 1,
+    AggregatesEqual("child", "n", "child", ("id",), "count(*)", other_group_by=("6 - id",)): 0,
+    AggregatesEqual("child", "n", "child", ("id",), "count(*)", other_group_by=("id + 1",)): 2,
+    Relationship("parent", "n", "priced", "n"): 0,
+    Relationship("priced", "n", "parent", "n"): 1,
+    Condition("child", "small", "n < 9"): 0,
+    Condition("child", "above_id", "n > id"): 2,
+    OffenderQuery("parent", "orphans", "FROM {parent} ANTI JOIN {child} USING (id)"): 0,
+    OffenderQuery("child", "orphans", "FROM {child} ANTI JOIN {parent} USING (id)"): 3,
+    CountQuery("child", "large", "SELECT count_if(n > 9), 'ignored' FROM {child}"): 0,
+    CountQuery("child", "negative", "SELECT count_if(n < 0) FROM {child}"): 2,
+    CountQuery("child", "no_row", "SELECT 0 FROM {child} WHERE n > 9"): 1,
     LatestPeriod("child", "n", "id", 0): 0,
     LatestPeriod("child", "id", "n", 3): 0,
     LatestPeriod("child", "id", "n", 2): 1,
@@ -58,15 +74,30 @@ def tables(spark):
     return {
         "child": frame(spark, row, (1, -1), (2, -1), (3, 5), (4, None), (5, None)),
         "parent": frame(spark, row, (3, 5), (3, 5), (4, None)),
+        "priced": frame(spark, "n decimal(12,2)", (Decimal(5),), (Decimal("5.25"),)),
     }
 
 
 def test_the_joint_count_agrees_with_each_check_on_its_own(tables):
-    alone = {check: check.violations(tables).count() for check in EXPECTED_FAILURES}
+    alone = {check: check.failures(tables) for check in EXPECTED_FAILURES}
     together = graded_checks(tables, list(EXPECTED_FAILURES))
     assert alone == {check: found for check, (found, _) in together.items()} == EXPECTED_FAILURES
 
 
+@pytest.mark.parametrize(
+    "check", [c for c in EXPECTED_FAILURES if hasattr(c, "sql") or getattr(c, "aggregate", None)]
+)
+def test_written_checks_gate_a_write_and_store_their_offenders(tables, warehouse, check):
+    passes = EXPECTED_FAILURES[check] == 0
+    failures.store_failures(tables, [replace(check, store_failures=True)], warehouse)
+    assert failures.failure_table(warehouse, check).read().isEmpty() == passes
+    try:
+        publish_if_passing(tables, [check], "child", warehouse)
+    except GateError as error:
+        assert error.failures == EXPECTED_FAILURES[check]
+    assert warehouse.table("child").exists() == passes
+
+
 def test_declared_checks_have_distinct_names():
     assert len({check.name for check in ALL_CHECKS}) == len(ALL_CHECKS) == 79
 
