@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import GROSS_TOTAL, ratio
 from tallyhouse.models.aggregates import order_month
-from tallyhouse.models.star import Star
+from tallyhouse.models.star import Star, warn_if_deprecated
 from tallyhouse.operators.joins import count_copies
 from tallyhouse.operators.paging import pages
 
@@ -88,9 +88,14 @@ def browse_pages(
     source: str,
     built: str | None = None,
     model: str = "fct_order_items",
-    columns: Sequence[str] = _BROWSED_COLUMNS,
+    columns: Sequence[str] | None = None,
     size: int = 10,
     offsets: Sequence[int] = (0, 10, 1000),
 ) -> DataFrame:
-    """Stable pages of some columns of a model, ordered by the first of them."""
+    """Stable pages of some columns of a model, ordered by the first of them.
+
+    By default these are the item fact's identifying columns, or all columns of another model.
+    """
+    warn_if_deprecated(model)
+    columns = columns or (_BROWSED_COLUMNS if model == "fct_order_items" else ["*"])
     return pages(Star.open(spark, source, built)[model].selectExpr(*columns), size, offsets)

@@ -8,6 +8,13 @@ from pyspark.sql import functions as F
 DATE_GRAINS = ("day", "week", "month", "quarter", "year")
 GRAINS = ("hour", *DATE_GRAINS)
 
+# Options under which JSON keeps all of a time, whatever the session's zone.
+EXACT_JSON_TIMES = {
+    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
+    "timeZone": "UTC",
+}
+
 
 def literal(value: object) -> Column:
     """Like ``lit``, except that a datetime stays the wall-clock time that it reads."""

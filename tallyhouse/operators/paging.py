@@ -1,15 +1,21 @@
-"""Stable pages of a table."""
+"""Stable pages of a table, at the same cost for any depth and without sorting or writing it.
+
+Sampled rows cut the order into ranges, and the rows of each range are counted. A range that holds
+no page shrinks to one row that stands for them all. That is repeated until few rows are left.
+"""
 
 from collections.abc import Sequence
+from itertools import count
+from operator import le
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.storage.scratch import Scratch
+from tallyhouse.functions.dates import EXACT_JSON_TIMES
 
-# Up to this position every task keeps its first rows and one task merges them. Pages that lie
-# deeper are found with a distributed sort.
-TOP_ROWS_LIMIT = 10_000
+EDGES_PER_PASS = 1000
+# One task sorts what is left, once that is no more than this many rows beside the pages themselves.
+SORTED_ROWS = 100_000
 
 
 def pages(rows: DataFrame, size: int, offsets: Sequence[int]) -> DataFrame:
@@ -20,28 +26,60 @@ def pages(rows: DataFrame, size: int, offsets: Sequence[int]) -> DataFrame:
     """
     if size < 1 or not offsets or min(offsets) < 0:
         raise ValueError("a page needs a positive size and an offset of zero or more")
-    order = [F.asc_nulls_last(column) for column in rows.columns]
-    depth = max(offsets) + size
-    if depth <= TOP_ROWS_LIMIT:
-        position = F.row_number().over(Window.orderBy(*order)).cast("bigint")
-        numbered = rows.orderBy(*order).limit(depth).withColumn("position", position)
-    else:
-        numbered = _numbered(rows, order)
+    starts = F.lit(sorted(set(offsets)))
+    parts = (f"`{name}` IS NULL AS n{i}, `{name}` AS v{i}" for i, name in enumerate(rows.columns))
+    counted = rows.selectExpr(f"struct({', '.join(parts)}) AS key", "1L AS copies")
+    for seed in count():
+        counted, left = _narrowed(counted, starts, size, seed)
+        if left <= SORTED_ROWS + size * len(offsets):
+            break
+
+    first, last = _overlap(F.col("page_offset"), size)
+    values = (F.col(f"key.v{i}").alias(name) for i, name in enumerate(rows.columns))
     return (
-        numbered.withColumn("page_offset", F.explode(F.lit(sorted(set(offsets)))))
-        .where(f"position - page_offset BETWEEN 1 AND {size:d}")
-        .selectExpr("page_offset", "position", *rows.columns)
+        counted.selectExpr("*", "sum(copies) OVER (ORDER BY key ROWS UNBOUNDED PRECEDING) AS last")
+        .withColumn("page_offset", F.explode(starts))
+        .where(first <= last)
+        .select("page_offset", F.explode(F.sequence(first, last)).alias("position"), *values)
     )
 
 
-def _numbered(rows: DataFrame, order: Sequence[Column]) -> DataFrame:
-    """All rows with their position, from their place in a sorted range and the ranges' sizes."""
-    places = {"_range": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
-    # Saved, because another run of the sort could choose other ranges.
-    ranged = Scratch(rows.sparkSession).save(rows.orderBy(*order).withColumns(places))
-    shifts = (
-        ranged.groupBy("_range")
-        .agg(F.count("*").alias("rows"), F.max("_id").alias("last_id"))
-        .selectExpr("_range", "sum(rows) OVER (ORDER BY _range) - last_id AS _shift")
+def _overlap(offset: Column, size: int) -> tuple[Column, Column]:
+    """The first and last position that a page shares with ``copies`` rows that end at ``last``."""
+    offset = offset.cast("bigint")
+    return F.greatest(F.expr("last - copies"), offset) + 1, F.least("last", offset + size)
+
+
+def _narrowed(counted: DataFrame, starts: Column, size: int, seed: int) -> tuple[DataFrame, int]:
+    """Merge the ranges that hold no page or only equal rows. Also gives the rows of the others."""
+    ranged = counted.withColumn("range", _range_of_key(counted, seed))
+    holds_a_page = F.exists(starts, lambda offset: le(*_overlap(offset, size)))
+    ranges = (
+        ranged.groupBy("range")
+        .agg(F.min("key").alias("key"), F.max("key").alias("top"), F.sum("copies").alias("copies"))
+        .selectExpr("*", "sum(copies) OVER (ORDER BY range) AS last")
+        .select("range", "key", "copies", (holds_a_page & F.expr("key != top")).alias("is_open"))
     )
-    return ranged.join(shifts, "_range").selectExpr(*rows.columns, "_id + _shift AS position")
+    found = ranges.toArrow()
+    still_open = found.filter(found["is_open"])
+    merged = counted.sparkSession.createDataFrame(found).where("NOT is_open")
+    kept = ranged.where(F.col("range").isin(still_open["range"].to_pylist()))
+    narrowed = kept.select(counted.columns).union(merged.select(counted.columns))
+    return narrowed, sum(still_open["copies"].to_pylist())
+
+
+def _range_of_key(counted: DataFrame, seed: int) -> Column:
+    """A key's range among sampled edges, by binary search. Each edge is a range of its own."""
+    sample = counted.orderBy(F.xxhash64(F.lit(seed), "key")).limit(EDGES_PER_PASS)
+    listed = sample.select(F.collect_set("key").alias("edges"))
+    text = listed.select(F.to_json("edges", EXACT_JSON_TIMES)).first()[0]
+    edges = F.sort_array(F.from_json(F.lit(text), listed.schema[0].dataType, EXACT_JSON_TIMES))
+
+    def advance(below: Column, step: Column) -> Column:
+        return F.when(F.get(edges, below + step - 1) < F.col("key"), below + step).otherwise(below)
+
+    def numbered(below: Column) -> Column:
+        return 2 * below + F.get(edges, below).eqNullSafe(F.col("key")).cast("int")
+
+    steps = F.lit([1 << bit for bit in reversed(range(EDGES_PER_PASS.bit_length()))])
+    return F.aggregate(steps, F.lit(0), advance, numbered)

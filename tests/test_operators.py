@@ -81,9 +81,10 @@ def test_components_of_a_long_chain_a_hub_and_loops(spark):
         assert rows_of(roots) == sorted(expected)
 
 
-@pytest.mark.parametrize("top_rows_limit", [0, 1000], ids=["sorted", "top_rows"])
-def test_pages_are_slices_of_the_whole_order(spark, monkeypatch, top_rows_limit):
-    monkeypatch.setattr(paging, "TOP_ROWS_LIMIT", top_rows_limit)
+@pytest.mark.parametrize("sorted_rows", [0, 1000], ids=["several_passes", "one_pass"])
+def test_pages_are_slices_of_the_whole_order(spark, monkeypatch, sorted_rows):
+    monkeypatch.setattr(paging, "SORTED_ROWS", sorted_rows)
+    monkeypatch.setattr(paging, "EDGES_PER_PASS", 12)
     random, offsets = Random(5), [0, 3, 95, 200]
     rows = [(random.choice([None, *range(9)]), random.choice(["a", "B", None])) for _ in range(100)]
     expected = [
@@ -95,6 +96,19 @@ def test_pages_are_slices_of_the_whole_order(spark, monkeypatch, top_rows_limit)
     assert rows_of(paging.pages(table, 10, offsets)) == expected
 
 
+def test_first_and_deep_pages_need_no_stored_copy_even_among_very_many_equal_rows(spark):
+    table = spark.range(300_000).selectExpr("if(id % 3 = 0, 100000, id) AS key")
+    keys = sorted(100_000 if number % 3 == 0 else number for number in range(300_000))
+    offsets = [0, 50_000, 120_000, 166_665, 299_998]
+    found = paging.pages(table, 4, offsets)
+    assert found.inputFiles() == []
+    assert rows_of(found) == [
+        (offset, position, key)
+        for offset in offsets
+        for position, key in enumerate(keys[offset : offset + 4], start=offset + 1)
+    ]
+
+
 @pytest.mark.parametrize(("size", "offsets"), [(0, [0]), (10, [-1]), (10, [])])
 def test_impossible_pages_are_refused(spark, size, offsets):
     with pytest.raises(ValueError, match="a page needs"):
