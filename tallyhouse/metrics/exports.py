@@ -42,24 +42,24 @@ def export_saved_query(star: Star, warehouse: Warehouse, name: str) -> DataFrame
 
 
 def export_monthly_revenue_summary(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, built: str | None = None
 ) -> DataFrame:
     """Export monthly revenue, customers and revenue per customer by order status."""
-    star, warehouse = Star.open(spark, source), Warehouse(spark, target)
+    star, warehouse = Star.open(spark, source, built), Warehouse(spark, target)
     return export_saved_query(star, warehouse, "monthly_revenue_summary")
 
 
 def export_sales_metrics_by_region(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, built: str | None = None
 ) -> DataFrame:
     """Export daily revenue, expense and profit by the customer's region and nation."""
-    star, warehouse = Star.open(spark, source), Warehouse(spark, target)
+    star, warehouse = Star.open(spark, source, built), Warehouse(spark, target)
     return export_saved_query(star, warehouse, "sales_metrics_by_region")
 
 
 def export_cumulative_revenue(
-    spark: SparkSession, source: str, target: str | None = None
+    spark: SparkSession, source: str, target: str | None = None, built: str | None = None
 ) -> DataFrame:
     """Export the revenue of the trailing twelve months for every calendar day."""
-    star, warehouse = Star.open(spark, source), Warehouse(spark, target)
+    star, warehouse = Star.open(spark, source, built), Warehouse(spark, target)
     return export_saved_query(star, warehouse, "cumulative_revenue")

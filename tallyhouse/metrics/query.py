@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import GRAINS, period_start
 from tallyhouse.metrics.definitions import METRIC_TIME, METRICS, Cumulative, Derived, Measure
-from tallyhouse.metrics.slicing import Filter, MetricRequestError, find_field, sliced_rows
+from tallyhouse.metrics.slicing import (
+    Filter,
+    MetricRequestError,
+    find_field,
+    partly_summed,
+    sliced_rows,
+)
 from tallyhouse.models.star import Star
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.rolling import ALL_TIME, trailing_distinct_counts, trailing_sums
@@ -34,7 +40,8 @@ def query_metrics(
     stands for its key. A mapping gives the result's columns other names. Null is a group too.
 
     Filters apply before aggregation, except that for cumulative metrics a filter on ``metric_time``
-    chooses the days to report and leaves their windows whole.
+    chooses the days to report and leaves their windows whole. Without a time to group by, an
+    all-time metric has its value on the last of those days.
     """
     if grain not in GRAINS:
         raise MetricRequestError(f"unknown grain {grain}")
@@ -67,6 +74,8 @@ def query_breakdowns(
 
     def rows_of(measures: Mapping[str, Measure]) -> DataFrame:
         rows = sliced_rows(star, measures, breakdowns, "day", where)
+        if not any(measure.distinct for measure in measures.values()):
+            rows = partly_summed(rows, list(measures))
         if len({kind for column, kind in rows.dtypes if column in breakdowns}) > 1:
             rows = rows.selectExpr(*measures, *(f"string({name}) AS {name}" for name in breakdowns))
         return rows.unpivot(list(measures), list(breakdowns), "breakdown", "value")
@@ -130,11 +139,8 @@ def _cumulative(
         return period_start(F.col("date_day"), find_field(measure.fact, path, grain).grain)
 
     times = {column: path for column, path in dimensions.items() if is_time(path)}
-    if not times:
-        if metric.window != ALL_TIME:
-            raise MetricRequestError(f"a metric over a window must be grouped by {METRIC_TIME}")
-        rows = sliced_rows(star, {name: measure}, dimensions, grain, where)
-        return _totals(rows, {name: measure}, list(dimensions))
+    if not times and metric.window != ALL_TIME:
+        raise MetricRequestError(f"a metric over a window must be grouped by {METRIC_TIME}")
 
     others = {column: path for column, path in dimensions.items() if column not in times}
     by_day = others | {"date_day": f"{METRIC_TIME}__day"}
@@ -146,10 +152,12 @@ def _cumulative(
     for test in where:
         if is_time(test.dimension):
             daily = daily.where(test.holds(period(test.dimension)))
-    daily = daily.withColumns({column: period(path) for column, path in times.items()})
-    return first_of_period(daily, list(dimensions), "amount").selectExpr(
-        *dimensions, f"CAST(amount AS {measure.data_type}) AS {name}"
-    )
+    if times:
+        daily = daily.withColumns({column: period(path) for column, path in times.items()})
+        reported = first_of_period(daily, list(dimensions), "amount")
+    else:
+        reported = daily.groupBy(*dimensions).agg(F.max_by("amount", "date_day").alias("amount"))
+    return reported.selectExpr(*dimensions, f"CAST(amount AS {measure.data_type}) AS {name}")
 
 
 def _lined_up(

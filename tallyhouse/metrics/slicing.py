@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.dates import literal, period_start
-from tallyhouse.metrics.definitions import ENTITIES, REACHABLE, Measure
+from tallyhouse.metrics.definitions import ENTITIES, ITEMS, ORDERS, REACHABLE, Measure
 from tallyhouse.models.star import Star
 from tallyhouse.operators.joins import count_copies, skew_join
 
@@ -108,9 +108,9 @@ def sliced_rows(
     )
     for name in joined:
         entity = ENTITIES[name]
-        members = count_copies(star[entity.model].select(entity.key, *values[name]))
+        members = count_copies(_members(star, entity.model).select(entity.key, *values[name]))
         if name == joined[-1]:
-            rows = _partly_summed(rows, sums).join(members, entity.key, "left")
+            rows = partly_summed(rows, sums).join(members, entity.key, "left")
         else:
             rows = skew_join(rows, members, entity.key, "left")
         rows = _weighted_by_copies(rows, sums).drop(entity.key)
@@ -119,6 +119,12 @@ def sliced_rows(
     return rows.selectExpr(*dimensions, *measures)
 
 
+def _members(star: Star, model: str) -> DataFrame:
+    """An item's order has lines, so unless a fact is stored, the staged orders describe it too."""
+    is_derived = not any(map(star.is_pinned, (ORDERS, ITEMS, "int_order_items")))
+    return star["stg_orders" if model == ORDERS and is_derived else model]
+
+
 def _in_filtered_months(star: Star, fact: str, grain: str, where: Sequence[Filter]) -> DataFrame:
     """A fact without the stored months in which no day passes the filters on its order date."""
     month, conditions = F.col("order_month"), []
@@ -134,8 +140,8 @@ def _in_filtered_months(star: Star, fact: str, grain: str, where: Sequence[Filte
     return star.in_months(fact, month.isNull() | reduce(and_, conditions))
 
 
-def _partly_summed(rows: DataFrame, sums: Sequence[str]) -> DataFrame:
-    """Once a single key is left to join on, summing the rows first leaves no key hot."""
+def partly_summed(rows: DataFrame, sums: Sequence[str]) -> DataFrame:
+    """Sum at the finest grain that the rows have, so that fewer are joined and no key is hot."""
     if not sums:
         return rows.distinct()
     kept = [column for column in rows.columns if column not in sums]

@@ -95,6 +95,20 @@ def test_all_time_revenue_needs_no_time(star):
     assert rows_of(found) == [("F", 50), ("O", 127)]
 
 
+def test_all_time_revenue_without_a_time_is_that_of_the_last_selected_day(star):
+    def total(*where: Filter) -> list[tuple]:
+        return rows_of(query_metrics(star, ["cumulative_revenue_total"], where=where))
+
+    assert total(since("metric_time", FEBRUARY)) == [(177,)]
+    assert total(since("metric_time", FEBRUARY), until("metric_time", FEBRUARY)) == [(170,)]
+
+
+def test_all_time_revenue_leaves_out_undated_orders(spark, tmp_path):
+    tables = clean_tables(raw_orders=[order(1, JANUARY), order(2, None)])
+    star = Star.open(spark, write_sources(tmp_path, **tables))
+    assert rows_of(query_metrics(star, ["cumulative_revenue_total"])) == [(100,)]
+
+
 @pytest.mark.parametrize("name", ["value", "amount", "copies", "customer_key", "Sales region"])
 def test_result_columns_may_have_any_name(star, name):
     group_by = {name: "customer__region", "date_day": "metric_time__year"}

@@ -13,6 +13,7 @@ from tallyhouse.metrics.slicing import since, until
 from tallyhouse.models import jobs
 from tallyhouse.models.star import MODELS, Star
 from tallyhouse.quality import findings, report
+from tallyhouse.quality.checks import LatestPeriod
 from tallyhouse.quality.dropped_lines import dropped_lines
 from tallyhouse.sources.schemas import SCHEMAS
 from tests.made_up import clean_tables, line, offer, order
@@ -73,6 +74,21 @@ def test_joins_split_their_hot_keys(spark, hot_source, derive, hot_joins):
     assert plan.count("skew=true") >= hot_joins
 
 
+def test_a_hot_customer_is_summed_or_split_before_it_meets_its_row(spark, tmp_path):
+    numbers = range(12_000)
+    tables = clean_tables(raw_customer=[{"c_custkey": n, "c_nationkey": 1} for n in numbers])
+    star = Star.open(spark, write_sources(tmp_path, **tables))
+    items = spark.range(len(numbers), numPartitions=4).selectExpr(
+        "if(id % 3 = 0, 0, id) AS customer_key", "xxhash64(id) AS supplier_key", "id AS quantity"
+    )
+    star.pin("fct_order_items", items)
+    with settings(spark, AS_IF_HUGE):
+        summed = final_plan(query_metrics(star, ["total_items_sold"], ["region"]))
+        split = final_plan(query_metrics(star, ["total_items_sold"], ["region", "supplier_region"]))
+    assert re.search(r"keys=\[customer_key#\d+L\], functions=\[partial_sum", summed)
+    assert re.search(r"skew=true\) \[customer_key", split)
+
+
 def test_no_model_forces_a_broadcast_or_leaves_the_jvm(spark, hot_source):
     with settings(spark, AS_IF_HUGE):
         star = Star.open(spark, hot_source)
@@ -154,7 +170,7 @@ def test_the_source_checks_scan_each_table_once(spark, sample_source):
         jobs.fct_agg_supplier_orders,
         reports.items_by_fulfilment_month,
         reports.monthly_customers,
-        findings.return_rate_alarm,
+        jobs.fct_agg_returned_orders_by_month,
         dashboards.business_pulse,
         estimates.approx_active_customers,
         supply.delivery_timeliness,
@@ -167,7 +183,18 @@ def test_reports_read_the_lines_once_and_never_pair_all_rows(spark, sample_sourc
     assert not re.search("Cartesian|NestedLoop|Python|md5", plan)
 
 
-def test_the_first_pages_need_no_full_sort(spark, sample_source):
-    plan = final_plan(dashboards.browse_pages(spark, sample_source))
-    assert "TakeOrderedAndProject" in plan
-    assert "rangepartitioning" not in plan
+def test_the_newest_period_is_neither_sent_to_one_task_nor_derived_twice(spark, sample_source):
+    on_a_large_table = LatestPeriod("stg_line_items", "quantity", "ship_date", 0)
+    assert "Window" not in final_plan(on_a_large_table.violations(Star.open(spark, sample_source)))
+    assert scans(final_plan(findings.return_rate_alarm(spark, sample_source)), "l") == []
+
+
+def test_order_attributes_cost_no_second_pass_over_the_lines(spark, sample_source):
+    assert len(scans(final_plan(reports.trade_between_regions(spark, sample_source)), "l")) == 1
+
+
+@pytest.mark.parametrize("model", ["fct_order_items", "dim_parts"])
+def test_pages_of_any_model_need_no_full_sort(spark, sample_source, model):
+    found = dashboards.browse_pages(spark, sample_source, model=model, offsets=[0, 50_000])
+    assert "rangepartitioning" not in final_plan(found)
+    assert found.count() == 10
