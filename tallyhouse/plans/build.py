@@ -23,6 +23,8 @@ from tallyhouse.storage.catalog import register_view
 from tallyhouse.storage.warehouse import Warehouse, publish_view
 from tallyhouse.timeline import EXTRACTED_ON, LAST_LOAD, load_time
 
+INCREMENTAL_MODELS = (ORDER_ITEMS, *OFFER_VERSIONS.values())
+
 DEFAULT_SCHEMA = "default"
 # The catalog name that always serves the latest version of the offers.
 LATEST_OFFERS = "int_part_suppliers"

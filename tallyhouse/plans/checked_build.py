@@ -1,13 +1,14 @@
 """Build the warehouse with checks in between, so that bad data does not travel downstream.
 
-A step is a source, a model or the order snapshot, together with the checks on it. A step that fails
-to build, or has a check failing at error level, makes every step downstream of it skip. Warnings
-stop nothing, and neither does a failure on another branch.
+A step is a source, a model or the order snapshot, together with the checks on it. A step that is
+not built, or has an error-level check that has not passed, makes every step downstream of it skip.
+Warnings stop nothing, and neither does a failure on another branch.
 """
 
 from collections.abc import Collection, Sequence
 from dataclasses import replace
 from datetime import datetime
+from hashlib import sha256
 from itertools import chain
 
 from py4j.protocol import Py4JJavaError
@@ -18,8 +19,8 @@ from tallyhouse.concurrency import run_steps
 from tallyhouse.loads.snapshot import SNAPSHOT, snapshot_orders
 from tallyhouse.models.star import MODELS, TABLES, Star
 from tallyhouse.operators.schemas import SchemaError
-from tallyhouse.plans.build import publish_model
-from tallyhouse.plans.outcomes import SKIPPED, SUCCESS, Outcome, OutcomeLog, has_open_work
+from tallyhouse.plans.build import DEFAULT_SCHEMA, INCREMENTAL_MODELS, publish_model
+from tallyhouse.plans.outcomes import SKIPPED, SUCCESS, Outcome, OutcomeLog, blocks, has_open_work
 from tallyhouse.quality.checks import ERROR, WARN, Check
 from tallyhouse.quality.failures import (
     DEVELOPMENT_TARGET,
@@ -28,7 +29,7 @@ from tallyhouse.quality.failures import (
     store_failures,
 )
 from tallyhouse.quality.report import graded_checks
-from tallyhouse.quality.suites import AGGREGATE_CHECKS, ALL_CHECKS
+from tallyhouse.quality.suites import ALL_CHECKS
 from tallyhouse.sources.reader import MissingSourceError, Sources
 from tallyhouse.sources.schemas import RAW_SCHEMAS
 from tallyhouse.storage.warehouse import Warehouse
@@ -51,7 +52,9 @@ class CheckedBuild:
     """The run of the checked build that stands for the time ``run_at``.
 
     Outcomes are stored, so another ``attempt`` at the same run, even from a new process, does only
-    the steps that failed, were skipped or were never reached.
+    the builds and checks that failed, were skipped or were never reached. A model whose check
+    failed is built again only if its sources have changed since, and then from the state that its
+    table had before the run.
     """
 
     def __init__(
@@ -62,6 +65,7 @@ class CheckedBuild:
         checks: Sequence[Check] = ALL_CHECKS,
         full_refresh: bool = False,
         target_name: str = DEVELOPMENT_TARGET,
+        schema: str = DEFAULT_SCHEMA,
     ):
         self._star = Star(sources, run_at.date())
         self._warehouse = warehouse
@@ -69,36 +73,41 @@ class CheckedBuild:
         self._checks = checks
         self._full_refresh = full_refresh
         self._target_name = target_name
+        self._schema = schema
         self._log = OutcomeLog(warehouse, run_at)
         self._latest = self._log.latest()
-        self._attempt = max((each[0].attempt for each in self._latest.values()), default=0)
+        self._attempt = max((outcome.attempt for outcome in self._outcomes()), default=0)
 
     def attempt(self) -> list[Outcome]:
-        """Do the open steps, gather the run's stored failures, and return the new outcomes."""
+        """Do the open work, gather the run's stored failures, and return the new outcomes."""
         self._attempt += 1
         self._star = Star(self._star.sources, self._run_at.date())
-        done = {step for step, outcomes in self._latest.items() if not has_open_work(outcomes)}
-        self._star.pin_stored(self._warehouse, done & TABLES.keys())
-        open_steps = {step: self._needs(step) for step in LINEAGE if step not in done}
+        self._star.pin_stored(self._warehouse, filter(self._is_built, TABLES))
+        open_steps = {step: self._needs(step) for step in LINEAGE if not self._is_done(step)}
         run_steps(self._star.spark, self._run_step, after=open_steps)
 
         central = centralize(self._checks_run(), self._warehouse, self._run_at)
         append_history(central, self._warehouse, self._run_at, self._target_name)
-        return [outcome for step in open_steps for outcome in self._latest[step]]
+        return [outcome for outcome in self._outcomes() if outcome.attempt == self._attempt]
 
     def _run_step(self, step: str) -> None:
-        self._latest[step] = [self._build(step)]
-        self._latest[step] += self._check(step)
-        self._log.add(self._latest[step])
+        outcomes = self._latest.get(step, {})
+        if not self._is_built(step) or self._was_repaired(step):
+            outcomes = self._latest[step] = {step: self._build(step)}
+        settled = {name for name, outcome in outcomes.items() if not has_open_work([outcome])}
+        open_checks = [check for check in self._checks_on(step) if check.name not in settled]
+        outcomes |= {outcome.name: outcome for outcome in self._check(step, open_checks)}
+        self._log.add([each for each in outcomes.values() if each.attempt == self._attempt])
 
     def _build(self, step: str) -> Outcome:
         outcome = Outcome(self._attempt, step, _KINDS[step], step, SUCCESS)
-        blockers = [name for name in LINEAGE[step] if has_open_work(self._latest[name])]
+        blockers = [name for name in LINEAGE[step] if blocks(self._latest[name].values())]
         if blockers:
             return replace(outcome, status=SKIPPED, detail=f"after {', '.join(blockers)}")
         try:
+            outcome = replace(outcome, sources=self._stamp(step))
             if step in MODELS:
-                publish_model(self._star, self._warehouse, step, None, self._full_refresh)
+                self._publish(step)
             elif step == SNAPSHOT:
                 snapshot_orders(self._star["raw_orders"], self._warehouse, self._run_at)
             else:
@@ -107,12 +116,24 @@ class CheckedBuild:
             return _failed(outcome, error)
         return outcome
 
-    def _check(self, step: str) -> list[Outcome]:
+    def _publish(self, model: str) -> None:
+        """Loading on top of this run's own load would start at a later mark, and lose rows."""
+        full_refresh = self._full_refresh
+        if model in INCREMENTAL_MODELS and not full_refresh:
+            table = self._warehouse.table(model)
+            before = self._log.state_before_the_run(table)
+            if before:
+                table.point_to(before)
+            full_refresh = not before
+        self._star.unpin(model)
+        publish_model(self._star, self._warehouse, model, None, full_refresh, self._schema)
+
+    def _check(self, step: str, checks: Sequence[Check]) -> list[Outcome]:
         outcomes = {
-            check: Outcome(self._attempt, step, "check", check.name, SKIPPED)
-            for check in self._checks_on(step)
+            check: Outcome(self._attempt, step, "check", check.name, SKIPPED, check.severity)
+            for check in checks
         }
-        runnable = [check for check in outcomes if all(map(self._is_built, check.reads))]
+        runnable = [check for check in checks if all(map(self._is_built, check.reads))]
         try:
             store_failures(self._star, runnable, self._warehouse)
             for check, (failures, status) in graded_checks(self._star, runnable).items():
@@ -130,15 +151,36 @@ class CheckedBuild:
         return {*LINEAGE[step], *compared} - {step}
 
     def _is_built(self, step: str) -> bool:
-        return self._latest[step][0].status == SUCCESS
+        return step in self._latest and self._latest[step][step].status == SUCCESS
+
+    def _is_done(self, step: str) -> bool:
+        return step in self._latest and not has_open_work(self._latest[step].values())
+
+    def _was_repaired(self, step: str) -> bool:
+        """Whether a check has held a step up and one of the step's sources has changed since."""
+        outcomes = self._latest[step]
+        try:
+            return blocks(outcomes.values()) and outcomes[step].sources != self._stamp(step)
+        except _STEP_FAILURES:
+            return True
+
+    def _stamp(self, step: str) -> str:
+        stamps = (self._star.sources.stamp(name) for name in sorted(_sources_of(step)))
+        return sha256("".join(stamps).encode()).hexdigest()
+
+    def _outcomes(self) -> list[Outcome]:
+        return list(chain.from_iterable(self._latest.get(step, {}).values() for step in LINEAGE))
 
     def _checks_run(self) -> list[Check]:
         """The checks that have been counted in this run so far."""
-        outcomes = chain.from_iterable(self._latest.values())
-        counted = {outcome.name for outcome in outcomes if outcome.failures is not None}
+        counted = {outcome.name for outcome in self._outcomes() if outcome.failures is not None}
         return [check for check in self._checks if check.name in counted]
 
 
+def _sources_of(step: str) -> set[str]:
+    return {step} if step in RAW_SCHEMAS else set().union(*map(_sources_of, LINEAGE[step]))
+
+
 def _failed(outcome: Outcome, error: Exception) -> Outcome:
     return replace(outcome, status=ERROR, detail=str(error).strip().partition("\n")[0])
 
@@ -148,17 +190,17 @@ def as_warnings(checks: Sequence[Check], names: Collection[str]) -> list[Check]:
     return [replace(check, severity=WARN) if check.name in names else check for check in checks]
 
 
-def rehearse_checked_build(
-    spark: SparkSession, source: str, run_at: datetime = EXTRACTED_AT
+def run_checked_build(
+    spark: SparkSession,
+    source: str,
+    target: str | None = None,
+    run_at: datetime = EXTRACTED_AT,
+    tolerated: Collection[str] = (),
 ) -> DataFrame:
-    """Show what the declared checks block, and what a build that tolerates dirty rows would give.
+    """Make one attempt at a checked build, and list the outcomes of all attempts at that run.
 
-    The first attempt is strict. The second retries only what that left open, with all checks below
-    the aggregates as warnings. Both write to a new folder, never to a warehouse that is in use.
-    Returns the outcome of every step and check in each attempt.
+    The checks named in ``tolerated`` only warn. To retry, call again with the same target and time.
     """
-    sources, warehouse = Sources(spark, source), Warehouse(spark)
-    if has_open_work(CheckedBuild(sources, warehouse, run_at).attempt()):
-        tolerated = [check.name for check in ALL_CHECKS if check not in AGGREGATE_CHECKS]
-        CheckedBuild(sources, warehouse, run_at, as_warnings(ALL_CHECKS, tolerated)).attempt()
+    warehouse, checks = Warehouse(spark, target), as_warnings(ALL_CHECKS, tolerated)
+    CheckedBuild(Sources(spark, source), warehouse, run_at, checks).attempt()
     return OutcomeLog(warehouse, run_at).read()

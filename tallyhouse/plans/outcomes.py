@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 
 from tallyhouse.quality.checks import ERROR
 from tallyhouse.storage.files import Folder
+from tallyhouse.storage.table import State, Table
 from tallyhouse.storage.warehouse import Warehouse
 
 SUCCESS, SKIPPED = "success", "skipped"
@@ -16,28 +17,38 @@ SUCCESS, SKIPPED = "success", "skipped"
 
 @dataclass(frozen=True)
 class Outcome:
-    """What became of a step, or of the check ``name`` on it, in one attempt at a run."""
+    """What became of a step's build, or of the check ``name`` on it, in one attempt at a run.
+
+    ``sources`` is a digest of the state of the sources that a step was built from.
+    """
 
     attempt: int
     step: str
     kind: str
     name: str
     status: str
+    severity: str = ERROR
     failures: int | None = None
     detail: str | None = None
+    sources: str | None = None
 
 
 _COLUMNS = (
-    "attempt int, step string, kind string, name string, status string, failures bigint, "
-    "detail string"
+    "attempt int, step string, kind string, name string, status string, severity string, "
+    "failures bigint, detail string"
 )
 
 
 def has_open_work(outcomes: Iterable[Outcome]) -> bool:
-    """Whether anything failed at error level or was skipped."""
+    """Whether anything failed at error level or was skipped, so that a retry has work to do."""
     return any(outcome.status in (ERROR, SKIPPED) for outcome in outcomes)
 
 
+def blocks(outcomes: Iterable[Outcome]) -> bool:
+    """Whether open work holds up the steps downstream. A check that only warns never does."""
+    return has_open_work(outcome for outcome in outcomes if outcome.severity == ERROR)
+
+
 class OutcomeLog:
     """One run's outcomes. Each step's are stored as it ends, so a killed run loses none."""
 
@@ -47,19 +58,29 @@ class OutcomeLog:
         self._folder = Folder(self._spark, f"{warehouse.location}/build_outcomes/{run}")
 
     def add(self, outcomes: Sequence[Outcome]) -> None:
-        """Store the outcomes of one step in one attempt."""
-        lines = "\n".join(json.dumps(asdict(outcome)) for outcome in outcomes)
-        self._folder.create_text(f"{outcomes[0].attempt:04d}-{outcomes[0].step}.json", lines)
-
-    def latest(self) -> dict[str, list[Outcome]]:
-        """For each step, its outcomes in the last attempt that reached it."""
-        by_step = {}
+        """Store the new outcomes of one step in one attempt."""
+        if outcomes:
+            lines = "\n".join(json.dumps(asdict(outcome)) for outcome in outcomes)
+            self._folder.create_text(f"{outcomes[0].attempt:04d}-{outcomes[0].step}.json", lines)
+
+    def latest(self) -> dict[str, dict[str, Outcome]]:
+        """For each step, the last outcome of its build and of each check since, by their names."""
+        by_step: dict[str, dict[str, Outcome]] = {}
         for name in self._folder.names("*.json"):
-            lines = self._folder.read_text(name).splitlines()
-            outcomes = [Outcome(**json.loads(line)) for line in lines]
-            by_step[outcomes[0].step] = outcomes
+            for line in self._folder.read_text(name).splitlines():
+                outcome = Outcome(**json.loads(line))
+                earlier = {} if outcome.name == outcome.step else by_step[outcome.step]
+                by_step[outcome.step] = earlier | {outcome.name: outcome}
         return by_step
 
+    def state_before_the_run(self, table: Table) -> State | None:
+        """A table's state when this was first asked in the run. None if it did not exist then."""
+        name = f"{table.name}.before"
+        if not self._folder.exists(name):
+            self._folder.create_text(name, json.dumps(table.exists() and asdict(table.state())))
+        fields = json.loads(self._folder.read_text(name))
+        return State(**fields) if fields else None
+
     def read(self) -> DataFrame:
         """The outcomes of all attempts."""
         return self._spark.read.json(self._folder.location, _COLUMNS, pathGlobFilter="*.json")

@@ -4,6 +4,7 @@ import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, replace
 from functools import lru_cache
+from urllib.parse import unquote
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
@@ -56,6 +57,12 @@ class Sources:
         """A name for the run that processes this state."""
         return f"load-{self.load_no}"
 
+    def stamp(self, name: str) -> str:
+        """A text that changes when a source is read in another state or its files are replaced."""
+        files = sorted(self[name].inputFiles())
+        newest = files and Folder(self.spark, unquote(files[-1])).modified_at("")
+        return repr((self.load_no, files, newest))
+
     def after_load(self, load_no: int) -> "Sources":
         return replace(self, load_no=load_no)
 

@@ -2,25 +2,39 @@ import sys
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
 
+import duckdb
 import pytest
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from tallyhouse.analytics.dashboards import business_pulse
+from tallyhouse.loads.order_items import load_order_items
 from tallyhouse.metrics.reports import trade_between_regions, weekly_customers
-from tallyhouse.models.star import MODELS, TABLES
+from tallyhouse.models.jobs import int_part_suppliers_v1
+from tallyhouse.models.star import MODELS, TABLES, Star
 from tallyhouse.operators.schemas import SchemaError
 from tallyhouse.plans.build import refresh_warehouse
-from tallyhouse.plans.checked_build import LINEAGE, CheckedBuild, rehearse_checked_build
+from tallyhouse.plans.catalog import MARTS, publish_catalog
+from tallyhouse.plans.checked_build import LINEAGE, CheckedBuild, run_checked_build
 from tallyhouse.plans.outcomes import has_open_work
-from tallyhouse.quality.checks import WARN, NonNegative, NotNull
+from tallyhouse.quality.checks import ERROR, WARN, NonNegative, NotNull, Relationship, Unique
 from tallyhouse.quality.failures import CENTRAL_TABLE, HISTORY_TABLE
-from tallyhouse.quality.report import core_checks_report
-from tallyhouse.quality.suites import ALL_CHECKS
+from tallyhouse.quality.report import aggregate_checks_report, core_checks_report
+from tallyhouse.quality.suites import AGGREGATE_CHECKS, ALL_CHECKS
 from tallyhouse.sources.reader import Sources
 from tallyhouse.specifications import specification
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.timeline import EXTRACTED_AT, EXTRACTED_ON
 from tests.made_up import clean_tables, dirty_tables, order
-from tests.support import assert_matches_sql, failing, rows_of, write_sources
+from tests.support import (
+    assert_matches_sql,
+    failing,
+    rows_of,
+    run_sql,
+    write_source_file,
+    write_sources,
+)
 
 NEGATIVE_ORDERS = [order(key, date(2025, 1, 1), o_totalprice=Decimal(-1)) for key in (1, 2)]
 
@@ -35,7 +49,9 @@ def break_model(monkeypatch, name, damage) -> None:
     monkeypatch.setitem(MODELS, name, damaged)
 
 
-def test_built_tables_and_reports_from_them_match_their_specifications(spark, tmp_path, warehouse):
+def test_built_tables_and_reports_from_them_match_their_specifications(
+    spark, tmp_path, warehouse, monkeypatch
+):
     source = write_sources(tmp_path, **dirty_tables(seed=2))
     refresh_warehouse(Sources(spark, source), warehouse, EXTRACTED_ON, full_refresh=True)
     for name in TABLES.keys() - {"time_spine_hourly", "time_spine_daily"}:
@@ -43,7 +59,9 @@ def test_built_tables_and_reports_from_them_match_their_specifications(spark, tm
     assert spark.table("fct_orders").count() == warehouse.table("fct_orders").read().count()
 
     no_sources = str(tmp_path / "nowhere")
-    for report in (trade_between_regions, weekly_customers, business_pulse, core_checks_report):
+    monkeypatch.delattr(Scratch, "save")
+    check_reports = core_checks_report, aggregate_checks_report
+    for report in (trade_between_regions, weekly_customers, business_pulse, *check_reports):
         result = report(spark, no_sources, built=warehouse.location)
         assert_matches_sql(result, source, specification(report.__name__))
 
@@ -135,11 +153,74 @@ def test_a_missing_source_is_an_outcome_and_failures_are_kept_once(spark, tmp_pa
         assert dict(rows_of(counts)) == {check.name: 2 for check in checks}
 
 
-def test_the_rehearsal_builds_everything_once_dirty_rows_are_tolerated(spark, sample_source):
-    outcomes = rehearse_checked_build(spark, sample_source).collect()
-    built = [row.step for row in outcomes if row.status == "success"]
-    redone = {row.step for row in outcomes if row.status == "error" and row.attempt == 1}
-    assert sorted(built) == sorted([*LINEAGE, *redone])
+def test_a_retry_never_defeats_a_check_and_a_repair_starts_from_before_the_run(
+    spark, tmp_path, warehouse
+):
+    def attempt(sources: Sources) -> dict[str, str]:
+        outcomes = CheckedBuild(sources, warehouse, EXTRACTED_AT, [unique]).attempt()
+        return {outcome.name: outcome.status for outcome in outcomes}
+
+    unique, lines = Unique("int_order_items", "order_item_key"), warehouse.table("int_order_items")
+    load_order_items(Star(sources_of(spark, tmp_path / "first")), warehouse)
+    march, april = order(2, date(2025, 3, 1)), order(2, date(2025, 4, 1))
+    twice = sources_of(spark, tmp_path / "second", raw_orders=[march, april])
+    assert attempt(twice)[unique.name] == "error"
+
+    failed, retried = lines.state(), attempt(twice)
+    assert (retried[unique.name], retried["fct_orders"]) == ("error", "skipped")
+    assert "int_order_items" not in retried
+    assert (lines.state(), lines.read().count()) == (failed, 3)
+
+    repaired = attempt(sources_of(spark, tmp_path / "second", raw_orders=[march]))
+    assert (repaired[unique.name], repaired["fct_orders"]) == ("pass", "success")
+    assert rows_of(lines.read().select("order_date")) == [(date(2025, 1, 1),), (date(2025, 3, 1),)]
+
+
+@pytest.mark.parametrize(("severity", "downstream"), [(WARN, "success"), (ERROR, "skipped")])
+def test_a_skipped_check_blocks_only_at_error_level(
+    spark, tmp_path, warehouse, severity, downstream
+):
+    for table, rows in clean_tables().items():
+        if table != "raw_customer":
+            write_source_file(tmp_path / f"{table}.parquet", table, rows)
+    known = Relationship("raw_orders", "o_custkey", "raw_customer", "c_custkey", severity=severity)
+    build = CheckedBuild(Sources(spark, str(tmp_path)), warehouse, EXTRACTED_AT, [known])
+    status = {outcome.name: outcome.status for outcome in build.attempt()}
+    assert status[known.name] == status["dim_customers"] == "skipped"
+    assert status["fct_order_items"] == status["orders_snapshot"] == downstream
+
+
+def test_a_retry_that_tolerates_dirty_rows_builds_the_rest(spark, sample_source, warehouse):
+    run_checked_build(spark, sample_source, warehouse.location)
+    tolerated = [check.name for check in ALL_CHECKS if check not in AGGREGATE_CHECKS]
+    retry = run_checked_build(spark, sample_source, warehouse.location, tolerated=tolerated)
+    outcomes = retry.collect()
+    assert sorted(row.step for row in outcomes if row.status == "success") == sorted(LINEAGE)
     assert {row.attempt for row in outcomes if row.status == "skipped"} == {1}
     errors = {row.step for row in outcomes if row.status == "error" and row.attempt == 2}
     assert errors and all(step.startswith("fct_agg_") for step in errors)
+
+
+def test_the_catalog_serves_the_marts_to_plain_sql_and_other_tools(spark, tmp_path, warehouse):
+    publish_catalog(spark, write_sources(tmp_path / "empty"), warehouse.location, "shared")
+    assert spark.sql("SELECT count(order_key) FROM shared.fct_orders").first()[0] == 0
+
+    source = write_sources(tmp_path / "dirty", **dirty_tables(seed=2))
+    dictionary, expected = publish_catalog(spark, source, warehouse.location, "shared"), []
+    for name in (*MARTS, "int_part_suppliers"):
+        rows = run_sql(source, specification(name if name in MARTS else f"{name}_v2"))
+        deprecated_on = date(2026, 9, 30) if name.endswith("_v1") else None
+        for field in from_arrow_schema(rows.schema, prefer_timestamp_ntz=True):
+            counts = len(rows), rows[field.name].null_count
+            kind = field.dataType.simpleString()
+            expected.append((name, field.name, kind, *counts, deprecated_on))
+    assert rows_of(dictionary) == sorted(expected)
+
+    details = {row[0]: row[1] for row in spark.sql("DESCRIBE EXTENDED shared.fct_orders").collect()}
+    files = Path(details["Location"].removeprefix("file:"), "*", "*.parquet")
+    assert len(duckdb.read_parquet(str(files))) == spark.table("shared.fct_orders").count() > 0
+
+
+def test_choosing_the_first_offer_version_warns(spark, tmp_path):
+    with pytest.warns(FutureWarning, match="2026-09-30"):
+        int_part_suppliers_v1(spark, write_sources(tmp_path))
