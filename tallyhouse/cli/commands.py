@@ -4,27 +4,32 @@ import inspect
 from argparse import Namespace
 from collections.abc import Sequence
 from dataclasses import replace
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.cli.catalogue import standalone_jobs
+from tallyhouse.loads.offer_history import OFFER_HISTORY
 from tallyhouse.loads.offers import load_offers
 from tallyhouse.loads.order_items import backfill_order_items, load_order_items
-from tallyhouse.loads.snapshot import REJECTS, snapshot_orders
+from tallyhouse.loads.snapshot import ORDER_HISTORY
 from tallyhouse.metrics.exports import export_saved_query
 from tallyhouse.metrics.query import query_metrics
 from tallyhouse.metrics.slicing import one_of, since, until
 from tallyhouse.models.intermediate import OFFER_VERSIONS
-from tallyhouse.models.star import MODELS, TABLES, Star
+from tallyhouse.models.star import MODELS, TABLES, Star, warn_if_deprecated
 from tallyhouse.operators.paging import pages
 from tallyhouse.plans.build import model_sizes, refresh_warehouse
+from tallyhouse.plans.catalog import publish_marts
 from tallyhouse.plans.checked_build import CheckedBuild, as_warnings
-from tallyhouse.plans.outcomes import has_open_work
+from tallyhouse.plans.outcomes import blocks
 from tallyhouse.quality.checks import Check
 from tallyhouse.quality.failures import record_failures
 from tallyhouse.quality.freshness import freshness_report
 from tallyhouse.quality.gate import publish_if_passing, staging_gates
+from tallyhouse.quality.reconciliation import MART_RECONCILIATIONS
 from tallyhouse.quality.report import QualityError, quality_report, raise_on_errors
+from tallyhouse.quality.shipping_rules import SHIPPING_RULES
 from tallyhouse.quality.suites import ALL_CHECKS, SUITES
 from tallyhouse.quality.text_limits import contract_report
 from tallyhouse.sources.reader import Sources
@@ -32,6 +37,9 @@ from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.warehouse import Warehouse, publish_view
 from tallyhouse.streaming.runner import Pace
 
+HISTORIES = {"raw_orders": ORDER_HISTORY, "raw_partsupp": OFFER_HISTORY}
+CHECK_SUITES = SUITES | {"shipping": SHIPPING_RULES, "reconciliation": MART_RECONCILIATIONS}
+
 
 class Commands:
     """One public method for each command. Its docstring is the command's help."""
@@ -41,12 +49,15 @@ class Commands:
         self.args = args
         self.sources = Sources(spark, args.source, args.load)
         self.warehouse = Warehouse(spark, args.target)
-        self.star = Star(self.sources, args.as_of.date())
-        self.run_name = f"{args.as_of.isoformat()}/{self.sources.state_name}"
+        self.as_of = args.as_of or datetime.now().replace(microsecond=0)
+        self.star = Star(self.sources, self.as_of.date())
+        self.run_name = f"{self.as_of.isoformat()}/{self.sources.state_name}"
 
     def _built_star(self) -> Star:
         """Models come from the target where it has them, and from the sources otherwise."""
         self.star.pin_stored(self.warehouse, TABLES)
+        if not self.args.as_of:
+            self.star.use_stored_calendar()
         return self.star
 
     def _output(self, rows: DataFrame) -> None:
@@ -65,32 +76,38 @@ class Commands:
             checks = [replace(check, store_failures=True) for check in checks]
         return as_warnings(checks, self.args.warn)
 
+    def _refresh(self, run: str | None, full_refresh: bool) -> None:
+        as_of, schema = self.as_of.date(), self.args.schema
+        star = refresh_warehouse(self.sources, self.warehouse, as_of, run, full_refresh, schema)
+        self._output(model_sizes(star))
+
     def build(self) -> None:
         """Build all models from scratch."""
-        as_of = self.args.as_of.date()
-        star = refresh_warehouse(self.sources, self.warehouse, as_of, full_refresh=True)
-        self._output(model_sizes(star))
+        self._refresh(run=None, full_refresh=True)
 
     def refresh(self) -> None:
         """Advance the incremental tables and rebuild the other models from them."""
-        as_of, full_refresh = self.args.as_of.date(), self.args.full_refresh
-        star = refresh_warehouse(self.sources, self.warehouse, as_of, self.run_name, full_refresh)
-        self._output(model_sizes(star))
+        self._refresh(self.run_name, self.args.full_refresh)
+
+    def catalog(self) -> None:
+        """Rebuild the marts as catalog tables, and show their data dictionary."""
+        self._output(publish_marts(self.star, self.warehouse, self.args.schema))
 
     def checked_build(self) -> None:
         """Build with checks in between. Repeat with the same --as-of to retry what is open."""
         outcomes = CheckedBuild(
             self.sources,
             self.warehouse,
-            self.args.as_of,
+            self.as_of,
             self._configured(ALL_CHECKS),
             self.args.full_refresh,
             self.args.target_name,
+            self.args.schema,
         ).attempt()
         for outcome in outcomes:
             print(f"{outcome.status:8} {outcome.name} {outcome.detail or outcome.failures or ''}")
-        if has_open_work(outcomes):
-            raise QualityError(f"steps are open; retry with --as-of {self.args.as_of.isoformat()}")
+        if blocks(outcomes):
+            raise QualityError(f"steps are open; retry with --as-of {self.as_of.isoformat()}")
 
     def load_order_items(self) -> None:
         """Upsert the priced lines of orders at or after the stored high-water mark."""
@@ -99,6 +116,7 @@ class Commands:
     def load_offers(self) -> None:
         """Add the offers that the stored offer table does not have."""
         name = OFFER_VERSIONS[self.args.version]
+        warn_if_deprecated(name)
         load_offers(self.warehouse.table(name), self.star[name], None, self.args.full_refresh)
 
     def backfill(self) -> None:
@@ -106,10 +124,13 @@ class Commands:
         backfill_order_items(self.star, self.warehouse, self.args.first, self.args.last)
 
     def snapshot(self) -> None:
-        """Bring the order history up to the sources, and count the rejected rows by reason."""
-        run_at, close_deleted = self.args.as_of, not self.args.keep_deleted
-        snapshot_orders(self.sources["raw_orders"], self.warehouse, run_at, close_deleted)
-        rejects = self.warehouse.table(REJECTS).read().where(f"run_at = TIMESTAMP_NTZ '{run_at}'")
+        """Bring a source's history up to date, and count the rejected rows by reason."""
+        args, usual = self.args, HISTORIES[self.args.of]
+        updated_at = args.updated_at or usual.updated_at
+        history = replace(usual, updated_at=updated_at, close_deleted=not args.keep_deleted)
+        history.take(self.sources[args.of], self.warehouse, self.as_of)
+        of_this_run = f"run_at = TIMESTAMP_NTZ '{self.as_of}'"
+        rejects = self.warehouse.table(history.rejects).read().where(of_this_run)
         self._output(rejects.groupBy("reason").count())
 
     def compact(self) -> None:
@@ -120,10 +141,10 @@ class Commands:
 
     def check(self) -> None:
         """Grade suites of checks, and fail if a check fails at error level."""
-        checks = self._configured([check for name in self.args.suites for check in SUITES[name]])
-        star = self._built_star()
+        named = [check for name in self.args.suites for check in CHECK_SUITES[name]]
+        checks, star = self._configured(named), self._built_star()
         if self.args.target:
-            record_failures(star, checks, self.warehouse, self.args.as_of, self.args.target_name)
+            record_failures(star, checks, self.warehouse, self.as_of, self.args.target_name)
         self._enforce(quality_report(star, checks))
 
     def contracts(self) -> None:
@@ -132,11 +153,11 @@ class Commands:
 
     def freshness(self) -> None:
         """Grade the age of each source, and fail if one is past its error limit."""
-        self._enforce(freshness_report(self.sources, [self.args.as_of]))
+        self._enforce(freshness_report(self.sources, [self.as_of]))
 
     def gate(self) -> None:
         """Store a staging model if its gate passes."""
-        model, checks = staging_gates(self.args.as_of)[self.args.name]
+        model, checks = staging_gates(self.as_of)[self.args.name]
         publish_if_passing(self.star, checks, model, self.warehouse)
 
     def metrics(self) -> None:
@@ -156,6 +177,7 @@ class Commands:
 
     def page(self) -> None:
         """Show a stable page of a model."""
+        warn_if_deprecated(self.args.model)
         self._output(pages(self._built_star()[self.args.model], self.args.size, [self.args.offset]))
 
     def sql(self) -> None:

@@ -8,7 +8,7 @@ from datetime import date, datetime
 from pyspark.sql import SparkSession
 
 from tallyhouse.cli.catalogue import describe_jobs, standalone_jobs
-from tallyhouse.cli.commands import Commands
+from tallyhouse.cli.commands import CHECK_SUITES, HISTORIES, Commands
 from tallyhouse.functions.dates import GRAINS
 from tallyhouse.metrics.definitions import ENTITIES, METRICS
 from tallyhouse.metrics.exports import SAVED_QUERIES
@@ -16,10 +16,11 @@ from tallyhouse.metrics.slicing import MetricRequestError
 from tallyhouse.models.intermediate import LATEST_OFFER_VERSION, OFFER_VERSIONS
 from tallyhouse.models.star import MODELS
 from tallyhouse.operators.schemas import SchemaError
+from tallyhouse.plans.build import DEFAULT_SCHEMA
 from tallyhouse.quality.failures import DEVELOPMENT_TARGET
 from tallyhouse.quality.gate import GateError, staging_gates
 from tallyhouse.quality.report import QualityError
-from tallyhouse.quality.suites import ALL_CHECKS, SUITES
+from tallyhouse.quality.suites import ALL_CHECKS
 from tallyhouse.session import build_session
 from tallyhouse.sources.reader import MissingSourceError
 from tallyhouse.timeline import EXTRACTED_AT
@@ -40,8 +41,8 @@ def _state_options(command: ArgumentParser) -> None:
     command.add_argument(
         "--as-of",
         type=datetime.fromisoformat,
-        default=datetime.now().replace(microsecond=0),
-        help="the time that the run stands for; give a restart the same one (default: now)",
+        help="the time that the run stands for; give a restart the same one. Without it, a run"
+        " stands for now and reports use the stored calendar",
     )
 
 
@@ -49,6 +50,10 @@ def _refresh_options(command: ArgumentParser) -> None:
     command.add_argument("--full-refresh", action="store_true", help="discard incremental state")
 
 
+def _catalog_options(command: ArgumentParser) -> None:
+    command.add_argument("--schema", default=DEFAULT_SCHEMA, help="of the tables in the catalog")
+
+
 def _check_options(command: ArgumentParser) -> None:
     command.add_argument("--store-failures", action="store_true", help="of every check")
     command.add_argument(
@@ -107,9 +112,10 @@ def _parser() -> ArgumentParser:
             add_options(command)
         return command
 
-    add(Commands.build, _state_options)
-    add(Commands.refresh, _state_options, _refresh_options)
-    add(Commands.checked_build, _state_options, _refresh_options, _check_options)
+    add(Commands.build, _state_options, _catalog_options)
+    add(Commands.refresh, _state_options, _catalog_options, _refresh_options)
+    add(Commands.checked_build, _state_options, _catalog_options, _refresh_options, _check_options)
+    add(Commands.catalog, _state_options, _catalog_options)
 
     add(Commands.load_order_items, _state_options, _refresh_options)
     offers = add(Commands.load_offers, _state_options, _refresh_options)
@@ -118,11 +124,13 @@ def _parser() -> ArgumentParser:
     backfill.add_argument("first", type=date.fromisoformat)
     backfill.add_argument("last", type=date.fromisoformat)
     snapshot = add(Commands.snapshot, _state_options)
+    snapshot.add_argument("--of", choices=HISTORIES, default="raw_orders")
+    snapshot.add_argument("--updated-at", help="a column or SQL expression: when a row changed")
     snapshot.add_argument("--keep-deleted", action="store_true", help="leave their versions open")
     add(Commands.compact, _state_options).add_argument("table")
 
     check = add(Commands.check, _state_options, _check_options, stores=False)
-    check.add_argument("suites", nargs="+", choices=SUITES)
+    check.add_argument("suites", nargs="+", choices=CHECK_SUITES)
     add(Commands.contracts, _state_options, stores=False)
     add(Commands.freshness, _state_options, stores=False)
     add(Commands.gate, _state_options).add_argument("name", choices=staging_gates(EXTRACTED_AT))

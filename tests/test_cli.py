@@ -32,6 +32,10 @@ def test_build_refresh_and_query(run, warehouse, capsys):
     assert run("export --only monthly_revenue_summary") == 0
     assert warehouse.table("semantic_layer.monthly_revenue_summary").read().count() == 3
 
+    assert run("export --only cumulative_revenue") == 0
+    exported_days = warehouse.table("semantic_layer.cumulative_revenue").read().select("date_day")
+    assert rows_of(exported_days)[-1] == (date(2025, 12, 26),)
+
     assert run("sql 'SELECT max(order_key) AS n FROM fct_orders' --into n") == 0
     assert rows_of(warehouse.table("n").read()) == [(3,)]
 
@@ -48,7 +52,9 @@ def test_single_loads(run, warehouse):
 
     assert run("backfill 2025-03-01 2025-03-31 --load 1") == 0
     assert run("compact int_order_items") == 0
-    assert run("load-offers --version 1") == 0
+    with pytest.warns(FutureWarning, match="deprecated"):
+        assert run("load-offers --version 1") == 0
+    assert run("snapshot --of raw_partsupp --updated-at 'date(loaded_at)'") == 0
     assert run("snapshot --load 1") == 0
     sizes = {"int_order_items": 3, "int_part_suppliers_v1": 1, "orders_snapshot": 3}
     assert {name: warehouse.table(name).read().count() for name in sizes} == sizes
@@ -61,6 +67,8 @@ def test_single_loads(run, warehouse):
         ("check staging --load 1", "total_price"),
         ("check staging --load 1 --warn stg_orders_total_price_non_negative", None),
         ("checked-build --load 1 --as-of 2025-11-27", "retry with --as-of 2025-11-27"),
+        ("check shipping reconciliation", None),
+        ("catalog --schema from_the_command_line", None),
         ("compact nothing", "there is no table"),
         ("contracts", None),
         ("freshness --as-of 2025-12-01", None),
