@@ -53,11 +53,12 @@ def find_contamination(
     return with_fields(found, summary, packed_in="row")
 
 
-def drop_contaminated(documents: DataFrame, benchmark: DataFrame, **options) -> DataFrame:
+def drop_contaminated(
+    documents: DataFrame, benchmark: DataFrame, window: int = 10, text: str = "text"
+) -> DataFrame:
     """The documents, unchanged, in which ``find_contamination`` hits no word."""
-    text = options.pop("text", "text")
     packed = documents.select(F.struct("*").alias("document"), F.col(text).alias("text"))
-    found = find_contamination(packed, benchmark, **options)
+    found = find_contamination(packed, benchmark, window)
     return found.where(F.size("hit_spans") == 0).select("document.*")
 
 

@@ -6,6 +6,7 @@
     benchmark.parquet    item_id, text
     labels.parquet       doc_id, quality (0 or 1), toxic (0 or 1)
     pages.parquet        page_id, url, html
+    transcripts.parquet  transcript, and for the labelled ones its openings: role and line
 """
 
 import os
@@ -24,6 +25,7 @@ from tallyhouse.llm.sharding import write_shards
 from tallyhouse.llm.simhash import Likeness, group_near_copies
 from tallyhouse.llm.token_counts import count_tokens, page_sections
 from tallyhouse.llm.tokenizer import Vocabulary
+from tallyhouse.llm.transcripts import fit_speaker_model, parse_transcripts
 from tallyhouse.llm.warc import read_archive, write_archive
 from tallyhouse.llm.words import words_of
 from tallyhouse.operators.joins import skew_join
@@ -96,6 +98,13 @@ def section_token_counts(
     )
 
 
+def formatted_chats(spark: SparkSession, corpus: str) -> DataFrame:
+    """Learn from the labelled transcripts, and give the turns and the ChatML of all of them."""
+    transcripts = read_table(spark, corpus, "transcripts")
+    model = fit_speaker_model(transcripts.where("openings IS NOT NULL"))
+    return parse_transcripts(transcripts, model).drop("transcript", "openings")
+
+
 def near_copy_groups(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's SimHash in hex, and the least id among its near copies."""
     groups = group_near_copies(read_table(spark, corpus, "documents"), NEAR_COPIES)

@@ -8,13 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-COPIES_PER_TASK = 50_000
+from tallyhouse.functions.dates import EXACT_JSON_TIMES
 
-_EXACT_TIMES = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-    "timeZone": "UTC",
-}
+COPIES_PER_TASK = 50_000
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -36,7 +32,7 @@ def with_fields(rows: DataFrame, struct: Column, packed_in: str | None = None) -
 
 def row_text() -> Column:
     """A whole row as text. Rows that differ in any column have different texts."""
-    return F.to_json(F.struct("*"), _EXACT_TIMES)
+    return F.to_json(F.struct("*"), EXACT_JSON_TIMES)
 
 
 def row_key() -> Column:

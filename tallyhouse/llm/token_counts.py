@@ -11,8 +11,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
 
-from tallyhouse.llm.rows import with_fields
+from tallyhouse.llm.rows import let, with_fields
 from tallyhouse.llm.tokenizer import Spans, Vocabulary
 
 Crossing = Literal["first", "last", "most"]
@@ -60,11 +61,13 @@ def count_tokens(
             ]
             yield pa.array(counts, _COUNTS)
 
-    entry = "struct<section string, chars bigint, tokens bigint, crossing_tokens bigint>"
+    def with_total(counts: Column) -> Column:
+        total = F.aggregate(counts, F.lit(0).cast("bigint"), lambda n, part: n + part["tokens"])
+        return F.struct(total.alias("n_tokens"), counts.alias("section_tokens"))
+
     content = F.coalesce(text.cast("string"), F.lit("")).cast("binary")
-    counts = F.arrow_udf(count, f"array<{entry}>")(content, F.array_compact(sections))
-    total = F.aggregate(counts, F.lit(0).cast("bigint"), lambda n, part: n + part["tokens"])
-    return with_fields(documents, F.struct(total.alias("n_tokens"), counts.alias("section_tokens")))
+    counted = F.arrow_udf(count, from_arrow_type(_COUNTS))(content, F.array_compact(sections))
+    return with_fields(documents, let(counted, with_total))
 
 
 def attribute(tokens: Spans, length: int, sections: Sequence[dict], crossing: Crossing) -> list:
