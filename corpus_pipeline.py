@@ -5,12 +5,15 @@ corpus's other tables. All but the last return rows of their input unchanged, wh
 Null and empty texts, null ids, repeated rows and empty tables are treated as each operator states.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.llm import jobs
 from tallyhouse.llm.decontamination import drop_contaminated
 from tallyhouse.llm.quality_classifier import drop_low_grades
 from tallyhouse.llm.simhash import drop_near_copies
+from tallyhouse.session import build_session
 from tallyhouse.storage.scratch import Scratch
 
 
@@ -35,9 +38,11 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return jobs.training_mix(docs).whole_documents(docs)
 
 
-def shard(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Shuffle all rows, repeats included, into shards; adds ``shard``, ``bucket`` and ``slot``."""
-    return jobs.training_shards(docs)
+def shard(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, target: str | None = None
+) -> DataFrame:
+    """Write all rows, repeats included, as Parquet shards, and read them back with their places."""
+    return jobs.training_shards(docs, target)
 
 
 STAGES = [
@@ -49,10 +54,23 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's documents, storing each result in the shared folder."""
-    scratch = Scratch(spark)
+def run(spark: SparkSession, sf_dir: str, target: str | None = None) -> DataFrame:
+    """Apply the stages to the folder's documents, and read the shards back.
+
+    What each stage keeps is stored in the shared folder, so that losing an executor repeats only
+    the stage at hand. The shards go to ``target``, or without one to the shared folder too.
+    """
+    *filters, (_, last) = STAGES
     docs = jobs.read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = scratch.save(stage(spark, docs, sf_dir))
-    return docs
+    with Scratch(spark) as scratch:
+        for _, stage in filters:
+            docs = scratch.save(stage(spark, docs, sf_dir))
+        return last(spark, docs, sf_dir, target)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="the folder with the documents, labels and benchmark")
+    parser.add_argument("target", help="a new folder for the shards")
+    arguments = parser.parse_args()
+    run(build_session(), arguments.corpus, arguments.target)
