@@ -40,6 +40,10 @@ def _is_card(value: str, least_digits: int = 16) -> bool:
     return least_digits <= len(digits := _digits(value)) <= 19 and _passes_luhn(digits)
 
 
+def _is_phone(value: str) -> bool:
+    return 8 <= len(_digits(value)) <= 15
+
+
 def _is_ip(value: str) -> bool:
     parts = [part.lstrip("0").zfill(3) for part in value.split(".")]
     return all(len(part) == 3 and part <= "255" for part in parts)
@@ -78,7 +82,13 @@ class Format:
             end = match.end()
 
 
+# How the numbers of the large card issuers and the keys of well-known services begin.
+CARD_PREFIXES = ("34", "35", "36", "37", "4", "51", "52", "53", "54", "55", "6011", "65")
+KEY_PREFIXES = ("AIza", "AKIA", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")
+
 _DIGIT = "[0-9]"
+_KEY_PREFIX = "|".join(KEY_PREFIXES)
+_AREA_CODE = r"(?:\+[0-9]{1,3} )?(?:\([0-9]{3}\) ?|\b[0-9]{3}[ .-])"
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _NAME = "[A-ZÀ-ÖØ-Þ][a-zß-öø-ÿ]{1,19}"
 _DOT = r"(?:\.| ?[\[(]dot[\])] ?)"
@@ -87,15 +97,17 @@ STRICT_FORMATS = (
     Format("email", "@", rf"{_MAILBOX}+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", bool, run=_MAILBOX),
     Format("ip", _DIGIT, r"[0-9]+(?:\.[0-9]+){3}", _is_ip, run=_DIGIT),
     Format("card", _DIGIT, r"[0-9](?:[ -]?[0-9])+", _is_card),
-    Format("phone", _DIGIT, r"\+[0-9][ ().0-9-]+[0-9]", lambda v: 8 <= len(_digits(v)) <= 15),
+    Format("phone", _DIGIT, r"\+[0-9][ ().0-9-]+[0-9]", _is_phone),
 )
 LOOSE_FORMATS = (
     Format("email", r"at[\])]", rf"\b[\w.]{{1,64}} ?[\[(]at[\])] ?[\w-]+(?:{_DOT}[\w-]+)+"),
     Format("ip", ":", r"\b(?:[0-9A-Fa-f]{1,4}::?){3,7}[0-9A-Fa-f]{1,4}\b"),
-    Format("phone", _DIGIT, r"(?:\([0-9]{3}\) ?|\b[0-9]{3}[ .-])[0-9]{3}[ .-][0-9]{4}\b"),
+    Format("card", _DIGIT, r"\b[0-9]{4}([ -]?)[0-9]{4}\1[0-9]{4}\1[0-9]{4}\b"),
+    Format("phone", _DIGIT, _AREA_CODE + r"[0-9]{3}[ .-][0-9]{4}\b"),
     Format("national_id", _DIGIT, r"\b[0-9]{3}-[0-9]{2}-[0-9]{4}\b"),
     Format("iban", _DIGIT, r"\b[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]{4}){3,7}(?: ?[A-Z0-9]{1,3})?\b"),
     Format("secret", _DIGIT, r"(?<![\w-])(?=[A-Za-z_-]*[0-9])(?=[0-9_-]*[A-Za-z])[\w-]{20,}"),
+    Format("secret", _KEY_PREFIX, rf"(?<![\w-])(?:{_KEY_PREFIX})[\w-]{{16,}}"),
     Format("name", " ", rf"{_NAME} {_NAME}\b(?! [A-ZÀ-ÖØ-Þ])"),
 )
 FORMATS = STRICT_FORMATS + LOOSE_FORMATS
@@ -104,11 +116,13 @@ _SIGNS = {written.sign for written in FORMATS}
 
 
 def candidates(text: str) -> Iterator[Candidate]:
-    """The matches of every format. Those of different formats may overlap."""
-    present = {sign for sign in _SIGNS if re.search(sign, text)}
+    """The matches of every format. They may overlap, but no span comes twice as the same kind."""
+    present, seen = {sign for sign in _SIGNS if re.search(sign, text)}, set()
     for written in FORMATS:
-        if written.sign in present:
-            yield from written.candidates(text)
+        for span in written.candidates(text) if written.sign in present else ():
+            if span[:3] not in seen:
+                seen.add(span[:3])
+                yield span
 
 
 def _candidate(kind: str, match: re.Match, certain: bool) -> Candidate:
@@ -139,9 +153,6 @@ NOT_PEOPLE = _word_set("""
     license licence public general software foundation commons rights reserved policy terms company
     corporation university institute street avenue city states kingdom new north south east west
 """)
-# How the numbers of the large card issuers and the keys of well-known services begin.
-CARD_PREFIXES = ("34", "35", "36", "37", "4", "51", "52", "53", "54", "55", "6011", "65")
-KEY_PREFIXES = ("AIza", "AKIA", "ghp_", "glpat-", "sk-", "sk_live_", "xoxb-", "xoxp-")
 
 # Words that announce each kind, and words that announce or follow a harmless number or code.
 CUES = {
@@ -171,7 +182,7 @@ def well_formed(span: Candidate) -> bool | None:
         case "ip":
             return "::" in span.value or span.value.count(":") == 7
         case "phone":
-            return not span.value.startswith("+")
+            return _is_phone(span.value)
         case "national_id":
             return not re.match(r"000|666|9|...-00|.*-0000", span.value)
         case "iban":
@@ -182,9 +193,10 @@ def well_formed(span: Candidate) -> bool | None:
 
 
 def looks_random(span: Candidate) -> bool | None:
-    """Patterns: keys keep switching between letters and digits, and placeholders hardly vary."""
+    """Patterns: keys mix many letters and digits, and placeholders hardly vary."""
     if span.kind == "secret":
-        return len(re.findall("[0-9]+", span.value)) >= 4
+        is_varied = span.value.isupper() and span.value.isalnum() and len(set(span.value)) > 8
+        return is_varied or len(re.findall("[0-9]+", span.value)) >= 4
     if span.kind in ("card", "phone", "national_id"):
         return None if len(set(_digits(span.value))) > 2 else False
     return None

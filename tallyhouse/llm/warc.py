@@ -250,13 +250,13 @@ class _RangeWriter:
         }
         if not original:
             return Record(fields, head + payload)
-        reference = {
+        to_original = {
             "WARC-Profile": REVISIT_PROFILE,
             "WARC-Refers-To": record_id(*original, 0),
             "WARC-Refers-To-Target-URI": _target_uri(original[0]),
             "WARC-Refers-To-Date": fields["WARC-Date"],
         }
-        return Record(fields | reference, head)
+        return Record(fields | to_original, head)
 
     def _fields(self, record_type: str, own_id: str) -> dict[str, str]:
         date = f"{self.layout.captured_at:%Y-%m-%dT%H:%M:%SZ}"
