@@ -14,6 +14,7 @@ import json
 from collections.abc import Collection, Sequence
 from dataclasses import asdict, dataclass, field, replace
 from typing import NamedTuple
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -235,7 +236,7 @@ class Table:
         if not self.partitioning:
             return {"": folder}
         names = self._folder.names(f"{folder}/*=*")
-        return {name.partition("=")[2]: f"{folder}/{name}" for name in names}
+        return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}
 
     def _write(self, rows: DataFrame, folder: str) -> None:
         if self.partitioning and self.partitioning.sort_by:
