@@ -12,8 +12,8 @@ from tallyhouse.functions.dates import months_since
 from tallyhouse.functions.money import GROSS_TOTAL
 from tallyhouse.models.aggregates import order_month
 from tallyhouse.models.star import Star
+from tallyhouse.operators.frames import computed_now
 from tallyhouse.operators.joins import count_copies, skew_join
-from tallyhouse.storage.scratch import Scratch
 from tallyhouse.timeline import EXTRACTED_ON
 
 # The month whose fitted volume is reported as the base.
@@ -112,12 +112,12 @@ def revenue_forecast(
         .agg(F.sum("gross_item_sales_amount").alias("revenue"), F.count("*").alias("orders"))
     )
     regions = count_copies(star["dim_customers"].select("customer_key", "region"))
-    monthly = Scratch(spark).save(
+    monthly = computed_now(
         by_customer.join(regions, "customer_key")
         .groupBy("region", "order_month")
         .agg(F.expr("sum(revenue * copies) AS revenue"), F.expr("sum(orders * copies) AS orders"))
     )
-    actual = monthly.toDF("actual_region", "actual_month", "revenue")
+    actual = monthly.drop("orders").toDF("actual_region", "actual_month", "revenue")
     return (
         forecast(monthly, first_month, months)
         .join(actual, F.expr("region <=> actual_region AND order_month = actual_month"), "left")

@@ -30,5 +30,5 @@ def literal_rows(
 
 
 def computed_now(few_rows: DataFrame) -> DataFrame:
-    """A result whose size the request fixes, such as a row per check, cut loose from its inputs."""
+    """A result that cannot grow with the data, such as a row per check or month, computed once."""
     return few_rows.sparkSession.createDataFrame(few_rows.toArrow(), few_rows.schema)
