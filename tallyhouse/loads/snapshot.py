@@ -69,7 +69,8 @@ def latest_versions(history: Table) -> DataFrame | None:
     """Each key's last version, open or closed. None before the first run."""
     if not history.exists():
         return None
-    return history.read(F.col(history.partitioning.column) == LATEST_VERSIONS)
+    state = history.state()
+    return history.read(state=state.without(state.partitions.keys() - {LATEST_VERSIONS}))
 
 
 def snapshot_orders(

@@ -72,6 +72,10 @@ class State:
         appended = (f"{name}-{n}" for name, count in self.appends.items() for n in range(count))
         return [*self.partitions.values(), *appended]
 
+    def without(self, names: Collection[str]) -> "State":
+        kept = {name: folder for name, folder in self.partitions.items() if name not in names}
+        return replace(self, partitions=kept)
+
     def has(self, run: Run) -> bool:
         if isinstance(run, Batch):
             return run.number <= self.batches.get(run.stream, -1)
@@ -119,8 +123,7 @@ class Table:
 
     def lookup(self, keys: DataFrame) -> DataFrame:
         """The rows that match one of ``keys``. The range of its first column limits the scan."""
-        state = self.state()
-        return self._matching(state, keys).drop(*self._hidden())
+        return self._matching(self.state(), keys).drop(*self._hidden())
 
     def replace(self, rows: DataFrame, run: Run = None) -> None:
         """Make ``rows`` the whole table, with whatever schema they have."""
@@ -227,7 +230,7 @@ class Table:
         return state.partitions.keys() & {row[0] for row in names.distinct().collect()}
 
     def _swap(self, state: State, rows: DataFrame, replaced: Collection[str], run: Run) -> None:
-        kept = {name: folder for name, folder in state.partitions.items() if name not in replaced}
+        kept = state.without(replaced).partitions
         self.point_to(replace(state, partitions=kept | self._write_partitions(rows)), run)
 
     def _write_partitions(self, rows: DataFrame) -> dict[str, str]:
