@@ -49,7 +49,10 @@ def write_shards(
             "count(*)", "coalesce(sum(copies), 0)", "coalesce(sum(copies * size), 0)"
         ).first()
         buckets = max(shards, ceil(memory / bucket_bytes))
-        bucket = F.pmod(F.xxhash64(F.lit(seed), "row_key", "copy"), F.lit(buckets))
+        bucket = _drawn_bucket(buckets, seed)
+        # Buckets are dealt to the tasks in turn. Hashing them would pile several up in some tasks.
+        tasks = min(buckets, int(spark.conf.get("spark.sql.shuffle.partitions")))
+        permutations = _permutations(each_copy(census).withColumn("bucket", bucket), tasks, seed)
 
         if distinct == count:
             copies = keyed_rows(rows).withColumn("copy", F.lit(0).cast("bigint"))
@@ -58,8 +61,9 @@ def write_shards(
         arrival = F.row_number().over(Window.partitionBy("bucket").orderBy("row_key", "copy")) - 1
         shuffled = (
             copies.withColumn("bucket", bucket)
+            .repartitionById(tasks, "bucket")
             .withColumn("arrival", arrival)
-            .join(_permutations(each_copy(census).withColumn("bucket", bucket), seed), "bucket")
+            .join(permutations.hint("merge"), "bucket")
             .selectExpr("row", "bucket", "offset + places[arrival] AS position")
         )
         placed = with_fields(shuffled, _shard_and_slot(shards, count), packed_in="row")
@@ -68,14 +72,20 @@ def write_shards(
     return spark.read.schema(placed.schema).parquet(target)
 
 
-def _permutations(scattered: DataFrame, seed: int) -> DataFrame:
+def _drawn_bucket(buckets: int, seed: int) -> Column:
+    """Known not to be null, or the join would digest each row a second time to test that."""
+    drawn = F.pmod(F.xxhash64(F.lit(seed), "row_key", "copy"), F.lit(buckets))
+    return F.coalesce(drawn.cast("int"), F.lit(0))
+
+
+def _permutations(scattered: DataFrame, tasks: int, seed: int) -> DataFrame:
     """For each bucket, the ``offset`` at which it starts and the ``places`` that its rows take."""
     places = fisher_yates(F.col("count"), F.xxhash64(F.lit(seed), "bucket"))
     return (
         scattered.groupBy("bucket")
         .count()
         .withColumn("offset", F.sum("count").over(Window.orderBy("bucket")) - F.col("count"))
-        .repartition("bucket")
+        .repartitionById(tasks, "bucket")
         .select("bucket", "offset", places.alias("places"))
     )
 
