@@ -5,12 +5,14 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 Objective = Callable[[np.ndarray], tuple[float, np.ndarray]]
 
 MEMORY = 10
+ROWS_PER_BLOCK = 200
 
 
 def sum_over_batches(
@@ -33,28 +35,48 @@ def sum_over_batches(
 class SparseRows:
     """A matrix from a list of feature numbers for each row, with ``values`` or ones.
 
-    Its columns are only the ``features`` that occur.
+    Its columns are only the ``features`` that occur. It is kept in blocks of rows, so that a
+    product needs little memory beyond the entries.
     """
 
-    def __init__(self, features: pa.ListArray, values: pa.ListArray | None = None):
-        self._count = len(features)
-        self._rows = np.repeat(np.arange(self._count), features.value_lengths())
-        numbers = features.flatten().to_numpy()
-        occurs = np.bincount(numbers) > 0
-        self.features, self._columns = np.flatnonzero(occurs), (occurs.cumsum() - 1)[numbers]
-        self._values = 1.0 if values is None else values.flatten().to_numpy()
+    def __init__(self, features: pa.ChunkedArray, values: pa.ChunkedArray | None = None):
+        self._count, self._blocks = len(features), []
+        self.features = np.sort(pc.unique(pc.list_flatten(features)).to_numpy())
+        column_of = np.zeros(self.features.max(initial=0) + 1, np.int32)
+        column_of[self.features] = np.arange(len(self.features))
+        for first in range(0, self._count, ROWS_PER_BLOCK):
+            rows = slice(first, first + ROWS_PER_BLOCK)
+            lengths = pc.list_value_length(features[rows]).to_numpy()
+            owners = np.repeat(np.arange(len(lengths), dtype=np.uint8), lengths)
+            entries = 1.0 if values is None else pc.list_flatten(values[rows]).to_numpy()
+            columns = column_of[pc.list_flatten(features[rows]).to_numpy()]
+            self._blocks.append((rows, owners, columns, entries))
 
     def times(self, weights: np.ndarray) -> np.ndarray:
         """Each row's weighted sum."""
-        return np.bincount(self._rows, weights[self._columns] * self._values, self._count)
+        sums = np.zeros(self._count)
+        for rows, owners, columns, entries in self._blocks:
+            sums[rows] = np.bincount(owners, weights[columns] * entries, len(sums[rows]))
+        return sums
+
+    def gradient(self, slopes: np.ndarray) -> np.ndarray:
+        """The slope for each weight, from the slope for each row's sum."""
+        totals = np.zeros(len(self.features))
+        for rows, owners, columns, entries in self._blocks:
+            np.add.at(totals, columns, slopes[rows][owners] * entries)
+        return totals
 
     def occurrences(self, chosen: np.ndarray) -> np.ndarray:
         """For each feature, how many of the chosen rows have it."""
-        return np.bincount(self._columns[chosen[self._rows]], minlength=len(self.features))
+        counts = np.zeros(len(self.features))
+        for rows, owners, columns, _ in self._blocks:
+            np.add.at(counts, columns[chosen[rows][owners]], 1.0)
+        return counts
 
-    def gradient(self, slopes: np.ndarray) -> np.ndarray:
-        """The slope for each weight, from the slope for each row's sum."""
-        return np.bincount(self._columns, slopes[self._rows] * self._values, len(self.features))
+
+def dot(one: np.ndarray, other: np.ndarray) -> float:
+    """Without the threads of BLAS, which stall on a busy machine and change the last digits."""
+    return np.einsum("i,i", one, other)
 
 
 def sigmoid(scores: np.ndarray) -> np.ndarray:
@@ -71,10 +93,10 @@ def minimise(objective: Objective, start: np.ndarray, tolerance: float = 1e-3) -
     while gradient.any():
         step = -_times_inverse_curvature(gradient, history)
         value, next_gradient = objective(point + step)
-        while not value <= values[-1] + 1e-4 * (gradient @ step) and step.any():
+        while not value <= values[-1] + 1e-4 * dot(gradient, step) and step.any():
             step = step / 2
             value, next_gradient = objective(point + step)
-        if step @ (next_gradient - gradient) > 0:
+        if dot(step, next_gradient - gradient) > 0:
             history.append((step, next_gradient - gradient))
         point, gradient = point + step, next_gradient
         values.append(value)
@@ -85,13 +107,13 @@ def minimise(objective: Objective, start: np.ndarray, tolerance: float = 1e-3) -
 
 def _times_inverse_curvature(gradient: np.ndarray, history: deque) -> np.ndarray:
     if not history:
-        return gradient / np.linalg.norm(gradient)
+        return gradient / np.sqrt(dot(gradient, gradient))
     direction, shares = gradient.copy(), []
     for step, change in reversed(history):
-        shares.append(step @ direction / (step @ change))
+        shares.append(dot(step, direction) / dot(step, change))
         direction -= shares[-1] * change
     step, change = history[-1]
-    direction *= step @ change / (change @ change)
+    direction *= dot(step, change) / dot(change, change)
     for step, change in history:
-        direction += (shares.pop() - change @ direction / (step @ change)) * step
+        direction += (shares.pop() - dot(change, direction) / dot(step, change)) * step
     return direction

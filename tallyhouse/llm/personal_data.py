@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from tallyhouse.llm.fitting import SparseRows, minimise, sigmoid
+from tallyhouse.llm.fitting import SparseRows, dot, minimise, sigmoid
 from tallyhouse.llm.labelers import KINDS, LABELERS, Candidate, Labeler, candidates
 from tallyhouse.llm.rows import uniform, with_fields
 from tallyhouse.llm.words import for_each_text
@@ -85,7 +85,7 @@ def fit_span_classifier(
 
     reliabilities = estimate_reliabilities(vote_matrix(tally), tally["spans"].to_numpy())
     vote_scores = vote_matrix(sample) @ _log_odds(reliabilities)
-    weights = _fit_weights(SparseRows(sample["features"].combine_chunks()), vote_scores, penalty)
+    weights = _fit_weights(SparseRows(sample["features"]), vote_scores, penalty)
     return SpanClassifier(labelers, dict(zip(labelers, reliabilities, strict=True)), weights)
 
 
@@ -158,7 +158,7 @@ def _fit_weights(rows: SparseRows, vote_scores: np.ndarray, penalty: float) -> n
 
     def objective(used: np.ndarray) -> tuple[float, np.ndarray]:
         scores = rows.times(used)
-        loss = (np.logaddexp(0, scores) - targets * scores).sum() + penalty * (used @ used) / 2
+        loss = (np.logaddexp(0, scores) - targets * scores).sum() + penalty * dot(used, used) / 2
         return loss, rows.gradient(sigmoid(scores) - targets) + penalty * used
 
     weights = np.zeros(FEATURES, np.float32)

@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.fitting import SparseRows, minimise, sigmoid
+from tallyhouse.llm.fitting import SparseRows, dot, minimise, sigmoid
 from tallyhouse.llm.rows import with_fields
 from tallyhouse.llm.text_features import FEATURE_BITS, hashed_features
 from tallyhouse.llm.words import grouped, per_text
@@ -59,7 +59,7 @@ def fit_grade_model(
     if len(grades) < 2:
         return GradeModel(grades, np.empty(0), weights)
 
-    rows = SparseRows(examples["numbers"].combine_chunks(), examples["values"].combine_chunks())
+    rows = SparseRows(examples["numbers"], examples["values"])
     cuts, scales = len(grades) - 1, _scales(rows, levels)
 
     def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
@@ -68,7 +68,7 @@ def fit_grade_model(
         loss, by_score, by_threshold = ordinal_loss(scores, _rising(steps), levels)
         by_step = by_threshold[::-1].cumsum()[::-1] * np.r_[1, np.exp(steps[1:])]
         gradient = np.r_[by_step, rows.gradient(by_score) * scales + penalty * used]
-        return loss + penalty * (used @ used) / 2, gradient
+        return loss + penalty * dot(used, used) / 2, gradient
 
     best = minimise(objective, np.zeros(cuts + len(rows.features)))
     weights[rows.features] = best[cuts:] * scales
