@@ -4,6 +4,7 @@ The model is the cumulative-link one of McCullagh, "Regression Models for Ordina
 grades share one score, and a text reaches a grade with the probability sigmoid(score - threshold).
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -46,33 +47,25 @@ def fit_grade_model(
 ) -> GradeModel:
     """Learn from ``ratings``, which give a ``doc_id`` a numeric ``grade``; higher is better.
 
-    The fit runs on one machine, on the whole texts of at most ``max_examples`` ratings, which a
+    The fit runs in one task, on the whole texts of at most ``max_examples`` ratings, which a
     seeded hash picks. ``penalty`` weighs the squared weights against the log-likelihood.
 
     A rating without a grade or a document is ignored. Different ratings of a document all count,
     and repeated rows count once. A null text is an empty one. With a single grade, every text gets
     that grade; with none, the model has no opinion.
     """
-    examples = _examples(documents, ratings, max_examples, text, seed)
-    grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
-    weights = np.zeros(1 << FEATURE_BITS, np.float32)
-    if len(grades) < 2:
-        return GradeModel(grades, np.empty(0), weights)
 
-    rows = SparseRows(examples["numbers"], examples["values"])
-    cuts, scales = len(grades) - 1, _scales(rows, levels)
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if batches := list(batches):
+            model = _fitted(pa.Table.from_batches(batches).sort_by("draw"), penalty)
+            yield pa.record_batch({name: [values] for name, values in vars(model).items()})
 
-    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
-        steps, used = point[:cuts], point[cuts:]
-        scores = rows.times(used * scales)
-        loss, by_score, by_threshold = ordinal_loss(scores, _rising(steps), levels)
-        by_step = by_threshold[::-1].cumsum()[::-1] * np.r_[1, np.exp(steps[1:])]
-        gradient = np.r_[by_step, rows.gradient(by_score) * scales + penalty * used]
-        return loss + penalty * dot(used, used) / 2, gradient
-
-    best = minimise(objective, np.zeros(cuts + len(rows.features)))
-    weights[rows.features] = best[cuts:] * scales
-    return GradeModel(grades, _rising(best[:cuts]), weights)
+    examples = _examples(documents, ratings, max_examples, text, seed)
+    parts = "grades array<double>, thresholds array<double>, weights array<float>"
+    fitted = examples.coalesce(1).mapInArrow(fit, parts).toArrow()
+    if not len(fitted):
+        return GradeModel(np.empty(0), np.empty(0), np.zeros(1 << FEATURE_BITS, np.float32))
+    return GradeModel(*(column[0].values.to_numpy() for column in fitted.columns))
 
 
 def grade_documents(
@@ -117,6 +110,28 @@ def ordinal_loss(
     return loss.sum(), -by_lower - by_upper, by_edge[1:-1]
 
 
+def _fitted(examples: pa.Table, penalty: float) -> GradeModel:
+    grades, levels = np.unique(examples["grade"].to_numpy(), return_inverse=True)
+    weights = np.zeros(1 << FEATURE_BITS, np.float32)
+    if len(grades) < 2:
+        return GradeModel(grades, np.empty(0), weights)
+
+    rows = SparseRows(examples["numbers"], examples["values"])
+    cuts, scales = len(grades) - 1, _scales(rows, levels)
+
+    def objective(point: np.ndarray) -> tuple[float, np.ndarray]:
+        steps, used = point[:cuts], point[cuts:]
+        scores = rows.times(used * scales)
+        loss, by_score, by_threshold = ordinal_loss(scores, _rising(steps), levels)
+        by_step = by_threshold[::-1].cumsum()[::-1] * np.r_[1, np.exp(steps[1:])]
+        gradient = np.r_[by_step, rows.gradient(by_score) * scales + penalty * used]
+        return loss + penalty * dot(used, used) / 2, gradient
+
+    best = minimise(objective, np.zeros(cuts + len(rows.features)))
+    weights[rows.features] = best[cuts:] * scales
+    return GradeModel(grades, _rising(best[:cuts]), weights)
+
+
 def _scales(rows: SparseRows, levels: np.ndarray) -> np.ndarray:
     """Ease the penalty on features that one grade has far more often than chance would give.
 
@@ -135,8 +150,8 @@ def _rising(steps: np.ndarray) -> np.ndarray:
 
 def _examples(
     documents: DataFrame, ratings: DataFrame, most: int, text: str, seed: int
-) -> pa.Table:
-    """The ``grade`` and features of the sample, in an order that only their values decide."""
+) -> DataFrame:
+    """The ``grade`` and features of the sample, with a ``draw`` that only their values decide."""
     draw = F.xxhash64(F.lit(seed), "doc_id", "grade").alias("draw")
     chosen = (
         ratings.select("doc_id", F.col("grade").cast("double"))
@@ -156,7 +171,7 @@ def _examples(
     )
     features = per_text(_feature_lists, "numbers array<int>, values array<float>", "text")
     described = sample.select("draw", "grade", F.inline(F.array(features)))
-    return described.orderBy("draw").limit(most).toArrow()
+    return described.orderBy("draw").limit(most)
 
 
 def _feature_lists(texts: pa.Array) -> pa.StructArray:
