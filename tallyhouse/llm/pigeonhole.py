@@ -44,7 +44,10 @@ def connecting_links(
         fingerprints, lambda batch: histograms(_values(batch), parts).ravel(), histogram_size(parts)
     )
     prober = Prober(parts, counts, distance)
-    probes = fingerprints.mapInArrow(prober.probes, "part tinyint, key bigint, fingerprint bigint")
+    # Spark sizes tasks by their input, but each fingerprint turns into dozens of probes.
+    tasks = int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    spread = fingerprints.repartition(tasks, "fingerprint")
+    probes = spread.mapInArrow(prober.probes, "part tinyint, key bigint, fingerprint bigint")
 
     masks = F.lit(_signed([_mask(bits) for bits in parts]))
     index = fingerprints.select("fingerprint", F.posexplode(masks)).selectExpr(
