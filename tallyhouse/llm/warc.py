@@ -11,6 +11,7 @@ import gzip
 import hashlib
 import json
 import re
+from base64 import b32encode
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -23,11 +24,11 @@ from uuid import uuid4
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyhouse.llm.rows import uniform
+from tallyhouse.llm.rows import each_copy, uniform, with_fields
 from tallyhouse.llm.warc_records import (
     BLANK_LINE,
     CorruptArchiveError,
@@ -37,7 +38,7 @@ from tallyhouse.llm.warc_records import (
     record_id,
     sha1_base32,
 )
-from tallyhouse.operators.joins import skew_join
+from tallyhouse.operators.joins import count_copies, skew_join
 from tallyhouse.storage.files import Folder
 from tallyhouse.storage.scratch import Scratch
 
@@ -45,12 +46,15 @@ MANIFEST = "manifest.jsonl"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 HEADER_BYTES = 500
 
-# The edges of the ranges come from a sample of at most so many ids and beginnings of URLs.
+# The edges of the ranges come from a sample of at most so many records.
 SAMPLES_PER_RANGE = 32
 MAX_SAMPLES = 1_000_000
-EDGE_CHARS = 128
+LISTED_URL_CHARS = 128
 ROWS_AT_ONCE = 256
 
+# No two records agree in all of these, so a range can end anywhere, even among equal rows.
+_ORDER = ("url", "page_id", "digest", "copy")
+
 _FILES = pa.schema(
     {
         "file": pa.string(),
@@ -96,8 +100,9 @@ def write_archive(pages: DataFrame, target: str, layout: Layout = Layout()) -> D
     """Write a record for each row of ``page_id``, ``url`` and ``html``. Returns the manifest.
 
     Among equal payloads, the least page id (nulls last, then the least URL) gets the response and
-    the others revisit it, as do repeated rows. Payloads are shuffled once. A target that already
-    has a manifest is refused; one that a stopped run left behind is completed.
+    the others revisit it, as do repeated rows. Payloads are shuffled once, and equal ones are
+    thinned out before that. The records of a frequent URL, id or payload are shared among tasks. A
+    target that already has a manifest is refused; one that a stopped run left behind is completed.
 
     Null html is an empty payload. A null or empty URL becomes ``about:blank``, and white space
     and control characters in one are percent-encoded. Other columns are ignored. Without pages, the
@@ -114,15 +119,18 @@ def write_archive(pages: DataFrame, target: str, layout: Layout = Layout()) -> D
         F.unhex(F.sha2(payload, 256)).alias("digest"),
         payload.alias("payload"),
     )
+    measures = {"size": F.length("payload"), "sha1": F.unhex(F.sha1("payload"))}
     with Scratch(spark) as scratch:
-        listed = scratch.save(records.withColumn("size", F.length("payload")).drop("payload"))
+        census = scratch.save(count_copies(records.withColumns(measures).drop("payload")))
+        listed = each_copy(census.withColumn("row_key", F.col("digest")))
         edges = _range_edges(listed, layout)
-        # A revisit's note is sorted in just before its page, which saves a join of the payloads.
+        # A revisit is sorted in just before its page's payload, which saves a join of the payloads.
         in_order = (
-            records.unionByName(_revisit_notes(listed, layout), allowMissingColumns=True)
+            _possible_responses(records, layout)
+            .unionByName(_revisits(listed, layout), allowMissingColumns=True)
             .withColumn("range", _range_of(edges))
             .repartitionById(len(edges) + 1, "range")
-            .sortWithinPartitions("range", "url", "page_id", "digest", F.isnull("original"))
+            .sortWithinPartitions("range", *_ORDER, F.isnull("original"))
         )
         writer = _RangeWriter(folder.absolute(), layout)
         files = in_order.mapInArrow(writer.write, from_arrow_schema(_FILES)).toArrow()
@@ -155,26 +163,43 @@ def read_archive(spark: SparkSession, archive: str) -> DataFrame:
     return files.mapInArrow(read, from_arrow_schema(_RECORDS))
 
 
-def _revisit_notes(listed: DataFrame, layout: Layout) -> DataFrame:
-    """Each page whose payload another page stores, with that ``original``."""
-    pages = listed.where(F.col("size") >= layout.min_revisit_bytes).select(
-        "digest", F.struct(F.isnull("page_id").alias("unknown"), "page_id", "url").alias("page")
-    )
+def _possible_responses(records: DataFrame, layout: Layout) -> DataFrame:
+    """The pages and their payloads, but for those that their own batch shows to be revisits."""
+
+    def is_first(digests: pa.Array, page_ids: pa.Array, urls: pa.Array) -> pa.Array:
+        firsts = {}
+        pages = zip(digests.to_pylist(), page_ids.to_pylist(), urls.to_pylist(), strict=True)
+        for row, (digest, page_id, url) in enumerate(pages):
+            rank = page_id is None, page_id or 0, url, row
+            firsts[digest] = min(firsts.get(digest, rank), rank)
+        rows = {rank[-1] for rank in firsts.values()}
+        return pa.array([row in rows for row in range(len(digests))], pa.bool_())
+
+    is_small = F.length("payload") < layout.min_revisit_bytes
+    is_needed = is_small | F.arrow_udf(is_first, "boolean")("digest", "page_id", "url")
+    marked = with_fields(records, F.struct(is_needed.alias("is_needed"), F.lit(0).alias("copy")))
+    return marked.where("is_needed").drop("is_needed")
+
+
+def _revisits(listed: DataFrame, layout: Layout) -> DataFrame:
+    """Each record whose payload another one stores, with that ``original``."""
+    page = F.struct(F.isnull("page_id").alias("unknown"), "page_id", "url")
+    pages = listed.where(F.col("size") >= layout.min_revisit_bytes).withColumn("page", page)
     shared = (
         pages.groupBy("digest")
         .agg(F.min("page").alias("original"), F.count("*").alias("pages"))
         .where("pages > 1")
     )
-    revisits = skew_join(pages, shared, "digest").where("NOT page <=> original")
-    return revisits.select("page.url", "page.page_id", "digest", "original")
+    revisits = skew_join(pages, shared, "digest").where("copy > 0 OR NOT page <=> original")
+    return revisits.select("page.url", "page.page_id", "digest", "copy", "size", "sha1", "original")
 
 
-def _sort_key(url: str, page_id: int | None) -> tuple:
-    return url, page_id is not None, page_id or 0
+def _sort_key(url: str, page_id: int | None, digest: bytes, copy: int) -> tuple:
+    return url, page_id is not None, page_id or 0, digest, copy
 
 
 def _range_edges(listed: DataFrame, layout: Layout) -> list[tuple]:
-    """Keys that cut the pages into ranges of about equal bytes.
+    """Keys that cut the records into ranges of about equal bytes.
 
     Spark's own range partitioning draws another sample in each run. This one is drawn by a hash,
     with chances in proportion to the pages' sizes.
@@ -182,21 +207,22 @@ def _range_edges(listed: DataFrame, layout: Layout) -> list[tuple]:
     size = F.col("size") + HEADER_BYTES
     total = listed.agg(F.sum(size)).first()[0] or 0
     ranges = max(layout.min_ranges, ceil(total / layout.range_bytes))
-    sample = (
-        listed.orderBy(uniform("url", "page_id") / size, "url", "page_id")
+    starts = (
+        listed.orderBy(uniform(*_ORDER) / size, *_ORDER)
         .limit(min(ranges * SAMPLES_PER_RANGE, MAX_SAMPLES))
-        .select(F.substring("url", 1, EDGE_CHARS), "page_id")
+        .withColumn("range", F.ntile(ranges).over(Window.orderBy(*_ORDER)))
+        .groupBy("range")
+        .agg(F.min(F.struct(*_ORDER)).alias("start"))
     )
-    keys = sorted(_sort_key(*row) for row in sample.collect())
-    return sorted({keys[len(keys) * i // ranges] for i in range(1, ranges) if keys})
+    return sorted(_sort_key(*row.start) for row in starts.collect())[1:]
 
 
 def _range_of(edges: list[tuple]) -> Column:
-    def locate(urls: pa.Array, page_ids: pa.Array) -> pa.Array:
-        keys = map(_sort_key, urls.to_pylist(), page_ids.to_pylist())
+    def locate(records: pa.Array) -> pa.Array:
+        keys = (_sort_key(**record) for record in records.to_pylist())
         return pa.array([bisect_right(edges, key) for key in keys], pa.int32())
 
-    return F.arrow_udf(locate, "int")("url", "page_id")
+    return F.arrow_udf(locate, "int")(F.struct(*_ORDER))
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:
@@ -227,37 +253,42 @@ class _RangeWriter:
                 yield pa.RecordBatch.from_pylist([entry], _FILES)
 
     def _records(self, rows: Iterable[dict]) -> Iterator[Record]:
-        for page, same in groupby(rows, itemgetter("url", "page_id", "digest")):
-            original, copy = None, 0
-            for row in same:
-                if row["original"]:
-                    original = row["original"]["url"], row["original"]["page_id"], row["digest"]
-                    continue
-                yield self._record(page, copy, row["payload"], original)
-                copy += 1
-                if len(row["payload"]) >= self.layout.min_revisit_bytes:
-                    original = original or page
-
-    def _record(self, page: tuple, copy: int, payload: bytes, original: tuple | None) -> Record:
-        url, page_id, _ = page
-        http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": len(payload)}
-        head = b"HTTP/1.1 200 OK\r\n" + named_fields(http) + BLANK_LINE
-        fields = self._fields("revisit" if original else "response", record_id(*page, copy)) | {
-            "WARC-Target-URI": _target_uri(url),
-            "WARC-Page-ID": page_id,
-            "WARC-Payload-Digest": f"sha1:{sha1_base32(payload)}",
-            "Content-Type": "application/http; msgtype=response",
-        }
-        if not original:
-            return Record(fields, head + payload)
+        for _, same in groupby(rows, itemgetter(*_ORDER)):
+            first = next(same)
+            if first["original"]:
+                yield self._revisit(first)
+                continue
+            yield self._response(first)
+            if len(first["payload"]) < self.layout.min_revisit_bytes:
+                yield from (self._response(row | {"copy": n}) for n, row in enumerate(same, 1))
+
+    def _response(self, row: dict) -> Record:
+        payload = row["payload"]
+        fields, head = self._capture("response", row, len(payload), sha1_base32(payload))
+        return Record(fields, head + payload)
+
+    def _revisit(self, row: dict) -> Record:
+        fields, head = self._capture("revisit", row, row["size"], b32encode(row["sha1"]).decode())
+        url, page_id = row["original"]["url"], row["original"]["page_id"]
         to_original = {
             "WARC-Profile": REVISIT_PROFILE,
-            "WARC-Refers-To": record_id(*original, 0),
-            "WARC-Refers-To-Target-URI": _target_uri(original[0]),
+            "WARC-Refers-To": record_id(url, page_id, row["digest"], 0),
+            "WARC-Refers-To-Target-URI": _target_uri(url),
             "WARC-Refers-To-Date": fields["WARC-Date"],
         }
         return Record(fields | to_original, head)
 
+    def _capture(self, record_type: str, row: dict, size: int, sha1: str) -> Record:
+        """A page's record, up to where its payload would begin."""
+        http = {"Content-Type": "text/html; charset=utf-8", "Content-Length": size}
+        fields = self._fields(record_type, record_id(*itemgetter(*_ORDER)(row))) | {
+            "WARC-Target-URI": _target_uri(row["url"]),
+            "WARC-Page-ID": row["page_id"],
+            "WARC-Payload-Digest": f"sha1:{sha1}",
+            "Content-Type": "application/http; msgtype=response",
+        }
+        return Record(fields, b"HTTP/1.1 200 OK\r\n" + named_fields(http) + BLANK_LINE)
+
     def _fields(self, record_type: str, own_id: str) -> dict[str, str]:
         date = f"{self.layout.captured_at:%Y-%m-%dT%H:%M:%SZ}"
         return {"WARC-Type": record_type, "WARC-Record-ID": own_id, "WARC-Date": date}
@@ -295,7 +326,8 @@ class _RangeWriter:
                 count += 1
         name = f"{stem}-{digest.hexdigest()[:16]}.warc.gz"
         files.move(draft, f"{folder}/{name}")
-        entry = name, count, size, digest.hexdigest(), first.fields["WARC-Target-URI"][:EDGE_CHARS]
+        first_url = first.fields["WARC-Target-URI"][:LISTED_URL_CHARS]
+        entry = name, count, size, digest.hexdigest(), first_url
         return dict(zip(_FILES.names, entry, strict=True))
 
 

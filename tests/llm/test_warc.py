@@ -104,6 +104,26 @@ def test_a_stopped_run_is_completed_to_the_same_bytes(spark, crawl, tmp_path, mo
         write_archive(dealt_otherwise, str(second))
 
 
+HOT_PAGES = {
+    "no id or URL": lambda n: (None, None, f"page {n}"),
+    "a long common beginning": lambda n: (n, f"http://a/{'x' * 300}/{n}", f"page {n}"),
+    "one row repeated": lambda n: (1, "http://a/", "page"),
+}
+
+
+@pytest.mark.parametrize("page", HOT_PAGES.values(), ids=HOT_PAGES)
+def test_pages_that_sort_alike_are_shared_among_the_tasks(spark, tmp_path, page):
+    pages = list(map(page, range(120)))
+    manifest = write_archive(frame(spark, PAGE, *pages), str(tmp_path), Layout(min_ranges=4))
+    assert [entry.records for entry in manifest.collect()] == [30] * 4
+    found = read_archive(spark, str(tmp_path)).collect()
+    stored = {row.record_id: row.payload for row in found}
+    assert len(stored) == len(pages)
+    payloads = (stored[row.refers_to or row.record_id].decode() for row in found)
+    assert sorted(payloads) == sorted(html for _, _, html in pages)
+    assert sum(row.record_type == "response" for row in found) == len({page[2] for page in pages})
+
+
 def test_a_file_that_lost_records_is_refused(spark, tmp_path):
     write_archive(frame(spark, PAGE, (1, "http://a/", "x")), str(tmp_path))
     (file,) = tmp_path.glob("*.warc.gz")
