@@ -28,6 +28,10 @@ _POINTER = "current.json"
 # Spark's name for the folder of a null partition value.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
+# Keys that leave their partitions are sent to every task only if they take no more than this.
+BROADCAST_BYTES = 64 << 20
+KEY_OVERHEAD_BYTES = 64
+
 
 class Batch(NamedTuple):
     """A run that is one of a stream's batches. Their numbers only rise."""
@@ -128,7 +132,7 @@ class Table:
     def replace(self, rows: DataFrame, run: Run = None) -> None:
         """Make ``rows`` the whole table, with whatever schema they have."""
         state = self.state() if self.exists() else State()
-        written = self._write_partitions(self._placed(rows))
+        written = self._write_partitions(self._gathered(self._placed(rows)))
         self.point_to(replace(state, schema=dict(rows.dtypes), partitions=written, appends={}), run)
 
     def append(self, rows: DataFrame, run: Run = None) -> None:
@@ -140,7 +144,7 @@ class Table:
         # A stopped append leaves its folder behind, and the series then ends before it.
         if series is None or self._folder.exists(f"{series}-{count}"):
             series, count = _new_folder(), 0
-        self._write(self._placed(rows), f"{series}-{count}")
+        self._write(self._gathered(self._placed(rows)), f"{series}-{count}")
         self.point_to(replace(state, appends=state.appends | {series: count + 1}), run)
 
     def upsert(
@@ -148,8 +152,9 @@ class Table:
     ) -> None:
         """Remove all stored rows of the keys in ``rows`` and ``delete``, then add ``rows``.
 
-        Only the partitions that lose or gain a row are rewritten. A key may have several rows, and
-        nulls in keys equal each other. The changes are read several times, so save costly ones.
+        Only the partitions that lose or gain a row are rewritten, and those that just lose some are
+        copied without a shuffle. A key may have several rows, and nulls in keys equal each other.
+        The changes are read several times, so save costly ones.
         """
         state = self.require_fit(rows)
         if state.has(run):
@@ -160,16 +165,17 @@ class Table:
         if state.appends:
             state = self.compact()
         keys = rows.select(*key) if delete is None else rows.select(*key).union(delete.select(*key))
-        rows = self._placed(rows)
-        touched = self._touched(state, rows, keys)
-        stored = self._scan(state, [state.partitions[name] for name in touched])
-        self._swap(state, lacking_keys(stored, keys.distinct()).unionByName(rows), touched, run)
+        if self.partitioning:
+            self._merge_partitions(state, self._placed(rows), keys, run)
+        else:
+            kept = lacking_keys(self.read(state=state), keys.distinct())
+            self.replace(kept.unionByName(rows), run)
 
     def replace_partitions(self, rows: DataFrame, run: Run = None) -> None:
         """Replace the partitions that occur in ``rows``, which bring their own partition column."""
         state = self.require_fit(rows.drop(*self._hidden()))
         if not state.has(run):
-            self._swap(state, rows, (), run)
+            self._swap(state, self._gathered(rows), (), run)
 
     def compact(self) -> State:
         """Bring the table into the folder of a single write, unless it is in one."""
@@ -221,13 +227,24 @@ class Table:
         in_range = self._scan(state, state.folders()).where(in_range_of(keys, keys.columns[0]))
         return having_keys(in_range, keys)
 
-    def _touched(self, state: State, rows: DataFrame, keys: DataFrame) -> Collection[str]:
-        """The stored partitions that hold one of the keys or get one of the rows."""
-        if not self.partitioning:
-            return state.partitions
-        name = f"coalesce(string({self.partitioning.column}), '{_NULL_PARTITION}')"
-        names = self._matching(state, keys).selectExpr(name).union(rows.selectExpr(name))
-        return state.partitions.keys() & {row[0] for row in names.distinct().collect()}
+    def _merge_partitions(self, state: State, rows: DataFrame, keys: DataFrame, run: Run) -> None:
+        def stored(names: Collection[str]) -> DataFrame:
+            return self._scan(state, [state.partitions[name] for name in names])
+
+        partition = f"coalesce(string({self.partitioning.column}), '{_NULL_PARTITION}') AS name"
+        key = f"struct({', '.join(keys.columns)}) AS key"
+        leaving = self._matching(state, keys).selectExpr(partition, key).persist()
+        try:
+            merged, thinned = _touched(leaving, rows.selectExpr(partition))
+            merged &= state.partitions.keys()
+            kept = lacking_keys(stored(merged), keys.distinct())
+            changed = self._gathered(kept.unionByName(rows))
+            if thinned:
+                gone = leaving.where(~F.col("name").isin(merged)).select("key.*")
+                changed = changed.unionByName(lacking_keys(stored(thinned), F.broadcast(gone)))
+            self._swap(state, changed, merged | thinned, run)
+        finally:
+            leaving.unpersist()
 
     def _swap(self, state: State, rows: DataFrame, replaced: Collection[str], run: Run) -> None:
         kept = state.without(replaced).partitions
@@ -241,10 +258,14 @@ class Table:
         names = self._folder.names(f"{folder}/*=*")
         return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}
 
+    def _gathered(self, rows: DataFrame) -> DataFrame:
+        if self.partitioning and self.partitioning.sort_by:
+            return rows.hint("rebalance", self.partitioning.column)
+        return rows
+
     def _write(self, rows: DataFrame, folder: str) -> None:
         if self.partitioning and self.partitioning.sort_by:
-            column, sort_by = self.partitioning.column, self.partitioning.sort_by
-            rows = rows.hint("rebalance", column).sortWithinPartitions(column, sort_by)
+            rows = rows.sortWithinPartitions(self.partitioning.column, self.partitioning.sort_by)
         rows.write.parquet(self._folder / folder, partitionBy=list(self._hidden()))
 
     def _empty_folder(self) -> str:
@@ -255,6 +276,19 @@ class Table:
         return location
 
 
+def _touched(leaving: DataFrame, entering: DataFrame) -> tuple[set[str], set[str]]:
+    """The partitions that have to be shuffled, and those that only lose keys that can be broadcast.
+
+    Both frames have a partition's ``name`` in each row; those that leave have their ``key`` too.
+    """
+    size = f"octet_length(string(key)) + {KEY_OVERHEAD_BYTES} AS bytes"
+    moves = leaving.selectExpr("name", size).unionByName(entering, allowMissingColumns=True)
+    totals = moves.groupBy("name").agg(F.sum("bytes"), F.expr("any(bytes IS NULL)")).collect()
+    losses = {name: lost for name, lost, gains in totals if not gains}
+    thinned = set(losses) if sum(losses.values()) <= BROADCAST_BYTES else set()
+    return {total.name for total in totals} - thinned, thinned
+
+
 def _new_folder() -> str:
     return f"data/_write=w{uuid4().hex}"
 

@@ -10,7 +10,7 @@ from tallyhouse.operators.schemas import SchemaError
 from tallyhouse.storage.catalog import register_table
 from tallyhouse.storage.files import Folder
 from tallyhouse.storage.scratch import Scratch, shared_folder
-from tallyhouse.storage.table import Batch, Partitioning, State, Table
+from tallyhouse.storage.table import BROADCAST_BYTES, Batch, Partitioning, State, Table
 from tallyhouse.storage.warehouse import Warehouse
 from tests.support import failing, final_plan, frame, in_order, rows_of, settings
 
@@ -42,6 +42,21 @@ def test_upsert_rewrites_only_the_partitions_that_a_key_leaves_or_enters(spark,
     assert [Path(folder).name for folder in table.unused_folders()] == ["tens=1"]
 
 
+@pytest.mark.parametrize("table", [BY_TENS], indirect=True)
+@pytest.mark.parametrize(("room", "shuffled"), [(BROADCAST_BYTES, [20, 25]), (0, [12, 20, 25, 31])])
+def test_partitions_that_only_lose_rows_are_shuffled_only_if_too_many_keys_leave(
+    spark, table, monkeypatch, room, shuffled
+):
+    table.replace(frame(spark, ROW, (1, 10), (4, 12), (2, 20), (None, 30), (5, 31), (None, 0)))
+    gather, seen = table._gathered, []
+    monkeypatch.setattr(table, "_gathered", lambda rows: seen.append(rows) or gather(rows))
+    monkeypatch.setattr("tallyhouse.storage.table.BROADCAST_BYTES", room)
+    table.upsert(frame(spark, ROW, (1, 25)), ["key"], delete=frame(spark, ROW, (None, None)))
+    assert sorted(row.value for rows in seen for row in rows.collect()) == shuffled
+    assert rows_of(table.read()) == [(1, 25), (2, 20), (4, 12), (5, 31)]
+    assert table.state().partitions.keys() == {"1", "2", "3"}
+
+
 def test_many_upserts_behave_like_a_dictionary(spark, table):
     random, keys, expected = Random(1), [None, 1, 2, 3, 4, 5, 6], rows_of(table.read())
     for _ in range(7):
