@@ -43,8 +43,8 @@ def publish_model(
 ) -> None:
     """Publish a model as a view, an incremental table or a rebuilt one, and pin it in the star.
 
-    Tables get their name in the catalog's ``schema``. Only the priced lines don't: they are a step
-    on the way to the facts, and their months lie in the folders of many runs.
+    Tables get their name in the catalog's ``schema``. That of the priced lines is a view, since
+    their months lie in the folders of many runs.
     """
     if name in VIEWS:
         star.pin(name, publish_view(name, star[name]))
@@ -56,8 +56,7 @@ def publish_model(
         load_offers(table, star[name], run, full_refresh)
     else:
         table.replace(star[name])
-    if name != ORDER_ITEMS:
-        warehouse.register(schema, name)
+    warehouse.register(schema, name, as_view=name == ORDER_ITEMS)
     if name == OFFERS:
         register_view(star.spark, f"{schema}.{LATEST_OFFERS}", f"SELECT * FROM {schema}.{name}")
     star.pin_stored(warehouse, [name])

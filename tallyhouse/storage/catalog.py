@@ -47,6 +47,23 @@ def register_table(table: Table, name: str) -> None:
         )
 
 
+def register_partitions(table: Table, name: str) -> None:
+    """Make ``name`` a view of a partitioned table, without first copying it into one folder."""
+    layout = table.partitioning
+    columns = [*table.state().schema, f"{layout.data_type}({layout.column}) AS {layout.column}"]
+    writes = (
+        f"SELECT {', '.join(columns)} FROM {parquet_at(location)}"
+        f" WHERE {layout.name} IN ({', '.join(map(_quoted, current))})"
+        for location, current in table.locations().items()
+    )
+    register_view(table.spark, name, " UNION ALL ".join(writes))
+
+
+def parquet_at(location: str) -> str:
+    """How SQL names a folder of Parquet files."""
+    return f"parquet.`{location.replace('`', '``')}`"
+
+
 def register_view(spark: SparkSession, name: str, query: str) -> None:
     """Make ``name`` a lasting view. Unlike a table, it can change its columns in the same step."""
     with _ONE_CHANGE_AT_A_TIME:

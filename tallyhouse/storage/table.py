@@ -56,6 +56,11 @@ class Partitioning:
     expression: str
     sort_by: str | None = None
 
+    @property
+    def name(self) -> str:
+        """SQL for the text by which a row's partition is known."""
+        return f"coalesce(string({self.column}), '{_NULL_PARTITION}')"
+
 
 @dataclass(frozen=True)
 class State:
@@ -189,6 +194,14 @@ class Table:
         folders = self.compact().folders()
         return self._folder / _write_of(folders[0]) if folders else self._empty_folder()
 
+    def locations(self) -> dict[str, list[str]]:
+        """The folders of the writes that hold the rows, each with its current partitions."""
+        state = self.compact() if self.state().appends else self.state()
+        found = {}
+        for name, folder in state.partitions.items():
+            found.setdefault(self._folder / _write_of(folder), []).append(name)
+        return found or {self._empty_folder(): [_NULL_PARTITION]}
+
     def point_to(self, state: State, run: Run = None) -> None:
         """Switch the table to a state, in one step."""
         self._folder.replace_text(_POINTER, json.dumps(asdict(state.after(run))))
@@ -231,7 +244,7 @@ class Table:
         def stored(names: Collection[str]) -> DataFrame:
             return self._scan(state, [state.partitions[name] for name in names])
 
-        partition = f"coalesce(string({self.partitioning.column}), '{_NULL_PARTITION}') AS name"
+        partition = f"{self.partitioning.name} AS name"
         key = f"struct({', '.join(keys.columns)}) AS key"
         leaving = self._matching(state, keys).selectExpr(partition, key).persist()
         try:

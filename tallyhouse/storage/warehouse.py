@@ -2,7 +2,13 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyhouse.storage.catalog import create_schema, register_table, register_view
+from tallyhouse.storage.catalog import (
+    create_schema,
+    parquet_at,
+    register_partitions,
+    register_table,
+    register_view,
+)
 from tallyhouse.storage.files import Folder
 from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.table import Partitioning, Table
@@ -60,10 +66,14 @@ class Warehouse:
         table.replace(rows)
         return table.read()
 
-    def register(self, schema: str, name: str) -> None:
-        """Point the catalog's table ``schema.name`` at the stored table ``name``."""
+    def register(self, schema: str, name: str, as_view: bool = False) -> None:
+        """Point the catalog's ``schema.name`` at the stored table ``name``.
+
+        A table needs all rows in one folder. A view leaves partitions where upserts have put them.
+        """
         create_schema(self.spark, schema, f"{self.location}/{schema}")
-        register_table(self.table(name), f"{schema}.{name}")
+        publish = register_partitions if as_view else register_table
+        publish(self.table(name), f"{schema}.{name}")
 
     def export(self, schema: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table, point the catalog's ``schema.name`` at it and read it from there."""
@@ -71,8 +81,7 @@ class Warehouse:
         table = self.table(qualified)
         table.replace(rows)
         create_schema(self.spark, schema, f"{self.location}/{schema}")
-        folder = table.location().replace("`", "``")
-        register_view(self.spark, qualified, f"SELECT * FROM parquet.`{folder}`")
+        register_view(self.spark, qualified, f"SELECT * FROM {parquet_at(table.location())}")
         return self.spark.table(qualified)
 
 

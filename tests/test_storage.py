@@ -7,7 +7,7 @@ from types import SimpleNamespace
 import pytest
 
 from tallyhouse.operators.schemas import SchemaError
-from tallyhouse.storage.catalog import register_table
+from tallyhouse.storage.catalog import register_partitions, register_table
 from tallyhouse.storage.files import Folder
 from tallyhouse.storage.scratch import Scratch, shared_folder
 from tallyhouse.storage.table import BROADCAST_BYTES, Batch, Partitioning, State, Table
@@ -168,6 +168,25 @@ def test_a_catalog_name_moves_to_new_rows_but_refuses_other_columns(spark, table
     assert spark.table(name).count() == 2
 
 
+@pytest.mark.parametrize("table", [BY_TENS], indirect=True)
+def test_a_view_of_partitions_follows_upserts_without_copying_them(spark, table, tmp_path):
+    name = f"default.{tmp_path.name}"
+    table.upsert(frame(spark, ROW, (1, 35)), ["key"])
+    table.upsert(frame(spark, ROW, (None, 1)), ["key"])
+    before = table.state()
+    register_partitions(table, name)
+    assert table.state() == before
+    assert rows_of(spark.table(name)) == [(1, 35, 3), (2, 20, 2), (None, 1, None)]
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(spark.table(name).where("tens = 3"))
+    assert re.search(r"PartitionFilters: [^]]*= 3", plan)
+
+    table.replace(frame(spark, ROW))
+    register_partitions(table, name)
+    assert spark.table(name).dtypes == [("key", "bigint"), ("value", "bigint"), ("tens", "bigint")]
+    assert spark.table(name).count() == 0
+
+
 def test_a_second_writer_cannot_replace_a_new_file(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_text("1.json", "first")
