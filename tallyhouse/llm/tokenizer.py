@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
+import sentencepiece
 import tiktoken
 import tokenizers
 
@@ -28,10 +29,10 @@ class Vocabulary:
 
     @classmethod
     def read(cls, path: str | Path) -> "Vocabulary":
-        """A ``.tiktoken`` file of byte-pair ranks, or the ``.json`` of a whole tokenizer."""
+        """Byte-pair ranks in ``.tiktoken``, a tokenizer's ``.json`` or a piece ``.model``."""
         path = Path(path)
-        if path.suffix not in (".tiktoken", ".json"):
-            raise ValueError(f"{path} is neither a .tiktoken nor a .json vocabulary")
+        if path.suffix not in _ENCODERS:
+            raise ValueError(f"{path} does not end in one of {', '.join(_ENCODERS)}")
         return cls(path.suffix, path.read_bytes())
 
     def span_encoder(self) -> Callable[[str], Spans]:
@@ -40,7 +41,7 @@ class Vocabulary:
         The names of special tokens are ordinary text. A token that holds part of a character's
         bytes spans that whole character.
         """
-        return (_ranked_encoder if self.suffix == ".tiktoken" else _json_encoder)(self.content)
+        return _ENCODERS[self.suffix](self.content)
 
 
 def _ranked_encoder(content: bytes) -> Callable[[str], Spans]:
@@ -74,3 +75,18 @@ def _json_encoder(content: bytes) -> Callable[[str], Spans]:
         return tuple(np.array(offsets, np.int64).reshape(-1, 2).T)
 
     return encode
+
+
+def _piece_encoder(content: bytes) -> Callable[[str], Spans]:
+    processor = sentencepiece.SentencePieceProcessor(model_proto=content)
+
+    def encode(text: str) -> Spans:
+        offsets = processor.encode_as_offset_mapping(text)["offsets"]
+        starts, ends = np.array(offsets, np.int64).reshape(-1, 2).T
+        # Of a character that is spelled in bytes, all tokens but the last come with an empty span.
+        return starts, np.maximum(ends, starts + 1)
+
+    return encode
+
+
+_ENCODERS = {".tiktoken": _ranked_encoder, ".json": _json_encoder, ".model": _piece_encoder}

@@ -8,6 +8,7 @@ import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
+from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from tallyhouse.llm import jobs
@@ -108,6 +109,18 @@ def test_sections_add_up_to_the_whole_text(spark, vocabularies, plain_count, nam
     assert count_tokens(rows.limit(0), vocabulary, text, page_sections(text)).count() == 0
 
 
+def test_pieces_span_whole_characters_and_add_up(spark, vocabularies):
+    path = vocabularies / "piece_bpe_32k.model"
+    vocabulary, text = Vocabulary.read(path), F.col("text")
+    starts, ends = vocabulary.span_encoder()("é𐍈 cat")
+    assert list(zip(starts, ends, strict=True)) == [(0, 1), *[(1, 2)] * 4, (2, 6)]
+
+    texts = [*ODD_TEXTS, "a </s> b\n𐍈\nc", prose(random.Random(4), 30_000)]
+    counted = count_tokens(documents(spark, texts), vocabulary, text, page_sections(text))
+    pieces = SentencePieceProcessor(model_file=str(path)).encode([own or "" for own in texts])
+    assert [row["n_tokens"] for row in records(counted)] == list(map(len, pieces))
+
+
 def test_the_job_counts_every_document(spark, test_data, plain_count):
     corpus = str(test_data / "sf0.001")
     texts = {row["doc_id"]: row["text"] for row in sample_table(corpus, "documents")}
