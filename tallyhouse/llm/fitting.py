@@ -87,15 +87,21 @@ def minimise(objective: Objective, start: np.ndarray, tolerance: float = 1e-3) -
     """Limited-memory BFGS on a non-negative value and its gradient.
 
     It ends when the last ``MEMORY`` steps have gained less than ``tolerance`` of the first value.
+    A step so long that the value is no longer finite is halved like any other that gains nothing.
     """
+
+    def attempt(goal: np.ndarray) -> tuple[float, np.ndarray]:
+        with np.errstate(all="ignore"):
+            return objective(goal)
+
     point, (value, gradient) = start, objective(start)
     values, history = [value], deque(maxlen=MEMORY)
     while gradient.any():
         step = -_times_inverse_curvature(gradient, history)
-        value, next_gradient = objective(point + step)
+        value, next_gradient = attempt(point + step)
         while not value <= values[-1] + 1e-4 * dot(gradient, step) and step.any():
             step = step / 2
-            value, next_gradient = objective(point + step)
+            value, next_gradient = attempt(point + step)
         if dot(step, next_gradient - gradient) > 0:
             history.append((step, next_gradient - gradient))
         point, gradient = point + step, next_gradient

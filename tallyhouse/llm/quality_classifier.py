@@ -140,7 +140,7 @@ def _scales(rows: SparseRows, levels: np.ndarray) -> np.ndarray:
     """
     seen = np.stack([rows.occurrences(levels == level) for level in np.unique(levels)])
     by_chance = np.outer(np.bincount(levels) / len(levels), seen.sum(axis=0))
-    return np.log((seen + 1) / (by_chance + 1)).max(axis=0) ** 2 + LEAST_SCALE
+    return np.log((seen + 1) / (by_chance + 1)).max(axis=0) ** 3 + LEAST_SCALE
 
 
 def _rising(steps: np.ndarray) -> np.ndarray:
