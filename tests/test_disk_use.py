@@ -1,17 +1,19 @@
 """What the jobs shuffle, write and leave on disk."""
 
+import re
 from datetime import date
 from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tallyhouse.models.star import TABLES
 from tallyhouse.plans import build
 from tallyhouse.storage.files import OwnFolder
 from tallyhouse.storage.warehouse import Warehouse
 from tests.made_up import clean_tables, line, order
-from tests.support import frame, rows_of, write_sources
+from tests.support import final_plan, frame, rows_of, settings, write_sources
 
 MONTHS = [date(2025, month, 1) for month in (1, 2, 3)]
 
@@ -27,6 +29,39 @@ def source(tmp_path) -> str:
     return write_sources(tmp_path / "source", **tables)
 
 
+@pytest.fixture
+def writes(spark, monkeypatch):
+    """The rows given to each Parquet write, by folder, with nothing small enough to broadcast."""
+    seen, write = {}, DataFrameWriter.parquet
+
+    def record(writer, path, **options) -> None:
+        seen[path] = writer._df
+        write(writer, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        yield seen
+
+
+def nodes(plan) -> list:
+    children = plan.children()
+    return [plan, *(node for n in range(children.size()) for node in nodes(children.apply(n)))]
+
+
+def moved(rows, operator: str = "Exchange") -> list[set[str]]:
+    """The columns that pass through each shuffle of a query, or through each other operator."""
+    plan = rows._jdf.queryExecution().executedPlan().initialPlan()
+    outputs = (node.output().toString() for node in nodes(plan) if node.nodeName() == operator)
+    return [set(re.findall(r"(\w+)#", output)) for output in outputs]
+
+
+def assert_lines_move_unpriced(writes, table: str, shuffles: int) -> None:
+    (rows,) = (rows for path, rows in writes.items() if f"/{table}/" in path)
+    assert sum("ship_mode" in columns for columns in moved(rows)) == shuffles
+    for columns in moved(rows) + moved(rows, "Sort"):
+        assert not columns & {"order_item_key", "base_price", "net_item_sales_amount"}
+
+
 def test_a_replay_totals_every_run_but_keeps_only_current_tables(spark, source, monkeypatch):
     own = Warehouse(spark)
     monkeypatch.setattr(build, "Warehouse", lambda *_: own)
@@ -51,3 +86,21 @@ def test_tables_are_compressed_with_zstandard(spark, warehouse):
     (file,) = warehouse.replace("things", spark.range(1, numPartitions=1)).inputFiles()
     metadata = pq.read_metadata(Path(file.removeprefix("file:")))
     assert metadata.row_group(0).column(0).compression == "ZSTD"
+
+
+def test_a_build_shuffles_each_stored_line_once_and_without_amounts(spark, source, writes):
+    sizes = build.build_warehouse(spark, source).where("model = 'fct_order_items'")
+    assert rows_of(sizes) == [("fct_order_items", 3, 300)]
+    assert_lines_move_unpriced(writes, "int_order_items", shuffles=2)
+    assert_lines_move_unpriced(writes, "fct_order_items", shuffles=len(MONTHS))
+    (fact,) = (rows for path, rows in writes.items() if "/fct_order_items/" in path)
+    assert "REBALANCE" not in final_plan(fact)
+
+
+@pytest.mark.parametrize("days", [[], [None, *MONTHS, date(2026, 1, 1)]])
+def test_spans_of_partitions_hold_every_row_once(spark, warehouse, days):
+    table, stored = warehouse.table("fct_orders"), list(enumerate(days))
+    table.replace(frame(spark, "order_key bigint, order_date date", *stored))
+    spans = table.read_spans(2)
+    assert len(spans) == (2 if days else 1)
+    assert sorted(row for span in spans for row in rows_of(span)) == stored
