@@ -1,26 +1,46 @@
 """Account for the order lines that the inner joins keep out of the item fact."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.models.star import Star
 from tallyhouse.operators.joins import mark_matches
 from tallyhouse.quality.checks import Tables
+from tallyhouse.storage.scratch import Scratch
 from tallyhouse.storage.warehouse import Warehouse
 
 QUARANTINE_TABLE = "dropped_lines"
 
+# What a line needs to reach the item fact: the table that must have its key, and the key's columns.
+_REQUIRED = {
+    "has_order": ("raw_orders", {"l_orderkey": "o_orderkey"}),
+    "is_offered": ("int_part_suppliers_v2", {"l_partkey": "part_key", "l_suppkey": "supplier_key"}),
+}
+
+
+def _unmatched_keys(lines: DataFrame, parents: DataFrame, on: Mapping[str, str]) -> DataFrame:
+    """The distinct keys of the lines that no parent has, under the parents' column names."""
+    used = lines.selectExpr(*(f"{ours} AS {theirs}" for ours, theirs in on.items()))
+    known = parents.select(*used.columns).distinct()
+    return used.dropna().distinct().join(known, used.columns, "left_anti")
+
 
-def dropped_lines(tables: Tables) -> DataFrame:
+def dropped_lines(tables: Tables, scratch: Scratch | None = None) -> DataFrame:
     """The raw lines that are not in the item fact, whole, with the first ``reason`` that applies.
 
-    Two lookups decide whether a line is dropped. Only the dropped lines go through the two others,
-    which tell what their offer lacks.
+    The keys without an order or an offer are found on the key columns alone and saved. While they
+    are few, the lines are scanned against them and never shuffled whole. Only the dropped lines go
+    through two more lookups, which tell what their offer lacks.
     """
-    lines = tables["raw_lineitem"]
-    offer = {"l_partkey": "part_key", "l_suppkey": "supplier_key"}
-    rows = mark_matches(lines, tables["raw_orders"], {"l_orderkey": "o_orderkey"}, "has_order")
-    rows = mark_matches(rows, tables["int_part_suppliers_v2"], offer, "is_offered")
+    rows = lines = tables["raw_lineitem"]
+    scratch = scratch or Scratch(lines.sparkSession)
+    for flag, (parent, on) in _REQUIRED.items():
+        unmatched = scratch.save(_unmatched_keys(lines, tables[parent], on))
+        is_found = " AND ".join(["NOT is_unmatched", *(f"{key} IS NOT NULL" for key in on)])
+        marked = mark_matches(rows, unmatched, on, "is_unmatched")
+        rows = marked.selectExpr(*rows.columns, f"{is_found} AS {flag}")
     rows = rows.where("NOT (has_order AND is_offered)")
     rows = mark_matches(rows, tables["raw_part"], {"l_partkey": "p_partkey"}, "has_product")
     rows = mark_matches(rows, tables["raw_supplier"], {"l_suppkey": "s_suppkey"}, "has_supplier")
@@ -35,8 +55,10 @@ def dropped_lines(tables: Tables) -> DataFrame:
 
 def audit_dropped_lines(spark: SparkSession, source: str, target: str | None = None) -> DataFrame:
     """Replace the quarantine table with the dropped lines, and list their keys and reasons."""
-    rows = dropped_lines(Star.open(spark, source))
-    return Warehouse(spark, target).replace(QUARANTINE_TABLE, rows).selectExpr(
+    with Scratch(spark) as scratch:
+        rows = dropped_lines(Star.open(spark, source), scratch)
+        quarantined = Warehouse(spark, target).replace(QUARANTINE_TABLE, rows)
+    return quarantined.selectExpr(
         "l_orderkey AS order_key",
         "l_linenumber AS line_number",
         "l_partkey AS part_key",

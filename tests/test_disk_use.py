@@ -8,11 +8,12 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tallyhouse.models.star import TABLES
+from tallyhouse.models.star import TABLES, Star
 from tallyhouse.plans import build
+from tallyhouse.quality.dropped_lines import dropped_lines
 from tallyhouse.storage.files import OwnFolder
 from tallyhouse.storage.warehouse import Warehouse
-from tests.made_up import clean_tables, line, order
+from tests.made_up import clean_tables, line, offer, order
 from tests.support import final_plan, frame, rows_of, settings, write_sources
 
 MONTHS = [date(2025, month, 1) for month in (1, 2, 3)]
@@ -104,3 +105,25 @@ def test_spans_of_partitions_hold_every_row_once(spark, warehouse, days):
     spans = table.read_spans(2)
     assert len(spans) == (2 if days else 1)
     assert sorted(row for span in spans for row in rows_of(span)) == stored
+
+
+def test_few_dropped_lines_are_found_without_shuffling_the_others(spark, tmp_path):
+    keys = range(5000)
+    orphans = [line(-1), line(None), line(1, l_partkey=-1), line(2, l_suppkey=None)]
+    tables = clean_tables(
+        raw_orders=[order(key, None) for key in keys],
+        raw_part=[{"p_partkey": key} for key in keys],
+        raw_partsupp=[offer(key, 1) for key in keys],
+        raw_lineitem=[*map(line, keys), *orphans],
+    )
+    star = Star.open(spark, write_sources(tmp_path, **tables))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "4k"}):
+        dropped = dropped_lines(star)
+        whole = [columns for columns in moved(dropped) if "l_comment" in columns]
+    assert len(whole) <= 2 and all("has_order" in columns for columns in whole)
+    assert rows_of(dropped.select("l_orderkey", "reason")) == [
+        (-1, "no_order"),
+        (1, "no_product"),
+        (2, "no_supplier"),
+        (None, "no_order"),
+    ]
