@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from tallyhouse.loads import order_items
 from tallyhouse.models.star import TABLES, Star
 from tallyhouse.plans import build
 from tallyhouse.quality.dropped_lines import dropped_lines
@@ -127,3 +128,22 @@ def test_few_dropped_lines_are_found_without_shuffling_the_others(spark, tmp_pat
         (2, "no_supplier"),
         (None, "no_order"),
     ]
+
+
+def assert_lines_are_narrowed_before_changes_apply(writes) -> None:
+    """The removal of changed lines takes in only the lines of the wanted orders."""
+    plans = (rows._jdf.queryExecution().optimizedPlan() for rows in writes.values())
+    (removal,) = (
+        node
+        for plan in plans
+        for node in nodes(plan)
+        if re.match("Join LeftAnti.*l_linenumber", node.simpleString(100))
+    )
+    assert "Join LeftSemi" in removal.left().toString()
+
+
+def test_a_load_applies_changes_only_to_the_lines_of_recent_orders(spark, source, writes):
+    items = order_items.replay_order_item_loads(spark, source, last_load=1)
+    prices = items.select("order_key", "gross_item_sales_amount")
+    assert rows_of(prices) == [(1, 100), (2, 100), (3, 7)]
+    assert_lines_are_narrowed_before_changes_apply(writes)
