@@ -164,7 +164,8 @@ class Star:
         """Replace a table with all rows of a model.
 
         Stored lines meet their offers span by span of months. Each task of those joins then holds
-        few months, and writes the item fact without a second shuffle.
+        few months, and writes the item fact without a second shuffle. Whether its lines are stored
+        or staged, their hashed key and amounts are computed last.
         """
         if name != "fct_order_items" or self.is_pinned(name):
             table.replace(self[name])
@@ -173,8 +174,12 @@ class Star:
             spans = self._in_spans["int_order_items"](_MONTH_SPANS)
             items = union_all(splittable(MODELS[name].derive(span, offers)) for span in spans)
             table.replace(verified(name, items), recompute=intermediate.repriced, gather=False)
-        else:
+        elif self.is_pinned("int_order_items"):
             table.replace(self[name])
+        else:
+            orders, lines, offers = (self[upstream] for upstream in _FROM_LINES[name].inputs)
+            items = _FROM_LINES[name].derive(hashed(orders), lines, hashed(offers))
+            table.replace(verified(name, items), recompute=intermediate.repriced)
 
     def use_stored_calendar(self) -> None:
         """Report on the days that the stored calendar has, if one is pinned."""

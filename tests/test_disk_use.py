@@ -10,7 +10,7 @@ from pyspark.sql import DataFrameWriter
 
 from tallyhouse.loads import order_items
 from tallyhouse.models.star import TABLES, Star
-from tallyhouse.plans import build
+from tallyhouse.plans import build, catalog
 from tallyhouse.quality.dropped_lines import dropped_lines
 from tallyhouse.storage.files import OwnFolder
 from tallyhouse.storage.warehouse import Warehouse
@@ -147,3 +147,10 @@ def test_a_load_applies_changes_only_to_the_lines_of_recent_orders(spark, source
     prices = items.select("order_key", "gross_item_sales_amount")
     assert rows_of(prices) == [(1, 100), (2, 100), (3, 7)]
     assert_lines_are_narrowed_before_changes_apply(writes)
+
+
+def test_the_published_item_fact_is_priced_after_its_shuffles(spark, source, writes):
+    dictionary = catalog.publish_catalog(spark, source, schema="lean")
+    keys = dictionary.where("table_name = 'fct_order_items' AND column_name = 'order_item_key'")
+    assert rows_of(keys.select("row_count", "null_count")) == [(3, 0)]
+    assert_lines_move_unpriced(writes, "fct_order_items", shuffles=3)
