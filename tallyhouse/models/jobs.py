@@ -26,7 +26,9 @@ def _view(spark: SparkSession, source: str, model: str) -> DataFrame:
 
 
 def _table(spark: SparkSession, source: str, target: str | None, model: str) -> DataFrame:
-    return Warehouse(spark, target).replace(model, Star.open(spark, source)[model])
+    table = Warehouse(spark, target).table(model)
+    Star.open(spark, source).store(model, table)
+    return table.read()
 
 
 def stg_customers(spark: SparkSession, source: str) -> DataFrame:

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from tallyhouse.loads import order_items
+from tallyhouse.models import jobs
 from tallyhouse.models.star import TABLES, Star
 from tallyhouse.plans import build, catalog
 from tallyhouse.quality.dropped_lines import dropped_lines
@@ -154,3 +155,9 @@ def test_the_published_item_fact_is_priced_after_its_shuffles(spark, source, wri
     keys = dictionary.where("table_name = 'fct_order_items' AND column_name = 'order_item_key'")
     assert rows_of(keys.select("row_count", "null_count")) == [(3, 0)]
     assert_lines_move_unpriced(writes, "fct_order_items", shuffles=3)
+
+
+def test_an_item_fact_built_alone_is_priced_after_its_shuffles(spark, source, writes):
+    stored = jobs.fct_order_items(spark, source)
+    assert rows_of(stored) == rows_of(Star.open(spark, source)["fct_order_items"])
+    assert_lines_move_unpriced(writes, "fct_order_items", shuffles=3)
