@@ -161,3 +161,9 @@ def test_an_item_fact_built_alone_is_priced_after_its_shuffles(spark, source, wr
     stored = jobs.fct_order_items(spark, source)
     assert rows_of(stored) == rows_of(Star.open(spark, source)["fct_order_items"])
     assert_lines_move_unpriced(writes, "fct_order_items", shuffles=3)
+
+
+def test_a_backfill_applies_changes_only_to_the_lines_of_its_range(spark, source, writes):
+    totals = order_items.replay_backfill(spark, source, first=MONTHS[2], last=MONTHS[2])
+    assert [row[-1] for row in rows_of(totals)] == [100, 100, 7]
+    assert_lines_are_narrowed_before_changes_apply(writes)
