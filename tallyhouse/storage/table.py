@@ -163,8 +163,11 @@ class Table:
         written = self._write_partitions(self._gathered(placed) if gather else placed, recompute)
         self.point_to(replace(state, schema=dict(rows.dtypes), partitions=written, appends={}), run)
 
-    def append(self, rows: DataFrame, run: Run = None) -> None:
-        """Add rows, creating the table if need be. Their schema must be the table's."""
+    def append(self, rows: DataFrame, run: Run = None, recompute: Recompute = None) -> None:
+        """Add rows, creating the table if need be. Their schema must be the table's.
+
+        ``recompute`` is as in ``replace``.
+        """
         state = self.require_fit(rows)
         if state.has(run):
             return
@@ -172,7 +175,7 @@ class Table:
         # A stopped append leaves its folder behind, and the series then ends before it.
         if series is None or self._folder.exists(f"{series}-{count}"):
             series, count = _new_folder(), 0
-        self._write(self._gathered(self._placed(rows)), f"{series}-{count}")
+        self._write(self._gathered(self._placed(rows)), f"{series}-{count}", recompute)
         self.point_to(replace(state, appends=state.appends | {series: count + 1}), run)
 
     def upsert(

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tallyhouse.concurrency import run_all
 from tallyhouse.models import facts, staging
 from tallyhouse.models.contracts import verified
+from tallyhouse.models.intermediate import repriced
 from tallyhouse.models.star import Star
 from tallyhouse.operators.frames import union_all
 from tallyhouse.operators.joins import in_range_of, mark_matches, not_found_in
@@ -64,7 +65,8 @@ def stream_order_items(
 
     def write(lines: DataFrame, run: Run) -> None:
         with Scratch(spark) as scratch:
-            table.append(verified(table.name, _items_of(lines, Star(sources), scratch)), run)
+            items = verified(table.name, _items_of(lines, Star(sources), scratch))
+            table.append(items, run, recompute=repriced)
 
     # A batch is read with all the columns of its stream, so the unused ones go first.
     unused = ("order_item_key", "return_flag", "ship_instructions", "comment")

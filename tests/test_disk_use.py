@@ -15,6 +15,7 @@ from tallyhouse.plans import build, catalog
 from tallyhouse.quality.dropped_lines import dropped_lines
 from tallyhouse.storage.files import OwnFolder
 from tallyhouse.storage.warehouse import Warehouse
+from tallyhouse.streaming.lines import stream_order_items
 from tests.made_up import clean_tables, line, offer, order
 from tests.support import final_plan, frame, rows_of, settings, write_sources
 
@@ -167,3 +168,8 @@ def test_a_backfill_applies_changes_only_to_the_lines_of_its_range(spark, source
     totals = order_items.replay_backfill(spark, source, first=MONTHS[2], last=MONTHS[2])
     assert [row[-1] for row in rows_of(totals)] == [100, 100, 7]
     assert_lines_are_narrowed_before_changes_apply(writes)
+
+
+def test_streamed_lines_are_priced_after_their_shuffles(spark, source, writes):
+    assert stream_order_items(spark, source).count() == 3
+    assert_lines_move_unpriced(writes, "fct_order_items", shuffles=3)
