@@ -185,7 +185,12 @@ class Commands:
         star = self._built_star()
         for name in MODELS:
             publish_view(name, star[name])
-        self._output(self.spark.sql(self.args.statement))
+        try:
+            self._output(self.spark.sql(self.args.statement))
+        finally:
+            # Left in the session, these views would hide the tables that later builds publish.
+            for name in TABLES:
+                self.spark.catalog.dropTempView(name)
 
     def run(self) -> None:
         """Run a report, audit, stream or single model. Its --help lists them all."""
