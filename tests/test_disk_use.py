@@ -7,6 +7,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from tallyhouse.loads import order_items
 from tallyhouse.models import jobs
@@ -17,7 +18,7 @@ from tallyhouse.storage.files import OwnFolder
 from tallyhouse.storage.warehouse import Warehouse
 from tallyhouse.streaming.lines import stream_order_items
 from tests.made_up import clean_tables, line, offer, order
-from tests.support import final_plan, frame, rows_of, settings, write_sources
+from tests.support import final_plan, frame, in_order, rows_of, settings, write_sources
 
 MONTHS = [date(2025, month, 1) for month in (1, 2, 3)]
 
@@ -170,6 +171,47 @@ def test_a_backfill_applies_changes_only_to_the_lines_of_its_range(spark, source
     assert_lines_are_narrowed_before_changes_apply(writes)
 
 
+def test_a_full_load_of_many_orders_shuffles_each_line_once(spark, source, warehouse, writes):
+    star = Star.open(spark, source)
+    orders = spark.range(300_000).selectExpr(
+        "id AS order_key",
+        "id AS customer_key",
+        "make_date(2025, nullif(id % 3, 0), 1) AS order_date",
+        "'O' AS status_code",
+    )
+    star.pin("stg_orders", orders)
+    table = order_items.load_order_items(star, warehouse)
+    assert rows_of(table.read()) == rows_of(star["int_order_items"])
+    assert len(table.state().partitions) == 3
+    assert_lines_move_unpriced(writes, "int_order_items", shuffles=1)
+
+
+def test_a_backfill_neither_saves_nor_shuffles_derived_columns(spark, source, warehouse, writes):
+    star = Star.open(spark, source)
+    order_items.load_order_items(star, warehouse)
+    writes.clear()
+    later = Star(star.sources.after_load(1))
+    table = order_items.backfill_order_items(later, warehouse, MONTHS[1], MONTHS[2])
+    assert rows_of(table.read()) == rows_of(later["int_order_items"])
+    for path, rows in writes.items():
+        carried = moved(rows) if "/int_order_items/" in path else [set(rows.columns)]
+        assert not set.union(*carried) & {"order_item_key", "base_price", "net_item_sales_amount"}
+
+
+@pytest.mark.parametrize("name", ["fct_orders", "unpartitioned"])
+def test_an_upsert_drops_outdated_rows_without_being_given_their_keys(spark, warehouse, name):
+    january, february, march = MONTHS
+    table, schema = warehouse.table(name), "order_key bigint, part int, order_date date"
+    staying = [(1, 2, january), (2, 1, january), (2, 1, january), (3, 1, None), (None, 2, january)]
+    replaced = [(1, 1, january), (1, None, None), (None, 1, january)]
+    table.replace(frame(spark, schema, *staying, *replaced, (2, 1, february), (3, 1, march)))
+    fresh = [(1, 1, march), (1, None, march), (4, 1, march), (4, 1, march), (None, 1, march)]
+    outdated = F.col("order_date") >= february
+    for rows in (fresh, fresh, []):
+        table.upsert(frame(spark, schema, *rows), ["order_key", "part"], outdated=outdated)
+        assert rows_of(table.read()) == in_order(staying + rows)
+
+
 def test_streamed_lines_are_priced_after_their_shuffles(spark, source, writes):
     assert stream_order_items(spark, source).count() == 3
     assert_lines_move_unpriced(writes, "fct_order_items", shuffles=3)
